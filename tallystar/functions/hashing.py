@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
+from tallystar.functions.names import quoted
+
 HashMode = Literal["safe", "concat"]
 
 # Fixed here so that a stored hash depends on no session setting and loses no microseconds.
@@ -26,8 +28,8 @@ def row_hash(fields: Sequence[StructField], mode: HashMode = "safe") -> Column:
     if any value is, and takes (1, 23) for (12, 3): use it only to match hashes already stored.
     """
     if mode == "safe":
-        names = sorted(field.name.lower() for field in fields)
-        values = F.struct(*(F.col(name).alias(name) for name in names))
+        names = sorted(quoted(field.name for field in fields), key=str.lower)
+        values = F.expr(f"struct({', '.join(f'{name} AS {name.lower()}' for name in names)})")
         return F.md5(F.to_json(values, _JSON_OPTIONS))
     if mode == "concat":
         return F.md5(F.concat(*(_as_sql_text(field) for field in fields)))

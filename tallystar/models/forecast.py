@@ -80,9 +80,9 @@ def _best_parameters(projects: DataFrame) -> tuple[float, float]:
 
 
 def _forecasts(projects: DataFrame) -> DataFrame:
-    """A row for each week ``ahead`` of the week ``origin``, by the row's ``memory`` and ``fade``."""
+    """A row for each week ``ahead`` of the week ``origin``, by its ``memory`` and ``fade``."""
     ages = range(1, _LEVEL_WEEKS + 1)
-    weighted = " + ".join(f"pow(memory, {age}) * coalesce(weeks[origin - {age}], 0)" for age in ages)
+    weighted = " + ".join(f"pow(memory, {age}) * zeroifnull(weeks[origin - {age}])" for age in ages)
     weights = " + ".join(f"IF(origin - {age} < first_week, 0, pow(memory, {age}))" for age in ages)
     return projects.selectExpr(
         "*",

@@ -20,7 +20,6 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,19 +27,21 @@ from pyspark.sql import functions as F
 from tallystar.errors import RepeatedKeyError, SchemaError
 from tallystar.functions.dates import local_time
 from tallystar.functions.hashing import HashMode, row_hash
-from tallystar.operators.conform import has_column, optional_column
-from tallystar.operators.joins import lookup
-from tallystar.operators.keys import LANE, next_id, with_lane
-from tallystar.sources.store import TableStore
+from tallystar.functions.names import quoted
+from tallystar.operators.conform import optional_column
+from tallystar.operators.joins import lookup, union_all
+from tallystar.operators.keys import LANE, TURN, id_for_turn, with_lane
+from tallystar.sources.store import TableStore, by_part
 
 ADMIN_COLUMNS = ("id", "type1hash", "lastupdated")
 INSERT, UPDATE, VANISH = "I", "U", "V"
+IS_WRITTEN = f"action IN ('{INSERT}', '{UPDATE}')"
 
-_RESERVED = {*ADMIN_COLUMNS, "action", "stored", "copies"}
+_HAS_VANISHED = f"action <=> '{VANISH}'"
+_RESERVED = {*ADMIN_COLUMNS, "action", "stored", "is_staged", "repeated"}
 
 _log = logging.getLogger(__name__)
 
-_Written = TypeVar("_Written")
 MatchRule = Callable[[DataFrame], DataFrame]
 LoadAction = Callable[[DataFrame, DataFrame, datetime], DataFrame]
 
@@ -114,15 +115,15 @@ def load_dimension(
     Raises `RepeatedKeyError`, with every table as it was, if staged rows share a natural key.
     """
     write = partial(store.write, dimension.table, partition_by=dimension.partition_by)
-    stored = store.get(dimension.table)
-    merged, counts = _write_merged(store, dimension, staged, stored, load_time, write)
+    merge = _Merge(store, dimension, staged, store.get(dimension.table), load_time)
+    merged = write(merge.watch(merge.rows))
+    counts = merge.finish()
 
-    columns = [f"`{name}`" for name in staged.columns]
-    has_vanished = f"action <=> '{VANISH}'"
-    staging = merged.select(["id", "action", *columns], where=f"NOT {has_vanished}")
+    columns = quoted(staged.columns)
+    staging = merged.select(["id", "action", *columns], where=f"NOT {_HAS_VANISHED}")
     loaded = merged.drop("action")
     store.put(dimension.staging_table, staging)
-    store.put(dimension.vanished_table, merged.select(["id", *columns], where=has_vanished))
+    store.put(dimension.vanished_table, merged.select(["id", *columns], where=_HAS_VANISHED))
     store.put(dimension.table, loaded)
 
     if dimension.after_load:
@@ -150,19 +151,19 @@ def load_parts(
     ``part`` must follow from the natural key; see `TableStore.replace_parts`. This is the load
     for streams: it writes only ``di_<name>`` and runs no after-load action.
     """
-
-    def write(merged: DataFrame) -> None:
-        rows = merged if keep_unstaged else merged.where(f"NOT action <=> '{VANISH}'")
-        store.replace_parts(dimension.table, rows.drop("action"), part, parts)
-
-    _write_merged(store, dimension, staged, store.get(dimension.table, parts), load_time, write)
+    merge = _Merge(store, dimension, staged, store.get(dimension.table, parts), load_time)
+    rows = merge.rows if keep_unstaged else merge.rows.where(f"NOT {_HAS_VANISHED}")
+    store.replace_parts(dimension.table, merge.watch(by_part(rows, part)).drop("action"), parts)
+    merge.finish()
 
 
 def insert_missing(
     store: TableStore, dimension: Dimension, staged: DataFrame, load_time: datetime
 ) -> None:
     """Add staged rows, whose keys a loaded table is known to lack, without rewriting it."""
-    _write_merged(store, dimension, staged, None, load_time, partial(store.append, dimension.table))
+    merge = _Merge(store, dimension, staged, None, load_time)
+    store.append(dimension.table, merge.watch(merge.rows))
+    merge.finish()
 
 
 def merge_rows(
@@ -172,29 +173,24 @@ def merge_rows(
     last_id: int,
     load_time: datetime,
 ) -> DataFrame:
-    """The table after a load, without storing it.
-
-    Each row also has its ``action``, and in ``copies`` the number of staged rows with its key.
-    """
+    """The table after a load, without storing it, with each row's ``action`` and ``repeated``."""
     keys, data = split_columns(staged, dimension.keys)
     stored = _stored_like(staged, stored)
     if dimension.after_match:
         staged = _apply_match_rule(dimension, staged, stored)
-    carried = [
-        name for name in stored.columns if name not in _RESERVED and not has_column(staged, name)
-    ]
+    carried = stored.drop(*ADMIN_COLUMNS, *staged.columns).columns
     return (
         match_natural_keys(staged, stored, keys, dimension.null_safe_keys)
         .transform(classify_changes, data, dimension.hash_mode)
-        .transform(insert_new, keys, last_id)
+        .transform(insert_new, last_id)
         .transform(overwrite_changed, data)
         .transform(stamp_load_time, load_time)
-        .select(
+        .selectExpr(
             *ADMIN_COLUMNS,
-            *staged.columns,
-            *(f"stored.`{name}`" for name in carried),
+            *quoted(staged.columns),
+            *(f"stored.{name}" for name in quoted(carried)),
             "action",
-            "copies",
+            "repeated",
         )
     )
 
@@ -213,57 +209,69 @@ def split_columns(staged: DataFrame, keys: Sequence[str]) -> tuple[list[str], li
 def match_natural_keys(
     staged: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = True
 ) -> DataFrame:
-    """One row per key of either table: the staged columns, ``copies`` and a struct ``stored``.
+    """The staged rows and the stored keys that were not staged, each with a struct ``stored``.
 
-    Grouping a union does the work of a full outer join, and leaves the rows divided by lane.
+    ``is_staged`` tells the two apart, and ``repeated`` marks a key that either table has twice.
+    This is a full outer join, written as a window over both tables so that the same sort also
+    counts the new keys of each lane, which saves a second shuffle for their ids.
     """
-    keys, data = split_columns(staged, keys)
-    both = staged.withColumn("copies", F.lit(1)).unionByName(
-        stored.select(*keys, F.struct(*stored.drop(*keys).columns).alias("stored")),
-        allowMissingColumns=True,
+    stored_row = f"struct({', '.join(quoted(stored.drop(*keys).columns))}) AS stored"
+    both = union_all(
+        [
+            staged.selectExpr("*", "true AS is_staged"),
+            stored.selectExpr(*quoted(keys), "false AS is_staged", stored_row),
+        ]
     )
-    groups: list[Column | str] = [LANE, *keys]
+    order = quoted(keys)
     if not null_safe:
-        has_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
-        groups.append(F.expr(f"IF({has_null}, stored.id, NULL) AS _kept_apart"))
+        has_null = " OR ".join(f"{key} IS NULL" for key in order)
+        order.append(f"IF({has_null}, stored.id, NULL)")
+    so_far = f"PARTITION BY {LANE} ORDER BY {', '.join(order)}"
+    same_key = f"{so_far} RANGE CURRENT ROW"
     return (
         with_lane(both, keys)
-        .repartition(LANE)
-        .groupBy(*groups)
-        .agg(
-            F.count("copies").alias("copies"),
-            *(F.first(name, ignorenulls=True).alias(name) for name in (*data, "stored")),
+        .selectExpr(
+            "* EXCEPT (stored)",
+            f"first(stored, true) OVER ({same_key}) AS stored",
+            f"count_if(is_staged) OVER ({same_key}) AS _staged_rows",
+            f"count_if(NOT is_staged) OVER ({same_key}) AS _stored_rows",
+            f"dense_rank() OVER ({so_far}) - count_if(NOT is_staged) OVER ({so_far}) AS {TURN}",
+        )
+        .where("is_staged OR _staged_rows = 0")
+        .selectExpr(
+            "* EXCEPT (_staged_rows, _stored_rows)",
+            "_staged_rows > 1 OR _stored_rows > 1 AS repeated",
         )
     )
 
 
 def classify_changes(matched: DataFrame, data: Sequence[str], hash_mode: HashMode) -> DataFrame:
     """Hash the staged data and decide each row's ``action``."""
-    hashed = matched.withColumn(
-        "type1hash", row_hash([matched.schema[name] for name in data], hash_mode)
-    )
-    action = f"""CASE WHEN copies = 0 THEN '{VANISH}'
+    new_hash = row_hash([matched.schema[name] for name in data], hash_mode)
+    action = f"""CASE WHEN NOT is_staged THEN '{VANISH}'
                       WHEN stored IS NULL THEN '{INSERT}'
-                      WHEN type1hash <> stored.type1hash THEN '{UPDATE}' END"""
-    return hashed.withColumn("action", F.expr(action))
+                      WHEN type1hash <> stored.type1hash THEN '{UPDATE}' END AS action"""
+    return matched.withColumn("type1hash", new_hash).selectExpr("*", action)
 
 
-def insert_new(classified: DataFrame, keys: Sequence[str], last_id: int) -> DataFrame:
+def insert_new(classified: DataFrame, last_id: int) -> DataFrame:
     """Give new rows an ``id`` above ``last_id``; stored rows keep theirs."""
-    fresh_id = next_id(keys, last_id, is_new=F.isnull("stored"))
-    return classified.withColumn("id", F.coalesce("stored.id", fresh_id))
+    return classified.withColumn("id", F.coalesce("stored.id", id_for_turn(last_id)))
 
 
 def overwrite_changed(classified: DataFrame, data: Sequence[str]) -> DataFrame:
     """Take the staged data and hash for inserted and updated rows, and the stored for the rest."""
-    return classified.withColumns(
-        {name: _if_written(F.col(name), name) for name in ("type1hash", *data)}
+    names = quoted(["type1hash", *data])
+    return classified.selectExpr(
+        f"* EXCEPT ({', '.join(names)})",
+        *(f"IF({IS_WRITTEN}, {name}, stored.{name}) AS {name}" for name in names),
     )
 
 
 def stamp_load_time(classified: DataFrame, load_time: datetime) -> DataFrame:
     """Set ``lastupdated`` to the load time on inserted and updated rows only."""
-    return classified.withColumn("lastupdated", _if_written(local_time(load_time), "lastupdated"))
+    stamp = F.when(F.expr(IS_WRITTEN), local_time(load_time)).otherwise(F.col("stored.lastupdated"))
+    return classified.withColumn("lastupdated", stamp)
 
 
 def with_outcome(store: TableStore, dimension: Dimension) -> DataFrame:
@@ -276,38 +284,36 @@ def with_outcome(store: TableStore, dimension: Dimension) -> DataFrame:
     )
 
 
-def _write_merged(
-    store: TableStore,
-    dimension: Dimension,
-    staged: DataFrame,
-    stored: DataFrame | None,
-    load_time: datetime,
-    write: Callable[[DataFrame], _Written],
-) -> tuple[_Written, LoadCounts]:
-    """Hand the merged rows to ``write``, counting and checking them as they pass."""
-    keys, _ = split_columns(staged, dimension.keys)
-    last_id = store.properties.get(dimension.last_id_property, 0)
-    merged = merge_rows(dimension, staged, stored, last_id, load_time)
-
-    observation = Observation()
-    written = write(merged.observe(observation, *_load_metrics(keys, last_id)).drop("copies"))
-    seen = observation.get
-    repeated, example = seen.pop("repeated"), seen.pop("example")
-    if repeated:
-        raise RepeatedKeyError(
-            f"{repeated} natural keys are staged more than once for {dimension.table}, "
-            f"such as {example}."
-        )
-
-    counts = LoadCounts(dimension.table, **seen)
-    store.properties[dimension.last_id_property] = counts.last_id
-    _log.info("%s", counts)
-    return written, counts
-
-
-def _if_written(value: Column, stored_column: str) -> Column:
-    is_written = F.expr(f"action IN ('{INSERT}', '{UPDATE}')")
-    return F.when(is_written, value).otherwise(F.col(f"stored.`{stored_column}`"))
+class _Merge:
+    """The ``rows`` of one load, which are counted and checked while they are being written."""
+
+    def __init__(
+        self,
+        store: TableStore,
+        dimension: Dimension,
+        staged: DataFrame,
+        stored: DataFrame | None,
+        load_time: datetime,
+    ):
+        keys, _ = split_columns(staged, dimension.keys)
+        last_id = store.properties.get(dimension.last_id_property, 0)
+        self.rows = merge_rows(dimension, staged, stored, last_id, load_time)
+        self._store, self._dimension = store, dimension
+        self._metrics, self._observation = _load_metrics(keys, last_id), Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """Count the rows. No shuffle may follow, or a repeated stage would count them twice."""
+        return rows.observe(self._observation, *self._metrics).drop("repeated")
+
+    def finish(self) -> LoadCounts:
+        """After the write: refuse repeated keys, or else record the highest id."""
+        seen, table = self._observation.get, self._dimension.table
+        if key := seen.pop("repeated_key"):
+            raise RepeatedKeyError(f"Several rows for {table} have the natural key {key}.")
+        counts = LoadCounts(table, **seen)
+        self._store.properties[self._dimension.last_id_property] = counts.last_id
+        _log.info("%s", counts)
+        return counts
 
 
 def _stored_like(staged: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -328,22 +334,20 @@ def _apply_match_rule(dimension: Dimension, staged: DataFrame, stored: DataFrame
     """The staged rows as the rule leaves them, each under the natural key that its id has."""
     keys, _ = split_columns(staged, dimension.keys)
     matched = match_natural_keys(staged, stored, keys, dimension.null_safe_keys)
-    # One row for each staged copy, so that the load still sees a repeated key.
-    copy = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-    offered = matched.withColumn("copies", copy).select("stored.id", *staged.columns, "stored")
-    key = f"struct({', '.join(f'`{name}`' for name in keys)})"
+    offered = matched.where("is_staged").selectExpr("stored.id", *quoted(staged.columns), "stored")
+    key = f"struct({', '.join(quoted(keys))})"
     adjusted = lookup(dimension.after_match(offered), stored, "id", [f"{key} AS _owner"])
     owned = {name: F.expr(f"IF(_owner IS NULL, `{name}`, _owner.`{name}`)") for name in keys}
     return adjusted.withColumns(owned).select(*staged.columns)
 
 
 def _load_metrics(keys: Sequence[str], last_id: int) -> list[Column]:
-    return [
-        F.expr(f"count_if(action = '{INSERT}') AS inserted"),
-        F.expr(f"count_if(action = '{UPDATE}') AS updated"),
-        F.expr("count_if(action IS NULL) AS unchanged"),
-        F.expr(f"count_if(action = '{VANISH}') AS vanished"),
-        F.expr(f"greatest(max(id), {last_id}L) AS last_id"),
-        F.expr("count_if(copies > 1) AS repeated"),
-        F.min(F.when(F.col("copies") > 1, F.to_json(F.struct(*keys)))).alias("example"),
-    ]
+    metrics = (
+        f"count_if(action = '{INSERT}') AS inserted",
+        f"count_if(action = '{UPDATE}') AS updated",
+        "count_if(action IS NULL) AS unchanged",
+        f"count_if(action = '{VANISH}') AS vanished",
+        f"greatest(max(id), {last_id}L) AS last_id",
+        f"min(IF(repeated, to_json(struct({', '.join(quoted(keys))})), NULL)) AS repeated_key",
+    )
+    return [F.expr(metric) for metric in metrics]

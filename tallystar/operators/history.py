@@ -11,7 +11,7 @@ from tallystar.errors import RepeatedKeyError
 from tallystar.functions.dates import local_time
 from tallystar.operators.checks import repeated_keys
 from tallystar.operators.dimension import split_columns
-from tallystar.operators.keys import next_id, with_lane
+from tallystar.operators.keys import with_new_ids
 from tallystar.sources.store import TableStore
 
 
@@ -60,12 +60,8 @@ def load_versions(
 def _open_versions(
     rows: DataFrame, keys: Sequence[str], last_id: int, load_time: datetime
 ) -> DataFrame:
-    return with_lane(rows, keys).select(
-        next_id(keys, last_id, is_new=F.lit(True)).alias("id"),
-        *keys,
-        local_time(load_time).alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        *rows.drop(*keys).columns,
+    return with_new_ids(rows, keys, last_id).withColumns(
+        {"valid_from": local_time(load_time), "valid_to": F.lit(None).cast("timestamp_ntz")}
     )
 
 

@@ -5,28 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.names import quoted
 from tallystar.operators.running import with_row_number
 
-LANE = "_lane"
+# Natural keys are spread over lanes, which take turns on the number line. So each lane counts its
+# new keys on its own, with no global sort and no extra pass, at the price of gaps between the ids.
+LANE, TURN = "_lane", "_turn"
 
 # Enough lanes to keep each a few million rows long in a table of trillions.
 _LANES = 1 << 20
 
 
 def with_lane(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `LANE`, an even spread of the natural keys that `next_id` counts within."""
-    return rows.withColumn(LANE, F.pmod(F.xxhash64(*keys), F.lit(_LANES)))
+    """Add the `LANE` of each row's natural key."""
+    return rows.selectExpr("*", f"pmod(xxhash64({', '.join(quoted(keys))}), {_LANES}) AS {LANE}")
 
 
-def next_id(keys: Sequence[str], last_id: int, is_new: Column) -> Column:
-    """A distinct id above ``last_id`` for each row that ``is_new``.
+def id_for_turn(last_id: int) -> Column:
+    """The id above ``last_id`` for the key that is number `TURN`, from 1, in its `LANE`."""
+    return F.expr(f"{last_id + 1}L + ({TURN} - 1L) * {_LANES} + {LANE}")
 
-    Lanes take turns on the number line, so each counts on its own, with no global sort and no
-    extra pass. The ids have gaps; `assign_surrogate_keys` issues consecutive ones.
-    """
-    lane = Window.partitionBy(LANE).orderBy(*keys)
-    turn = F.count_if(is_new).over(lane.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (turn - 1) * _LANES + F.col(LANE) + (last_id + 1)
+
+def with_new_ids(rows: DataFrame, keys: Sequence[str], last_id: int) -> DataFrame:
+    """Put a distinct ``id`` above ``last_id`` before each row. The ids have gaps."""
+    turn = F.row_number().over(Window.partitionBy(LANE).orderBy(*keys))
+    numbered = with_lane(rows, keys).withColumn(TURN, turn)
+    return numbered.select(id_for_turn(last_id).alias("id"), *rows.columns)
 
 
 def assign_surrogate_keys(

@@ -14,7 +14,8 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. Every job has ended by the time a failure is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each job gets its own copy of the caller's job group and other local properties.
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

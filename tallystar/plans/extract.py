@@ -1,69 +1,84 @@
 """Writing the extract tables: the export, repaired so that every booking has a full path.
 
-Each function replaces the tables of its own level and of the levels above it. A lower level adds
-the placeholders that it needs to the table above, so the tables are final only after
-`extract_hours`. The caller commits.
+Each function replaces the tables of its own level and of all levels above it, because a level adds
+the placeholders that it needs to the one above. The caller commits.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from tallystar.parallel import in_parallel
-from tallystar.plans import backlogs, hours, stories, tasks
+from tallystar.plans import backlogs, hours
 from tallystar.plans.repair import Repair
 from tallystar.plans.states import state_codes
+from tallystar.plans.stories import (
+    STORY_COLUMNS,
+    attach_parent_name,
+    placeholder_projects,
+    placeholder_sprints,
+)
+from tallystar.plans.tasks import inherit_sprint
+from tallystar.sources.export import TrackerExport
 from tallystar.sources.store import TableStore
 
 
-def extract_backlogs(store: TableStore, repair: Repair) -> None:
+def extract_backlogs(store: TableStore, export: TrackerExport) -> None:
     """Replace ``ex_product``, ``ex_project`` and ``ex_sprint``."""
-    source = repair.export.backlogs
-    in_parallel(
-        store.spark,
-        lambda: store.replace("ex_product", backlogs.products(source)),
-        lambda: store.replace("ex_project", backlogs.projects(source)),
-        lambda: store.replace("ex_sprint", backlogs.sprints(source)),
-    )
+    _replace_all(store, _backlog_tables(export))
 
 
 def extract_stories(store: TableStore, repair: Repair) -> None:
-    """Also replace ``ex_state`` and ``ex_story``, and add placeholder projects and sprints."""
-    in_parallel(
-        store.spark,
-        lambda: store.replace("ex_story", repair.conformed_stories),
-        lambda: store.replace("ex_state", state_codes(store.spark)),
-        lambda: extract_backlogs(store, repair),
-    )
-    placed = store.read("ex_story")
-    in_parallel(
-        store.spark,
-        lambda: store.append("ex_project", stories.placeholder_projects(placed)),
-        lambda: store.append("ex_sprint", stories.placeholder_sprints(placed)),
-    )
+    """Also replace ``ex_state`` and ``ex_story``, adding placeholder projects and sprints."""
+    _write_members(store, repair, repair.source_stories)
 
 
 def extract_tasks(store: TableStore, repair: Repair) -> None:
-    """Also replace ``ex_task``, and add placeholder stories."""
-    extract_stories(store, repair)
-    placed = store.read("ex_story")
-    in_parallel(
-        store.spark,
-        lambda: store.replace("ex_task", tasks.inherit_sprint(repair.listed_tasks, placed)),
-        lambda: store.append("ex_story", repair.placeholder_stories),
-    )
+    """Also replace ``ex_task``, adding placeholder stories."""
+    _write_members(store, repair, repair.all_stories, repair.listed_tasks)
 
 
 def extract_members(store: TableStore, repair: Repair) -> None:
     """Also add the tasks for time booked directly on a story, which completes both dimensions."""
-    extract_tasks(store, repair)
-    store.append("ex_task", tasks.inherit_sprint(repair.direct_hours_tasks, store.read("ex_story")))
+    _write_members(store, repair, repair.all_stories, repair.all_tasks)
 
 
 def extract_hours(store: TableStore, repair: Repair) -> None:
     """Also replace ``ex_hourentry``."""
     in_parallel(
-        store.spark, lambda: extract_members(store, repair), lambda: _write_hours(store, repair)
+        store.spark, partial(extract_members, store, repair), partial(_write_hours, store, repair)
     )
 
 
+def _backlog_tables(export: TrackerExport) -> dict[str, DataFrame]:
+    return {
+        "ex_product": backlogs.products(export.backlogs),
+        "ex_project": backlogs.projects(export.backlogs),
+        "ex_sprint": backlogs.sprints(export.backlogs),
+    }
+
+
+def _write_members(
+    store: TableStore, repair: Repair, stories: DataFrame, tasks: DataFrame | None = None
+) -> None:
+    stories = attach_parent_name(stories, repair.export.stories).select(*STORY_COLUMNS)
+    _replace_all(store, {"ex_state": state_codes(store.spark), "ex_story": stories})
+
+    placed = store.read("ex_story")
+    tables = _backlog_tables(repair.export)
+    tables["ex_project"] = tables["ex_project"].unionByName(placeholder_projects(placed))
+    tables["ex_sprint"] = tables["ex_sprint"].unionByName(placeholder_sprints(placed))
+    if tasks is not None:
+        tables["ex_task"] = inherit_sprint(tasks, placed)
+    _replace_all(store, tables)
+
+
 def _write_hours(store: TableStore, repair: Repair) -> None:
-    store.replace("ex_hourentry", hours.inherit_story(repair.daily_minutes, repair.bookable_tasks))
+    store.replace("ex_hourentry", hours.inherit_story(repair.daily_minutes, repair.possible_tasks))
     idle = hours.tasks_without_hours(repair.listed_tasks, store.read("ex_hourentry"))
     store.append("ex_hourentry", hours.zero_hours(idle))
+
+
+def _replace_all(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
+    in_parallel(store.spark, *(partial(store.replace, name, rows) for name, rows in tables.items()))

@@ -23,11 +23,10 @@ def attach_user(entries: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(entries, users, "user_id", ["fullname AS user_full_name"], how="inner")
 
 
-def daily_minutes(entries: DataFrame, users: DataFrame) -> DataFrame:
-    """Known users' minutes and entries per own target, day and user name. Namesakes merge."""
+def daily_minutes(known_entries: DataFrame) -> DataFrame:
+    """The minutes and entries per own target, day and user name. Namesakes merge."""
     return (
-        attach_user(entries, users)
-        .groupBy(*TARGET_COLUMNS, F.to_date("date").alias("day"), "user_full_name")
+        known_entries.groupBy(*TARGET_COLUMNS, F.to_date("date").alias("day"), "user_full_name")
         .agg(total("minutesspent").alias("minutes_spent"), F.count("*").alias("entry_count"))
         .select(
             *TARGET_COLUMNS, *date_parts("day"), "user_full_name", "minutes_spent", "entry_count"
@@ -40,10 +39,10 @@ def booked_task_id() -> Column:
     return F.coalesce("task_id", direct_hours_task_id("story_id"))
 
 
-def inherit_story(hours: DataFrame, bookable_tasks: DataFrame) -> DataFrame:
+def inherit_story(hours: DataFrame, tasks: DataFrame) -> DataFrame:
     """Give each row its booked task and that task's story; leave it as it is if there is none."""
     take = ["struct(task_id, story_id) AS booked"]
-    found = lookup(hours, bookable_tasks, booked_task_id(), take, key="task_id")
+    found = lookup(hours, tasks, booked_task_id(), take, key="task_id")
     inherited = {
         name: F.expr(f"IF(booked IS NULL, {name}, booked.{name})")
         for name in ("task_id", "story_id")

@@ -8,7 +8,7 @@ from tallystar.functions.hashing import row_hash
 from tallystar.functions.measures import total
 from tallystar.operators.diff import pair_versions
 from tallystar.operators.joins import lookup
-from tallystar.sources.store import TableStore
+from tallystar.sources.store import TableStore, by_part
 
 DAILY_TOTALS = "daily_totals"
 MONTH_LOG = "daily_totals_months"
@@ -45,7 +45,7 @@ def refresh_months(store: TableStore, entries: DataFrame) -> None:
 
     changed = [row.month for row in store.read(MONTH_LOG).where("action <> 'kept'").collect()]
     month = month_label("work_day")
-    store.replace_parts(DAILY_TOTALS, totals.where(month.isin(changed)), month, changed)
+    store.replace_parts(DAILY_TOTALS, by_part(totals.where(month.isin(changed)), month), changed)
     store.commit()
 
 

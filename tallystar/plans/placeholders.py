@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup, union_all
 from tallystar.operators.running import with_position
-from tallystar.plans import tasks
 from tallystar.plans.repair import Repair
 from tallystar.scratch import materialize
 
@@ -44,11 +43,9 @@ def _list_placeholders(repair: Repair) -> DataFrame:
             f"{parent} AS parent_id",
         )
 
-    export = repair.export
     both_levels = "stack(2, 'project', project_id, product_id, 'sprint', sprint_id, project_id)"
     backlogs = repair.placed_stories.selectExpr(f"{both_levels} AS (kind, stable_id, parent_id)")
-    empty = tasks.empty_story_tasks(tasks.stories_without_tasks(export.stories, export.tasks))
-    direct = repair.direct_hours_tasks
+    empty, direct = repair.empty_story_tasks, repair.direct_hours_tasks
     return union_all(
         [
             backlogs.where("stable_id < 0").distinct().selectExpr("*", "kind AS counter"),

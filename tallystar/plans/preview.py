@@ -31,11 +31,10 @@ def preview_hours_view(repair: Repair, *, zero_rows: bool = True) -> DataFrame:
     """
     rows = repair.daily_minutes.select(*hours.HOUR_COLUMNS)
     if zero_rows:
-        booked = hours.attach_user(repair.export.entries, repair.export.users)
-        idle = hours.tasks_without_hours(repair.listed_tasks, booked)
+        idle = hours.tasks_without_hours(repair.listed_tasks, repair.known_entries)
         rows = rows.unionByName(hours.zero_hours(idle))
 
-    tasks = repair.bookable_tasks.withColumnRenamed("state", "task_state").drop("sprint_id")
+    tasks = repair.possible_tasks.withColumnRenamed("state", "task_state").drop("sprint_id")
     story_data = [name for name in STORY_SOURCES if name != "story_id"]
     members = lookup(
         tasks.where(is_complete(TASK_REQUIRED)),

@@ -4,20 +4,22 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tallystar.operators.joins import union_all
 from tallystar.plans import backlogs, hours, stories, tasks
+from tallystar.scratch import materialize
 from tallystar.sources.export import TrackerExport
 
 
 class Repair:
-    """The repaired tables of an export as lazy plans, each built on first use."""
+    """The repaired tables of an export, each a lazy plan that is built on first use.
+
+    Only ``paths``, each backlog with the levels above it, is computed at once: it is small, and
+    nearly every other table needs it.
+    """
 
     def __init__(self, export: TrackerExport):
         self.export = export
-
-    @cached_property
-    def paths(self) -> DataFrame:
-        """Each backlog with the levels above it."""
-        return backlogs.backlog_paths(self.export.backlogs)
+        self.paths = materialize(backlogs.backlog_paths(export.backlogs))
 
     @cached_property
     def placed_stories(self) -> DataFrame:
@@ -25,9 +27,9 @@ class Repair:
         return stories.place_stories(self.export.stories, self.paths)
 
     @cached_property
-    def conformed_stories(self) -> DataFrame:
-        """The source stories with their paths, labels and parents' names."""
-        return stories.conform_stories(self.export.stories, self.export.labels, self.paths)
+    def source_stories(self) -> DataFrame:
+        """The source stories with their paths and labels."""
+        return stories.attach_labels(self.placed_stories, self.export.labels)
 
     @cached_property
     def placeholder_stories(self) -> DataFrame:
@@ -36,30 +38,54 @@ class Repair:
 
     @cached_property
     def all_stories(self) -> DataFrame:
-        """Source and placeholder stories, with all that the story dimension takes from them."""
-        labelled = stories.attach_labels(self.placed_stories, self.export.labels)
-        placeholders = self.placeholder_stories.drop("parent_name")
-        return labelled.select(*placeholders.columns).unionByName(placeholders)
+        """The stories that are staged for the story dimension."""
+        return union_all([self.source_stories, self.placeholder_stories])
 
     @cached_property
-    def listed_tasks(self) -> DataFrame:
-        """The tasks that show in the hours view whether or not they have hours."""
-        return tasks.list_tasks(self.export.tasks, self.export.stories, self.paths)
+    def source_tasks(self) -> DataFrame:
+        """The source tasks with their effort defaults and their stories."""
+        return tasks.conform_tasks(self.export.tasks, self.paths)
+
+    @cached_property
+    def empty_story_tasks(self) -> DataFrame:
+        """The tasks made for stories that have none."""
+        return tasks.empty_story_tasks(
+            tasks.stories_without_tasks(self.export.stories, self.export.tasks)
+        )
 
     @cached_property
     def direct_hours_tasks(self) -> DataFrame:
         """The tasks made for stories on which a known user has booked directly."""
-        booked = hours.attach_user(self.export.entries, self.export.users)
         return tasks.direct_hours_tasks(
-            hours.stories_with_direct_hours(self.export.stories, booked)
+            hours.stories_with_direct_hours(self.export.stories, self.known_entries)
         )
 
     @cached_property
-    def bookable_tasks(self) -> DataFrame:
-        """Every task that a booking could end up on. Finding them reads no entry."""
-        return self.listed_tasks.unionByName(tasks.direct_hours_tasks(self.export.stories))
+    def listed_tasks(self) -> DataFrame:
+        """The tasks that show in the hours view whether or not they have hours."""
+        return union_all([self.source_tasks, self.empty_story_tasks])
+
+    @cached_property
+    def all_tasks(self) -> DataFrame:
+        """The tasks that are staged for the task dimension."""
+        return union_all([self.listed_tasks, self.direct_hours_tasks])
+
+    @cached_property
+    def possible_tasks(self) -> DataFrame:
+        """The source tasks and both placeholders of every story, needed or not.
+
+        Looking hours up in this table gives the same as in `all_tasks`, and it costs no join.
+        """
+        every_story = self.export.stories
+        placeholders = [tasks.empty_story_tasks(every_story), tasks.direct_hours_tasks(every_story)]
+        return union_all([self.source_tasks, *placeholders])
+
+    @cached_property
+    def known_entries(self) -> DataFrame:
+        """The entries of known users, with their names."""
+        return hours.attach_user(self.export.entries, self.export.users)
 
     @cached_property
     def daily_minutes(self) -> DataFrame:
         """Known users' minutes per own target, day and user name."""
-        return hours.daily_minutes(self.export.entries, self.export.users)
+        return hours.daily_minutes(self.known_entries)

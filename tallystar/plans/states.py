@@ -18,6 +18,9 @@ STATE_NAMES = {
 }
 BLOCKED, DONE, UNKNOWN = 3, 5, -1
 
+# The two state columns of a placeholder, as SQL.
+UNKNOWN_STATE = (f"{UNKNOWN} AS state_id", f"'{STATE_NAMES[UNKNOWN]}' AS state")
+
 
 def state_codes(spark: SparkSession) -> DataFrame:
     """The code list as a table of ``id`` and ``name``."""

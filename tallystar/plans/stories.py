@@ -7,7 +7,7 @@ from tallystar.operators.conform import concat_values, default_with_flag, has_co
 from tallystar.operators.joins import lookup, with_children
 from tallystar.operators.keys import placeholder_id
 from tallystar.plans.backlogs import PATH_COLUMNS, complete_sprints
-from tallystar.plans.states import decode_state
+from tallystar.plans.states import UNKNOWN_STATE, decode_state
 
 # The name of every member that is made up to fill a missing level.
 PLACEHOLDER_NAME = "None"
@@ -28,27 +28,22 @@ STORY_COLUMNS = (
     "label",
 )
 
+_PLACED_COLUMNS = [name for name in STORY_COLUMNS if name not in ("parent_name", "label")]
 _PATH = f"struct({', '.join(PATH_COLUMNS)})"
 
 
-def conform_stories(stories: DataFrame, labels: DataFrame, paths: DataFrame) -> DataFrame:
-    """One row of `STORY_COLUMNS` per source story, in either story layout."""
-    return (
-        place_stories(stories, paths)
-        .transform(attach_parent_name, stories)
-        .transform(attach_labels, labels)
-        .select(*STORY_COLUMNS)
-    )
-
-
 def place_stories(stories: DataFrame, paths: DataFrame) -> DataFrame:
-    """Decode the stories and give each its path, with placeholders for missing levels."""
+    """Decode source stories and give each its path, with placeholders for missing levels.
+
+    Which of the two story layouts it is follows from the columns alone, never from their values.
+    """
     placed = resolve_backlog(default_points(decode_state(stories)), paths)
     if has_column(stories, "iteration_id"):
         placed = sprint_from_iteration(placed, paths)
     else:
         placed = sprint_from_backlog(placed)
-    return add_placeholder_sprints(add_placeholder_projects(fill_ancestors(placed)))
+    filled = add_placeholder_sprints(add_placeholder_projects(fill_ancestors(placed)))
+    return filled.selectExpr(*_PLACED_COLUMNS)
 
 
 def default_points(stories: DataFrame) -> DataFrame:
@@ -138,17 +133,18 @@ def sprints_with_orphan_tasks(tasks: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def placeholder_stories(tasks: DataFrame, paths: DataFrame) -> DataFrame:
-    """One row of `STORY_COLUMNS` for each sprint's tasks without a story."""
-    blank = sprints_with_orphan_tasks(tasks, paths).withColumns(
-        {
-            "id": placeholder_id("sprint_id"),
-            "name": F.lit(PLACEHOLDER_NAME),
-            **dict.fromkeys(("state", "storypoints", "storyvalue"), F.lit(None).cast("int")),
-            **dict.fromkeys(("backlog_id", "parent_id"), F.lit(None).cast("bigint")),
-            **dict.fromkeys(("parent_name", "label"), F.lit(None).cast("string")),
-        }
+    """A story for each sprint's tasks without one. It has no backlog, parent or label."""
+    sprints = sprints_with_orphan_tasks(tasks, paths)
+    return sprints.withColumn("id", placeholder_id("sprint_id")).selectExpr(
+        "id",
+        f"'{PLACEHOLDER_NAME}' AS name",
+        *UNKNOWN_STATE,
+        "false AS has_points",
+        "false AS has_value",
+        "0 AS story_points",
+        "0 AS story_value",
+        *PATH_COLUMNS,
     )
-    return default_points(decode_state(blank)).select(*STORY_COLUMNS)
 
 
 def _fill_level(stories: DataFrame, level: str, parent_id: str) -> DataFrame:

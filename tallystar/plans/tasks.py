@@ -7,7 +7,7 @@ from tallystar.operators.conform import default_with_flag
 from tallystar.operators.joins import lookup, without_children
 from tallystar.operators.keys import placeholder_id
 from tallystar.plans.backlogs import complete_sprints
-from tallystar.plans.states import STATE_NAMES, UNKNOWN, decode_state
+from tallystar.plans.states import UNKNOWN_STATE, decode_state
 from tallystar.plans.stories import PLACEHOLDER_NAME
 
 TASK_COLUMNS = (
@@ -34,16 +34,15 @@ def direct_hours_task_id(story_id: str) -> Column:
     return placeholder_id(story_id, slot=1, slots=2)
 
 
-def list_tasks(tasks: DataFrame, stories: DataFrame, paths: DataFrame) -> DataFrame:
-    """`TASK_COLUMNS` of the source tasks, and of a placeholder for each source story with none.
+def conform_tasks(tasks: DataFrame, paths: DataFrame) -> DataFrame:
+    """`TASK_COLUMNS` of the source tasks.
 
     Each task still has its own sprint. The warehouse takes sprints from stories, so
     `inherit_sprint` is left to those who want the column.
     """
-    real = default_effort(decode_state(add_placeholder_stories(tasks, paths)))
+    conformed = default_effort(decode_state(add_placeholder_stories(tasks, paths)))
     names = {"id": "task_id", "name": "task_name", "iteration_id": "sprint_id"}
-    real = real.withColumnsRenamed(names).select(*TASK_COLUMNS)
-    return real.unionByName(empty_story_tasks(stories_without_tasks(stories, tasks)))
+    return conformed.withColumnsRenamed(names).selectExpr(*TASK_COLUMNS)
 
 
 def default_effort(tasks: DataFrame) -> DataFrame:
@@ -95,8 +94,7 @@ def _placeholder_tasks(stories: DataFrame, task_id: Column) -> DataFrame:
         "false AS has_effort_left",
         "0 AS original_estimate",
         "0 AS effort_left",
-        f"{UNKNOWN} AS state_id",
-        f"'{STATE_NAMES[UNKNOWN]}' AS state",
+        *UNKNOWN_STATE,
         "CAST(NULL AS bigint) AS sprint_id",
         "id AS story_id",
     )

@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.repair import Repair
 from tallystar.scratch import scratch_folder
 from tallystar.sources.export import TrackerExport
@@ -36,6 +37,11 @@ def repaired(spark: SparkSession, folder: str) -> Repair:
     return Repair(current(spark, folder))
 
 
+def booked_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The current export's hours view, without the zero rows of idle tasks."""
+    return preview_hours_view(repaired(spark, folder), zero_rows=False)
+
+
 def new_target(spark: SparkSession) -> str:
     """An empty folder for a query's tables."""
     return scratch_folder(spark, "warehouse")

@@ -82,7 +82,8 @@ booked$x AS (
     LEFT JOIN stories$x s ON s.id = d.story_id
 ),
 idle_task$x AS (
-    SELECT * FROM ex_task$x t WHERE NOT EXISTS (SELECT 1 FROM booked$x b WHERE b.task_id = t.task_id)
+    SELECT * FROM ex_task$x t
+    WHERE NOT EXISTS (SELECT 1 FROM booked$x b WHERE b.task_id = t.task_id)
 ),
 ex_hourentry$x AS (
     SELECT * FROM booked$x
@@ -149,7 +150,9 @@ def flat_view(fact: str, stories: str, tasks: str) -> str:
            s.story_id, s.story_name, s.story_state, s.story_points, s.story_value,
            s.story_points_present, s.story_value_present, s.sprint_id, s.sprint_name,
            s.project_id, s.project_name, s.label, t.task_id, t.task_name, t.task_state
-    FROM {fact} f JOIN {stories} s ON s.story_id = f.story_id JOIN {tasks} t ON t.task_id = f.task_id
+    FROM {fact} f
+    JOIN {stories} s ON s.story_id = f.story_id
+    JOIN {tasks} t ON t.task_id = f.task_id
     """
 
 
@@ -165,7 +168,8 @@ def upserted(first: str, second: str, key: str) -> str:
     SELECT *, 'unchanged' AS outcome, {FIRST_LOAD_TIME} AS lastupdated
     FROM (SELECT * FROM {second} INTERSECT SELECT * FROM {first})
     UNION ALL
-    SELECT *, if(EXISTS (SELECT 1 FROM {first} a WHERE {same(key, "a", "b")}), 'updated', 'inserted'),
+    SELECT *,
+           if(EXISTS (SELECT 1 FROM {first} a WHERE {same(key, "a", "b")}), 'updated', 'inserted'),
            {SECOND_LOAD_TIME}
     FROM (SELECT * FROM {second} EXCEPT SELECT * FROM {first}) b
     UNION ALL
@@ -175,7 +179,9 @@ def upserted(first: str, second: str, key: str) -> str:
 
 
 _CURRENT = _JOB.substitute(x="", sprint="s.iteration_id")
-_PREVIOUS = _JOB.substitute(x="_prev", sprint="(SELECT id FROM sprint_prev WHERE id = s.backlog_id)")
+_PREVIOUS = _JOB.substitute(
+    x="_prev", sprint="(SELECT id FROM sprint_prev WHERE id = s.backlog_id)"
+)
 
 WITH_CURRENT = f"""{_STATE_CODES}, {_CURRENT},
 hours_view AS ({flat_view("fact", "di_story", "di_task")})

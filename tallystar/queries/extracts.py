@@ -6,13 +6,13 @@ from tallystar.plans import extract, placeholders
 from tallystar.plans.backlogs import check_parent_links
 from tallystar.plans.rejects import REJECTED_HOURS, reject_entries
 from tallystar.plans.repair import Repair
-from tallystar.queries.exports import new_store, previous, repaired
+from tallystar.queries.exports import current, new_store, previous, repaired
 
 
 def split_backlogs(spark: SparkSession, folder: str) -> DataFrame:
     """Products, projects and sprints as three tables, with broken parent links marked."""
     store = new_store(spark)
-    extract.extract_backlogs(store, repaired(spark, folder))
+    extract.extract_backlogs(store, current(spark, folder))
     store.commit()
     return check_parent_links(*map(store.read, ("ex_product", "ex_project", "ex_sprint")))
 
@@ -23,7 +23,7 @@ def conform_stories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_stories_legacy(spark: SparkSession, folder: str) -> DataFrame:
-    """The same for the previous export, whose older story layout has no sprint column."""
+    """Conformed stories of the previous export, whose older layout has no sprint column."""
     return _extracted_stories(Repair(previous(spark, folder)))
 
 
@@ -47,7 +47,7 @@ def rejected_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that cannot reach the fact table, as quarantined with their reason."""
     store, repair = new_store(spark), repaired(spark, folder)
     entries, users = repair.export.entries, repair.export.users
-    rejected = reject_entries(entries, users, repair.bookable_tasks, repair.all_stories)
+    rejected = reject_entries(entries, users, repair.possible_tasks, repair.all_stories)
     store.replace(REJECTED_HOURS, rejected)
     store.commit()
     return store.read(REJECTED_HOURS).selectExpr(

@@ -60,6 +60,7 @@ UNION ALL
 SELECT 'story', story_id, sprint_id, -row_number() OVER (ORDER BY sprint_id)
 FROM st_story WHERE story_id < 0
 UNION ALL
-SELECT *, coalesce((SELECT min(id) FROM tasks), 0) - row_number() OVER (ORDER BY kind DESC, story_id)
+SELECT *,
+       coalesce((SELECT min(id) FROM tasks), 0) - row_number() OVER (ORDER BY kind DESC, story_id)
 FROM made_task
 """

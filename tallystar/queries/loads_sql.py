@@ -56,17 +56,22 @@ WITH daily AS (
     FROM (SELECT 1 AS run, * FROM hourentries_prev UNION ALL SELECT 2, * FROM hourentries)
     GROUP BY ALL
 ),
-compared AS (SELECT *, count(*) OVER (PARTITION BY day, task_id, user_id, minutes) AS runs FROM daily)
+compared AS (
+    SELECT *, count(*) OVER (PARTITION BY day, task_id, user_id, minutes) AS runs FROM daily
+)
 SELECT year(day)::INT AS date_year, month(day)::INT AS date_month,
        CASE WHEN min(run) = 2 THEN 'added' WHEN max(run) = 1 THEN 'removed'
             WHEN min(runs) = 2 THEN 'kept' ELSE 'replaced' END AS action,
-       count(*) FILTER (run = 2) AS stored_rows, sum(if(run = 2, minutes, 0))::BIGINT AS spent_minutes
+       count(*) FILTER (run = 2) AS stored_rows,
+       sum(if(run = 2, minutes, 0))::BIGINT AS spent_minutes
 FROM compared GROUP BY ALL
 """
 
 MINUTES_RECONCILIATION = f"""{WITH_BOTH},
 line(date_year, date_month, source, rejected, reported, stale) AS (
-    SELECT year(date)::INT, month(date)::INT, coalesce(minutesspent, 0), 0, 0, 0 FROM hourentries
+    SELECT year(date)::INT, month(date)::INT, coalesce(minutesspent, 0), 0::BIGINT, 0::BIGINT,
+           0::BIGINT
+    FROM hourentries
     UNION ALL
     SELECT year(date)::INT, month(date)::INT, 0, coalesce(minutesspent, 0), 0, 0
     FROM ({REJECTED_ENTRIES})

@@ -8,8 +8,7 @@ from tallystar.models import forecast, story_points, task_effort
 from tallystar.models.unusual_bookings import score_bookings
 from tallystar.models.work_patterns import work_patterns
 from tallystar.operators.joins import lookup
-from tallystar.queries.exports import current, previous
-from tallystar.queries.reports import booked_hours
+from tallystar.queries.exports import booked_hours, current, previous
 from tallystar.scratch import materialize, scratch_folder
 
 # The first Monday after the previous export, which leaves four known weeks to compare with.
@@ -30,7 +29,7 @@ def predict_task_effort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_task_overrun(spark: SparkSession, folder: str) -> DataFrame:
-    """The risk that those of them with an estimate take longer than it."""
+    """The risk that estimated tasks, unfinished or unknown in the previous export, overrun."""
     model = f"{scratch_folder(spark, 'model')}/task_overrun"
     is_estimated = "originalestimate > 0"
     history = materialize(task_effort.finished_tasks(previous(spark, folder)).where(is_estimated))
@@ -45,7 +44,8 @@ def suggest_story_points(spark: SparkSession, folder: str) -> DataFrame:
     """Points for the stories that had none in the previous export."""
     history = previous(spark, folder).stories.where("storypoints > 0")
     stories = current(spark, folder).stories.join(history, "id", "left_anti")
-    return story_points.suggest_points(stories, story_points.train_points_model(history)).selectExpr(
+    model = story_points.train_points_model(history)
+    return story_points.suggest_points(stories, model).selectExpr(
         "id AS story_id",
         "suggested_points",
         "IF(storypoints > 0, storypoints, NULL) AS actual_points",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.plans.preview import preview_hours_view, preview_stories
-from tallystar.queries.exports import current, new_store, previous, repaired
+from tallystar.queries.exports import booked_hours, current, new_store, previous, repaired
 from tallystar.reports import activity, changes, effort, flow, sprints, story_tree, timesheets
 
 
@@ -135,8 +135,3 @@ def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_booking_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated typical and extreme booking lengths per month and kind of target."""
     return activity.booking_quantiles(current(spark, folder).entries)
-
-
-def booked_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the hours view that hold bookings, without the zero rows of idle tasks."""
-    return preview_hours_view(repaired(spark, folder), zero_rows=False)

@@ -170,7 +170,8 @@ spent AS (
 ),
 calendar AS (
     SELECT id AS sprint_id,
-           unnest(generate_series(startdate::DATE, enddate::DATE, INTERVAL 1 DAY))::DATE AS work_day,
+           unnest(generate_series(startdate::DATE, enddate::DATE, INTERVAL 1 DAY))::DATE
+               AS work_day,
            (SELECT coalesce(sum(originalestimate), 0)::BIGINT FROM planned t
             WHERE t.sprint_id = b.id) AS estimate_minutes
     FROM backlogs b WHERE backlogtype = 'Iteration'

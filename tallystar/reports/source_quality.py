@@ -1,4 +1,4 @@
-"""What a sound export looks like, for `tallystar.operators.checks`, and where it contradicts itself."""
+"""The rules that a sound export keeps, and the places where one contradicts itself."""
 
 from pyspark.sql import DataFrame
 

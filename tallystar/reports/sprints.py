@@ -77,7 +77,8 @@ def sprint_burndown(export: TrackerExport) -> DataFrame:
     estimate = F.sum("estimate").over(sprint)
     spent_so_far = F.sum("spent_minutes").over(sprint.orderBy("work_day"))
     return (
-        days.withColumns({"estimate_minutes": estimate, "remaining_minutes": estimate - spent_so_far})
+        days.withColumn("estimate_minutes", estimate)
+        .withColumn("remaining_minutes", estimate - spent_so_far)
         .where("in_sprint")
         .select("sprint_id", "work_day", "estimate_minutes", "spent_minutes", "remaining_minutes")
     )
@@ -85,10 +86,8 @@ def sprint_burndown(export: TrackerExport) -> DataFrame:
 
 def sprint_scope_change(before: TrackerExport, after: TrackerExport) -> DataFrame:
     """The points that each sprint gained, lost, carried over or had re-estimated."""
-    old, new = (
-        _planned_stories(export).selectExpr("id", "sprint_id", "coalesce(storypoints, 0L) AS points")
-        for export in (before, after)
-    )
+    columns = ("id", "sprint_id", "coalesce(storypoints, 0L) AS points")
+    old, new = (_planned_stories(export).selectExpr(*columns) for export in (before, after))
     was, is_now = F.expr("old.sprint_id <=> sprint_id"), F.expr("new.sprint_id <=> sprint_id")
     concerned = "explode(array_distinct(array(old.sprint_id, new.sprint_id))) AS sprint_id"
     return (

@@ -82,7 +82,9 @@ def concat_hash_verdicts(before: DataFrame, after: DataFrame, key: str) -> DataF
     return pairs.selectExpr(key, "old_hash", "new_hash", verdict)
 
 
-def _mark_shared(rows: DataFrame, others: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
+def _mark_shared(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], flag: str
+) -> DataFrame:
     """Set ``flag`` where some row of ``others`` has the same values, null equalling null."""
     values = F.struct(*columns)
     known = others.select(*columns).distinct().select(values.alias("shared"))

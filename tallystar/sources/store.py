@@ -6,7 +6,7 @@ seeing the previous commit, and a run that stops halfway has changed nothing.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -14,11 +14,17 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallystar.functions.names import quoted
 from tallystar.sources.files import Folder
 
 _PART = "part"
 
 
+def by_part(rows: DataFrame, part: Column) -> DataFrame:
+    """Label rows with their part, a plain folder name, and gather each part into even files."""
+    return rows.withColumn(_PART, part).hint("rebalance", _PART)
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Written Parquet folders, by label, and the columns and rows of them that form a table."""
@@ -60,6 +66,9 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given parts of one that is kept with `replace_parts`."""
         files = self._tables[name]
@@ -83,8 +92,7 @@ class TableStore:
         """Write rows to a new folder, which belongs to no table until it is `put`."""
         label = uuid4().hex
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{label}")
-        columns = [f"`{column}`" for column in rows.columns]
-        return TableFiles(rows.schema.jsonValue(), {label: f"{name}/{label}"}, columns)
+        return TableFiles(rows.schema.jsonValue(), {label: f"{name}/{label}"}, quoted(rows.columns))
 
     def put(self, name: str, files: TableFiles) -> None:
         """Make written files the content of a table."""
@@ -103,16 +111,13 @@ class TableStore:
         files = self.write(name, rows.to(StructType.fromJson(known.schema).toNullable()))
         self.put(name, replace(known, folders=known.folders | files.folders))
 
-    def replace_parts(
-        self, name: str, rows: DataFrame, part: Column, parts: Collection[str]
-    ) -> None:
-        """Replace some parts of a table that has one folder for each value of ``part``.
+    def replace_parts(self, name: str, labelled: DataFrame, parts: Collection[str]) -> None:
+        """Replace some parts of a table that has one folder per part, with rows from `by_part`.
 
-        ``rows`` is the whole new content of ``parts``; one that gets no row leaves the table.
-        The files of all other parts are not touched. Labels must be plain folder names.
+        The rows are the whole new content of ``parts``; one that gets no row leaves the table.
+        The files of all other parts are not touched.
         """
-        folder = f"{name}/{uuid4().hex}"
-        labelled = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        folder, rows = f"{name}/{uuid4().hex}", labelled.drop(_PART)
         labelled.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
         written = {
             child.removeprefix(f"{_PART}="): f"{folder}/{child}"
@@ -122,8 +127,7 @@ class TableStore:
             raise ValueError(f"Rows for {name} fall outside the replaced parts: {sorted(strays)}")
         known = self._tables[name].folders if name in self else {}
         kept = {label: path for label, path in known.items() if label not in parts}
-        columns = [f"`{column}`" for column in rows.columns]
-        self.put(name, TableFiles(rows.schema.jsonValue(), kept | written, columns))
+        self.put(name, TableFiles(rows.schema.jsonValue(), kept | written, quoted(rows.columns)))
 
     def commit(self) -> None:
         """Publish all changes to tables and properties at once."""
@@ -142,7 +146,7 @@ class TableStore:
         }
         return [
             f"{self.root}/{name}/{label}"
-            for name in sorted(self._tables)
+            for name in self
             for label in Folder(self.spark, f"{self.root}/{name}").names()
             if f"{name}/{label}" not in used
         ]

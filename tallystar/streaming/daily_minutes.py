@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystar.functions.dates import date_from_parts, month_label
 from tallystar.operators.joins import lookup
 from tallystar.parallel import in_parallel
-from tallystar.plans.hours import daily_minutes
+from tallystar.plans.hours import attach_user, daily_minutes
 from tallystar.sources.store import TableStore
 from tallystar.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -23,7 +23,7 @@ UNKNOWN_USER_ENTRIES = "unknown_user_entries"
 def maintain_daily_minutes(
     entries: DataFrame, users: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep `DAILY_MINUTES` current, and set unknown users' entries aside in `UNKNOWN_USER_ENTRIES`."""
+    """Keep `DAILY_MINUTES` current. Entries of unknown users go to `UNKNOWN_USER_ENTRIES`."""
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         checked = lookup(batch, users, "user_id", ["true AS has_user"])
@@ -40,6 +40,6 @@ def maintain_daily_minutes(
 def add_daily_minutes(store: TableStore, entries: DataFrame, users: DataFrame) -> set[str]:
     """Add entries to `DAILY_MINUTES`. Only their months are rewritten, and these are returned."""
     months = touched_parts(entries, month_label("date"))
-    amounts, sums = daily_minutes(entries, users), ["minutes_spent", "entry_count"]
+    amounts, sums = daily_minutes(attach_user(entries, users)), ["minutes_spent", "entry_count"]
     add_to_totals(store, DAILY_MINUTES, amounts, sums, month_label(date_from_parts()), months)
     return months

@@ -21,7 +21,7 @@ from tallystar.sources.store import TableStore
 from tallystar.streaming.daily_minutes import DAILY_MINUTES, add_daily_minutes
 from tallystar.streaming.runner import UNTIL_CAUGHT_UP, Trigger, apply_batches
 
-_BOOKABLE_TASKS = "bookable_tasks"
+_POSSIBLE_TASKS = "possible_tasks"
 _IDLE_TASKS = "idle_tasks"
 
 
@@ -48,7 +48,7 @@ def maintain_hours_fact(
         booked = hours.attach_user(batch, tracker.users)
         still_idle = hours.tasks_without_hours(store.read(_IDLE_TASKS), booked)
         rejected = reject_entries(
-            batch, tracker.users, store.read(_BOOKABLE_TASKS), store.read("ex_story")
+            batch, tracker.users, store.read(_POSSIBLE_TASKS), store.read("ex_story")
         )
         months, *_ = in_parallel(
             store.spark,
@@ -66,7 +66,7 @@ def _start_empty(store: TableStore, repair: Repair, load_time: datetime) -> None
     in_parallel(
         store.spark,
         lambda: extract_tasks(store, repair),
-        lambda: store.replace(_BOOKABLE_TASKS, repair.bookable_tasks),
+        lambda: store.replace(_POSSIBLE_TASKS, repair.possible_tasks),
         lambda: store.replace(_IDLE_TASKS, repair.listed_tasks.select("task_id", "story_id")),
     )
     in_parallel(
@@ -92,7 +92,7 @@ def _load_months(store: TableStore, months: Collection[str], load_time: datetime
     if (totals := store.get(DAILY_MINUTES, months)) is not None:
         rows = rows.unionByName(totals.select(*hours.HOUR_COLUMNS))
     members = warehouse.lookup_surrogate_keys(
-        store.read(_BOOKABLE_TASKS), store.read(TASKS.table), store.read(STORIES.table)
+        store.read(_POSSIBLE_TASKS), store.read(TASKS.table), store.read(STORIES.table)
     )
     load_parts(
         store,

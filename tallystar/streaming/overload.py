@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystar.functions.dates import month_label
 from tallystar.functions.measures import total
 from tallystar.scratch import materialize
-from tallystar.sources.store import TableStore
+from tallystar.sources.store import TableStore, by_part
 from tallystar.streaming.runner import UNTIL_CAUGHT_UP, Trigger, apply_batches, touched_parts
 
 OVERLOADED_WINDOWS = "overloaded_windows"
@@ -41,6 +41,6 @@ def watch_overload(
         if (stored := store.get(OVERLOADED_WINDOWS, months)) is not None:
             unchanged = stored.join(changed, ["user_id", "window_start"], "left_anti")
             overloaded = unchanged.unionByName(overloaded)
-        store.replace_parts(OVERLOADED_WINDOWS, overloaded, month, months)
+        store.replace_parts(OVERLOADED_WINDOWS, by_part(overloaded, month), months)
 
     return apply_batches(windows, target, apply, trigger, output_mode="update")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallystar.scratch import scratch_scope
-from tallystar.sources.store import TableStore
+from tallystar.sources.store import TableStore, by_part
 
 Trigger = Mapping[str, Any]
 
@@ -84,11 +84,11 @@ def add_to_totals(
         keys = amounts.drop(*sums).columns
         added = (F.sum(name).alias(name) for name in sums)
         amounts = stored.unionByName(amounts).groupBy(*keys).agg(*added)
-    store.replace_parts(table, amounts, part, parts)
+    store.replace_parts(table, by_part(amounts, part), parts)
 
 
 def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start with RocksDB state unless the user chose a store: state without a watermark only grows."""
+    """State without a watermark only grows, so it goes to RocksDB unless the user chose a store."""
     if spark.conf.get(_STATE_PROVIDER, None):
         return writer.start()
     spark.conf.set(_STATE_PROVIDER, _ON_DISK_STATE)

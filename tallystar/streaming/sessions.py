@@ -8,7 +8,7 @@ from tallystar.functions.dates import month_label
 from tallystar.operators.joins import lookup
 from tallystar.parallel import in_parallel
 from tallystar.reports.timesheets import timed_entries
-from tallystar.sources.store import TableStore
+from tallystar.sources.store import TableStore, by_part
 from tallystar.streaming.runner import UNTIL_CAUGHT_UP, Trigger, apply_batches
 
 WORK_SESSIONS = "work_sessions"
@@ -47,14 +47,15 @@ def maintain_work_sessions(
         }
         if (stored := store.get(_SESSION_TASKS, months)) is not None:
             pieces = stored.unionByName(pieces)
-        store.replace_parts(_SESSION_TASKS, merge_sessions(pieces, gap_minutes), month, months)
+        session_tasks = merge_sessions(pieces, gap_minutes)
+        store.replace_parts(_SESSION_TASKS, by_part(session_tasks, month), months)
 
         merged = store.read(_SESSION_TASKS, months)
         sessions = merged.groupBy(*_SESSION).agg(*_sums(), F.count("task_id").alias("task_count"))
         spans, _ = in_parallel(
             store.spark,
             lambda: _month_spans(merged),
-            lambda: store.replace_parts(WORK_SESSIONS, sessions, month, months),
+            lambda: store.replace_parts(WORK_SESSIONS, by_part(sessions, month), months),
         )
         untouched = {label: span for label, span in known.items() if label not in months}
         store.properties[_SPANS] = untouched | spans

@@ -20,8 +20,8 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
                 connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         result = connection.sql(sql)
         kinds = (str(kind).lower() for kind in result.types)
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, kinds)]
-        return columns, result.fetchall()
+        spark_kinds = (_SPARK_TYPES.get(kind, kind) for kind in kinds)
+        return list(zip(result.columns, spark_kinds)), result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
