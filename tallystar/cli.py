@@ -1,10 +1,10 @@
 """Load a time-tracking warehouse from a project tracker, and report on it."""
 
-import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.hooks import purge_vanished
 from tallystar.plans.adoption import adopt_warehouse
-from tallystar.plans.database import refresh_database
+from tallystar.plans.database import publish_warehouse, refresh_database
 from tallystar.plans.refresh import HOURS_VIEW, open_hours_view, refresh_warehouse
 from tallystar.plans.warehouse import WAREHOUSE_TABLES
 from tallystar.queries.catalog import all_queries
@@ -26,24 +26,26 @@ _WAREHOUSE_HELP = "folder of the warehouse"
 _DATABASE_HELP = 'JSON file with "url", and optionally "properties", "connections" and "batch_size"'
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Spark's own settings, such as the master, come from spark-submit."""
     args = _parser().parse_args(argv)
+    if args.run is _list_queries:
+        _list_queries()
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallystar").setLevel(logging.INFO)
-    args.run(args)
+    args.run(spark or build_session(), args)
 
 
-def _refresh(args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Upsert a Parquet export into a Parquet warehouse, which is created on first use."""
-    source = TrackerExport.from_parquet(build_session(), args.source)
+    source = TrackerExport.from_parquet(spark, args.source)
     after_load = purge_vanished if args.purge else None
     refresh_warehouse(source, args.target, args.load_time, after_load=after_load)
 
 
-def _refresh_database(args: argparse.Namespace) -> None:
+def _refresh_database(spark: SparkSession, args: Namespace) -> None:
     """Upsert a tracker's database into a warehouse database, and replace its view."""
-    spark = build_session()
     refresh_database(
         _database(spark, args.source),
         _database(spark, args.target),
@@ -54,17 +56,21 @@ def _refresh_database(args: argparse.Namespace) -> None:
     )
 
 
-def _adopt(args: argparse.Namespace) -> None:
+def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Convert the database tables of an older loader into a Parquet warehouse."""
-    spark = build_session()
     old = _database(spark, args.old)
     tables = {each.table: old.scan_table(each.table, ["id"]) for each in WAREHOUSE_TABLES}
-    adopt_warehouse(tables, TrackerExport.from_parquet(spark, args.source), args.target)
+    source = TrackerExport.from_parquet(spark, args.source)
+    adopt_warehouse(tables, source, args.target, datetime.now())
 
 
-def _sql(args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy a Parquet warehouse's three tables and its view to a database."""
+    publish_warehouse(TableStore(spark, args.source), _database(spark, args.target), args.view)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query on a Parquet warehouse's tables and its view v_hours."""
-    spark = build_session()
     store = TableStore(spark, args.target)
     for name in store:
         store.read(name).createOrReplaceTempView(name)
@@ -72,30 +78,32 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
-def _query(args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of exports."""
-    _deliver(all_queries()[args.name](build_session(), args.folder), args.output)
+    _deliver(all_queries()[args.name](spark, args.folder), args.output)
 
 
-def _queries(args: argparse.Namespace) -> None:
+def _list_queries() -> None:
     """List the named queries."""
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallystar", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallystar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    loading = argparse.ArgumentParser(add_help=False)
+    loading = ArgumentParser(add_help=False)
     loading.add_argument(
         "--load-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now"
     )
     loading.add_argument("--purge", action="store_true", help="delete rows that left the source")
-    showing = argparse.ArgumentParser(add_help=False)
+    naming = ArgumentParser(add_help=False)
+    naming.add_argument("--view", default=HOURS_VIEW, help="default: %(default)s")
+    showing = ArgumentParser(add_help=False)
     showing.add_argument("--output", help="new folder for the result; default: show its start")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         purpose = run.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
@@ -105,10 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("source", help=_EXPORT_HELP)
     refresh.add_argument("target", help=_WAREHOUSE_HELP)
 
-    databases = command("refresh-database", _refresh_database, loading)
+    databases = command("refresh-database", _refresh_database, loading, naming)
     databases.add_argument("source", help=_DATABASE_HELP)
     databases.add_argument("target", help=_DATABASE_HELP)
-    databases.add_argument("--view", default=HOURS_VIEW, help="default: %(default)s")
     databases.add_argument(
         "--table",
         nargs=2,
@@ -123,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("source", help=f"{_EXPORT_HELP}, as last loaded")
     adopt.add_argument("target", help=_WAREHOUSE_HELP)
 
+    publish = command("publish", _publish, naming)
+    publish.add_argument("source", help=_WAREHOUSE_HELP)
+    publish.add_argument("target", help=_DATABASE_HELP)
+
     sql = command("sql", _sql, showing)
     sql.add_argument("target", help=_WAREHOUSE_HELP)
     sql.add_argument("statement")
@@ -131,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("folder", help=f"{_EXPORT_HELP}, and last month's as <table>_prev.parquet")
 
-    command("queries", _queries)
+    command("queries", _list_queries)
     return parser
 
 

@@ -6,7 +6,10 @@ class SchemaError(ValueError):
 
 
 class RepeatedKeyError(ValueError):
-    """Several staged rows share one natural key."""
+    """Several rows for one table share a natural key."""
+
+    def __init__(self, table: str, key: str):
+        super().__init__(f"Several rows for {table} have the natural key {key}.")
 
 
 class MissingParentError(ValueError):

@@ -32,7 +32,8 @@ def week_start(day: Column | str) -> Column:
 
 def month_label(moment: Column | str) -> Column:
     """A month as a folder name, such as ``2024-03``; `UNDATED` for null."""
-    return F.coalesce(F.date_format(F.to_date(moment), "yyyy-MM"), F.lit(UNDATED))
+    year, month = (part.cast("string") for part in (F.year(moment), F.month(moment)))
+    return F.coalesce(F.concat(year, F.lit("-"), F.lpad(month, 2, "0")), F.lit(UNDATED))
 
 
 def local_time(moment: datetime) -> Column:

@@ -68,22 +68,19 @@ def score_bookings(entries: DataFrame, tasks: DataFrame, users: DataFrame) -> Da
         "date_for_task": _deviation("task", "day", None, _LEAST_SPREAD["day"]),
         **{reason: F.when(F.expr(test), _DEFECT_SCORE) for reason, test in _DEFECTS.items()},
     }
-    strongest = F.greatest(
-        *(
-            F.struct(F.round(score, 2).alias("score"), F.lit(reason).alias("reason"))
-            for reason, score in signals.items()
-        )
-    )
-    scored = measured.withColumn("strongest", strongest).selectExpr(
-        "id AS entry_id",
+    strongest = F.expr("int(array_position(signals, array_max(signals)))")
+    scored = measured.withColumn("signals", F.array(*signals.values())).select(
+        F.col("id").alias("entry_id"),
         "user_id",
         "task_id",
         "date",
         "minutesspent",
-        "strongest.*",
-        "-strongest.score AS highest_first",
+        F.expr("rint(array_max(signals) * 100) / 100 AS score"),
+        F.element_at(F.lit(list(signals)), strongest).alias("reason"),
     )
-    ranked = with_row_number(scored, "review_rank", ["highest_first", "entry_id"])
+    # Ranking samples its input before it reads it, so the scores are computed once beforehand.
+    by_score = materialize(scored).withColumn("highest_first", -F.col("score"))
+    ranked = with_row_number(by_score, "review_rank", ["highest_first", "entry_id"])
     return ranked.drop("highest_first")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.text import words
 from tallystar.operators.joins import union_all
+from tallystar.scratch import materialize
 from tallystar.sources.literals import literal_table
 
 # Only the commonest terms get a weight, which bounds the model and lets a regression be solved
@@ -35,6 +36,7 @@ def fit_on_terms(
     One featureless example is added for each of ``prior_labels``. Among real examples they weigh
     next to nothing; without any, they are what the model predicts.
     """
+    examples = materialize(examples.select("label", "terms", *numbers))
     commonest = (
         examples.select(F.explode("terms").alias("term"))
         .groupBy("term")
@@ -56,4 +58,4 @@ def fit_on_terms(
         VectorAssembler(inputCols=["term_flags", *numbers], outputCol="features"),
         estimator,
     ]
-    return Pipeline(stages=stages).fit(union_all([examples.select(*priors.columns), priors]))
+    return Pipeline(stages=stages).fit(union_all([examples, priors]))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.errors import RepeatedKeyError
 from tallystar.operators.joins import union_all
 
 
@@ -77,6 +78,12 @@ def repeated_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def require_unique(rows: DataFrame, keys: Sequence[str], table: str) -> None:
+    """Raise `RepeatedKeyError` if rows that are meant for ``table`` share a key."""
+    if found := repeated_keys(rows, keys).select(F.to_json(F.struct(*keys))).first():
+        raise RepeatedKeyError(table, found[0])
+
+
 def check_unique(tables: Mapping[str, DataFrame], keys: Iterable[UniqueKey]) -> DataFrame:
     """One row per declared key and value that more than one row holds."""
     found = []

@@ -8,9 +8,9 @@ write yields all of these tables:
 ``di_<name>``
     The loaded table: ``id``, ``type1hash``, ``lastupdated``, the keys and the data.
 ``st_<name>``
-    The staged rows with their ``id`` and ``action``: 'I' inserted, 'U' updated, else null.
+    The staged rows as loaded, with their ``action``: 'I' inserted, 'U' updated, else null.
 ``vanished_<name>``
-    The stored rows that were not staged, with their ``id``.
+    The stored rows that were not staged.
 ``di_<role>``
     For each shadow role, the loaded table with the role before its key and data column names.
 """
@@ -25,17 +25,23 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallystar.errors import RepeatedKeyError, SchemaError
-from tallystar.functions.dates import local_time
-from tallystar.functions.hashing import HashMode, row_hash
+from tallystar.functions.hashing import HashMode
 from tallystar.functions.names import quoted
 from tallystar.operators.conform import optional_column
-from tallystar.operators.joins import lookup, union_all
-from tallystar.operators.keys import LANE, TURN, id_for_turn, with_lane
+from tallystar.operators.joins import lookup
+from tallystar.operators.merge import (
+    INSERT,
+    UPDATE,
+    VANISH,
+    classify_changes,
+    insert_new,
+    match_natural_keys,
+    overwrite_changed,
+    stamp_load_time,
+)
 from tallystar.sources.store import TableStore, by_part
 
 ADMIN_COLUMNS = ("id", "type1hash", "lastupdated")
-INSERT, UPDATE, VANISH = "I", "U", "V"
-IS_WRITTEN = f"action IN ('{INSERT}', '{UPDATE}')"
 
 _HAS_VANISHED = f"action <=> '{VANISH}'"
 _RESERVED = {*ADMIN_COLUMNS, "action", "stored", "is_staged", "repeated"}
@@ -52,7 +58,7 @@ class Dimension:
 
     Attributes:
         name: The table's name, without ``di_``.
-        keys: The natural key, matched ignoring case. All other staged columns are data.
+        keys: The natural key's columns, in any case. All other staged columns are data.
         shadows: Roles under which the table is published as well.
         after_match: Adjusts staged rows before changes are detected. It gets them with the
             matched ``id`` and a struct ``stored`` of the matched row, both null for a new key. It
@@ -119,11 +125,11 @@ def load_dimension(
     merged = write(merge.watch(merge.rows))
     counts = merge.finish()
 
-    columns = quoted(staged.columns)
-    staging = merged.select(["id", "action", *columns], where=f"NOT {_HAS_VANISHED}")
+    columns = [*ADMIN_COLUMNS, *quoted(staged.columns)]
+    staging = merged.select([*columns, "action"], where=f"NOT {_HAS_VANISHED}")
     loaded = merged.drop("action")
     store.put(dimension.staging_table, staging)
-    store.put(dimension.vanished_table, merged.select(["id", *columns], where=_HAS_VANISHED))
+    store.put(dimension.vanished_table, merged.select(columns, where=_HAS_VANISHED))
     store.put(dimension.table, loaded)
 
     if dimension.after_load:
@@ -206,82 +212,13 @@ def split_columns(staged: DataFrame, keys: Sequence[str]) -> tuple[list[str], li
     return key_columns, [name for name in staged.columns if name not in key_columns]
 
 
-def match_natural_keys(
-    staged: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = True
-) -> DataFrame:
-    """The staged rows and the stored keys that were not staged, each with a struct ``stored``.
-
-    ``is_staged`` tells the two apart, and ``repeated`` marks a key that either table has twice.
-    This is a full outer join, written as a window over both tables so that the same sort also
-    counts the new keys of each lane, which saves a second shuffle for their ids.
-    """
-    stored_row = f"struct({', '.join(quoted(stored.drop(*keys).columns))}) AS stored"
-    both = union_all(
-        [
-            staged.selectExpr("*", "true AS is_staged"),
-            stored.selectExpr(*quoted(keys), "false AS is_staged", stored_row),
-        ]
-    )
-    order = quoted(keys)
-    if not null_safe:
-        has_null = " OR ".join(f"{key} IS NULL" for key in order)
-        order.append(f"IF({has_null}, stored.id, NULL)")
-    so_far = f"PARTITION BY {LANE} ORDER BY {', '.join(order)}"
-    same_key = f"{so_far} RANGE CURRENT ROW"
-    return (
-        with_lane(both, keys)
-        .selectExpr(
-            "* EXCEPT (stored)",
-            f"first(stored, true) OVER ({same_key}) AS stored",
-            f"count_if(is_staged) OVER ({same_key}) AS _staged_rows",
-            f"count_if(NOT is_staged) OVER ({same_key}) AS _stored_rows",
-            f"dense_rank() OVER ({so_far}) - count_if(NOT is_staged) OVER ({so_far}) AS {TURN}",
-        )
-        .where("is_staged OR _staged_rows = 0")
-        .selectExpr(
-            "* EXCEPT (_staged_rows, _stored_rows)",
-            "_staged_rows > 1 OR _stored_rows > 1 AS repeated",
-        )
-    )
-
-
-def classify_changes(matched: DataFrame, data: Sequence[str], hash_mode: HashMode) -> DataFrame:
-    """Hash the staged data and decide each row's ``action``."""
-    new_hash = row_hash([matched.schema[name] for name in data], hash_mode)
-    action = f"""CASE WHEN NOT is_staged THEN '{VANISH}'
-                      WHEN stored IS NULL THEN '{INSERT}'
-                      WHEN type1hash <> stored.type1hash THEN '{UPDATE}' END AS action"""
-    return matched.withColumn("type1hash", new_hash).selectExpr("*", action)
-
-
-def insert_new(classified: DataFrame, last_id: int) -> DataFrame:
-    """Give new rows an ``id`` above ``last_id``; stored rows keep theirs."""
-    return classified.withColumn("id", F.coalesce("stored.id", id_for_turn(last_id)))
-
-
-def overwrite_changed(classified: DataFrame, data: Sequence[str]) -> DataFrame:
-    """Take the staged data and hash for inserted and updated rows, and the stored for the rest."""
-    names = quoted(["type1hash", *data])
-    return classified.selectExpr(
-        f"* EXCEPT ({', '.join(names)})",
-        *(f"IF({IS_WRITTEN}, {name}, stored.{name}) AS {name}" for name in names),
-    )
-
-
-def stamp_load_time(classified: DataFrame, load_time: datetime) -> DataFrame:
-    """Set ``lastupdated`` to the load time on inserted and updated rows only."""
-    stamp = F.when(F.expr(IS_WRITTEN), local_time(load_time)).otherwise(F.col("stored.lastupdated"))
-    return classified.withColumn("lastupdated", stamp)
-
-
 def with_outcome(store: TableStore, dimension: Dimension) -> DataFrame:
-    """The stored table with what the last load did to each row, in words, as ``outcome``."""
+    """The rows as the last load left them, with what it did to each, in words, as ``outcome``."""
     in_words = f"""CASE action WHEN '{INSERT}' THEN 'inserted' WHEN '{UPDATE}' THEN 'updated'
                                ELSE 'unchanged' END AS outcome"""
-    staged = store.read(dimension.staging_table)
-    return lookup(store.read(dimension.table), staged, "id", [in_words]).fillna(
-        {"outcome": "vanished"}
-    )
+    staged = store.read(dimension.staging_table).selectExpr("* EXCEPT (action)", in_words)
+    vanished = store.read(dimension.vanished_table).withColumn("outcome", F.lit("vanished"))
+    return staged.unionByName(vanished)
 
 
 class _Merge:
@@ -309,7 +246,7 @@ class _Merge:
         """After the write: refuse repeated keys, or else record the highest id."""
         seen, table = self._observation.get, self._dimension.table
         if key := seen.pop("repeated_key"):
-            raise RepeatedKeyError(f"Several rows for {table} have the natural key {key}.")
+            raise RepeatedKeyError(table, key)
         counts = LoadCounts(table, **seen)
         self._store.properties[self._dimension.last_id_property] = counts.last_id
         _log.info("%s", counts)

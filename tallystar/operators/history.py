@@ -7,9 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallystar.errors import RepeatedKeyError
 from tallystar.functions.dates import local_time
-from tallystar.operators.checks import repeated_keys
+from tallystar.operators.checks import require_unique
 from tallystar.operators.dimension import split_columns
 from tallystar.operators.keys import with_new_ids
 from tallystar.sources.store import TableStore
@@ -36,8 +35,7 @@ def load_versions(
     new row starts then. Versions keep their ``id``. The caller commits.
     """
     keys, _ = split_columns(staged, table.keys)
-    if repeated := repeated_keys(staged, keys).first():
-        raise RepeatedKeyError(f"A natural key is staged twice for {table.name}: {repeated}.")
+    require_unique(staged, keys, table.name)
 
     last_id_property = f"{table.name}.last_id"
     last_id = store.properties.get(last_id_property, 0)

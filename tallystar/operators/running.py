@@ -24,6 +24,7 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFra
     position = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS) + 1
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = _freeze_slices(ordered.withColumn(_ROW, position))
+    # One count per slice is all that is collected.
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     offsets = ", ".join(f"{offset}L" for offset in before)
@@ -82,4 +83,8 @@ def _with_carry(
         .dropna(subset=[_CARRY])
     )
     # Only the first group of a slice can have begun earlier: at most one carry for each slice.
-    return sliced.select("*", piece).join(F.broadcast(carries), _GROUP, "left")
+    carries = F.broadcast(carries)
+    # One task per slice; placing them by hash could put several of a hot group's together.
+    most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = sliced.repartitionById(most_slices, _SLICE)
+    return placed.select("*", piece).join(carries, _GROUP, "left")

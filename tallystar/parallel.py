@@ -16,6 +16,6 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """
     # Each job gets its own copy of the caller's job group and other local properties.
     targets = [inheritable_thread_target(spark)(job) for job in jobs]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -4,9 +4,11 @@ Reports on a single export need neither surrogate keys nor hashes, and take this
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallystar.functions.dates import date_parts
 from tallystar.operators.checks import is_complete
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, union_all
 from tallystar.plans import hours
 from tallystar.plans.repair import Repair
 from tallystar.plans.warehouse import (
@@ -23,17 +25,32 @@ def preview_stories(repair: Repair) -> DataFrame:
     return stage_stories(repair.all_stories).where(is_complete(STORY_REQUIRED))
 
 
-def preview_hours_view(repair: Repair, *, zero_rows: bool = True) -> DataFrame:
-    """The rows of the hours view.
+def preview_hours_view(repair: Repair) -> DataFrame:
+    """The rows of the hours view."""
+    return _view_of(repair, union_all([repair.daily_minutes, _zero_rows(repair)]))
 
-    Reports that use only dated rows can turn ``zero_rows`` off, which saves a pass over the
-    entries.
+
+def preview_time_spent(repair: Repair, *, zero_rows: bool = False) -> DataFrame:
+    """The hours view for reports on time spent, which is cheaper than the whole.
+
+    Without estimates and effort left the entries need summing only once, and without the
+    ``zero_rows`` of idle tasks they need reading only once.
     """
-    rows = repair.daily_minutes.select(*hours.HOUR_COLUMNS)
-    if zero_rows:
-        idle = hours.tasks_without_hours(repair.listed_tasks, repair.known_entries)
-        rows = rows.unionByName(hours.zero_hours(idle))
+    rows = repair.known_entries.select(
+        *hours.TARGET_COLUMNS,
+        *date_parts("date"),
+        "user_full_name",
+        F.zeroifnull("minutesspent").alias("minutes_spent"),
+    )
+    view = _view_of(repair, union_all([rows, _zero_rows(repair)]) if zero_rows else rows)
+    return view.drop(*(name for name in hours.MEASURES if not name.startswith("effort_spent")))
+
+
+def _zero_rows(repair: Repair) -> DataFrame:
+    return hours.zero_hours(hours.tasks_without_hours(repair.listed_tasks, repair.known_entries))
+
 
+def _view_of(repair: Repair, rows: DataFrame) -> DataFrame:
     tasks = repair.possible_tasks.withColumnRenamed("state", "task_state").drop("sprint_id")
     story_data = [name for name in STORY_SOURCES if name != "story_id"]
     members = lookup(

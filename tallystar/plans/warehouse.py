@@ -17,6 +17,7 @@ from tallystar.operators.checks import (
     check_foreign_keys,
     incomplete_rows,
     is_complete,
+    require_unique,
 )
 from tallystar.operators.dimension import Dimension, LoadAction, LoadCounts, load_dimension
 from tallystar.operators.joins import lookup
@@ -133,6 +134,14 @@ def with_natural_ids(facts: DataFrame, store: TableStore) -> DataFrame:
     return facts
 
 
+def with_surrogate_keys(facts: DataFrame, store: TableStore) -> DataFrame:
+    """Add the surrogate keys that stand for the facts' ``story_id`` and ``task_id``."""
+    for link, parent in FACT_LINKS.items():
+        (key,) = parent.keys
+        facts = lookup(facts, store.read(parent.table), key, [f"id AS {link}"], key=key)
+    return facts
+
+
 def _validate_and_load(
     store: TableStore,
     dimension: Dimension,
@@ -145,9 +154,14 @@ def _validate_and_load(
         for name, kind in staged.dtypes
         if kind == "string"
     ]
+
+    def load() -> LoadCounts:
+        require_unique(staged, dimension.keys, dimension.table)
+        return load_dimension(store, dimension, staged.where(is_complete(required)), load_time)
+
     counts, *_ = in_parallel(
         store.spark,
-        lambda: load_dimension(store, dimension, staged.where(is_complete(required)), load_time),
+        load,
         lambda: store.replace(f"quarantine_{dimension.name}", incomplete_rows(staged, required)),
         lambda: store.replace(
             f"long_texts_{dimension.name}", check_columns({dimension.table: staged}, limits)

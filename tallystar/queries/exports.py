@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans.preview import preview_hours_view
+from tallystar.plans.preview import preview_time_spent
 from tallystar.plans.repair import Repair
 from tallystar.scratch import scratch_folder
 from tallystar.sources.export import TrackerExport
@@ -38,8 +38,8 @@ def repaired(spark: SparkSession, folder: str) -> Repair:
 
 
 def booked_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The current export's hours view, without the zero rows of idle tasks."""
-    return preview_hours_view(repaired(spark, folder), zero_rows=False)
+    """The time spent in the current export's hours view, without the zero rows of idle tasks."""
+    return preview_time_spent(repaired(spark, folder))
 
 
 def new_target(spark: SparkSession) -> str:

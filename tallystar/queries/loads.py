@@ -13,8 +13,9 @@ from tallystar.operators.joins import lookup, union_all
 from tallystar.operators.star import StarKey, star_join
 from tallystar.plans import extract, monthly, refresh, warehouse
 from tallystar.plans.hours import DAY_AND_USER, MEASURES
+from tallystar.plans.load_log import LOAD_LOG
 from tallystar.plans.preview import preview_stories
-from tallystar.plans.refresh import HOURS_VIEW, LOAD_LOG, Milestone
+from tallystar.plans.refresh import HOURS_VIEW, Milestone
 from tallystar.plans.repair import Repair
 from tallystar.plans.states import DONE, STATE_NAMES
 from tallystar.plans.warehouse import HOURS, STORIES, STORY_SOURCES, TASK_SOURCES, TASKS

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions import dates, hashing, measures
-from tallystar.operators import conform, dimension, keys
+from tallystar.operators import conform, dimension, keys, merge
 from tallystar.operators.checks import is_complete
 from tallystar.operators.joins import lookup
 from tallystar.plans import hours, states, stories, tasks, warehouse
@@ -25,6 +25,8 @@ from tallystar.queries.loads import FACT_KEY
 from tallystar.sources.export import TrackerExport
 from tallystar.sources.store import TableStore
 
+_BOOKKEEPING = (*dimension.ADMIN_COLUMNS, "action")
+
 
 def optional_column(spark: SparkSession, folder: str) -> DataFrame:
     """The previous export's stories, given the sprint column that their layout lacks."""
@@ -238,7 +240,7 @@ def match_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark)
     dimension.load_dimension(store, TASKS, _named_tasks(previous(spark, folder)), PREVIOUS_TIME)
     staged = _named_tasks(current(spark, folder))
-    return dimension.match_natural_keys(staged, store.read(TASKS.table), TASKS.keys).selectExpr(
+    return merge.match_natural_keys(staged, store.read(TASKS.table), TASKS.keys).selectExpr(
         "task_id",
         "is_staged",
         "task_name",
@@ -249,15 +251,15 @@ def match_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_new(spark: SparkSession, folder: str) -> DataFrame:
     """The tasks that the second of two loads inserts, with their new ids."""
-    return backfill_keys(spark, folder).where(F.col("action") == dimension.INSERT).drop("action")
+    return backfill_keys(spark, folder).where(F.col("action") == merge.INSERT).drop("action")
 
 
 def overwrite_changed(spark: SparkSession, folder: str) -> DataFrame:
     """The tasks that the second load overwrites, with what the same id held before."""
     first, second = _load_tasks_twice(spark, folder)
-    changed = second.read(TASKS.staging_table).where(F.col("action") == dimension.UPDATE)
+    changed = second.read(TASKS.staging_table).where(F.col("action") == merge.UPDATE)
     before = ["task_name AS old_name", "task_state AS old_state"]
-    return lookup(changed, first.read(TASKS.table), "id", before).drop("id", "action")
+    return lookup(changed, first.read(TASKS.table), "id", before).drop(*_BOOKKEEPING)
 
 
 def stamp_load_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,13 +271,13 @@ def stamp_load_time(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rows of the second load, old and new, each with its surrogate id."""
     _, store = _load_tasks_twice(spark, folder)
-    return store.read(TASKS.staging_table)
+    return store.read(TASKS.staging_table).drop("type1hash", "lastupdated")
 
 
 def vanished_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The stored tasks that the second load no longer finds."""
     _, store = _load_tasks_twice(spark, folder)
-    return store.read(TASKS.vanished_table)
+    return store.read(TASKS.vanished_table).drop("type1hash", "lastupdated")
 
 
 def replace_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,8 +134,8 @@ FROM loaded b JOIN earlier a USING (task_id) WHERE outcome = 'updated'
 STAMP_LOAD_TIME = f"{_WITH_TWO_LOADS} SELECT task_id, lastupdated FROM loaded"
 
 BACKFILL_KEYS = f"""{_WITH_TWO_LOADS}
-SELECT CASE outcome WHEN 'inserted' THEN 'I' WHEN 'updated' THEN 'U' END AS action,
-       task_id, task_name, task_state
+SELECT task_id, task_name, task_state,
+       CASE outcome WHEN 'inserted' THEN 'I' WHEN 'updated' THEN 'U' END AS action
 FROM loaded WHERE outcome <> 'vanished'
 """
 

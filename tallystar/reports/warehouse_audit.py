@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import DATE_PARTS, MONTH_PARTS, month_parts
 from tallystar.functions.hashing import row_hash
 from tallystar.functions.measures import total
-from tallystar.operators.dimension import INSERT
 from tallystar.operators.joins import lookup, union_all
+from tallystar.operators.merge import INSERT
 from tallystar.plans.hours import DAY_AND_USER
 from tallystar.plans.rejects import REJECTED_HOURS
 from tallystar.plans.warehouse import (

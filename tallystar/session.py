@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2000 partitions Spark averages block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.sql.session.timeZone": "UTC",
     # One refresh compiles more generated classes than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",

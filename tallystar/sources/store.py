@@ -138,7 +138,7 @@ class TableStore:
         self._version = version
 
     def unused_folders(self) -> list[str]:
-        """Folders left by superseded or unfinished runs, for the storage's owner to expire."""
+        """Folders of superseded or unfinished runs, which may be expired while nothing runs."""
         used = {
             "/".join(path.split("/")[:2])
             for files in self._tables.values()

@@ -1,6 +1,7 @@
 """Passing each booking on once, however often and however far apart it was submitted."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.sources.store import TableStore
@@ -15,10 +16,21 @@ BOOKING_COLUMNS = ("user_id", "backlog_id", "story_id", "task_id", "date", "minu
 def deduplicate_bookings(
     entries: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append to `UNIQUE_BOOKINGS` each booking not seen before, with one of its entry ids."""
+    """Append to `UNIQUE_BOOKINGS` each booking not seen before, with one of its entry ids.
+
+    The bookings seen are kept as a streaming aggregate. Unlike ``dropDuplicates`` that merges
+    copies before the shuffle, so a booking submitted millions of times burdens no single task.
+    """
+    # In a stream, the current timestamp is that of the batch, and the same when it is run again.
+    fresh_bookings = (
+        entries.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*BOOKING_COLUMNS)
+        .agg(F.min("id").alias("entry_id"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .select("entry_id", *BOOKING_COLUMNS)
+    )
 
     def apply(store: TableStore, fresh: DataFrame) -> None:
         store.append(UNIQUE_BOOKINGS, fresh)
 
-    bookings = entries.selectExpr("id AS entry_id", *BOOKING_COLUMNS)
-    return apply_batches(bookings.dropDuplicates(list(BOOKING_COLUMNS)), target, apply, trigger)
+    return apply_batches(fresh_bookings, target, apply, trigger, output_mode="update")

@@ -14,6 +14,7 @@ from tallystar.plans.warehouse import hours_view
 from tests.comparing import assert_rows
 from tests.exports import shop
 
+TODAY = datetime(2024, 4, 3)
 STORY_COLUMNS = """ID long, story_id long, story_name string, story_state string, story_points int,
     story_value int, story_points_present boolean, story_value_present boolean, sprint_id long,
     sprint_name string, project_id long, project_name string, label string"""
@@ -78,7 +79,7 @@ def old_tables(table) -> dict:
 
 def test_adopted_warehouse_needs_no_change_from_the_same_export(old_tables, export, target):
     source = export(shop())
-    adopted = adopt_warehouse(old_tables, source, target)
+    adopted = adopt_warehouse(old_tables, source, target, TODAY)
 
     assert_rows(
         adopted.read("di_story").select("id", "story_id", "sprint_id", "project_id"),
@@ -92,12 +93,13 @@ def test_adopted_warehouse_needs_no_change_from_the_same_export(old_tables, expo
         [(1, 75), (2, 60), (3, 24), (4, 20), (5, 0), (6, 0), (9, 0), (10, 0)],
     )
 
-    store = refresh_warehouse(source, target, datetime(2024, 4, 3))
+    store = refresh_warehouse(source, target, TODAY)
+    second_run = store.read("load_log").where("run_no = 2")
     assert_rows(
-        store.read("load_log").select("table_name", "inserted", "updated", "vanished"),
+        second_run.select("table_name", "inserted", "updated", "vanished"),
         [(name, 0, 0, 2) for name in old_tables],
     )
     still_there = hours_view(store).where("story_id < 7")
     assert_rows(still_there, preview_hours_view(Repair(source)).collect())
     with pytest.raises(FileExistsError):
-        adopt_warehouse(old_tables, source, target)
+        adopt_warehouse(old_tables, source, target, TODAY)

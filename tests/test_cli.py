@@ -1,27 +1,20 @@
 """The command line."""
 
-import pytest
-
 from tallystar import cli
 from tests.comparing import assert_rows
 from tests.exports import shop, write_export
 
 
-@pytest.fixture(autouse=True)
-def own_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", spark.newSession)
-
-
 def test_refresh_then_ask_the_view(spark, tmp_path, target):
     source, output = write_export(tmp_path / "export", shop()), str(tmp_path / "answer")
-    cli.main(["refresh", source, target, "--load-time", "2024-04-01"])
+    cli.main(["refresh", source, target, "--load-time", "2024-04-01"], spark)
     question = "SELECT sum(effort_spent_minutes), (SELECT count(*) FROM load_log) FROM v_hours"
-    cli.main(["sql", target, question, "--output", output])
+    cli.main(["sql", target, question, "--output", output], spark)
     assert_rows(spark.read.parquet(output), [(179, 3)])
 
 
-def test_named_queries_are_listed_and_run(tmp_path, capsys):
+def test_named_queries_are_listed_and_run(spark, tmp_path, capsys):
     cli.main(["queries"])
     assert "hours_report: The whole job" in capsys.readouterr().out
-    cli.main(["query", "concat_labels", write_export(tmp_path, shop())])
+    cli.main(["query", "concat_labels", write_export(tmp_path, shop())], spark)
     assert "auth,ui" in capsys.readouterr().out

@@ -34,7 +34,7 @@ def test_second_load_inserts_overwrites_and_keeps(store, table):
     )
     after = ids_by_code(store)
     assert after == before | {4: counts.last_id} and counts.last_id > max(before.values())
-    assert_rows(store.read("vanished_item"), [(before[3], 3, "gone")])
+    assert_rows(store.read("vanished_item").drop("type1hash"), [(before[3], DAYS[0], 3, "gone")])
     assert_rows(
         store.read("st_item").select("id", "action"),
         [(after[1], None), (after[2], "U"), (after[4], "I"), (after[None], None)],

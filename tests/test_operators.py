@@ -77,7 +77,7 @@ def test_sql_steps_read_earlier_steps_and_leave_no_views(spark, table):
     views = spark.catalog.listTables()
     steps = {
         "doubled": "WITH own AS (SELECT n * 2 AS n FROM numbers) SELECT * FROM own;",
-        "labelled": "SELECT '{n}' AS label, d.n + o.n AS n FROM doubled d JOIN numbers o -- both",
+        "labelled": "SELECT '{n}', d.n + o.n FROM doubled d JOIN numbers o ON d.n = 2 * o.n -- end",
     }
     assert_rows(sql_transform(spark, steps, {"numbers": table("n int", (2,))}), [("{n}", 6)])
     assert spark.catalog.listTables() == views
