@@ -1,6 +1,5 @@
 """Load a time-tracking warehouse from a project tracker, and report on it."""
 
-import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -85,8 +84,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _list_queries() -> None:
     """List the named queries."""
-    for name, query in all_queries().items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name}: {query.__doc__}" for name, query in all_queries().items()))
 
 
 def _parser() -> ArgumentParser:

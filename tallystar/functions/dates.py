@@ -9,6 +9,8 @@ DATE_PARTS = ("date_year", "date_month", "date_day")
 MONTH_PARTS = DATE_PARTS[:2]
 UNDATED = "undated"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def date_parts(moment: Column | str) -> list[Column]:
     """Year, month and day of month, named as in `DATE_PARTS`."""
@@ -39,3 +41,15 @@ def month_label(moment: Column | str) -> Column:
 def local_time(moment: datetime) -> Column:
     """A literal timestamp without a zone that shows the same clock time as ``moment``."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat()}'")
+
+
+def clock_time(instant: str, zone: str) -> Column:
+    """What a clock in ``zone`` shows at a column of instants, as a timestamp without a zone."""
+    in_utc = F.expr(f"{_EPOCH} + unix_micros(`{instant}`) * INTERVAL 1 MICROSECOND")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
+def instant_at(clock: str, zone: str) -> Column:
+    """The reverse of `clock_time`."""
+    since_epoch = f"convert_timezone('{zone}', 'UTC', `{clock}`) - {_EPOCH}"
+    return F.expr(f"timestamp_micros(({since_epoch}) div INTERVAL 1 MICROSECOND)")

@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             .groupBy("id")
             .agg(F.min("parent_id").alias("parent_id"))
         )
-        tops = find_tops(materialize(hooks))
+        tops = find_tops(hooks)
         labelled = _move_to_top(labelled, "component", tops)
         links = _distinct_links(_move_to_top(_move_to_top(links, "a", tops), "b", tops))
     return labelled

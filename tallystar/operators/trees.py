@@ -48,8 +48,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 
 
 def find_tops(nodes: DataFrame) -> DataFrame:
-    """``id`` and ``top``, the root above it, in a table that is known to have no cycle."""
-    return _climb(nodes)[-1].walks.select("id", "top")
+    """``id`` and ``top``, the root above it, in a table with no cycle and no missing parent."""
+    return _climb_sound_links(nodes)[-1].walks.select("id", "top")
 
 
 def ancestor_bridge(nodes: DataFrame) -> DataFrame:
@@ -97,13 +97,17 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> list[_Level]:
+    links = nodes.selectExpr("id", "parent_id AS named_parent")
+    return _climb_sound_links(lookup(links, nodes, "named_parent", ["id AS parent_id"]))
+
+
+def _climb_sound_links(nodes: DataFrame) -> list[_Level]:
     """Lengthen the walks until the second half of each shows nothing that the first did not."""
-    linked = lookup(nodes.select("id", "parent_id"), nodes, "parent_id", ["id AS parent"])
-    first_steps = linked.selectExpr(
+    first_steps = nodes.selectExpr(
         "id",
-        "coalesce(parent, id) AS top",
-        "IF(parent IS NULL, 0L, 1L) AS steps",
-        "coalesce(parent, id) AS least",
+        "coalesce(parent_id, id) AS top",
+        "IF(parent_id IS NULL, 0L, 1L) AS steps",
+        "coalesce(parent_id, id) AS least",
     )
     levels = [_lengthen(materialize(first_steps), 1)]
     while not _is_settled(levels[-1].walks):

@@ -16,7 +16,13 @@ def reject_entries(
 ) -> DataFrame:
     """The entries that no fact counts, whole, with the first ``reason`` that applies.
 
-    ``tasks`` and ``stories`` are the repaired ones, placeholders included.
+    ``tasks`` and ``stories`` are the repaired ones, placeholders included. Odd minutes or a
+    missing date are no reason; these are:
+
+    - ``unknown_user``: it has no user, or one that does not exist.
+    - ``no_target`` and ``backlog_only``: it is booked on nothing, or only on a backlog.
+    - ``unknown_task`` and ``task_quarantined``: its task does not exist, or has no name.
+    - ``no_story`` and ``story_quarantined``: it leads to no story, or to one that cannot load.
     """
     loadable = stage_stories(stories).withColumn("story_loads", is_complete(STORY_REQUIRED))
     judged_tasks = lookup(tasks, loadable, "story_id", ["story_loads"], key="story_id")

@@ -39,7 +39,7 @@ def repaired(spark: SparkSession, folder: str) -> Repair:
 
 def booked_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The time spent in the current export's hours view, without the zero rows of idle tasks."""
-    return preview_time_spent(repaired(spark, folder))
+    return preview_time_spent(Repair(current(spark, folder).open_all()))
 
 
 def new_target(spark: SparkSession) -> str:

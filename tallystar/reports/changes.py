@@ -12,7 +12,12 @@ from tallystar.sources.export import TrackerExport
 
 
 def monthly_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How each user's monthly total changed through added, deleted, moved and corrected entries."""
+    """How each user's monthly total changed between two exports of the entries.
+
+    An entry has moved if it went to another user or month, and was corrected if it stayed with
+    other minutes. The columns add up: ``old_minutes + added - deleted + moved_in - moved_out +
+    corrected`` is ``new_minutes``.
+    """
     user_month = F.struct("user_id", *month_parts("date")).alias("user_month")
     minutes = F.zeroifnull("minutesspent").alias("minutes")
     old, new = (entries.select("id", user_month, minutes) for entries in (before, after))

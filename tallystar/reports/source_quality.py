@@ -58,7 +58,12 @@ FOREIGN_KEYS = (
 
 
 def hierarchy_conflicts(export: TrackerExport) -> DataFrame:
-    """Rows whose own place in the hierarchy is overridden by the one that they inherit."""
+    """Rows whose own place in the hierarchy is overridden by the one that they inherit.
+
+    ``kind`` tells what disagrees: a story's backlog with its sprint's project or product
+    ('story_project', 'story_product'), a task's sprint with its story's ('task_sprint'), or an
+    entry's story with its task's ('entry_story'). A broken link is no conflict.
+    """
     conflicts = [
         _story_places(export.stories, export.backlogs),
         _places("task_sprint", export.tasks, export.stories, "story_id", "iteration_id"),

@@ -15,8 +15,13 @@ from tallystar.sources.export import TrackerExport
 
 
 def sprint_velocity(export: TrackerExport, span: int = 3) -> DataFrame:
-    """Planned and finished points per sprint, with the project's mean over ``span`` sprints."""
-    points = _planned_stories(export).groupBy("sprint_id").agg(
+    """Planned and finished points of each sprint that has a project, also one without stories.
+
+    ``sprint_no`` orders a project's sprints by start, undated ones last. ``velocity`` is the mean
+    of the finished points over this sprint and those just before it, ``span`` at most.
+    """
+    by_sprint = _planned_stories(export).groupBy("sprint_id")
+    points = by_sprint.agg(
         F.count("*").alias("story_count"),
         F.count_if(F.isnull("storypoints")).alias("unestimated_count"),
         total("storypoints").alias("planned_points"),
@@ -45,7 +50,11 @@ def sprint_velocity(export: TrackerExport, span: int = 3) -> DataFrame:
 
 
 def sprint_burndown(export: TrackerExport) -> DataFrame:
-    """For every day of every dated sprint, its tasks' estimate, the day's time and what remains."""
+    """For every day of every dated sprint, its tasks' estimate, the day's time and what remains.
+
+    A task is in its story's sprint, or in its own if it has no story. Time booked before the
+    sprint began already counts against the estimate, and what remains may be negative.
+    """
     tasks = lookup(export.tasks, export.stories, "story_id", ["struct(iteration_id) AS story"])
     sprint_id = "IF(story IS NULL, iteration_id, story.iteration_id) AS sprint_id"
     tasks = tasks.selectExpr("id", sprint_id, "originalestimate AS estimate")
@@ -73,6 +82,7 @@ def sprint_burndown(export: TrackerExport) -> DataFrame:
             total("spent").alias("spent_minutes"),
         )
     )
+    # A sprint has one row per day by now, so the calendar bounds this window.
     sprint = Window.partitionBy("sprint_id")
     estimate = F.sum("estimate").over(sprint)
     spent_so_far = F.sum("spent_minutes").over(sprint.orderBy("work_day"))
@@ -85,7 +95,11 @@ def sprint_burndown(export: TrackerExport) -> DataFrame:
 
 
 def sprint_scope_change(before: TrackerExport, after: TrackerExport) -> DataFrame:
-    """The points that each sprint gained, lost, carried over or had re-estimated."""
+    """The points that each sprint gained, lost or had re-estimated between two exports.
+
+    ``carried_points`` is the part of ``removed_points`` that went to another sprint. The exports
+    may differ in story layout.
+    """
     columns = ("id", "sprint_id", "coalesce(storypoints, 0L) AS points")
     old, new = (_planned_stories(export).selectExpr(*columns) for export in (before, after))
     was, is_now = F.expr("old.sprint_id <=> sprint_id"), F.expr("new.sprint_id <=> sprint_id")

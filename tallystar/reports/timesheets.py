@@ -34,7 +34,10 @@ def weekly_timesheet(view: DataFrame) -> DataFrame:
 
 
 def daily_minutes_folded_names(entries: DataFrame, users: DataFrame) -> DataFrame:
-    """Daily time per person, with names compared as a case- and accent-blind database would."""
+    """Daily time per person, with names compared as a case- and accent-blind database would.
+
+    ``shown_name`` is the spelling of the lowest of the ``account_count`` accounts in the row.
+    """
     by_account = entries.groupBy("user_id", F.to_date("date").alias("work_day")).agg(
         total("minutesspent").alias("minutes")
     )
@@ -60,7 +63,11 @@ def timed_entries(entries: DataFrame) -> DataFrame:
 
 
 def overlapping_bookings(entries: DataFrame) -> DataFrame:
-    """The entries that begin while an earlier one of the same user is still running."""
+    """The entries that begin while an earlier one of the same user is still running.
+
+    ``earlier_id`` is the earlier entry that runs longest, and ``overlap_seconds`` the time that is
+    booked twice. Entries that only touch do not overlap.
+    """
     timed = timed_entries(entries).select("id", "user_id", "date", "ends")
     latest_end_then_lowest_id = F.expr("struct(ends, -id AS negated_id)")
     return (
@@ -76,7 +83,11 @@ def overlapping_bookings(entries: DataFrame) -> DataFrame:
 
 
 def timesheet_gaps(entries: DataFrame, users: DataFrame, shortest: int = 3) -> DataFrame:
-    """Stretches of at least ``shortest`` working days between two days that a user booked."""
+    """Stretches of at least ``shortest`` working days between two days that a user booked.
+
+    Working days are Monday to Friday. They are numbered consecutively, so that a weekend neither
+    breaks a gap nor counts in it, and a user's window has one row per day at most.
+    """
     days_elapsed = f"datediff(day, {_FIRST_MONDAY})"
     booked = (
         entries.where("minutesspent > 0 AND user_id IS NOT NULL")

@@ -46,7 +46,16 @@ def minutes_reconciliation(store: TableStore, entries: DataFrame) -> DataFrame:
 
 
 def stale_fact_causes(store: TableStore) -> DataFrame:
-    """Each fact that the last run kept but did not stage, with the reason that it vanished."""
+    """Each fact that the last run kept but did not stage, to judge double counting before a purge.
+
+    ``cause`` is the first that applies:
+
+    - ``task_gone`` or ``story_gone``: the run did not load that member.
+    - ``task_moved``: no staged fact has this task under this story.
+    - ``first_booking``: it is the zero row of a task that now has hours.
+    - ``user_changed``: the run inserted a fact for the same task and day under another name.
+    - ``entries_changed``: its entries were deleted, or moved to another day or task.
+    """
     staged = store.read(HOURS.staging_table)
     inserted = staged.where(F.col("action") == INSERT)
     stale = with_natural_ids(store.read(HOURS.vanished_table), store)
@@ -66,7 +75,8 @@ def stale_fact_causes(store: TableStore) -> DataFrame:
 def concat_hash_verdicts(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """For each key in both tables, the two ``concat`` hashes and whether they tell the truth.
 
-    Shows which real changes a loader that compares such hashes has missed.
+    A changed row is 'detected', or else missed by a loader that compares such hashes: because one
+    is null ('missed_null'), or because the values run together alike ('missed_collision').
     """
 
     def hashed(rows: DataFrame, side: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """One full export of the project tracker."""
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.parallel import in_parallel
 from tallystar.sources.schemas import OPTIONAL_COLUMNS, TRACKER_SCHEMAS, conform_schema
 
 
@@ -20,6 +22,11 @@ class TrackerExport(Mapping[str, DataFrame]):
         """The export whose tables lie in ``folder`` as ``<table><suffix>.parquet``."""
         return cls(spark, lambda table: spark.read.parquet(f"{folder}/{table}{suffix}.parquet"))
 
+    def open_all(self) -> "TrackerExport":
+        """Open and check all six tables now, side by side."""
+        in_parallel(self.spark, *(partial(self.__getitem__, table) for table in self))
+        return self
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             schema, optional = TRACKER_SCHEMAS[table], OPTIONAL_COLUMNS.get(table, ())

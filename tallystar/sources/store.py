@@ -71,6 +71,8 @@ class TableStore:
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given parts of one that is kept with `replace_parts`."""
+        if name not in self:
+            raise LookupError(f"{self.root} has no table {name}.")
         files = self._tables[name]
         paths = [
             path for label, path in self.folders(name).items() if parts is None or label in parts
