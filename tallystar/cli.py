@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.operators.hooks import purge_vanished
 from tallystar.plans.adoption import adopt_warehouse
 from tallystar.plans.database import publish_warehouse, refresh_database
-from tallystar.plans.refresh import HOURS_VIEW, open_hours_view, refresh_warehouse
+from tallystar.plans.refresh import (
+    HOURS_VIEW,
+    open_hours_view,
+    publish_in_catalog,
+    refresh_warehouse,
+)
 from tallystar.plans.warehouse import WAREHOUSE_TABLES
 from tallystar.queries.catalog import all_queries
 from tallystar.session import build_session
@@ -40,7 +45,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Upsert a Parquet export into a Parquet warehouse, which is created on first use."""
     source = TrackerExport.from_parquet(spark, args.source)
     after_load = purge_vanished if args.purge else None
-    refresh_warehouse(source, args.target, args.load_time, after_load=after_load)
+    store = refresh_warehouse(source, args.target, args.load_time, after_load=after_load)
+    if args.catalog_view:
+        publish_in_catalog(store, args.catalog_view)
 
 
 def _refresh_database(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +117,7 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh", _refresh, loading)
     refresh.add_argument("source", help=_EXPORT_HELP)
     refresh.add_argument("target", help=_WAREHOUSE_HELP)
+    refresh.add_argument("--catalog-view", help="name for the hours view in Spark's catalog")
 
     databases = command("refresh-database", _refresh_database, loading, naming)
     databases.add_argument("source", help=_DATABASE_HELP)

@@ -3,7 +3,7 @@
 The loads read the extract tables of the same store, and leave committing to the caller.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -21,7 +21,7 @@ from tallystar.operators.checks import (
 )
 from tallystar.operators.dimension import Dimension, LoadAction, LoadCounts, load_dimension
 from tallystar.operators.joins import lookup
-from tallystar.operators.star import StarKey, star_join
+from tallystar.operators.star import StarKey, star_columns, star_join
 from tallystar.parallel import in_parallel
 from tallystar.plans.hours import DAY_AND_USER, effort_facts
 from tallystar.sources.store import TableStore
@@ -122,6 +122,20 @@ def hours_view(store: TableStore) -> DataFrame:
     return star_join(store.read(HOURS.table), star_keys(store))
 
 
+def hours_view_sql(
+    store: TableStore, table_sql: Callable[[str], str], quote: Callable[[str], str]
+) -> str:
+    """`hours_view` as the text of a query, given how to spell a table and a column name."""
+    fact, visible = HOURS.table, star_columns(store.read(HOURS.table), star_keys(store))
+    tables = [fact, *(parent.table for parent in FACT_LINKS.values())]
+    columns = [f"{table}.{quote(name)}" for table, names in zip(tables, visible) for name in names]
+    joins = [
+        f"JOIN {table_sql(table)} ON {table}.{quote('id')} = {fact}.{quote(link)}"
+        for link, table in zip(FACT_LINKS, tables[1:])
+    ]
+    return f"SELECT {', '.join(columns)} FROM {table_sql(fact)} {' '.join(joins)}"
+
+
 def star_keys(store: TableStore) -> list[StarKey]:
     """`FACT_LINKS` on the stored dimensions."""
     return [StarKey(link, store.read(parent.table)) for link, parent in FACT_LINKS.items()]

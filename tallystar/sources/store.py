@@ -86,6 +86,19 @@ class TableStore:
         """Like `read`, but ``None`` for a table that has never been written."""
         return self.read(name, parts) if name in self else None
 
+    def as_sql(self, name: str) -> str:
+        """A query for a table's present content that any Spark session can run without a store."""
+        files = self._tables[name]
+        schema = StructType.fromJson(files.schema)
+        types = dict(zip(quoted(schema.names), (field.dataType.simpleString() for field in schema)))
+        typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
+        nulls = ", ".join(f"NULL AS {column}" for column in types)
+        # Spark cannot work out the columns of a folder without files.
+        filled = [path for path in self.folders(name).values() if Folder(self.spark, path).names()]
+        sources = [f"parquet.`{path}`" for path in filled] or [f"(SELECT {nulls} LIMIT 0)"]
+        written = " UNION ALL ".join(f"SELECT {typed} FROM {source}" for source in sources)
+        return f"SELECT {', '.join(files.columns)} FROM ({written}) WHERE {files.condition or True}"
+
     def folders(self, name: str) -> dict[str, str]:
         """The full paths of the folders that make up a table, by label."""
         return {label: f"{self.root}/{path}" for label, path in self._tables[name].folders.items()}

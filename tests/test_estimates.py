@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right
 from math import ceil, sqrt
 from statistics import mean
 
+import pytest
+
 from tallystar.queries import reports
 from tallystar.queries.reports_sql import EXACT_ACTIVE_COUNTS
 from tallystar.reports.activity import active_counts, daily_activity
@@ -11,8 +13,14 @@ from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.exports import write_dirty_exports
 
 
-def test_small_active_counts_are_exact(spark, tmp_path):
-    folder = write_dirty_exports(tmp_path, seed=2)
+@pytest.fixture(params=["sample", "dirty"])
+def folder(request, data_dir, tmp_path) -> str:
+    if request.param == "sample":
+        return str(data_dir / "sf0.01")
+    return write_dirty_exports(tmp_path, seed=2)
+
+
+def test_small_active_counts_are_exact(spark, folder):
     assert_matches_sql(reports.approx_active_counts(spark, folder), folder, EXACT_ACTIVE_COUNTS)
 
 
@@ -29,8 +37,7 @@ def test_large_active_counts_are_close_and_blind_to_repeats(spark):
     assert_rows(repeated.drop("entry_count"), estimates.drop("entry_count").collect())
 
 
-def test_quantiles_are_values_near_their_rank(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+def test_quantiles_are_values_near_their_rank(spark, folder):
     _, groups = run_sql(
         folder,
         """SELECT CASE WHEN task_id > 0 THEN 'task' WHEN story_id > 0 THEN 'story'
@@ -49,8 +56,7 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
     assert not exact
 
 
-def test_audit_sample_favours_neither_early_nor_late_entries(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+def test_audit_sample_favours_neither_early_nor_late_entries(spark, folder):
     _, rows = run_sql(folder, "SELECT user_id, list(id ORDER BY id) FROM hourentries GROUP BY 1")
     ids = dict(rows)
     sample = reports.booking_audit_sample(spark, folder).collect()

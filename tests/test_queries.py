@@ -1,5 +1,7 @@
 """Every named query against its SQL, on exports that are full of defects."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -40,8 +42,14 @@ OPEN_COLUMNS = {
 
 
 @pytest.fixture(scope="module")
-def dirty_exports(tmp_path_factory) -> str:
-    return write_dirty_exports(tmp_path_factory.mktemp("dirty"), seed=1)
+def dirty_checks(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The selected checks, started together: alone, a query on tiny tables leaves cores idle."""
+    folder = write_dirty_exports(tmp_path_factory.mktemp("dirty"), seed=1)
+    selected = (item for item in request.session.items if "dirty_checks" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(check_query, spark.newSession(), name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 def check_query(spark, name: str, folder: str) -> None:
@@ -62,8 +70,8 @@ def check_surrogate_ids(pairs) -> None:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_sql_on_dirty_exports(spark, dirty_exports, name):
-    check_query(spark, name, dirty_exports)
+def test_query_matches_sql_on_dirty_exports(dirty_checks, name):
+    dirty_checks[name].result()
 
 
 @pytest.mark.parametrize("name", ["refresh_warehouse", "rejected_hours", "story_subtree_effort"])

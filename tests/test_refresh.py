@@ -10,7 +10,7 @@ from tallystar import TableStore, TrackerExport, open_hours_view, purge_vanished
 from tallystar.errors import MissingParentError, RepeatedKeyError, SchemaError
 from tallystar.plans.placeholders import placeholder_members
 from tallystar.plans.preview import preview_hours_view
-from tallystar.plans.refresh import Milestone
+from tallystar.plans.refresh import Milestone, publish_in_catalog
 from tallystar.plans.repair import Repair
 from tallystar.plans.warehouse import hours_view
 from tests.comparing import assert_rows
@@ -106,6 +106,15 @@ def test_preview_in_either_layout_equals_the_published_view(loaded, export, olde
     assert_rows(preview, hours_view(loaded).collect())
 
 
+def test_catalog_view_follows_each_refresh_for_other_sessions(spark, loaded, export, target):
+    for store in (refresh_warehouse(export({}), target, FIRST), loaded):
+        publish_in_catalog(store, "lasting_hours")
+        seen = spark.newSession().table("lasting_hours")
+        assert seen.dtypes == hours_view(store).dtypes
+        assert_rows(seen, hours_view(store).collect())
+    spark.sql("DROP VIEW lasting_hours")
+
+
 def test_count_down_ids_of_the_placeholders(export):
     assert_rows(
         placeholder_members(Repair(export(shop()))),
