@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import MONTH_PARTS, month_label, month_parts
-from tallystar.functions.hashing import row_hash
 from tallystar.functions.measures import total
 from tallystar.operators.diff import pair_versions
 from tallystar.operators.joins import lookup
@@ -62,17 +61,12 @@ def describe_months(store: TableStore) -> DataFrame:
 
 
 def _fingerprints(totals: DataFrame) -> DataFrame:
-    """Per month, sums over 120 bits of each row's hash, which no order of rows can change."""
-    sums = [
-        F.expr(f"sum(CAST(conv(substr(hash, {start}, 15), 16, 10) AS decimal(28,0))) AS s{start}")
-        for start in (1, 16)
-    ]
+    """Per month, 128 bits of hash over its rows. They are distinct, so no two cancel out."""
+    # xxhash64 skips nulls, so it is told where they are.
+    values = [*totals.columns, *map(F.isnull, totals.columns)]
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2)]
     return (
-        totals.select(
-            F.trunc("work_day", "month").alias("first_day"),
-            row_hash(totals.schema.fields).alias("hash"),
-        )
-        .groupBy("first_day")
-        .agg(F.struct(F.count("*").alias("row_count"), *sums).alias("fingerprint"))
+        totals.groupBy(F.trunc("work_day", "month").alias("first_day"))
+        .agg(F.array(F.count("*"), *hashes).alias("fingerprint"))
         .select(month_label("first_day").alias("month"), *month_parts("first_day"), "fingerprint")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.operators.checks import is_complete
 from tallystar.operators.joins import lookup
 from tallystar.plans.hours import booked_task_id
-from tallystar.plans.warehouse import STORY_REQUIRED, stage_stories
+from tallystar.plans.warehouse import STORY_REQUIRED, STORY_SOURCES
 
 REJECTED_HOURS = "rejected_hours"
 
@@ -24,8 +24,9 @@ def reject_entries(
     - ``unknown_task`` and ``task_quarantined``: its task does not exist, or has no name.
     - ``no_story`` and ``story_quarantined``: it leads to no story, or to one that cannot load.
     """
-    loadable = stage_stories(stories).withColumn("story_loads", is_complete(STORY_REQUIRED))
-    judged_tasks = lookup(tasks, loadable, "story_id", ["story_loads"], key="story_id")
+    story_loads = is_complete(STORY_SOURCES[name] for name in STORY_REQUIRED)
+    stories = stories.withColumn("story_loads", story_loads)
+    tasks = lookup(tasks, stories, "story_id", ["story_loads"])
     task_verdict = [
         "true AS has_task",
         """CASE WHEN task_name IS NULL THEN 'task_quarantined'
@@ -38,6 +39,6 @@ def reject_entries(
                      WHEN story_id IS NOT NULL THEN 'no_story'
                      WHEN backlog_id IS NOT NULL THEN 'backlog_only'
                      ELSE 'no_target' END"""
-    judged = lookup(entries, users, "user_id", ["true AS has_user"])
-    judged = lookup(judged, judged_tasks, booked_task_id(), task_verdict, key="task_id")
-    return judged.select(*entries.columns, F.expr(reason).alias("reason")).dropna(subset=["reason"])
+    traced = lookup(entries, users, "user_id", ["true AS has_user"])
+    traced = lookup(traced, tasks, booked_task_id(), task_verdict, key="task_id")
+    return traced.select(*entries.columns, F.expr(reason).alias("reason")).dropna(subset=["reason"])

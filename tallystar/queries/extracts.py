@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.operators.joins import union_all
 from tallystar.plans import extract, placeholders
 from tallystar.plans.backlogs import check_parent_links
 from tallystar.plans.rejects import REJECTED_HOURS, reject_entries
@@ -47,8 +48,8 @@ def rejected_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that cannot reach the fact table, as quarantined with their reason."""
     store, repair = new_store(spark), repaired(spark, folder)
     entries, users = repair.export.entries, repair.export.users
-    rejected = reject_entries(entries, users, repair.possible_tasks, repair.all_stories)
-    store.replace(REJECTED_HOURS, rejected)
+    stories = union_all([repair.placed_stories, repair.placeholder_stories])
+    store.replace(REJECTED_HOURS, reject_entries(entries, users, repair.possible_tasks, stories))
     store.commit()
     return store.read(REJECTED_HOURS).selectExpr(
         "id AS entry_id", "reason", "minutesspent", "date", "user_id"

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from tallystar.functions.names import quoted
 from tallystar.sources.files import Folder
 
-_PART = "part"
+_PART = "table_part"
+_MOST_APPENDED_FOLDERS = 500
 
 
 def by_part(rows: DataFrame, part: Column) -> DataFrame:
@@ -118,13 +119,18 @@ class TableStore:
         self.put(name, self.write(name, rows))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Create a table, or add rows to it, matching columns by name."""
+        """Create a table, or add rows to it, matching columns by name.
+
+        Each append adds a folder. Once there are many, as under a stream, they are merged.
+        """
         if name not in self:
             self.replace(name, rows)
             return
         known = self._tables[name]
         files = self.write(name, rows.to(StructType.fromJson(known.schema).toNullable()))
         self.put(name, replace(known, folders=known.folders | files.folders))
+        if len(known.folders) >= _MOST_APPENDED_FOLDERS:
+            self.replace(name, self.read(name))
 
     def replace_parts(self, name: str, labelled: DataFrame, parts: Collection[str]) -> None:
         """Replace some parts of a table that has one folder per part, with rows from `by_part`.

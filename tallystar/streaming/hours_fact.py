@@ -16,6 +16,7 @@ from tallystar.plans.rejects import REJECTED_HOURS, reject_entries
 from tallystar.plans.repair import Repair
 from tallystar.plans.tasks import direct_hours_tasks
 from tallystar.plans.warehouse import FACT_LINKS, HOURS, STORIES, TASKS
+from tallystar.scratch import scratch_scope
 from tallystar.sources.export import TrackerExport
 from tallystar.sources.store import TableStore
 from tallystar.streaming.daily_minutes import DAILY_MINUTES, add_daily_minutes
@@ -41,7 +42,10 @@ def maintain_hours_fact(
     """
     store = TableStore(tracker.spark, target)
     if HOURS.table not in store:
-        _start_empty(store, Repair(tracker), clock())
+        with scratch_scope():
+            _start_empty(store, Repair(tracker), clock())
+    elif _IDLE_TASKS not in store:
+        raise FileExistsError(f"{target} holds a warehouse that is refreshed from full exports.")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         load_time = clock()

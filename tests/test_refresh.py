@@ -13,6 +13,7 @@ from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.refresh import Milestone, publish_in_catalog
 from tallystar.plans.repair import Repair
 from tallystar.plans.warehouse import hours_view
+from tallystar.streaming.hours_fact import maintain_hours_fact
 from tests.comparing import assert_rows
 from tests.exports import march, rows_of, shop, write_export
 
@@ -115,6 +116,12 @@ def test_catalog_view_follows_each_refresh_for_other_sessions(spark, loaded, exp
     spark.sql("DROP VIEW lasting_hours")
 
 
+def test_stream_does_not_write_into_a_refreshed_warehouse(loaded, export):
+    tracker = export(shop())
+    with pytest.raises(FileExistsError):
+        maintain_hours_fact(tracker.entries, tracker, loaded.root)
+
+
 def test_count_down_ids_of_the_placeholders(export):
     assert_rows(
         placeholder_members(Repair(export(shop()))),

@@ -43,6 +43,14 @@ def test_append_matches_columns_by_name(store, table):
     assert_rows(store.read("pairs"), [(1, "x"), (2, None)])
 
 
+def test_many_appends_are_merged_into_one_folder(spark, store, monkeypatch):
+    monkeypatch.setattr("tallystar.sources.store._MOST_APPENDED_FOLDERS", 2)
+    for number in range(4):
+        store.append("numbers", spark.range(number, number + 1))
+    assert len(store.folders("numbers")) == 2
+    assert_rows(store.read("numbers"), [(0,), (1,), (2,), (3,)])
+
+
 def test_rows_outside_the_replaced_parts_are_refused(store, table):
     words = by_part(table("word string", ("a",), ("b",)), F.col("word"))
     with pytest.raises(ValueError, match="outside"):
