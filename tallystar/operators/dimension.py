@@ -30,6 +30,7 @@ from tallystar.functions.names import quoted
 from tallystar.operators.conform import optional_column
 from tallystar.operators.joins import lookup
 from tallystar.operators.merge import (
+    HAS_VANISHED,
     INSERT,
     UPDATE,
     VANISH,
@@ -43,7 +44,6 @@ from tallystar.sources.store import TableStore, by_part
 
 ADMIN_COLUMNS = ("id", "type1hash", "lastupdated")
 
-_HAS_VANISHED = f"action <=> '{VANISH}'"
 _RESERVED = {*ADMIN_COLUMNS, "action", "stored", "is_staged", "repeated"}
 
 _log = logging.getLogger(__name__)
@@ -63,8 +63,8 @@ class Dimension:
         after_match: Adjusts staged rows before changes are detected. It gets them with the
             matched ``id`` and a struct ``stored`` of the matched row, both null for a new key. It
             may change data values, or set ``id`` to make a row overwrite another stored row.
-        after_load: Gets the loaded table, the vanished keys and the load time, and returns the
-            table to store. Later loads keep any columns that it adds.
+        after_load: Gets the loaded table with each row's ``action``, the vanished keys and the
+            load time, and returns the table to store. Later loads keep any columns that it adds.
         hash_mode: How changes are detected; see `row_hash`.
         null_safe_keys: If false, a key with a null part matches nothing, as with SQL's ``=``,
             and is inserted again by every load.
@@ -126,16 +126,15 @@ def load_dimension(
     counts = merge.finish()
 
     columns = [*ADMIN_COLUMNS, *quoted(staged.columns)]
-    staging = merged.select([*columns, "action"], where=f"NOT {_HAS_VANISHED}")
-    loaded = merged.drop("action")
+    staging = merged.select([*columns, "action"], where=f"NOT {HAS_VANISHED}")
     store.put(dimension.staging_table, staging)
-    store.put(dimension.vanished_table, merged.select(columns, where=_HAS_VANISHED))
-    store.put(dimension.table, loaded)
+    store.put(dimension.vanished_table, merged.select(columns, where=HAS_VANISHED))
 
     if dimension.after_load:
-        table, vanished = store.read(dimension.table), store.read(dimension.vanished_table)
-        loaded = write(dimension.after_load(table, vanished, load_time))
-        store.put(dimension.table, loaded)
+        vanished = store.read(dimension.vanished_table)
+        merged = write(dimension.after_load(store.open(merged), vanished, load_time))
+    loaded = merged.drop("action")
+    store.put(dimension.table, loaded)
     for role in dimension.shadows:
         prefixed = [f"`{name}` AS `{role}_{name}`" for name in staged.columns]
         store.put(f"di_{role}", loaded.select([*ADMIN_COLUMNS, *prefixed]))
@@ -158,7 +157,7 @@ def load_parts(
     for streams: it writes only ``di_<name>`` and runs no after-load action.
     """
     merge = _Merge(store, dimension, staged, store.get(dimension.table, parts), load_time)
-    rows = merge.rows if keep_unstaged else merge.rows.where(f"NOT {_HAS_VANISHED}")
+    rows = merge.rows if keep_unstaged else merge.rows.where(f"NOT {HAS_VANISHED}")
     store.replace_parts(dimension.table, merge.watch(by_part(rows, part)).drop("action"), parts)
     merge.finish()
 

@@ -14,6 +14,7 @@ from tallystar.operators.keys import LANE, TURN, id_for_turn, with_lane
 
 # What a load does with a row. An unchanged row's action is null.
 INSERT, UPDATE, VANISH = "I", "U", "V"
+HAS_VANISHED = f"action <=> '{VANISH}'"
 
 _IS_WRITTEN = f"action IN ('{INSERT}', '{UPDATE}')"
 

@@ -74,10 +74,12 @@ class TableStore:
         """A table, or only the given parts of one that is kept with `replace_parts`."""
         if name not in self:
             raise LookupError(f"{self.root} has no table {name}.")
-        files = self._tables[name]
-        paths = [
-            path for label, path in self.folders(name).items() if parts is None or label in parts
-        ]
+        return self.open(self._tables[name], parts)
+
+    def open(self, files: TableFiles, parts: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, for written files that need not belong to a table yet."""
+        labels = (label for label in files.folders if parts is None or label in parts)
+        paths = [f"{self.root}/{files.folders[label]}" for label in labels]
         rows = self.spark.read.schema(StructType.fromJson(files.schema)).parquet(*paths)
         if files.condition:
             rows = rows.where(files.condition)

@@ -125,6 +125,17 @@ def test_purged_ids_are_never_issued_again(spark, target, table):
     assert issued[0] < issued[1]
 
 
+def test_failing_action_leaves_the_table_as_it_was(store, table):
+    def refuse(loaded, vanished, load_time):
+        raise LookupError([row.code for row in vanished.collect()])
+
+    load_dimension(store, ITEMS, table(COLUMNS, (1, "kept")), DAYS[0])
+    with pytest.raises(LookupError, match=r"\[1\]"):
+        items = Dimension("item", ["code"], after_load=refuse)
+        load_dimension(store, items, table(COLUMNS, (2, "new")), DAYS[1])
+    assert_rows(store.read("di_item").select("code", "name"), [(1, "kept")])
+
+
 def test_flag_counts_each_disappearance_once(store, table):
     items = Dimension("item", ["code"], after_load=flag_vanished)
     for is_there, day in zip((True, False, True, False, False), DAYS):

@@ -18,6 +18,7 @@ from tallystar.functions.hashing import row_hash
 from tallystar.functions.measures import minutes_to_hours
 from tallystar.functions.text import fold_name
 from tallystar.operators import running
+from tallystar.operators.checks import UniqueKey, check_unique
 from tallystar.operators.conform import concat_values
 from tallystar.operators.keys import placeholder_id
 from tallystar.operators.sampling import stratified_sample
@@ -63,6 +64,12 @@ def test_placeholder_ids_are_negative_and_never_collide(spark):
     assert len(set(issued)) == 2000 and max(issued) < 0
 
 
+def test_unique_check_finds_repeated_ids_and_nulls(table):
+    rows = table("id int, name string", (1, None), (1, ""), (2, None), (3, "a"), (4, "A"))
+    keys = [UniqueKey(column, "rows", {f"key_{column}": column}) for column in rows.columns]
+    assert_rows(check_unique({"rows": rows}, keys), [("id", 1, None, 2), ("name", None, None, 2)])
+
+
 def test_star_without_keys_is_the_fact_without_bookkeeping(table):
     assert star_join(table("ID int, Type1Hash string, n int"), []).columns == ["n"]
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,12 @@ def test_scratch_lies_in_the_checkpoint_folder_until_its_scope_ends(spark):
     assert not folder.exists() and folder.parent.is_dir()
 
 
+def test_cluster_without_a_shared_folder_gets_no_scratch():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_existing_folder_is_never_taken_for_temporary(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
