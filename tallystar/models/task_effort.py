@@ -50,7 +50,8 @@ def predict_effort(tasks: DataFrame, path: str) -> DataFrame:
 
 def baseline_minutes(finished: DataFrame) -> Column:
     """The guess to beat: a task's own estimate, or else the geometric mean of finished tasks."""
-    typical = finished.agg(F.exp(F.avg(F.log("actual_minutes")))).scalar()
+    # Decimals add up the same in any order, which doubles do not.
+    typical = finished.agg(F.exp(F.avg(F.log("actual_minutes").cast("decimal(25,15)")))).scalar()
     estimate = F.when(F.col("originalestimate") > 0, F.col("originalestimate").cast("double"))
     return F.coalesce(estimate, typical, F.lit(float(DEFAULT_MINUTES)))
 
