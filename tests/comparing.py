@@ -2,22 +2,20 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from tallystar.sources.schemas import TRACKER_SCHEMAS
-
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows that DuckDB gives."""
     with duckdb.connect() as connection:
-        for table in TRACKER_SCHEMAS:
-            for name in (table, f"{table}_prev"):
-                connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         result = connection.sql(sql)
         kinds = (str(kind).lower() for kind in result.types)
         spark_kinds = (_SPARK_TYPES.get(kind, kind) for kind in kinds)
