@@ -23,6 +23,7 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -171,6 +172,7 @@ def _read_settings(path: str | None) -> dict:
     return json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
 
 
+@cache
 def _character_class(category: str) -> str:
     """A Unicode category as the tokenizers library knows it, which may lag behind ``regex``."""
     members = regex.findall(rf"\p{{{category}}}", "".join(map(chr, range(0x40000))))

@@ -51,8 +51,9 @@ def with_canonical_url(rows: DataFrame, url: str, name: str) -> DataFrame:
     It has no ``http://`` or ``https://``, user, ``www.``, default port, closing slash, fragment or
     tracking parameter. The host is in lower case, and the other parameters are sorted.
     """
-    parts = r"(?is)^\s*(?:https?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#\s]*)([^?#\s]*)\??([^#\s]*).*"
-    split = rows.withColumn(name, F.split(F.regexp_replace(url, parts, "$1 $2 $3"), " "))
+    parts = r"(?is)^(?:https?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*)([^?#]*)\??([^#]*).*"
+    unspaced = F.replace(F.trim(url), F.lit(" "), F.lit("%20"))
+    split = rows.withColumn(name, F.split(F.regexp_replace(unspaced, parts, "$1 $2 $3"), " "))
     host, path, query = (F.get(name, place) for place in range(3))
     parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING_PARAMETER))
     address = F.concat(
