@@ -3,10 +3,11 @@
 from tallystar.operators.dimension import Dimension, load_dimension
 from tallystar.operators.hooks import flag_vanished, keep_stored, purge_vanished
 from tallystar.operators.sql_steps import sql_transform
-from tallystar.operators.star import StarKey, publish_view, star_join
+from tallystar.operators.star import Link, Star, StarKey, publish_view, star_join
 from tallystar.plans.adoption import adopt_warehouse
-from tallystar.plans.database import refresh_database
+from tallystar.plans.database import adopt_database, load_into_database, refresh_database
 from tallystar.plans.refresh import open_hours_view, refresh_warehouse
+from tallystar.plans.upgrades import Upgrade
 from tallystar.session import build_session
 from tallystar.sources.export import TrackerExport
 from tallystar.sources.jdbc import Database
@@ -15,14 +16,19 @@ from tallystar.sources.store import TableStore
 __all__ = [
     "Database",
     "Dimension",
+    "Link",
+    "Star",
     "StarKey",
     "TableStore",
     "TrackerExport",
+    "Upgrade",
+    "adopt_database",
     "adopt_warehouse",
     "build_session",
     "flag_vanished",
     "keep_stored",
     "load_dimension",
+    "load_into_database",
     "open_hours_view",
     "publish_view",
     "purge_vanished",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.hooks import purge_vanished
 from tallystar.plans.adoption import adopt_warehouse
-from tallystar.plans.database import publish_warehouse, refresh_database
+from tallystar.plans.database import adopt_database, publish_warehouse, refresh_database
 from tallystar.plans.refresh import (
     HOURS_VIEW,
     open_hours_view,
@@ -44,8 +44,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Upsert a Parquet export into a Parquet warehouse, which is created on first use."""
     source = TrackerExport.from_parquet(spark, args.source)
-    after_load = purge_vanished if args.purge else None
-    store = refresh_warehouse(source, args.target, args.load_time, after_load=after_load)
+    store = refresh_warehouse(source, args.target, args.load_time, after_load=args.purge)
     if args.catalog_view:
         publish_in_catalog(store, args.catalog_view)
 
@@ -57,17 +56,19 @@ def _refresh_database(spark: SparkSession, args: Namespace) -> None:
         _database(spark, args.target),
         args.load_time,
         source_tables=dict(args.table),
-        purge=args.purge,
+        after_load=args.purge,
         view_name=args.view,
     )
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """Convert the database tables of an older loader into a Parquet warehouse."""
-    old = _database(spark, args.old)
-    tables = {each.table: old.scan_table(each.table, ["id"]) for each in WAREHOUSE_TABLES}
-    source = TrackerExport.from_parquet(spark, args.source)
-    adopt_warehouse(tables, source, args.target, datetime.now())
+    """Take over the database tables of an older loader, in place or as a Parquet warehouse."""
+    old, source = _database(spark, args.old), TrackerExport.from_parquet(spark, args.source)
+    if args.target:
+        tables = {each.table: old.scan_table(each.table, ["id"]) for each in WAREHOUSE_TABLES}
+        adopt_warehouse(tables, source, args.target, datetime.now())
+    else:
+        adopt_database(source, old, datetime.now())
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +103,9 @@ def _parser() -> ArgumentParser:
     loading.add_argument(
         "--load-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now"
     )
-    loading.add_argument("--purge", action="store_true", help="delete rows that left the source")
+    loading.add_argument(
+        "--purge", action="store_const", const=purge_vanished, help="delete rows that left the source"
+    )
     naming = ArgumentParser(add_help=False)
     naming.add_argument("--view", default=HOURS_VIEW, help="default: %(default)s")
     showing = ArgumentParser(add_help=False)
@@ -134,7 +137,7 @@ def _parser() -> ArgumentParser:
     adopt = command("adopt", _adopt)
     adopt.add_argument("old", help=_DATABASE_HELP)
     adopt.add_argument("source", help=f"{_EXPORT_HELP}, as last loaded")
-    adopt.add_argument("target", help=_WAREHOUSE_HELP)
+    adopt.add_argument("target", nargs="?", help=f"{_WAREHOUSE_HELP}; default: stay in the database")
 
     publish = command("publish", _publish, naming)
     publish.add_argument("source", help=_WAREHOUSE_HELP)

@@ -14,3 +14,13 @@ class RepeatedKeyError(ValueError):
 
 class MissingParentError(ValueError):
     """A fact row points at a dimension row that does not exist."""
+
+
+class LostProgressError(RuntimeError):
+    """A stream's saved progress does not belong to the tables that it is to continue."""
+
+    def __init__(self, target: str):
+        super().__init__(
+            f"The saved progress in {target}/_progress does not match the tables there, so rows "
+            "would be lost or counted twice. Restore both together, or start in a new folder."
+        )

@@ -36,6 +36,14 @@ def row_hash(fields: Sequence[StructField], mode: HashMode = "safe") -> Column:
     raise ValueError(f"Unknown hash mode {mode!r}.")
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """An aggregate that tells sets of distinct rows apart: their count and 128 bits of hash."""
+    # xxhash64 skips nulls, so it is told where they are.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in quoted(columns))
+    hashes = ", ".join(f"bit_xor(xxhash64({seed}, {values}))" for seed in (1, 2))
+    return F.expr(f"array(count(*), {hashes})")
+
+
 def _as_sql_text(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, BooleanType):

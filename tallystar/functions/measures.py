@@ -8,7 +8,8 @@ def minutes_to_hours(minutes: str) -> Column:
     """A column of whole minutes as ``decimal(12,1)`` hours, halves away from zero: 75 gives 1.3.
 
     Counting tenths of an hour in integers is exact, and three times as fast as decimal division.
-    A value too large for the type gives null, so that one absurd booking cannot stop a load.
+    A value too large for the type gives null, so that one absurd booking cannot stop a load;
+    a refresh lists such facts in ``overflowing_hours``.
     """
     tenths = f"(`{minutes}` div 6) + (`{minutes}` % 6 div 3)"
     return F.expr(f"CAST(TRY_CAST({tenths} AS decimal(12,0)) * 0.1 AS decimal(12,1))")

@@ -13,22 +13,25 @@ write yields all of these tables:
     The stored rows that were not staged.
 ``di_<role>``
     For each shadow role, the loaded table with the role before its key and data column names.
+
+Staged and vanished rows go to separate folders, one of each for every part of a partitioned table.
+A part whose staged rows are just those stored for it keeps its folders and is not merged at all.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallystar.errors import RepeatedKeyError, SchemaError
-from tallystar.functions.hashing import HashMode
+from tallystar.functions.hashing import HashMode, fingerprint
 from tallystar.functions.names import quoted
-from tallystar.operators.conform import optional_column
-from tallystar.operators.joins import lookup
+from tallystar.operators.conform import has_column, optional_column
+from tallystar.operators.joins import lookup, union_all
 from tallystar.operators.merge import (
     HAS_VANISHED,
     INSERT,
@@ -40,11 +43,14 @@ from tallystar.operators.merge import (
     overwrite_changed,
     stamp_load_time,
 )
-from tallystar.sources.store import TableStore, by_part
+from tallystar.sources.store import TableFiles, TableStore, by_part, with_part
 
 ADMIN_COLUMNS = ("id", "type1hash", "lastupdated")
 
-_RESERVED = {*ADMIN_COLUMNS, "action", "stored", "is_staged", "repeated"}
+_RESERVED = {*ADMIN_COLUMNS, "action", "_stored", "_is_staged", "_repeated", "_load"}
+
+# How the labels of a part's two folders begin.
+_STAGED, _VANISHED = "staged", "vanished"
 
 _log = logging.getLogger(__name__)
 
@@ -62,13 +68,15 @@ class Dimension:
         shadows: Roles under which the table is published as well.
         after_match: Adjusts staged rows before changes are detected. It gets them with the
             matched ``id`` and a struct ``stored`` of the matched row, both null for a new key. It
-            may change data values, or set ``id`` to make a row overwrite another stored row.
+            may change data values, or set ``id`` to make a row overwrite another stored row. The
+            struct is also there as ``_stored``, and only so if a staged column has the plain name.
         after_load: Gets the loaded table with each row's ``action``, the vanished keys and the
             load time, and returns the table to store. Later loads keep any columns that it adds.
         hash_mode: How changes are detected; see `row_hash`.
         null_safe_keys: If false, a key with a null part matches nothing, as with SQL's ``=``,
             and is inserted again by every load.
-        partition_by: Columns by which the files are divided, for readers to skip.
+        partition_by: Key columns of few values, such as year and month, that divide the table
+            into parts. A load rewrites only the parts that changed.
     """
 
     name: str
@@ -98,7 +106,7 @@ class Dimension:
     @property
     def last_id_property(self) -> str:
         """The store property with the highest id ever issued, which outlives deleted rows."""
-        return f"{self.table}.last_id"
+        return last_id_property(self.table)
 
 
 @dataclass(frozen=True)
@@ -120,24 +128,35 @@ def load_dimension(
 
     Raises `RepeatedKeyError`, with every table as it was, if staged rows share a natural key.
     """
-    write = partial(store.write, dimension.table, partition_by=dimension.partition_by)
-    merge = _Merge(store, dimension, staged, store.get(dimension.table), load_time)
-    merged = write(merge.watch(merge.rows))
-    counts = merge.finish()
-
-    columns = [*ADMIN_COLUMNS, *quoted(staged.columns)]
-    staging = merged.select([*columns, "action"], where=f"NOT {HAS_VANISHED}")
-    store.put(dimension.staging_table, staging)
-    store.put(dimension.vanished_table, merged.select(columns, where=HAS_VANISHED))
-
+    record = f"{dimension.table}.last_load"
+    last_number, last_layout = store.properties.get(record, (0, None))
+    number, layout = last_number + 1, [*dimension.partition_by, staged.schema.simpleString()]
+    keep_parts = layout == last_layout and _can_keep_parts(store, dimension)
+    merged, counts = _merge_and_write(store, dimension, staged, load_time, number, keep_parts)
+
+    staged_columns = [*ADMIN_COLUMNS, *quoted(staged.columns)]
+    *stored_columns, action = merged.columns
+    present, vanished = (_side(merged, side) for side in (_STAGED, _VANISHED))
+    vanished = vanished.select(staged_columns)
+
+    loaded = merged.select(stored_columns)
     if dimension.after_load:
-        vanished = store.read(dimension.vanished_table)
-        merged = write(dimension.after_load(store.open(merged), vanished, load_time))
-    loaded = merged.drop("action")
+        table = store.open(merged)
+        wanted = dimension.after_load(table, store.open(vanished), load_time)
+        purged = table.where(f"NOT {HAS_VANISHED}")
+        if wanted.columns == purged.columns and wanted.sameSemantics(purged):
+            loaded = present.select(stored_columns)
+        elif wanted is not table:
+            loaded = store.write(dimension.table, wanted.drop("action"))
+
+    store.properties[record] = number, layout
     store.put(dimension.table, loaded)
+    store.put(dimension.staging_table, present.select([*staged_columns, action]))
+    store.put(dimension.vanished_table, vanished)
     for role in dimension.shadows:
         prefixed = [f"`{name}` AS `{role}_{name}`" for name in staged.columns]
         store.put(f"di_{role}", loaded.select([*ADMIN_COLUMNS, *prefixed]))
+    _log.info("%s", counts)
     return counts
 
 
@@ -149,26 +168,26 @@ def load_parts(
     *,
     part: Column,
     parts: Collection[str],
-    keep_unstaged: bool,
+    retired: DataFrame | None = None,
 ) -> None:
     """Upsert into some parts of a table, neither reading nor writing the others.
 
-    ``part`` must follow from the natural key; see `TableStore.replace_parts`. This is the load
-    for streams: it writes only ``di_<name>`` and runs no after-load action.
+    ``part`` must follow from the natural key; see `TableStore.replace_parts`. Stored rows that are
+    not staged stay, unless ``retired`` has their ``id``. This is the load for streams: it writes
+    only ``di_<name>`` and runs no after-load action.
     """
-    merge = _Merge(store, dimension, staged, store.get(dimension.table, parts), load_time)
-    rows = merge.rows if keep_unstaged else merge.rows.where(f"NOT {HAS_VANISHED}")
-    store.replace_parts(dimension.table, merge.watch(by_part(rows, part)).drop("action"), parts)
+    stored = store.get(dimension.table, parts)
+    if retired is not None:
+        stored = stored.join(retired, "id", "left_anti")
+    merge = _Merge(store, dimension, staged, stored, load_time)
+    rows = merge.watch(by_part(merge.rows, part)).drop("action")
+    store.replace_parts(dimension.table, rows, parts)
     merge.finish()
 
 
-def insert_missing(
-    store: TableStore, dimension: Dimension, staged: DataFrame, load_time: datetime
-) -> None:
-    """Add staged rows, whose keys a loaded table is known to lack, without rewriting it."""
-    merge = _Merge(store, dimension, staged, None, load_time)
-    store.append(dimension.table, merge.watch(merge.rows))
-    merge.finish()
+def last_id_property(table: str) -> str:
+    """`Dimension.last_id_property` for a table that is known only by its name."""
+    return f"{table}.last_id"
 
 
 def merge_rows(
@@ -178,7 +197,7 @@ def merge_rows(
     last_id: int,
     load_time: datetime,
 ) -> DataFrame:
-    """The table after a load, without storing it, with each row's ``action`` and ``repeated``."""
+    """The table after a load, without storing it, with ``action`` and ``_repeated``."""
     keys, data = split_columns(staged, dimension.keys)
     stored = _stored_like(staged, stored)
     if dimension.after_match:
@@ -193,9 +212,9 @@ def merge_rows(
         .selectExpr(
             *ADMIN_COLUMNS,
             *quoted(staged.columns),
-            *(f"stored.{name}" for name in quoted(carried)),
+            *(f"_stored.{name}" for name in quoted(carried)),
             "action",
-            "repeated",
+            "_repeated",
         )
     )
 
@@ -239,7 +258,7 @@ class _Merge:
 
     def watch(self, rows: DataFrame) -> DataFrame:
         """Count the rows. No shuffle may follow, or a repeated stage would count them twice."""
-        return rows.observe(self._observation, *self._metrics).drop("repeated")
+        return rows.observe(self._observation, *self._metrics).drop("_repeated")
 
     def finish(self) -> LoadCounts:
         """After the write: refuse repeated keys, or else record the highest id."""
@@ -248,10 +267,75 @@ class _Merge:
             raise RepeatedKeyError(table, key)
         counts = LoadCounts(table, **seen)
         self._store.properties[self._dimension.last_id_property] = counts.last_id
-        _log.info("%s", counts)
         return counts
 
 
+def _merge_and_write(
+    store: TableStore,
+    dimension: Dimension,
+    staged: DataFrame,
+    load_time: datetime,
+    load_number: int,
+    keep_parts: bool,
+) -> tuple[TableFiles, LoadCounts]:
+    """The whole table after a load, with each row's ``action`` as its last column."""
+    part, kept, unchanged, labels = _part_name(dimension), {}, 0, None
+    if keep_parts:
+        changed, unchanged = _compare_parts(store.read(dimension.staging_table), staged, part)
+        labels = {side + name for side in (_STAGED, _VANISHED) for name in changed}
+        folders = store.files(dimension.table).folders
+        kept = {label: path for label, path in folders.items() if label not in labels}
+        staged = staged.where(part.isin(changed))
+
+    merge = _Merge(store, dimension, staged, store.get(dimension.table, labels), load_time)
+    label = F.concat(F.expr(f"IF({HAS_VANISHED}, '{_VANISHED}', '{_STAGED}')"), part)
+    labelled = (by_part if dimension.partition_by else with_part)(merge.rows, label)
+    # Kept folders hold the actions of earlier loads, so each row says which load wrote it.
+    labelled = merge.watch(labelled).withColumn("_load", F.lit(load_number))
+    action = f"IF(_load = {load_number} OR {HAS_VANISHED}, action, NULL) AS action"
+    columns = [*quoted(merge.rows.drop("action", "_repeated").columns), action]
+    files = store.write_parts(dimension.table, labelled).plus(kept).select(columns)
+
+    counts, gone_before = merge.finish(), _side(files.only(kept), _VANISHED)
+    vanished = store.open(gone_before).count() if gone_before.folders else 0
+    return files, replace(
+        counts, unchanged=counts.unchanged + unchanged, vanished=counts.vanished + vanished
+    )
+
+
+def _part_name(dimension: Dimension) -> Column:
+    if set(map(str.lower, dimension.partition_by)) - set(map(str.lower, dimension.keys)):
+        raise SchemaError(f"{dimension.table} can be partitioned only by columns of its key.")
+    values = (f"'-{name}-', nvl(string(`{name}`), 'none')" for name in dimension.partition_by)
+    return F.expr(f"concat({', '.join(values)})")
+
+
+def _side(files: TableFiles, side: str) -> TableFiles:
+    return files.only([label for label in files.folders if label.startswith(side)])
+
+
+def _can_keep_parts(store: TableStore, dimension: Dimension) -> bool:
+    """Whether equal staged rows would change nothing, and the table is as its last load wrote it."""
+    if not dimension.partition_by or dimension.after_match or not dimension.null_safe_keys:
+        return False
+    table, present, vanished = (
+        store.folders(name)
+        for name in (dimension.table, dimension.staging_table, dimension.vanished_table)
+    )
+    return table in (present, present | vanished)
+
+
+def _compare_parts(stored: DataFrame, staged: DataFrame, part: Column) -> tuple[list[str], int]:
+    """The parts in which the two tables differ, and the number of rows in all other parts."""
+    summaries = (
+        rows.groupBy(part.alias("part")).agg(fingerprint(staged.columns).alias("fingerprint"))
+        for rows in (stored, staged)
+    )
+    seen = Counter((name, tuple(summary)) for name, summary in union_all(summaries).collect())
+    changed = {name for (name, _), sides in seen.items() if sides == 1}
+    return sorted(changed), sum(summary[0] for name, summary in seen if name not in changed)
+
+
 def _stored_like(staged: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The stored table, empty before the first load, with every staged column."""
     if stored is None:
@@ -270,7 +354,10 @@ def _apply_match_rule(dimension: Dimension, staged: DataFrame, stored: DataFrame
     """The staged rows as the rule leaves them, each under the natural key that its id has."""
     keys, _ = split_columns(staged, dimension.keys)
     matched = match_natural_keys(staged, stored, keys, dimension.null_safe_keys)
-    offered = matched.where("is_staged").selectExpr("stored.id", *quoted(staged.columns), "stored")
+    plain = [] if has_column(staged, "stored") else ["_stored AS stored"]
+    offered = matched.where("_is_staged").selectExpr(
+        "_stored.id", *quoted(staged.columns), "_stored", *plain
+    )
     key = f"struct({', '.join(quoted(keys))})"
     adjusted = lookup(dimension.after_match(offered), stored, "id", [f"{key} AS _owner"])
     owned = {name: F.expr(f"IF(_owner IS NULL, `{name}`, _owner.`{name}`)") for name in keys}
@@ -284,6 +371,6 @@ def _load_metrics(keys: Sequence[str], last_id: int) -> list[Column]:
         "count_if(action IS NULL) AS unchanged",
         f"count_if(action = '{VANISH}') AS vanished",
         f"greatest(max(id), {last_id}L) AS last_id",
-        f"min(IF(repeated, to_json(struct({', '.join(quoted(keys))})), NULL)) AS repeated_key",
+        f"min(IF(_repeated, to_json(struct({', '.join(quoted(keys))})), NULL)) AS repeated_key",
     )
     return [F.expr(metric) for metric in metrics]

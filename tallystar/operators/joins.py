@@ -1,6 +1,6 @@
 """Joins from many rows to one, written so that a hot key does not end up in a single task."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Literal
 
@@ -19,6 +19,7 @@ def lookup(
     key: str = "id",
     how: Literal["left", "inner"] = "left",
     null_safe: bool = False,
+    spread_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add columns from the one row of ``table`` whose ``key`` equals ``on``.
 
@@ -28,11 +29,17 @@ def lookup(
     Nothing is broadcast by hint: Spark chooses from measured sizes, and splits skewed partitions
     of a shuffled join. It declines to split them when a later step could reuse the partitioning,
     which is why the join runs on a copy of ``on`` that no later step sees.
+
+    Where an integer ``on`` is often null, ``spread_nulls_by`` names columns by whose hash those
+    rows are dealt out, instead of all going to one partition. They still match nothing.
     """
     probes = rows.withColumn(_PROBE, F.col(on) if isinstance(on, str) else on)
     partners = table.selectExpr(f"`{key}` AS {_KEY}", *take)
-    equals = "<=>" if null_safe else "="
-    return probes.join(partners, F.expr(f"{_PROBE} {equals} {_KEY}"), how).drop(_PROBE, _KEY)
+    matches = f"{_PROBE} {'<=>' if null_safe else '='} {_KEY}"
+    if spread_nulls_by:
+        anywhere = f"xxhash64({', '.join(spread_nulls_by)})"
+        matches = f"coalesce({_PROBE}, {anywhere}) = {_KEY} AND {_PROBE} IS NOT NULL"
+    return probes.join(partners, F.expr(matches), how).drop(_PROBE, _KEY)
 
 
 def with_children(parents: DataFrame, children: DataFrame, via: str, key: str = "id") -> DataFrame:

@@ -22,38 +22,38 @@ _IS_WRITTEN = f"action IN ('{INSERT}', '{UPDATE}')"
 def match_natural_keys(
     staged: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = True
 ) -> DataFrame:
-    """The staged rows and the stored keys that were not staged, each with a struct ``stored``.
+    """The staged rows and the stored keys that were not staged, each with a struct ``_stored``.
 
-    ``is_staged`` tells the two apart, and ``repeated`` marks a key that either table has twice.
+    ``_is_staged`` tells the two apart, and ``_repeated`` marks a key that either table has twice.
     This is a full outer join, written as a window over both tables so that the same sort also
     counts the new keys of each lane, which saves a second shuffle for their ids.
     """
-    stored_row = f"struct({', '.join(quoted(stored.drop(*keys).columns))}) AS stored"
+    stored_row = f"struct({', '.join(quoted(stored.drop(*keys).columns))}) AS _stored"
     both = union_all(
         [
-            staged.selectExpr("*", "true AS is_staged"),
-            stored.selectExpr(*quoted(keys), "false AS is_staged", stored_row),
+            staged.selectExpr("*", "true AS _is_staged"),
+            stored.selectExpr(*quoted(keys), "false AS _is_staged", stored_row),
         ]
     )
     order = quoted(keys)
     if not null_safe:
         has_null = " OR ".join(f"{key} IS NULL" for key in order)
-        order.append(f"IF({has_null}, stored.id, NULL)")
+        order.append(f"IF({has_null}, _stored.id, NULL)")
     so_far = f"PARTITION BY {LANE} ORDER BY {', '.join(order)}"
     same_key = f"{so_far} RANGE CURRENT ROW"
     return (
         with_lane(both, keys)
         .selectExpr(
-            "* EXCEPT (stored)",
-            f"first(stored, true) OVER ({same_key}) AS stored",
-            f"count_if(is_staged) OVER ({same_key}) AS _staged_rows",
-            f"count_if(NOT is_staged) OVER ({same_key}) AS _stored_rows",
-            f"dense_rank() OVER ({so_far}) - count_if(NOT is_staged) OVER ({so_far}) AS {TURN}",
+            "* EXCEPT (_stored)",
+            f"first(_stored, true) OVER ({same_key}) AS _stored",
+            f"count_if(_is_staged) OVER ({same_key}) AS _staged_rows",
+            f"count_if(NOT _is_staged) OVER ({same_key}) AS _stored_rows",
+            f"dense_rank() OVER ({so_far}) - count_if(NOT _is_staged) OVER ({so_far}) AS {TURN}",
         )
-        .where("is_staged OR _staged_rows = 0")
+        .where("_is_staged OR _staged_rows = 0")
         .selectExpr(
             "* EXCEPT (_staged_rows, _stored_rows)",
-            "_staged_rows > 1 OR _stored_rows > 1 AS repeated",
+            "_staged_rows > 1 OR _stored_rows > 1 AS _repeated",
         )
     )
 
@@ -61,15 +61,15 @@ def match_natural_keys(
 def classify_changes(matched: DataFrame, data: Sequence[str], hash_mode: HashMode) -> DataFrame:
     """Hash the staged data and decide each row's ``action``."""
     new_hash = row_hash([matched.schema[name] for name in data], hash_mode)
-    action = f"""CASE WHEN NOT is_staged THEN '{VANISH}'
-                      WHEN stored IS NULL THEN '{INSERT}'
-                      WHEN type1hash <> stored.type1hash THEN '{UPDATE}' END AS action"""
+    action = f"""CASE WHEN NOT _is_staged THEN '{VANISH}'
+                      WHEN _stored IS NULL THEN '{INSERT}'
+                      WHEN type1hash <> _stored.type1hash THEN '{UPDATE}' END AS action"""
     return matched.withColumn("type1hash", new_hash).selectExpr("*", action)
 
 
 def insert_new(classified: DataFrame, last_id: int) -> DataFrame:
     """Give new rows an ``id`` above ``last_id``; stored rows keep theirs."""
-    return classified.withColumn("id", F.coalesce("stored.id", id_for_turn(last_id)))
+    return classified.withColumn("id", F.coalesce("_stored.id", id_for_turn(last_id)))
 
 
 def overwrite_changed(classified: DataFrame, data: Sequence[str]) -> DataFrame:
@@ -77,11 +77,11 @@ def overwrite_changed(classified: DataFrame, data: Sequence[str]) -> DataFrame:
     names = quoted(["type1hash", *data])
     return classified.selectExpr(
         f"* EXCEPT ({', '.join(names)})",
-        *(f"IF({_IS_WRITTEN}, {name}, stored.{name}) AS {name}" for name in names),
+        *(f"IF({_IS_WRITTEN}, {name}, _stored.{name}) AS {name}" for name in names),
     )
 
 
 def stamp_load_time(classified: DataFrame, load_time: datetime) -> DataFrame:
     """Set ``lastupdated`` to the load time on inserted and updated rows only."""
-    stamp = F.coalesce(F.when(F.expr(_IS_WRITTEN), local_time(load_time)), "stored.lastupdated")
+    stamp = F.coalesce(F.when(F.expr(_IS_WRITTEN), local_time(load_time)), "_stored.lastupdated")
     return classified.withColumn("lastupdated", stamp)

@@ -42,7 +42,9 @@ def booked_task_id() -> Column:
 def inherit_story(hours: DataFrame, tasks: DataFrame) -> DataFrame:
     """Give each row its booked task and that task's story; leave it as it is if there is none."""
     take = ["struct(task_id, story_id) AS booked"]
-    found = lookup(hours, tasks, booked_task_id(), take, key="task_id")
+    found = lookup(
+        hours, tasks, booked_task_id(), take, key="task_id", spread_nulls_by=DAY_AND_USER
+    )
     inherited = {
         name: F.expr(f"IF(booked IS NULL, {name}, booked.{name})")
         for name in ("task_id", "story_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import MONTH_PARTS, month_label, month_parts
+from tallystar.functions.hashing import fingerprint
 from tallystar.functions.measures import total
 from tallystar.operators.diff import pair_versions
 from tallystar.operators.joins import lookup
@@ -61,12 +62,8 @@ def describe_months(store: TableStore) -> DataFrame:
 
 
 def _fingerprints(totals: DataFrame) -> DataFrame:
-    """Per month, 128 bits of hash over its rows. They are distinct, so no two cancel out."""
-    # xxhash64 skips nulls, so it is told where they are.
-    values = [*totals.columns, *map(F.isnull, totals.columns)]
-    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2)]
     return (
         totals.groupBy(F.trunc("work_day", "month").alias("first_day"))
-        .agg(F.array(F.count("*"), *hashes).alias("fingerprint"))
+        .agg(fingerprint(totals.columns).alias("fingerprint"))
         .select(month_label("first_day").alias("month"), *month_parts("first_day"), "fingerprint")
     )

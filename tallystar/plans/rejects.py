@@ -1,7 +1,6 @@
 """The hour entries that cannot reach the fact table, so that no booked time vanishes unseen."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.operators.checks import is_complete
 from tallystar.operators.joins import lookup
@@ -11,34 +10,43 @@ from tallystar.plans.warehouse import STORY_REQUIRED, STORY_SOURCES
 REJECTED_HOURS = "rejected_hours"
 
 
-def reject_entries(
-    entries: DataFrame, users: DataFrame, tasks: DataFrame, stories: DataFrame
-) -> DataFrame:
+def judge_tasks(tasks: DataFrame, stories: DataFrame) -> DataFrame:
+    """Add ``task_problem``: why time on a task cannot be loaded, or null if it can.
+
+    ``tasks`` and ``stories`` are the repaired ones, placeholders included.
+    """
+    story_loads = is_complete(STORY_SOURCES[name] for name in STORY_REQUIRED)
+    stories = stories.withColumn("story_loads", story_loads)
+    problem = """CASE WHEN task_name IS NULL THEN 'task_quarantined'
+                      WHEN story_loads IS NULL THEN 'no_story'
+                      WHEN NOT story_loads THEN 'story_quarantined' END AS task_problem"""
+    placed = lookup(tasks, stories, "story_id", ["story_loads"], spread_nulls_by=["task_id"])
+    return placed.selectExpr("* EXCEPT (story_loads)", problem)
+
+
+def reject_entries(entries: DataFrame, users: DataFrame, judged_tasks: DataFrame) -> DataFrame:
     """The entries that no fact counts, whole, with the first ``reason`` that applies.
 
-    ``tasks`` and ``stories`` are the repaired ones, placeholders included. Odd minutes or a
-    missing date are no reason; these are:
+    ``judged_tasks`` come from `judge_tasks`. Odd minutes or a missing date are no reason; these
+    are:
 
     - ``unknown_user``: it has no user, or one that does not exist.
     - ``no_target`` and ``backlog_only``: it is booked on nothing, or only on a backlog.
     - ``unknown_task`` and ``task_quarantined``: its task does not exist, or has no name.
     - ``no_story`` and ``story_quarantined``: it leads to no story, or to one that cannot load.
     """
-    story_loads = is_complete(STORY_SOURCES[name] for name in STORY_REQUIRED)
-    stories = stories.withColumn("story_loads", story_loads)
-    tasks = lookup(tasks, stories, "story_id", ["story_loads"])
-    task_verdict = [
-        "true AS has_task",
-        """CASE WHEN task_name IS NULL THEN 'task_quarantined'
-                WHEN story_loads IS NULL THEN 'no_story'
-                WHEN NOT story_loads THEN 'story_quarantined' END AS task_problem""",
-    ]
     reason = """CASE WHEN has_user IS NULL THEN 'unknown_user'
                      WHEN has_task THEN task_problem
                      WHEN task_id IS NOT NULL THEN 'unknown_task'
                      WHEN story_id IS NOT NULL THEN 'no_story'
                      WHEN backlog_id IS NOT NULL THEN 'backlog_only'
-                     ELSE 'no_target' END"""
-    traced = lookup(entries, users, "user_id", ["true AS has_user"])
-    traced = lookup(traced, tasks, booked_task_id(), task_verdict, key="task_id")
-    return traced.select(*entries.columns, F.expr(reason).alias("reason")).dropna(subset=["reason"])
+                     ELSE 'no_target' END AS reason"""
+    # Notes can be long. They stay out of the joins by user and task, and are fetched last by id.
+    traced, verdict = entries.drop("description"), ["true AS has_task", "task_problem"]
+    traced = lookup(traced, users, "user_id", ["true AS has_user"], spread_nulls_by=["id"])
+    traced = lookup(
+        traced, judged_tasks, booked_task_id(), verdict, key="task_id", spread_nulls_by=["id"]
+    )
+    rejected = traced.selectExpr("*", reason).where("reason IS NOT NULL")
+    noted = lookup(rejected, entries.where("description IS NOT NULL"), "id", ["description"])
+    return noted.select(*entries.columns, "reason")

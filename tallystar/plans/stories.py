@@ -59,7 +59,7 @@ def resolve_backlog(stories: DataFrame, paths: DataFrame) -> DataFrame:
 
 def sprint_from_iteration(stories: DataFrame, paths: DataFrame) -> DataFrame:
     """Add ``sprint_id``, kept even if it dangles, and that sprint's path as ``plan``."""
-    planned = lookup(stories, paths, "iteration_id", [f"{_PATH} AS plan"])
+    planned = lookup(stories, paths, "iteration_id", [f"{_PATH} AS plan"], spread_nulls_by=["id"])
     sprint = F.expr("IF(plan.sprint_id IS NULL, NULL, plan)")
     return planned.withColumns({"sprint_id": F.col("iteration_id"), "plan": sprint})
 
@@ -102,7 +102,7 @@ def add_placeholder_sprints(stories: DataFrame) -> DataFrame:
 
 def attach_parent_name(rows: DataFrame, stories: DataFrame) -> DataFrame:
     """Add the name of the story one step up, if there is one."""
-    return lookup(rows, stories, "parent_id", ["name AS parent_name"])
+    return lookup(rows, stories, "parent_id", ["name AS parent_name"], spread_nulls_by=["id"])
 
 
 def concat_labels(labels: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def add_placeholder_stories(tasks: DataFrame, paths: DataFrame) -> DataFrame:
 
 def inherit_sprint(tasks: DataFrame, placed_stories: DataFrame) -> DataFrame:
     """Give each task whose story exists that story's sprint, even if it has none."""
-    found = lookup(tasks, placed_stories, "story_id", ["struct(sprint_id) AS story"])
+    take = ["struct(sprint_id) AS story"]
+    found = lookup(tasks, placed_stories, "story_id", take, spread_nulls_by=["task_id"])
     sprint = F.expr("IF(story IS NULL, sprint_id, story.sprint_id)")
     return found.withColumn("sprint_id", sprint).drop("story")
 

@@ -3,13 +3,14 @@
 The loads read the extract tables of the same store, and leave committing to the caller.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tallystar.errors import MissingParentError
+from tallystar.functions.dates import MONTH_PARTS
 from tallystar.operators.checks import (
     ColumnLimit,
     ForeignKey,
@@ -21,18 +22,22 @@ from tallystar.operators.checks import (
 )
 from tallystar.operators.dimension import Dimension, LoadAction, LoadCounts, load_dimension
 from tallystar.operators.joins import lookup
-from tallystar.operators.star import StarKey, star_columns, star_join
+from tallystar.operators.star import Link, Star
 from tallystar.parallel import in_parallel
-from tallystar.plans.hours import DAY_AND_USER, effort_facts
+from tallystar.plans.hours import DAY_AND_USER, MEASURES, effort_facts
 from tallystar.sources.store import TableStore
 
 TASKS = Dimension("task", ["task_id"])
 STORIES = Dimension("story", ["story_id"])
-HOURS = Dimension("hourentry", ["s_id", "t_id", *DAY_AND_USER], partition_by=["date_year"])
+HOURS = Dimension("hourentry", ["s_id", "t_id", *DAY_AND_USER], partition_by=MONTH_PARTS)
 WAREHOUSE_TABLES = (TASKS, STORIES, HOURS)
 
 # The fact's foreign keys, and the dimension whose surrogate id each holds.
 FACT_LINKS = {"s_id": STORIES, "t_id": TASKS}
+HOURS_STAR = Star(HOURS.table, [Link(link, parent.table) for link, parent in FACT_LINKS.items()])
+
+# The facts whose minutes are too many for an hours column, which is then null.
+OVERFLOWING_HOURS = "overflowing_hours"
 
 # Each dimension's columns, in table order, and the extract columns that they come from.
 TASK_SOURCES = {"task_id": "task_id", "task_name": "task_name", "task_state": "state"}
@@ -59,12 +64,12 @@ USUAL_TEXT_LENGTH = 255
 
 def stage_tasks(tasks: DataFrame) -> DataFrame:
     """Repaired tasks under the task dimension's column names."""
-    return tasks.selectExpr(*(f"{source} AS {name}" for name, source in TASK_SOURCES.items()))
+    return _stage(tasks, TASK_SOURCES)
 
 
 def stage_stories(stories: DataFrame) -> DataFrame:
     """Repaired stories under the story dimension's column names."""
-    return stories.selectExpr(*(f"{source} AS {name}" for name, source in STORY_SOURCES.items()))
+    return _stage(stories, STORY_SOURCES)
 
 
 def lookup_surrogate_keys(
@@ -84,19 +89,31 @@ def stage_hours(store: TableStore) -> DataFrame:
 
 
 def load_tasks(
-    store: TableStore, load_time: datetime, after_load: LoadAction | None = None
+    store: TableStore,
+    load_time: datetime,
+    after_load: LoadAction | None = None,
+    added: Mapping[str, str] | None = None,
 ) -> LoadCounts:
-    """Upsert ``di_task``. Tasks without a name go to ``quarantine_task``."""
-    staged = stage_tasks(store.read("ex_task"))
+    """Upsert ``di_task``, with the columns that upgrades have ``added``.
+
+    Tasks without a name go to ``quarantine_task``.
+    """
+    staged = _stage(store.read("ex_task"), {**TASK_SOURCES, **(added or {})})
     dimension = replace(TASKS, after_load=after_load)
     return _validate_and_load(store, dimension, staged, TASK_REQUIRED, load_time)
 
 
 def load_stories(
-    store: TableStore, load_time: datetime, after_load: LoadAction | None = None
+    store: TableStore,
+    load_time: datetime,
+    after_load: LoadAction | None = None,
+    added: Mapping[str, str] | None = None,
 ) -> LoadCounts:
-    """Upsert ``di_story``. Stories without a name, sprint or project go to ``quarantine_story``."""
-    staged = stage_stories(store.read("ex_story"))
+    """Upsert ``di_story``, with the columns that upgrades have ``added``.
+
+    Stories without a name, sprint or project go to ``quarantine_story``.
+    """
+    staged = _stage(store.read("ex_story"), {**STORY_SOURCES, **(added or {})})
     dimension = replace(STORIES, after_load=after_load)
     return _validate_and_load(store, dimension, staged, STORY_REQUIRED, load_time)
 
@@ -104,14 +121,19 @@ def load_stories(
 def load_hours(
     store: TableStore, load_time: datetime, after_load: LoadAction | None = None
 ) -> LoadCounts:
-    """Upsert ``di_hourentry``, after both dimensions."""
+    """Upsert ``di_hourentry``, after both dimensions, and list `OVERFLOWING_HOURS`."""
     dimension = replace(HOURS, after_load=after_load)
-    return load_dimension(store, dimension, stage_hours(store), load_time)
+    counts = load_dimension(store, dimension, stage_hours(store), load_time)
+    staged = store.files(HOURS.staging_table)
+    overflows = " OR ".join(f"{name} IS NULL" for name in MEASURES if name.endswith("_hours"))
+    store.put(OVERFLOWING_HOURS, staged.select(staged.columns, where=overflows))
+    return counts
 
 
-def check_fact_links(store: TableStore) -> None:
-    """Raise `MissingParentError` unless every stored fact finds its story and its task."""
-    tables = {dimension.table: store.read(dimension.table) for dimension in WAREHOUSE_TABLES}
+def check_fact_links(store: TableStore, parts: Collection[str] | None = None) -> None:
+    """Raise `MissingParentError` unless every fact, or each in ``parts``, finds its members."""
+    tables = {parent.table: store.read(parent.table) for parent in FACT_LINKS.values()}
+    tables[HOURS.table] = store.read(HOURS.table, parts)
     keys = [ForeignKey(HOURS.table, link, parent.table) for link, parent in FACT_LINKS.items()]
     if broken := check_foreign_keys(tables, keys).first():
         raise MissingParentError(f"Facts point at a missing dimension row: {broken}.")
@@ -119,26 +141,7 @@ def check_fact_links(store: TableStore) -> None:
 
 def hours_view(store: TableStore) -> DataFrame:
     """Every stored fact with its story's and its task's columns, and no bookkeeping columns."""
-    return star_join(store.read(HOURS.table), star_keys(store))
-
-
-def hours_view_sql(
-    store: TableStore, table_sql: Callable[[str], str], quote: Callable[[str], str]
-) -> str:
-    """`hours_view` as the text of a query, given how to spell a table and a column name."""
-    fact, visible = HOURS.table, star_columns(store.read(HOURS.table), star_keys(store))
-    tables = [fact, *(parent.table for parent in FACT_LINKS.values())]
-    columns = [f"{table}.{quote(name)}" for table, names in zip(tables, visible) for name in names]
-    joins = [
-        f"JOIN {table_sql(table)} ON {table}.{quote('id')} = {fact}.{quote(link)}"
-        for link, table in zip(FACT_LINKS, tables[1:])
-    ]
-    return f"SELECT {', '.join(columns)} FROM {table_sql(fact)} {' '.join(joins)}"
-
-
-def star_keys(store: TableStore) -> list[StarKey]:
-    """`FACT_LINKS` on the stored dimensions."""
-    return [StarKey(link, store.read(parent.table)) for link, parent in FACT_LINKS.items()]
+    return HOURS_STAR.read(store)
 
 
 def with_natural_ids(facts: DataFrame, store: TableStore) -> DataFrame:
@@ -156,6 +159,10 @@ def with_surrogate_keys(facts: DataFrame, store: TableStore) -> DataFrame:
     return facts
 
 
+def _stage(extracted: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    return extracted.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))
+
+
 def _validate_and_load(
     store: TableStore,
     dimension: Dimension,

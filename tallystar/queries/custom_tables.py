@@ -1,5 +1,7 @@
 """The generic loader and view builder, on tables that a user declares over the tracker's data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from tallystar.operators.history import VersionedTable, load_versions
 from tallystar.operators.hooks import flag_vanished, keep_stored
 from tallystar.operators.joins import lookup
 from tallystar.operators.sql_steps import sql_transform
-from tallystar.operators.star import StarKey, publish_view, star_join
+from tallystar.operators.star import Link, Star, StarKey, publish_view, star_join
+from tallystar.parallel import in_parallel
 from tallystar.queries.exports import (
     CURRENT_TIME,
     NEXT_DAY,
@@ -20,6 +23,7 @@ from tallystar.queries.exports import (
     previous,
 )
 from tallystar.queries.loads import LOAD_TRACE, with_first_id
+from tallystar.sources.export import TrackerExport
 
 SPRINT_DIMENSION_STEPS = {
     "sprints": """
@@ -138,6 +142,27 @@ def star_join_roles(spark: SparkSession, folder: str) -> DataFrame:
     return publish_view(star_join(export.stories, roles, ignored), "v_stories")
 
 
+def declared_star_lasting_view(spark: SparkSession, folder: str) -> DataFrame:
+    """A star of bookings, people and stories, as another session reads it from the catalog."""
+    people, stories = Dimension("person", ["user_id"]), Dimension("story", ["story_id"])
+    bookings, store = Dimension("booking", ["entry_id"]), new_store(spark)
+    roles = {"worker": people, "booked": stories, "parent": stories}
+    links = [Link(f"{role}_ref", member.table, prefix=f"{role}_") for role, member in roles.items()]
+
+    for export, load_time in in_order(spark, folder):
+        load = partial(dimension.load_dimension, store, load_time=load_time)
+        in_parallel(
+            spark,
+            partial(load, people, export.users.selectExpr("id AS user_id", "fullname")),
+            partial(load, stories, export.stories.selectExpr("id AS story_id", "name", "state")),
+        )
+        members = (store.read(member.staging_table) for member in (people, stories))
+        load(bookings, _keyed_bookings(export, *members))
+        store.commit()
+        Star(bookings.table, links).publish_in_catalog(store, "v_bookings")
+    return spark.newSession().table("v_bookings")
+
+
 def task_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Dated versions of the tasks: a new story or state starts one, a new name overwrites."""
     table = VersionedTable("task_history", ["task_id"], versioned=["story_id", "state"])
@@ -149,3 +174,16 @@ def task_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(table.name).select(
         "id", "task_id", "valid_from", "valid_to", "story_id", "state", "name"
     )
+
+
+def _keyed_bookings(export: TrackerExport, people: DataFrame, stories: DataFrame) -> DataFrame:
+    """The entries with the surrogate ids of their user, their story and that story's parent."""
+    find = partial(lookup, spread_nulls_by=["id"])
+    rows = find(export.entries, export.tasks, "task_id", ["story_id AS task_story"])
+    rows = rows.withColumn("story_id", F.expr("IF(task_id IS NULL, story_id, task_story)"))
+    refs = lookup(export.stories, stories, "id", ["id AS booked_ref"], key="story_id")
+    refs = find(refs, stories, "parent_id", ["id AS parent_ref"], key="story_id")
+    rows = find(rows, refs, "story_id", ["booked_ref", "parent_ref"])
+    return find(rows, people, "user_id", ["id AS worker_ref"], key="user_id").selectExpr(
+        "id AS entry_id", "minutesspent", "date", "worker_ref", "booked_ref", "parent_ref"
+    )

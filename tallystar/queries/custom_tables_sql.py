@@ -108,3 +108,31 @@ UNION ALL
 SELECT id, {SECOND_LOAD_TIME}, NULL, story_id, state, name
 FROM tasks WHERE id NOT IN (SELECT id FROM steady)
 """
+
+_BOOKINGS = """
+SELECT h.id, h.minutesspent, h.date, u.id AS worker, s.id AS booked, p.id AS parent
+FROM hourentries{0} h
+LEFT JOIN tasks{0} t ON t.id = h.task_id
+LEFT JOIN tracker_users{0} u ON u.id = h.user_id
+LEFT JOIN stories{0} s ON s.id = if(h.task_id IS NULL, h.story_id, t.story_id)
+LEFT JOIN stories{0} p ON p.id = s.parent_id
+"""
+DECLARED_STAR_LASTING_VIEW = f"""
+WITH booking AS (
+    {_BOOKINGS.format("")}
+    UNION ALL {_BOOKINGS.format("_prev")} WHERE h.id NOT IN (SELECT id FROM hourentries)
+),
+person AS (
+    FROM tracker_users UNION ALL FROM tracker_users_prev ANTI JOIN tracker_users USING (id)
+),
+story AS (
+    SELECT id, name, state FROM stories
+    UNION ALL SELECT id, name, state FROM stories_prev ANTI JOIN stories USING (id)
+)
+SELECT b.id AS entry_id, b.minutesspent, b.date, u.id AS worker_user_id,
+       u.fullname AS worker_fullname, s.id AS booked_story_id, s.name AS booked_name,
+       s.state AS booked_state, p.id AS parent_story_id, p.name AS parent_name,
+       p.state AS parent_state
+FROM booking b
+JOIN person u ON u.id = b.worker JOIN story s ON s.id = b.booked JOIN story p ON p.id = b.parent
+"""

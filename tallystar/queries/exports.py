@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.plans.preview import preview_time_spent
 from tallystar.plans.repair import Repair
+from tallystar.plans.warehouse import WAREHOUSE_TABLES
 from tallystar.scratch import scratch_folder
 from tallystar.sources.export import TrackerExport
 from tallystar.sources.store import TableStore
@@ -15,6 +16,9 @@ PREVIOUS_TIME = datetime(2024, 12, 1)
 CURRENT_TIME = datetime(2025, 1, 1)
 NEXT_DAY = datetime(2025, 1, 2)
 
+# In the older loader's tables, every id below this one is a placeholder's.
+LOWEST_SOURCE_ID = 1
+
 
 def current(spark: SparkSession, folder: str) -> TrackerExport:
     """The export of `CURRENT_TIME`."""
@@ -32,6 +36,12 @@ def in_order(spark: SparkSession, folder: str) -> Iterator[tuple[TrackerExport,
     yield current(spark, folder), CURRENT_TIME
 
 
+def legacy_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The warehouse that an older loader left, which lies in the folder under ``legacy_`` names."""
+    names = (dimension.table for dimension in WAREHOUSE_TABLES)
+    return {name: spark.read.parquet(f"{folder}/legacy_{name}.parquet") for name in names}
+
+
 def repaired(spark: SparkSession, folder: str) -> Repair:
     """The repaired tables of the current export."""
     return Repair(current(spark, folder))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystar.operators.joins import union_all
 from tallystar.plans import extract, placeholders
 from tallystar.plans.backlogs import check_parent_links
-from tallystar.plans.rejects import REJECTED_HOURS, reject_entries
+from tallystar.plans.rejects import REJECTED_HOURS, judge_tasks, reject_entries
 from tallystar.plans.repair import Repair
 from tallystar.queries.exports import current, new_store, previous, repaired
 
@@ -49,7 +49,8 @@ def rejected_hours(spark: SparkSession, folder: str) -> DataFrame:
     store, repair = new_store(spark), repaired(spark, folder)
     entries, users = repair.export.entries, repair.export.users
     stories = union_all([repair.placed_stories, repair.placeholder_stories])
-    store.replace(REJECTED_HOURS, reject_entries(entries, users, repair.possible_tasks, stories))
+    tasks = judge_tasks(repair.possible_tasks, stories)
+    store.replace(REJECTED_HOURS, reject_entries(entries, users, tasks))
     store.commit()
     return store.read(REJECTED_HOURS).selectExpr(
         "id AS entry_id", "reason", "minutesspent", "date", "user_id"

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +11,24 @@ from pyspark.sql import functions as F
 from tallystar.operators.dimension import LoadAction, with_outcome
 from tallystar.operators.hooks import purge_vanished
 from tallystar.operators.joins import lookup, union_all
-from tallystar.operators.star import StarKey, star_join
 from tallystar.plans import extract, monthly, refresh, warehouse
+from tallystar.plans.adoption import adopt_warehouse
 from tallystar.plans.hours import DAY_AND_USER, MEASURES
 from tallystar.plans.load_log import LOAD_LOG
 from tallystar.plans.preview import preview_stories
 from tallystar.plans.refresh import HOURS_VIEW, Milestone
 from tallystar.plans.repair import Repair
 from tallystar.plans.states import DONE, STATE_NAMES
+from tallystar.plans.upgrades import Upgrade, added_columns, apply_upgrades
 from tallystar.plans.warehouse import HOURS, STORIES, STORY_SOURCES, TASK_SOURCES, TASKS
 from tallystar.queries.exports import (
     CURRENT_TIME,
+    LOWEST_SOURCE_ID,
     NEXT_DAY,
     PREVIOUS_TIME,
     current,
     in_order,
+    legacy_tables,
     new_store,
     new_target,
     previous,
@@ -36,6 +40,10 @@ from tallystar.sources.store import TableStore
 FACT_KEY = ("story_id", "task_id", *DAY_AND_USER)
 LOAD_TRACE = ("outcome", "lastupdated", "id", "first_id")
 
+WITH_PRODUCT_AND_PARENT = Upgrade(
+    2, STORIES, {name: name for name in ("product_id", "product_name", "parent_name")}
+)
+
 
 class _RunStopped(Exception):
     """Interrupts a refresh on purpose."""
@@ -142,10 +150,7 @@ def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_with_purge(spark: SparkSession, folder: str) -> DataFrame:
     """The hours view, with each fact's load time, after refreshes that delete vanished rows."""
     _, store = _refresh_in_order(spark, folder, after_load=purge_vanished)
-    keys = [
-        StarKey(key.column, key.dimension.drop("lastupdated")) for key in warehouse.star_keys(store)
-    ]
-    view = star_join(store.read(HOURS.table), keys, ignored=("id", "type1hash"))
+    view = replace(warehouse.HOURS_STAR, shown=["lastupdated"]).read(store)
     return view.selectExpr("* EXCEPT (lastupdated)", "lastupdated")
 
 
@@ -157,6 +162,27 @@ def refresh_changed_months(spark: SparkSession, folder: str) -> DataFrame:
     return monthly.describe_months(store)
 
 
+def upgrade_warehouse_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The story dimension after both exports, between which it gained product and parent."""
+    target, upgrades = new_target(spark), [WITH_PRODUCT_AND_PARENT]
+    first = _load_stories(previous(spark, folder), PREVIOUS_TIME, target)
+    upgraded = TableStore(spark, target)
+    apply_upgrades(upgraded, upgrades)
+    upgraded.commit()
+    second = _load_stories(current(spark, folder), CURRENT_TIME, target, upgrades)
+    stories = with_first_id(with_outcome(second, STORIES), first.read(STORIES.table), STORIES.keys)
+    return stories.select("story_id", *WITH_PRODUCT_AND_PARENT.columns, *LOAD_TRACE)
+
+
+def adopt_legacy_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours view, with each fact's id and load time, after an adoption and a refresh."""
+    export, target = current(spark, folder), new_target(spark)
+    adopt_warehouse(legacy_tables(spark, folder), export, target, CURRENT_TIME, LOWEST_SOURCE_ID)
+    store = refresh.refresh_warehouse(export, target, CURRENT_TIME)
+    view = replace(warehouse.HOURS_STAR, shown=["id", "lastupdated"]).read(store)
+    return view.selectExpr("* EXCEPT (id, lastupdated)", "id", "lastupdated")
+
+
 def minutes_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Proof, month by month, that a refreshed view accounts for every minute of the source."""
     _, store = _refresh_in_order(spark, folder)
@@ -201,9 +227,12 @@ def _load_tasks(export: TrackerExport, load_time: datetime, target: str) -> Tabl
     return store
 
 
-def _load_stories(export: TrackerExport, load_time: datetime, target: str) -> TableStore:
+def _load_stories(
+    export: TrackerExport, load_time: datetime, target: str, upgrades: Sequence[Upgrade] = ()
+) -> TableStore:
     store = TableStore(export.spark, target)
+    apply_upgrades(store, upgrades)
     extract.extract_tasks(store, Repair(export))
-    warehouse.load_stories(store, load_time)
+    warehouse.load_stories(store, load_time, added=added_columns(upgrades, STORIES))
     store.commit()
     return store

@@ -10,6 +10,7 @@ from tallystar.queries.exports_sql import (
     WITH_CURRENT,
     flat_view,
     same,
+    upserted,
 )
 from tallystar.queries.extracts_sql import REJECTED_ENTRIES
 
@@ -67,6 +68,19 @@ SELECT year(day)::INT AS date_year, month(day)::INT AS date_month,
 FROM compared GROUP BY ALL
 """
 
+_WIDER_STORIES = """
+SELECT s.*, if(s.story_id < 0, f.product_id, e.product_id) AS product_id,
+       if(s.story_id < 0, f.product_name, e.product_name) AS product_name, e.parent_name
+FROM di_story{0} s
+LEFT JOIN ex_story{0} e ON e.id = s.story_id
+LEFT JOIN full_sprint{0} f ON f.sprint_id = s.sprint_id
+"""
+UPGRADE_WAREHOUSE_SCHEMA = f"""{WITH_BOTH},
+earlier AS ({_WIDER_STORIES.format("_prev")}), later AS ({_WIDER_STORIES.format("")})
+SELECT story_id, product_id, product_name, parent_name, outcome, lastupdated
+FROM ({upserted("earlier", "later", "story_id")})
+"""
+
 MINUTES_RECONCILIATION = f"""{WITH_BOTH},
 line(date_year, date_month, source, rejected, reported, stale) AS (
     SELECT year(date)::INT, month(date)::INT, coalesce(minutesspent, 0), 0::BIGINT, 0::BIGINT,

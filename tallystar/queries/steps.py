@@ -242,10 +242,10 @@ def match_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     staged = _named_tasks(current(spark, folder))
     return merge.match_natural_keys(staged, store.read(TASKS.table), TASKS.keys).selectExpr(
         "task_id",
-        "is_staged",
+        "_is_staged AS is_staged",
         "task_name",
-        "stored IS NOT NULL AS is_stored",
-        "stored.task_name AS stored_name",
+        "_stored IS NOT NULL AS is_stored",
+        "_stored.task_name AS stored_name",
     )
 
 

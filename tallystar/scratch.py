@@ -38,9 +38,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove_temporary()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts lineage and gives Spark its size."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts lineage and gives Spark its size.
+
+    The table is opened in the session ``spark``, by default that of the rows.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

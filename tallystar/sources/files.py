@@ -22,6 +22,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name inside."""
+        return self._files.exists(self._new_path(self._location, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._new_path(self._location, name))

@@ -6,9 +6,11 @@ seeing the previous commit, and a run that stops halfway has changed nothing.
 """
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +19,17 @@ from pyspark.sql.types import StructType
 from tallystar.functions.names import quoted
 from tallystar.sources.files import Folder
 
-_PART = "table_part"
-_MOST_APPENDED_FOLDERS = 500
+_PART = "tallystar_part"
+
+
+def with_part(rows: DataFrame, part: Column) -> DataFrame:
+    """Label rows with the name of their part, which may not be null or empty."""
+    return rows.withColumn(_PART, part)
 
 
 def by_part(rows: DataFrame, part: Column) -> DataFrame:
-    """Label rows with their part, a plain folder name, and gather each part into even files."""
-    return rows.withColumn(_PART, part).hint("rebalance", _PART)
+    """Like `with_part`, and gather each part into even files."""
+    return with_part(rows, part).hint("rebalance", _PART)
 
 
 @dataclass(frozen=True)
@@ -39,9 +45,13 @@ class TableFiles:
         """Another table over the same files, given as SQL expressions. Nothing is copied."""
         return replace(self, columns=list(columns), condition=where)
 
-    def drop(self, column: str) -> "TableFiles":
-        """The same table without one of its written columns."""
-        return replace(self, columns=[kept for kept in self.columns if kept != f"`{column}`"])
+    def only(self, labels: Collection[str]) -> "TableFiles":
+        """The same table, in no folders but these."""
+        return replace(self, folders={label: self.folders[label] for label in labels})
+
+    def plus(self, folders: Mapping[str, str]) -> "TableFiles":
+        """The same table, in these folders as well."""
+        return replace(self, folders={**folders, **self.folders})
 
 
 class TableStore:
@@ -58,8 +68,8 @@ class TableStore:
         self._version = 0
         self._tables: dict[str, TableFiles] = {}
         self.properties: dict[str, Any] = {}
-        if names := self._commits.names():
-            commit = json.loads(self._commits.read_text(names[-1]))
+        if latest := self._latest_commit():
+            commit = json.loads(self._commits.read_text(latest))
             self._version = commit["version"]
             self._tables = {name: TableFiles(**files) for name, files in commit["tables"].items()}
             self.properties = commit["properties"]
@@ -97,21 +107,35 @@ class TableStore:
         typed = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
         nulls = ", ".join(f"NULL AS {column}" for column in types)
         # Spark cannot work out the columns of a folder without files.
-        filled = [path for path in self.folders(name).values() if Folder(self.spark, path).names()]
-        sources = [f"parquet.`{path}`" for path in filled] or [f"(SELECT {nulls} LIMIT 0)"]
-        written = " UNION ALL ".join(f"SELECT {typed} FROM {source}" for source in sources)
+        is_filled = any(Folder(self.spark, path).names() for path in self.folders(name).values())
+        folders = f"parquet.`{self.root}/{{{','.join(files.folders.values())}}}`"
+        written = f"SELECT {typed} FROM {folders if is_filled else f'(SELECT {nulls} LIMIT 0)'}"
         return f"SELECT {', '.join(files.columns)} FROM ({written}) WHERE {files.condition or True}"
 
+    def files(self, name: str) -> TableFiles:
+        """What a table consists of."""
+        return self._tables[name]
+
     def folders(self, name: str) -> dict[str, str]:
         """The full paths of the folders that make up a table, by label."""
         return {label: f"{self.root}/{path}" for label, path in self._tables[name].folders.items()}
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableFiles:
+    def write(self, name: str, rows: DataFrame) -> TableFiles:
         """Write rows to a new folder, which belongs to no table until it is `put`."""
         label = uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{label}")
+        rows.write.parquet(f"{self.root}/{name}/{label}")
         return TableFiles(rows.schema.jsonValue(), {label: f"{name}/{label}"}, quoted(rows.columns))
 
+    def write_parts(self, name: str, labelled: DataFrame) -> TableFiles:
+        """Like `write`, with a folder for each part of the rows from `with_part` or `by_part`."""
+        folder, rows = f"{name}/{uuid4().hex}", labelled.drop(_PART)
+        labelled.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+        written = {
+            unquote(child.removeprefix(f"{_PART}=")): f"{folder}/{child}"
+            for child in Folder(self.spark, f"{self.root}/{folder}").names()
+        }
+        return TableFiles(rows.schema.jsonValue(), written, quoted(rows.columns))
+
     def put(self, name: str, files: TableFiles) -> None:
         """Make written files the content of a table."""
         self._tables[name] = files
@@ -123,53 +147,70 @@ class TableStore:
     def append(self, name: str, rows: DataFrame) -> None:
         """Create a table, or add rows to it, matching columns by name.
 
-        Each append adds a folder. Once there are many, as under a stream, they are merged.
+        Each append adds a folder and touches no other; `compact` merges them.
         """
         if name not in self:
             self.replace(name, rows)
             return
         known = self._tables[name]
         files = self.write(name, rows.to(StructType.fromJson(known.schema).toNullable()))
-        self.put(name, replace(known, folders=known.folders | files.folders))
-        if len(known.folders) >= _MOST_APPENDED_FOLDERS:
-            self.replace(name, self.read(name))
+        self.put(name, known.plus(files.folders))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many appends into one folder."""
+        self.replace(name, self.read(name))
 
-    def replace_parts(self, name: str, labelled: DataFrame, parts: Collection[str]) -> None:
-        """Replace some parts of a table that has one folder per part, with rows from `by_part`.
+    def replace_parts(
+        self, name: str, labelled: DataFrame, parts: Collection[str] | None = None
+    ) -> None:
+        """Replace some or all parts of a table that has one folder per part; see `write_parts`.
 
         The rows are the whole new content of ``parts``; one that gets no row leaves the table.
         The files of all other parts are not touched.
         """
-        folder, rows = f"{name}/{uuid4().hex}", labelled.drop(_PART)
-        labelled.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
-        written = {
-            child.removeprefix(f"{_PART}="): f"{folder}/{child}"
-            for child in Folder(self.spark, f"{self.root}/{folder}").names()
-        }
-        if strays := written.keys() - set(parts):
-            raise ValueError(f"Rows for {name} fall outside the replaced parts: {sorted(strays)}")
-        known = self._tables[name].folders if name in self else {}
-        kept = {label: path for label, path in known.items() if label not in parts}
-        self.put(name, TableFiles(rows.schema.jsonValue(), kept | written, quoted(rows.columns)))
+        files = self.write_parts(name, labelled)
+        if parts is not None:
+            if strays := sorted(files.folders.keys() - set(parts)):
+                raise ValueError(f"Rows for {name} fall outside the replaced parts: {strays}")
+            known = self._tables[name].folders if name in self else {}
+            files = files.plus({label: path for label, path in known.items() if label not in parts})
+        self.put(name, files)
 
     def commit(self) -> None:
         """Publish all changes to tables and properties at once."""
         version = self._version + 1
         tables = {name: asdict(files) for name, files in sorted(self._tables.items())}
         commit = {"version": version, "properties": self.properties, "tables": tables}
-        self._commits.create_text(f"{version:012d}.json", json.dumps(commit))
+        self._commits.create_text(_commit_name(version), json.dumps(commit))
         self._version = version
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished runs, which may be expired while nothing runs."""
-        used = {
-            "/".join(path.split("/")[:2])
-            for files in self._tables.values()
-            for path in files.folders.values()
-        }
-        return [
-            f"{self.root}/{name}/{label}"
-            for name in self
-            for label in Folder(self.spark, f"{self.root}/{name}").names()
-            if f"{name}/{label}" not in used
-        ]
+        used = {path for files in self._tables.values() for path in files.folders.values()}
+        divided = {path.rpartition("/")[0] for path in used}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in Folder(self.spark, f"{self.root}/{folder}").names():
+                if (path := f"{folder}/{name}") in divided:
+                    yield from unused_in(path)
+                elif path not in used:
+                    yield f"{self.root}/{path}"
+
+        return [path for name in self for path in unused_in(name)]
+
+    def _latest_commit(self) -> str | None:
+        """Commits are numbered without gaps, so a few probes find the last of however many."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        if is_missing(1):
+            return max(self._commits.names(), default=None)
+        beyond = 2
+        while not is_missing(beyond):
+            beyond *= 2
+        return _commit_name(bisect_left(range(beyond), True, beyond // 2, key=is_missing) - 1)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -1,29 +1,39 @@
 """The hours fact, maintained from arriving entries while the other five tables stay fixed."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.dates import UNDATED, date_from_parts, month_label
-from tallystar.operators.dimension import insert_missing, load_parts
-from tallystar.operators.joins import without_children
+from tallystar.operators.dimension import load_parts
+from tallystar.operators.joins import lookup, with_children, without_children
 from tallystar.parallel import in_parallel
 from tallystar.plans import hours, warehouse
 from tallystar.plans.extract import extract_tasks
-from tallystar.plans.rejects import REJECTED_HOURS, reject_entries
+from tallystar.plans.rejects import REJECTED_HOURS, judge_tasks, reject_entries
 from tallystar.plans.repair import Repair
-from tallystar.plans.tasks import direct_hours_tasks
 from tallystar.plans.warehouse import FACT_LINKS, HOURS, STORIES, TASKS
-from tallystar.scratch import scratch_scope
+from tallystar.scratch import materialize, scratch_scope
 from tallystar.sources.export import TrackerExport
-from tallystar.sources.store import TableStore
+from tallystar.sources.store import TableStore, by_part
 from tallystar.streaming.daily_minutes import DAILY_MINUTES, add_daily_minutes
-from tallystar.streaming.runner import UNTIL_CAUGHT_UP, Trigger, apply_batches
+from tallystar.streaming.runner import (
+    IDS_PER_PART,
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    apply_batches,
+    id_range,
+    touched_parts,
+)
 
-_POSSIBLE_TASKS = "possible_tasks"
-_IDLE_TASKS = "idle_tasks"
+# Every task that time could be booked on, with its story's surrogate id and its `judge_tasks`.
+_MEMBERS = "possible_tasks"
+
+# Surrogate ids are spread more thinly than the tracker's own, so their ranges are this much wider.
+_SURROGATE_SPACING = 16
 
 
 def maintain_hours_fact(
@@ -32,78 +42,100 @@ def maintain_hours_fact(
     target: str,
     clock: Callable[[], datetime] = datetime.now,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    ids_per_part: int = IDS_PER_PART,
 ) -> StreamingQuery:
     """Keep the warehouse in ``target`` equal to a first load of all entries that have arrived.
 
     The first start loads the dimensions and a zero row for every task. Each batch then adds the
-    placeholder tasks that it needs, upserts the months that it touches, retires the zero rows of
-    the tasks that it books on, and quarantines what it cannot load. The entries in ``tracker``
-    are never read.
+    placeholder tasks that it needs, stages the facts of the tasks that it books on, retires their
+    zero rows, and quarantines what it cannot load. Facts are stored by month, and tasks and undated
+    facts by ranges of ids (see `IDS_PER_PART`); a batch rewrites only the parts that it changes.
+    The entries in ``tracker`` are never read.
     """
     store = TableStore(tracker.spark, target)
+    task_part = id_range(store, "task_id", ids_per_part)
+    undated_part = F.concat(
+        F.lit(f"{UNDATED}-"), id_range(store, f"t_id div {_SURROGATE_SPACING}", ids_per_part)
+    )
     if HOURS.table not in store:
         with scratch_scope():
-            _start_empty(store, Repair(tracker), clock())
-    elif _IDLE_TASKS not in store:
+            _start_empty(store, Repair(tracker), clock(), task_part, undated_part)
+    elif _MEMBERS not in store:
         raise FileExistsError(f"{target} holds a warehouse that is refreshed from full exports.")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         load_time = clock()
-        booked = hours.attach_user(batch, tracker.users)
-        still_idle = hours.tasks_without_hours(store.read(_IDLE_TASKS), booked)
-        rejected = reject_entries(
-            batch, tracker.users, store.read(_POSSIBLE_TASKS), store.read("ex_story")
-        )
+        wanted = batch.select(hours.booked_task_id().alias("task_id"), "user_id").dropna()
+        ranges = touched_parts(wanted, task_part)
+        wanted = hours.attach_user(wanted, tracker.users)
+        members = with_children(store.read(_MEMBERS, ranges), wanted, "task_id", key="task_id")
+        members = materialize(members)
         months, *_ = in_parallel(
             store.spark,
             lambda: add_daily_minutes(store, batch, tracker.users),
-            lambda: _add_direct_hours_tasks(store, tracker.stories, booked, load_time),
-            lambda: store.replace(_IDLE_TASKS, still_idle),
-            lambda: store.append(REJECTED_HOURS, rejected),
+            lambda: _add_direct_hours_tasks(store, members, ranges, load_time, task_part),
+            lambda: store.append(REJECTED_HOURS, reject_entries(batch, tracker.users, members)),
         )
-        _load_months(store, months | {UNDATED}, load_time)
+        keyed = _with_task_keys(members, store.read(TASKS.table, ranges))
+        _load_facts(store, keyed, months, load_time, undated_part)
 
     return apply_batches(entries, target, apply, trigger)
 
 
-def _start_empty(store: TableStore, repair: Repair, load_time: datetime) -> None:
+def _start_empty(
+    store: TableStore, repair: Repair, load_time: datetime, task_part: Column, undated_part: Column
+) -> None:
+    extract_tasks(store, repair)
     in_parallel(
         store.spark,
-        lambda: extract_tasks(store, repair),
-        lambda: store.replace(_POSSIBLE_TASKS, repair.possible_tasks),
-        lambda: store.replace(_IDLE_TASKS, repair.listed_tasks.select("task_id", "story_id")),
+        lambda: warehouse.load_tasks(store, load_time),
+        lambda: warehouse.load_stories(store, load_time),
     )
+    members = judge_tasks(repair.possible_tasks, store.read("ex_story"))
+    members = lookup(members, store.read(STORIES.table), "story_id", ["id AS s_id"], key="story_id")
     in_parallel(
         store.spark,
-        lambda: warehouse.load_tasks(store, load_time),
-        lambda: warehouse.load_stories(store, load_time),
+        lambda: store.replace_parts(_MEMBERS, by_part(members, task_part)),
+        lambda: store.replace_parts(TASKS.table, by_part(store.read(TASKS.table), task_part)),
     )
-    _load_months(store, {UNDATED}, load_time)
+    listed = _with_task_keys(store.read(_MEMBERS), store.read(TASKS.table))
+    zero_rows = hours.effort_facts(hours.zero_hours(listed), listed, list(FACT_LINKS))
+    parts = touched_parts(listed, undated_part)
+    load_parts(store, HOURS, zero_rows, load_time, part=undated_part, parts=parts)
     store.commit()
 
 
+def _with_task_keys(members: DataFrame, loaded_tasks: DataFrame) -> DataFrame:
+    """The members that can have facts, with ``t_id``."""
+    members = members.dropna(subset=["s_id"])
+    take = ["id AS t_id"]
+    return materialize(lookup(members, loaded_tasks, "task_id", take, key="task_id", how="inner"))
+
+
 def _add_direct_hours_tasks(
-    store: TableStore, stories: DataFrame, booked: DataFrame, load_time: datetime
+    store: TableStore, members: DataFrame, ranges: set[str], load_time: datetime, task_part: Column
 ) -> None:
-    needed = direct_hours_tasks(hours.stories_with_direct_hours(stories, booked))
-    missing = without_children(needed, store.read(TASKS.table), "task_id", key="task_id")
-    insert_missing(store, TASKS, warehouse.stage_tasks(missing), load_time)
-
-
-def _load_months(store: TableStore, months: Collection[str], load_time: datetime) -> None:
-    """Stage the whole of these months, which must include that of the undated zero rows."""
-    rows = hours.zero_hours(store.read(_IDLE_TASKS))
-    if (totals := store.get(DAILY_MINUTES, months)) is not None:
-        rows = rows.unionByName(totals.select(*hours.HOUR_COLUMNS))
-    members = warehouse.lookup_surrogate_keys(
-        store.read(_POSSIBLE_TASKS), store.read(TASKS.table), store.read(STORIES.table)
-    )
-    load_parts(
-        store,
-        HOURS,
-        hours.effort_facts(rows, members, list(FACT_LINKS)),
-        load_time,
-        part=month_label(date_from_parts()),
-        parts=months,
-        keep_unstaged=False,
-    )
+    placeholders = warehouse.stage_tasks(members.where("task_id < 0"))
+    missing = placeholders.join(store.read(TASKS.table, ranges), "task_id", "left_anti")
+    if parts := touched_parts(missing, task_part):
+        load_parts(store, TASKS, missing, load_time, part=task_part, parts=parts)
+
+
+def _load_facts(
+    store: TableStore, members: DataFrame, months: set[str], load_time: datetime, undated_part: Column
+) -> None:
+    """Upsert these members' facts of these months, and retire their zero rows."""
+    totals = store.read(DAILY_MINUTES, months | {UNDATED})
+    totals = lookup(totals, members, hours.booked_task_id(), [], key="task_id", how="inner")
+    staged = materialize(hours.effort_facts(totals, members, list(FACT_LINKS)))
+
+    # Undated time of a nameless user has the very key of a zero row, and takes that row over.
+    is_blank = "date_year IS NULL AND user_full_name IS NULL"
+    blank = store.read(HOURS.table, touched_parts(members, undated_part)).where(is_blank)
+    booked_on = without_children(members, staged.where(is_blank), "t_id", key="t_id")
+    retired = materialize(blank.join(booked_on, "t_id", "left_semi"))
+
+    part = F.when(F.isnull("date_year"), undated_part).otherwise(month_label(date_from_parts()))
+    parts = touched_parts(staged.union(retired.select(*staged.columns)), part)
+    if parts:
+        load_parts(store, HOURS, staged, load_time, part=part, parts=parts, retired=retired)

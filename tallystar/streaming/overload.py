@@ -35,7 +35,8 @@ def watch_overload(
     month = month_label("window_start")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        changed = materialize(batch)
+        # A stateful stream's own session has adaptive execution off, and would not even out files.
+        changed = materialize(batch, store.spark)
         months = touched_parts(changed, month)
         overloaded = changed.where(F.col("spent_minutes") > limit_minutes)
         if (stored := store.get(OVERLOADED_WINDOWS, months)) is not None:

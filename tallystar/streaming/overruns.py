@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.measures import total
-from tallystar.operators.joins import lookup, without_children
+from tallystar.operators.joins import lookup
 from tallystar.operators.running import with_running_total
 from tallystar.parallel import in_parallel
 from tallystar.scratch import materialize
 from tallystar.sources.store import TableStore
 from tallystar.streaming.runner import (
+    IDS_PER_PART,
     UNTIL_CAUGHT_UP,
     Trigger,
     add_to_totals,
     apply_batches,
-    id_bucket,
+    id_range,
     touched_parts,
 )
 
@@ -24,43 +25,48 @@ TASK_MINUTES = "task_minutes"
 
 
 def watch_estimates(
-    entries: DataFrame, tasks: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    entries: DataFrame,
+    tasks: DataFrame,
+    target: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    ids_per_part: int = IDS_PER_PART,
 ) -> StreamingQuery:
     """Append to `OVERRUN_ALERTS` in the batch that causes an overrun.
 
     Batches must arrive in ascending order of entry id. An alert stays, and is not raised again,
-    when corrections lower the total.
+    when corrections lower the total. `TASK_MINUTES` has each task's minutes and alerts so far; a
+    batch reads and rewrites only the ranges of ``ids_per_part`` task ids that it touches.
     """
     estimates = tasks.where("originalestimate > 0")
-    bucket = id_bucket("task_id")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         booked = batch.dropna(subset=["task_id"]).select("id", "task_id", "minutesspent")
-        at_risk = _tasks_at_risk(store, booked, estimates)
+        part = id_range(store, "task_id", ids_per_part)
+        parts = touched_parts(booked, part)
+        at_risk = _tasks_at_risk(booked, estimates, store.get(TASK_MINUTES, parts))
+        alerts = materialize(_first_overruns(booked, materialize(at_risk)))
         amounts = booked.groupBy("task_id").agg(total("minutesspent").alias("minutes"))
+        amounts = lookup(amounts, alerts, "task_id", ["1L AS alerts"], key="task_id").fillna(0)
         in_parallel(
             store.spark,
-            lambda: store.append(OVERRUN_ALERTS, _first_overruns(booked, materialize(at_risk))),
-            lambda: add_to_totals(
-                store, TASK_MINUTES, amounts, ["minutes"], bucket, touched_parts(booked, bucket)
-            ),
+            lambda: store.append(OVERRUN_ALERTS, alerts),
+            lambda: add_to_totals(store, TASK_MINUTES, amounts, ["minutes", "alerts"], part, parts),
         )
 
     return apply_batches(entries, target, apply, trigger)
 
 
-def _tasks_at_risk(store: TableStore, booked: DataFrame, estimates: DataFrame) -> DataFrame:
+def _tasks_at_risk(booked: DataFrame, estimates: DataFrame, totals: DataFrame | None) -> DataFrame:
     """The tasks without an alert that this batch could take over; only theirs need sorting."""
     gains = booked.where("minutesspent > 0").groupBy("task_id")
     tasks = gains.agg(F.sum("minutesspent").alias("gain"))
     estimate = ["CAST(originalestimate AS bigint) AS estimate_minutes"]
     tasks = lookup(tasks, estimates, "task_id", estimate, how="inner")
-    if TASK_MINUTES in store:
-        tasks = without_children(tasks, store.read(OVERRUN_ALERTS), "task_id", key="task_id")
-        totals = store.read(TASK_MINUTES)
-        tasks = lookup(tasks, totals, "task_id", ["minutes AS so_far"], key="task_id").fillna(0)
-    else:
+    if totals is None:
         tasks = tasks.withColumn("so_far", F.lit(0))
+    else:
+        tasks = lookup(tasks, totals, "task_id", ["minutes AS so_far", "alerts"], key="task_id")
+        tasks = tasks.fillna(0).where("alerts = 0")
     return tasks.where("so_far + gain > estimate_minutes")
 
 

@@ -1,5 +1,6 @@
 """Reading streams, and applying their batches to stored tables exactly once."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallystar.errors import LostProgressError
 from tallystar.scratch import scratch_scope
+from tallystar.sources.files import Folder
 from tallystar.sources.store import TableStore, by_part
 
 Trigger = Mapping[str, Any]
@@ -16,8 +19,11 @@ Trigger = Mapping[str, Any]
 # Handle what has arrived and then stop. Pass {"processingTime": "5 minutes"} to keep running.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-_IDS_PER_BLOCK, _ID_BUCKETS = 1 << 20, 64
-_LAST_BATCH = "last_batch"
+# How many consecutive ids share a part of a table. A batch rewrites the parts that it touches, and
+# each part is a folder, so choose a width that gives some thousand parts at most.
+IDS_PER_PART = 1 << 14
+
+_LAST_BATCH, _QUERY_ID, _IDS_PER_PART = "last_batch", "query_id", "ids_per_part"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -42,32 +48,46 @@ def apply_batches(
     """Call ``apply`` with the store in ``target`` and each batch, and commit after it.
 
     The batch's number is committed with its tables. So a batch that failed left nothing behind,
-    and one that Spark delivers again after a crash is recognised and skipped.
+    and one that Spark delivers again after a crash is recognised and skipped. Numbers mean
+    something only under the saved progress that issued them. If that is missing, another query's, or
+    older or newer than the tables, `LostProgressError` is raised and nothing is changed.
     """
     store = TableStore(stream.sparkSession, target)
+    progress = Folder(stream.sparkSession, f"{target}/_progress")
+    if _LAST_BATCH in store.properties:
+        query_id = _query_id(progress)
+        if not query_id or query_id != store.properties.get(_QUERY_ID, query_id):
+            raise LostProgressError(target)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.properties.get(_LAST_BATCH, -1):
+        last_batch = store.properties.get(_LAST_BATCH, -1)
+        if batch_id not in (last_batch, last_batch + 1):
+            raise LostProgressError(target)
+        if batch_id == last_batch:
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("overwrite").save()
             return
         with scratch_scope():
             apply(store, batch)
-        store.properties[_LAST_BATCH] = batch_id
+        store.properties |= {_LAST_BATCH: batch_id, _QUERY_ID: _query_id(progress)}
         store.commit()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-    writer = writer.option("checkpointLocation", f"{target}/_progress").trigger(**trigger)
+    writer = writer.option("checkpointLocation", progress.path).trigger(**trigger)
     return _start_with_state_on_disk(stream.sparkSession, writer)
 
 
-def id_bucket(column: str) -> Column:
-    """A part label for tables keyed by id. Neighbouring ids, which change together, share one."""
-    return F.expr(f"CAST(pmod(`{column}` div {_IDS_PER_BLOCK}, {_ID_BUCKETS}) AS string)")
+def id_range(store: TableStore, ids: str, width: int) -> Column:
+    """A part label for tables keyed by the SQL expression ``ids``: ``width`` of them share one.
+
+    A store keeps to the width that it was first given.
+    """
+    width = store.properties.setdefault(_IDS_PER_PART, width)
+    return F.expr(f"CAST(({ids}) - pmod({ids}, {width}) AS string)")
 
 
 def touched_parts(rows: DataFrame, part: Column) -> set[str]:
-    """The labels of the parts that rows fall in: months, or a fixed number of buckets."""
+    """The labels of the parts that rows fall in: months, or ranges of ids."""
     return {label for (label,) in rows.select(part).distinct().collect()}
 
 
@@ -87,6 +107,10 @@ def add_to_totals(
     store.replace_parts(table, by_part(amounts, part), parts)
 
 
+def _query_id(progress: Folder) -> str | None:
+    return json.loads(progress.read_text("metadata"))["id"] if progress.has("metadata") else None
+
+
 def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """State without a watermark only grows, so it goes to RocksDB unless the user chose a store."""
     if spark.conf.get(_STATE_PROVIDER, None):

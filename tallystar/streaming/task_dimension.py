@@ -14,10 +14,11 @@ from tallystar.plans.warehouse import TASKS
 from tallystar.sources.schemas import TRACKER_SCHEMAS
 from tallystar.sources.store import TableStore
 from tallystar.streaming.runner import (
+    IDS_PER_PART,
     UNTIL_CAUGHT_UP,
     Trigger,
     apply_batches,
-    id_bucket,
+    id_range,
     touched_parts,
 )
 
@@ -31,12 +32,13 @@ def maintain_task_dimension(
     target: str,
     clock: Callable[[], datetime] = datetime.now,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    ids_per_part: int = IDS_PER_PART,
 ) -> StreamingQuery:
     """Upsert rows of `STAMPED_TASK_SCHEMA` into ``di_task``, in whatever order they arrive.
 
-    ``seen_at`` is the export time of the values that a task holds. Nothing is deleted.
+    ``seen_at`` is the export time of the values that a task holds. Nothing is deleted. A batch
+    reads and rewrites only the ranges of ``ids_per_part`` task ids that it touches.
     """
-    bucket = id_bucket("task_id")
 
     def apply(store: TableStore, batch: DataFrame) -> None:
         rows = batch.select(
@@ -45,14 +47,15 @@ def maintain_task_dimension(
             state_name("state").alias("task_state"),
             F.col("exported_at").alias("seen_at"),
         )
-        buckets = touched_parts(rows, bucket)
-        if (stored := store.get(TASKS.table, buckets)) is not None:
+        part = id_range(store, "task_id", ids_per_part)
+        parts = touched_parts(rows, part)
+        if (stored := store.get(TASKS.table, parts)) is not None:
             rivals = stored.join(rows, "task_id", "left_semi")
             rows = rows.unionByName(rivals.select(*rows.columns))
         # The values break ties, so that even conflicting rows of one export give a single answer.
         newest = F.max(F.struct("seen_at", "task_name", "task_state")).alias("newest")
         staged = rows.groupBy("task_id").agg(newest).select("task_id", "newest.*")
         staged = staged.select(*rows.columns)
-        load_parts(store, TASKS, staged, clock(), part=bucket, parts=buckets, keep_unstaged=True)
+        load_parts(store, TASKS, staged, clock(), part=part, parts=parts)
 
     return apply_batches(tasks, target, apply, trigger)

@@ -11,6 +11,7 @@ from tallystar.functions.measures import minutes_to_hours
 from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.repair import Repair
 from tallystar.plans.warehouse import hours_view
+from tallystar.queries import exports, loads
 from tests.comparing import assert_rows
 from tests.exports import shop
 
@@ -103,3 +104,28 @@ def test_adopted_warehouse_needs_no_change_from_the_same_export(old_tables, expo
     assert_rows(still_there, preview_hours_view(Repair(source)).collect())
     with pytest.raises(FileExistsError):
         adopt_warehouse(old_tables, source, target, TODAY)
+
+
+def test_facts_without_a_member_are_set_aside(old_tables, export, target):
+    tables = old_tables | {"di_task": old_tables["di_task"].where("id <> 3")}
+    adopted = adopt_warehouse(tables, export(shop()), target, TODAY)
+    assert_rows(adopted.read("orphaned_facts").select("id"), [(3,)])
+    assert adopted.read("di_hourentry").count() == 7
+
+
+def test_sample_warehouse_shows_the_export_and_keeps_its_ids(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    view, old = loads.adopt_legacy_warehouse(spark, folder), exports.legacy_tables(spark, folder)
+    rows = view.collect()
+    now = {tuple(row[name] for name in loads.FACT_KEY): row.id for row in rows}
+    assert len(rows) == len(now) == len(set(now.values()))
+    fresh = preview_hours_view(exports.repaired(spark, folder))
+    assert set(fresh.collect()) <= {row[:-2] for row in rows}
+
+    facts = (
+        old["di_hourentry"]
+        .join(old["di_story"].selectExpr("id AS s_id", "story_id"), "s_id")
+        .join(old["di_task"].selectExpr("id AS t_id", "task_id"), "t_id")
+    )
+    oldest = facts.where("story_id > 0 AND task_id > 0").groupBy(*loads.FACT_KEY).min("id")
+    assert {row[:-1]: row[-1] for row in oldest.collect()}.items() <= now.items()

@@ -1,11 +1,19 @@
 """The generic loader, its hooks, and versioned tables."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar import Dimension, TableStore, flag_vanished, load_dimension, purge_vanished
+from tallystar import (
+    Dimension,
+    TableStore,
+    flag_vanished,
+    keep_stored,
+    load_dimension,
+    purge_vanished,
+)
 from tallystar.errors import RepeatedKeyError, SchemaError
 from tallystar.operators import keys
 from tallystar.operators.history import VersionedTable, load_versions
@@ -81,6 +89,35 @@ def test_unusable_columns_are_refused(store, table, columns):
         load_dimension(store, ITEMS, table(columns), DAYS[0])
 
 
+@pytest.mark.parametrize("rule", [None, keep_stored(if_null=["stored"])])
+def test_plain_words_are_data_like_any_other_column(store, table, rule):
+    items = Dimension("item", ["code"], after_match=rule)
+    columns = "code int, stored int, repeated int, is_staged int"
+    load_dimension(store, items, table(columns, *[(code, 0, 0, 0) for code in range(4)]), DAYS[0])
+    changed = [(0, 0, 0, 0), (1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 1)]
+    assert load_dimension(store, items, table(columns, *changed), DAYS[1]).updated == 3
+    assert_rows(store.read("di_item").drop("id", "type1hash", "lastupdated"), changed)
+
+
+@pytest.mark.parametrize("action", [None, purge_vanished, flag_vanished])
+def test_keeping_unchanged_parts_changes_no_result(spark, tmp_path, table, action):
+    steady, narrow = [(1, "a/b%"), (1, None)], "code int, shelf string"
+    loads = [
+        table(narrow, *steady, (1, "x"), (2, "x"), (1, "y")),
+        table(narrow, *steady, (1, "x")),
+        table(narrow, *steady, (1, "x")),
+        table(narrow, *steady, (1, "x"), (1, "y"), (3, "")),
+        table(f"{narrow}, size int", (1, "a/b%", 5), (1, "x", None)),
+    ]
+    whole, parted = (TableStore(spark, str(tmp_path / name)) for name in ("whole", "parted"))
+    items = Dimension("item", ["code", "shelf"], after_load=action)
+    for staged, day in zip(loads, DAYS):
+        counts = load_dimension(parted, replace(items, partition_by=["shelf"]), staged, day)
+        assert counts == load_dimension(whole, items, staged, day)
+        for name in whole:
+            assert_rows(parted.read(name), whole.read(name).collect())
+
+
 def test_new_column_updates_only_rows_that_fill_it(store, table):
     load_dimension(store, ITEMS, table(COLUMNS, (1, "a"), (2, "b")), DAYS[0])
     wider = table(f"{COLUMNS}, `unit price` int", (1, "a", None), (2, "b", 5))

@@ -13,8 +13,9 @@ from tests.exports import write_dirty_exports, write_export
 
 QUERIES = all_queries()
 
-# Queries with no exact result; the tests of the estimates and of the models cover them.
+# Queries with no exact result; the tests of adoption, estimates and models cover them.
 WITHOUT_SQL = {
+    "adopt_legacy_warehouse",
     "approx_active_counts",
     "approx_booking_quantiles",
     "booking_audit_sample",
@@ -29,7 +30,7 @@ OPEN_COLUMNS = {
         ("refresh_task_dimension", "refresh_story_dimension", "refresh_hours_fact"),
         ("id", "first_id"),
     ),
-    "load_dimension": ("id", "first_id"),
+    **dict.fromkeys(("load_dimension", "upgrade_warehouse_schema"), ("id", "first_id")),
     **dict.fromkeys(("shadow_dimensions", "after_load_hook", "sql_transform_load"), ("id",)),
     **dict.fromkeys(("task_history_versions", "insert_new", "backfill_keys"), ("id",)),
     "vanished_keys": ("id",),

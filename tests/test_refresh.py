@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tallystar.plans.placeholders import placeholder_members
 from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.refresh import Milestone, publish_in_catalog
 from tallystar.plans.repair import Repair
-from tallystar.plans.warehouse import hours_view
+from tallystar.plans.upgrades import Upgrade, apply_upgrades
+from tallystar.plans.warehouse import STORIES, TASKS, hours_view
 from tallystar.streaming.hours_fact import maintain_hours_fact
 from tests.comparing import assert_rows
 from tests.exports import march, rows_of, shop, write_export
@@ -145,6 +147,61 @@ def test_unchanged_rerun_touches_nothing(loaded, export, target):
     assert_rows(log, [(1, FIRST, 6, 0, 0, 0), (2, SECOND, 0, 0, 6, 0)])
 
 
+def test_a_refresh_writes_only_the_months_that_changed(export, target):
+    def refresh(**options) -> tuple[TableStore, list[str]]:
+        before = set(Path(target, "di_hourentry").rglob("*.parquet"))
+        store = refresh_warehouse(export(tables), target, SECOND, **options)
+        added = set(Path(target, "di_hourentry").rglob("*.parquet")) - before
+        return store, sorted(path.parent.name.partition("=")[2] for path in added)
+
+    tables = shop()
+    tables["hourentries"] += rows_of("hourentries", (9, 5, None, None, 11, FIRST, 1))
+    refresh()
+    assert refresh()[1] == []
+    tables["hourentries"][-1]["minutesspent"] = 6
+    assert refresh()[1] == ["staged-date_year-2024-date_month-4"]
+
+    tables["hourentries"][-1]["user_id"] = 2
+    store, written = refresh(after_load=purge_vanished)
+    assert written == [f"{side}-date_year-2024-date_month-4" for side in ("staged", "vanished")]
+    unused = tuple(store.unused_folders())
+    files = map(str, Path(target, "di_hourentry").rglob("*.parquet"))
+    in_use = store.spark.read.parquet(*(path for path in files if not path.startswith(unused)))
+    assert (in_use.count(), store.read("di_hourentry").count()) == (8, 7)
+
+
+def test_minutes_too_many_for_hours_are_loaded_and_reported(export, target):
+    tables = shop()
+    tables["hourentries"][2]["minutesspent"] = 7 * 10**12
+    reported = refresh_warehouse(export(tables), target, FIRST).read("overflowing_hours")
+    assert_rows(reported.select("effort_spent_minutes", "effort_spent_hours"), [(7 * 10**12, None)])
+
+
+def test_upgrades_fill_new_columns_once_and_cause_no_update(spark, export, target):
+    upgrades = [
+        Upgrade(3, TASKS, {"estimate": "original_estimate"}),
+        Upgrade(2, STORIES, {"parent_name": "parent_name"}),
+    ]
+    first, tables = refresh_warehouse(export(shop()), target, FIRST), shop()
+    upgraded = TableStore(spark, target)
+    apply_upgrades(upgraded, upgrades)
+    files = upgraded.files("di_story")
+    apply_upgrades(upgraded, upgrades)
+    assert upgraded.files("di_story") == files
+    before = first.read("di_story").drop("type1hash")
+    assert_rows(upgraded.read("di_story").select(*before.columns), before.collect())
+
+    tables["tasks"][0]["originalestimate"] = 90
+    second = refresh_warehouse(export(tables), target, SECOND, upgrades=upgrades)
+    assert_rows(
+        second.read("st_story").select("parent_name", "action"),
+        [("Login", None), (None, None), (None, None)],
+    )
+    assert_rows(second.read("st_task").dropna().select("estimate", "action"), [(90, "U")])
+    with pytest.raises(SchemaError, match="version 3"):
+        refresh_warehouse(export(tables), target, SECOND, upgrades=upgrades[1:])
+
+
 def test_renamed_user_counts_twice_until_purged(export, target):
     refresh_warehouse(export(shop()), target, FIRST)
     renamed = export(with_renamed_user())

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar import Dimension, StarKey, TrackerExport, star_join
+from tallystar import Dimension, StarKey, TableStore, TrackerExport, refresh_warehouse, star_join
 from tallystar.operators.dimension import merge_rows
 from tallystar.operators.joins import lookup
 from tallystar.operators.running import with_running_total
@@ -74,10 +74,44 @@ def test_hours_view_splits_a_hot_user_and_task_and_reads_no_notes(spark, export,
     assert not re.search("description|Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_null_keys_are_spread_and_match_nothing(spark, many_partitions, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = spark.range(ROWS).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS parent")
+    parents = rows.selectExpr("explode(array(id, xxhash64(id))) AS id")
+    joined = lookup(rows, parents, "parent", ["id AS found"], spread_nulls_by=["id"])
+    by_task = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
+    assert by_task.sum() == ROWS and by_task.max() < ROWS / 20
+    assert joined.where("NOT found <=> parent").isEmpty()
+
+
+def test_refresh_shuffles_notes_only_by_entry_and_spreads_null_keys(export, target, monkeypatch):
+    plans, replace = {}, TableStore.replace
+
+    def note_plan(store, name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan()
+        replace(store, name, rows)
+
+    def exchanges(node) -> list[tuple[str, str]]:
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        own = (node.outputPartitioning().toString(), node.output().toString())
+        return [own] * (node.nodeName() == "Exchange") + sum(map(exchanges, children), [])
+
+    monkeypatch.setattr(TableStore, "replace", note_plan)
+    refresh_warehouse(export(shop()), target, march(9))
+
+    rejects, hours = (
+        exchanges(plans[name].executedPlan()) for name in ("rejected_hours", "ex_hourentry")
+    )
+    (noted,) = (keys for keys, columns in rejects if "description" in columns)
+    assert noted.startswith("hashpartitioning(_key")
+    assert sum("xxhash64(id" in keys for keys, _ in rejects) == 2
+    assert sum("xxhash64(date_year" in keys for keys, _ in hours) == 1
+
+
 def test_load_shuffles_once(spark, capsys):
     items = Dimension("item", ["code"])
     staged = spark.range(1000).selectExpr("id AS code", "1 AS n")
-    stored = materialize(merge_rows(items, staged, None, 0, march(1)).drop("action", "repeated"))
+    stored = materialize(merge_rows(items, staged, None, 0, march(1)).drop("action", "_repeated"))
     plan = final_plan(merge_rows(items, staged, stored, 0, march(2)), capsys)
     assert plan.count("Exchange ") == 1 and plan.count("Sort ") == 1
 

@@ -44,12 +44,20 @@ def test_append_matches_columns_by_name(store, table):
     assert_rows(store.read("pairs"), [(1, "x"), (2, None)])
 
 
-def test_many_appends_are_merged_into_one_folder(spark, store, monkeypatch):
-    monkeypatch.setattr("tallystar.sources.store._MOST_APPENDED_FOLDERS", 2)
-    for number in range(4):
+def test_appends_rewrite_nothing_until_the_table_is_compacted(spark, store):
+    for number in range(3):
         store.append("numbers", spark.range(number, number + 1))
-    assert len(store.folders("numbers")) == 2
-    assert_rows(store.read("numbers"), [(0,), (1,), (2,), (3,)])
+    assert len(store.folders("numbers")) == 3 and not store.unused_folders()
+    store.compact("numbers")
+    assert len(store.folders("numbers")) == 1
+    assert_rows(store.read("numbers"), [(0,), (1,), (2,)])
+
+
+def test_the_last_of_many_commits_is_found(spark, store):
+    for number in range(18):
+        store.properties["number"] = number
+        store.commit()
+        assert TableStore(spark, store.root).properties == {"number": number}
 
 
 def test_rows_outside_the_replaced_parts_are_refused(store, table):

@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and restarted after every delivery."""
 
+import shutil
 from datetime import date, datetime
 from itertools import count
 
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallystar import TableStore
+from tallystar.errors import LostProgressError
 from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.repair import Repair
 from tallystar.plans.warehouse import check_fact_links, hours_view
@@ -41,6 +43,10 @@ def entry(entry_id: int, minutes, when=None, task=1, user=1) -> dict:
     return rows_of("hourentries", (entry_id, minutes, None, None, task, when, user))[0]
 
 
+def rewritten_rows(before: TableStore, after: TableStore, name: str):
+    return after.read(name, dict(after.folders(name).items() - before.folders(name).items()))
+
+
 def test_late_entry_rewrites_only_its_month(deliver, table, target):
     users = table("id long, fullname string", (1, "Twin"), (2, "Twin"))
 
@@ -81,6 +87,41 @@ def test_crash_counts_no_entry_twice(deliver, table, target, monkeypatch, after_
         assert_rows(store.read("daily_minutes").select("minutes_spent"), [(21,)])
 
 
+def test_tables_are_not_continued_under_other_progress(deliver, table, target, tmp_path):
+    users = table("id long, fullname string", (1, "A"))
+
+    def job_in(folder):
+        return lambda stream: maintain_daily_minutes(stream, users, str(folder))
+
+    deliver(job_in(target), entry(1, 10))
+    shutil.copytree(target, tmp_path / "lost", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(LostProgressError):
+        deliver(job_in(tmp_path / "lost"), entry(2, 1))
+
+    deliver(job_in(tmp_path / "other"))
+    shutil.copytree(tmp_path / "other/_progress", tmp_path / "lost/_progress")
+    with pytest.raises(LostProgressError):
+        deliver(job_in(tmp_path / "lost"), entry(3, 1))
+
+    shutil.copytree(f"{target}/_progress", tmp_path / "no_tables/_progress")
+    with pytest.raises(StreamingQueryException, match="does not match the tables"):
+        deliver(job_in(tmp_path / "no_tables"), entry(4, 1))
+
+
+def test_a_first_booking_leaves_other_tasks_zero_rows_alone(deliver, export, target):
+    tables = shop() | {"hourentries": []}
+    tables["tasks"] += rows_of("tasks", *((n, "More", 1, 1, 0, None, 1) for n in range(20, 60)))
+    tracker = export(tables)
+
+    def job(stream):
+        return maintain_hours_fact(stream, tracker, target, ids_per_part=16)
+
+    first, second = deliver(job), deliver(job, entry(1, 5, march(4), task=11))
+    assert first.read("di_hourentry").count() == second.read("di_hourentry").count() == 44
+    assert_rows(rewritten_rows(first, second, "di_hourentry").select("effort_spent_minutes"), [[5]])
+    assert all(first.files(name) == second.files(name) for name in ("di_task", "possible_tasks"))
+
+
 def test_fact_equals_a_first_load_after_every_batch(deliver, export, target):
     tables = shop()
     tables["tracker_users"] += rows_of("tracker_users", (3, None))
@@ -112,28 +153,31 @@ def test_newest_task_row_wins_and_ids_stay(spark, table, tmp_path, target):
         table(columns, *rows).write.mode("append").parquet(inbox)
         stream = read_arrivals(spark, inbox, STAMPED_TASK_SCHEMA)
         maintain_task_dimension(stream, target).awaitTermination()
-        return TableStore(spark, target).read("di_task")
+        return TableStore(spark, target)
 
-    first = deliver((1, None, 5, new), (2, "old", 0, old), (2**21, "far", 1, old))
-    second = deliver((1, "old", 0, old), (1, None, 5, new), (2, "new", 9, new))
+    before = deliver((1, None, 5, new), (2, "old", 0, old), (2**15, "far", 1, old))
+    after = deliver((1, "old", 0, old), (1, None, 5, new), (2, "new", 9, new))
+    assert_rows(rewritten_rows(before, after, "di_task").select("task_id"), [(1,), (2,)])
+    first, second = before.read("di_task"), after.read("di_task")
     assert_rows(
         second.select("task_id", "task_name", "task_state", "seen_at"),
-        [(1, None, "Done", new), (2, "new", "Unknown", new), (2**21, "far", "Started", old)],
+        [(1, None, "Done", new), (2, "new", "Unknown", new), (2**15, "far", "Started", old)],
     )
     assert_rows(second.select("id", "task_id"), first.select("id", "task_id").collect())
 
 
 def test_overrun_is_raised_once_in_the_batch_that_causes_it(deliver, table, target):
-    tasks = table("id long, originalestimate int", (1, 60), (2, 10), (3, 0))
+    tasks = table("id long, originalestimate int", (1, 60), (2, 10), (2**15, 0))
 
     def job(stream):
         return watch_estimates(stream, tasks, target)
 
     corrected = entry(2, 11, task=2), entry(3, -11, task=2)
-    first = deliver(job, entry(1, 60), *corrected, entry(4, 5, task=3))
+    first = deliver(job, entry(1, 60), *corrected, entry(4, 5, task=2**15))
     assert_rows(first.read("overrun_alerts"), [(2, 2, 10, 11)])
     second = deliver(job, entry(5, None), entry(7, 9), entry(6, 1), entry(8, 99, task=2))
     assert_rows(second.read("overrun_alerts"), [(2, 2, 10, 11), (1, 6, 60, 61)])
+    assert_rows(rewritten_rows(first, second, "task_minutes"), [(1, 70, 1), (2, 99, 1)])
 
 
 def test_correction_takes_a_window_off_the_overload_list(deliver, target):
