@@ -8,17 +8,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.models.wording import fit_on_terms, tagged_words
+from tallystar.models.wording import HASH_WIDTH, fit_on_terms, tagged_words
 
 POINT_SCALE = (1, 2, 3, 5, 8, 13, 21)
 DEFAULT_POINTS = 3
 
 
-def train_points_model(stories: DataFrame) -> PipelineModel:
+def train_points_model(stories: DataFrame, width: int = HASH_WIDTH) -> PipelineModel:
     """Learn the logarithm of the points of the stories that have some."""
     estimated = stories.where("storypoints > 0").withColumn("label", F.log("storypoints"))
-    regression = LinearRegression(regParam=0.05, solver="normal")
-    return fit_on_terms(_with_terms(estimated), regression, [log(DEFAULT_POINTS)])
+    regression, priors = LinearRegression(solver="l-bfgs"), [log(DEFAULT_POINTS)]
+    return fit_on_terms(_with_terms(estimated), regression, priors, shrinkage=2, width=width)
 
 
 def suggest_points(stories: DataFrame, model: PipelineModel) -> DataFrame:

@@ -13,17 +13,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.models.wording import fit_on_terms, tagged_words
+from tallystar.models.wording import HASH_WIDTH, fit_on_terms, tagged_words
 from tallystar.operators.joins import lookup
 from tallystar.plans.states import DONE
 from tallystar.sources.export import TrackerExport
 
 DEFAULT_MINUTES = 60
 
-# An estimate of more than half a working year is a typing error, and is treated as missing.
+# An estimate of more than half a working year may be a typing error. It is kept but flagged, so
+# that the models can learn what such estimates mean without bending their line for the others.
 _LONGEST_CREDIBLE_ESTIMATE = 1000 * 60
 
-_NUMBERS = ("is_estimated", "log_estimate")
+_NUMBERS = ("is_estimated", "log_estimate", "is_implausible", "log_excess")
 
 
 def finished_tasks(export: TrackerExport) -> DataFrame:
@@ -34,11 +35,11 @@ def finished_tasks(export: TrackerExport) -> DataFrame:
     return lookup(done, took_time, "id", ["actual_minutes"], key="task_id", how="inner")
 
 
-def train_effort_model(finished: DataFrame, path: str) -> None:
+def train_effort_model(finished: DataFrame, path: str, width: int = HASH_WIDTH) -> None:
     """Learn the logarithm of `finished_tasks`' minutes, and save the model at a new ``path``."""
     examples = _with_features(finished).withColumn("label", F.log("actual_minutes"))
-    regression = LinearRegression(regParam=0.005, solver="normal")
-    fit_on_terms(examples, regression, [log(DEFAULT_MINUTES)], _NUMBERS).save(path)
+    regression, priors = LinearRegression(solver="l-bfgs"), [log(DEFAULT_MINUTES)]
+    fit_on_terms(examples, regression, priors, _NUMBERS, shrinkage=2, width=width).save(path)
 
 
 def predict_effort(tasks: DataFrame, path: str) -> DataFrame:
@@ -56,12 +57,12 @@ def baseline_minutes(finished: DataFrame) -> Column:
     return F.coalesce(estimate, typical, F.lit(float(DEFAULT_MINUTES)))
 
 
-def train_overrun_model(finished: DataFrame, path: str) -> None:
+def train_overrun_model(finished: DataFrame, path: str, width: int = HASH_WIDTH) -> None:
     """Learn which estimated `finished_tasks` overran, and save the model at a new ``path``."""
     overran = F.expr("CAST(actual_minutes > originalestimate AS double)")
     examples = _with_features(finished.where("originalestimate > 0")).withColumn("label", overran)
-    classifier = LogisticRegression(regParam=0.005, tol=1e-4)
-    fit_on_terms(examples, classifier, [0.0, 1.0], _NUMBERS).save(path)
+    classifier = LogisticRegression(tol=1e-4)
+    fit_on_terms(examples, classifier, [0.0, 1.0], _NUMBERS, shrinkage=1, width=width).save(path)
 
 
 def predict_overrun(tasks: DataFrame, path: str) -> DataFrame:
@@ -72,15 +73,16 @@ def predict_overrun(tasks: DataFrame, path: str) -> DataFrame:
 
 
 def _with_features(tasks: DataFrame) -> DataFrame:
-    # With an estimate a word only corrects it; without one it has to tell the whole size.
-    is_estimated = F.col("originalestimate").between(1, _LONGEST_CREDIBLE_ESTIMATE)
-    role = F.when(is_estimated, "bias").otherwise("size")
+    estimate = F.zeroifnull("originalestimate")
+    is_estimated, is_implausible = estimate > 0, estimate > _LONGEST_CREDIBLE_ESTIMATE
+    # With a credible estimate a word only corrects it; without one it has to tell the whole size.
+    role = F.when(is_estimated & ~is_implausible, "bias").otherwise("size")
     return tasks.withColumns(
         {
             "terms": tagged_words(F.col("name"), role),
-            "is_estimated": F.when(is_estimated, 1.0).otherwise(0.0),
-            "log_estimate": F.when(
-                is_estimated, F.log(F.col("originalestimate") / DEFAULT_MINUTES)
-            ).otherwise(0.0),
+            "is_estimated": is_estimated.cast("double"),
+            "log_estimate": F.zeroifnull(F.log(estimate / DEFAULT_MINUTES)),
+            "is_implausible": is_implausible.cast("double"),
+            "log_excess": F.greatest(F.log(estimate / _LONGEST_CREDIBLE_ESTIMATE), F.lit(0.0)),
         }
     )

@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallystar.functions.text import words
 from tallystar.operators.joins import union_all
 from tallystar.scratch import materialize
 from tallystar.sources.literals import literal_table
 
-# Only the commonest terms get a weight, which bounds the model and lets a regression be solved
-# exactly in one pass. A term needs a few examples before its weight means anything.
-_MODEL_TERMS = 2000
-_FEWEST_EXAMPLES = 3
+# The number of weights into which terms are hashed. It should well exceed the number of terms.
+HASH_WIDTH = 1 << 18
 
+_EXAMPLES_PER_TASK = 100_000
 _PRIOR_TERM = "(prior)"
 
 
@@ -27,25 +30,21 @@ def tagged_words(text: Column, tag: Column) -> Column:
 
 def fit_on_terms(
     examples: DataFrame,
-    estimator: Estimator,
+    regression: LinearRegression | LogisticRegression,
     prior_labels: Sequence[float],
     numbers: Sequence[str] = (),
+    *,
+    shrinkage: float,
+    width: int = HASH_WIDTH,
 ) -> PipelineModel:
-    """Fit ``estimator`` to predict ``label`` from the array ``terms`` and the columns ``numbers``.
+    """Fit ``regression`` to predict ``label`` from the array ``terms`` and the columns ``numbers``.
+
+    Every term counts, however rare. Weights are drawn towards 0 about as strongly as ``shrinkage``
+    examples would draw them, whatever the size of the data, so a term needs a few to take effect.
 
     One featureless example is added for each of ``prior_labels``. Among real examples they weigh
     next to nothing; without any, they are what the model predicts.
     """
-    examples = materialize(examples.select("label", "terms", *numbers))
-    commonest = (
-        examples.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= _FEWEST_EXAMPLES)
-        .orderBy(F.desc("count"), "term")
-        .limit(_MODEL_TERMS)
-    )
-    vocabulary = [row.term for row in commonest.collect()] or [_PRIOR_TERM]
     priors = literal_table(
         examples.sparkSession,
         (
@@ -53,9 +52,28 @@ def fit_on_terms(
             for label in prior_labels
         ),
     )
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "term_flags", binary=True),
-        VectorAssembler(inputCols=["term_flags", *numbers], outputCol="features"),
-        estimator,
-    ]
-    return Pipeline(stages=stages).fit(union_all([examples, priors]))
+    examples = materialize(union_all([examples.select(*priors.columns), priors]))
+    count = examples.count()
+    # Sums of doubles depend on their order, so the layout follows from the content alone.
+    laid_out = examples.repartition(1 + count // _EXAMPLES_PER_TASK, *examples.columns)
+    regression.setParams(regParam=shrinkage / count, standardization=False)
+    pipeline = Pipeline(stages=[_hashed_features(numbers, width), regression])
+    return pipeline.fit(laid_out.sortWithinPartitions(*examples.columns))
+
+
+def _hashed_features(numbers: Sequence[str], width: int) -> SQLTransformer:
+    """Adds ``features``: a sparse vector of the numbers, and then a 1 at the hash of each term.
+
+    It is put together in SQL because ``VectorAssembler`` would describe every one of its slots in
+    the column's metadata, which makes each later plan take seconds.
+    """
+    hashes = f"transform(terms, term -> {len(numbers)} + pmod(hash(term), {width}))"
+    flags = f"sort_array(array_distinct({hashes}))"
+    vector = f"""named_struct(
+        'type', 0,
+        'size', {len(numbers) + width},
+        'indices', concat(array({", ".join(map(str, range(len(numbers))))}), {flags}),
+        'values', concat(array({", ".join(numbers)}), array_repeat(1D, size({flags}))))"""
+    schema = StructType().add("features", VectorUDT()).json()
+    parsed = f"from_json(to_json(named_struct('features', {vector})), '{schema}')"
+    return SQLTransformer(statement=f"SELECT *, {parsed}.features AS features FROM __THIS__")

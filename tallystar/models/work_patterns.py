@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
@@ -15,8 +15,7 @@ SHARES = {
     "weekend_share": "weekday(date) >= 5",
 }
 
-_GRID_DIGITS = 2
-_TRAINING_PARTITIONS = 8
+_POINTS_PER_TASK = 1_000_000
 
 
 def work_patterns(
@@ -24,8 +23,8 @@ def work_patterns(
 ) -> DataFrame:
     """Each user with enough dated entries, their `SHARES`, and the k-means ``pattern`` of those.
 
-    The model is fitted to a grid of whole percents, weighted by users. That bounds its input
-    whatever the number of users, and a fixed layout of the grid makes the grouping reproducible.
+    The model is fitted to the distinct points, weighted by their users. Their layout follows from
+    the points alone, which makes the grouping reproducible.
     """
     profiles = (
         entries.dropna(subset=["date"])
@@ -37,20 +36,16 @@ def work_patterns(
         .where(F.col("dated") >= fewest_entries)
     )
     profiles = materialize(lookup(profiles, users, "user_id", [], how="inner").drop("dated"))
-    if profiles.isEmpty():
+    if not (count := profiles.count()):
         return profiles.withColumn("pattern", F.lit(0))
 
-    cells = (
-        profiles.groupBy(_grid_cell().alias("cell"))
+    features = array_to_vector(F.array(*SHARES))
+    points = (
+        profiles.groupBy(*SHARES)
         .count()
-        .repartition(_TRAINING_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .withColumn("features", array_to_vector(F.col("cell")))
+        .repartition(1 + count // _POINTS_PER_TASK, *SHARES)
+        .sortWithinPartitions(*SHARES)
+        .withColumn("features", features)
     )
     k_means = KMeans(k=patterns, seed=seed, maxIter=50, weightCol="count", predictionCol="pattern")
-    points = profiles.withColumn("features", array_to_vector(_grid_cell()))
-    return k_means.fit(cells).transform(points).drop("features")
-
-
-def _grid_cell() -> Column:
-    return F.array(*(F.round(name, _GRID_DIGITS) for name in SHARES))
+    return k_means.fit(points).transform(profiles.withColumn("features", features)).drop("features")

@@ -1,6 +1,8 @@
 """The predictions, judged on outcomes that their training never saw."""
 
 from datetime import date, timedelta
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from tallystar.models.unusual_bookings import score_bookings
 from tallystar.models.work_patterns import SHARES, work_patterns
 from tallystar.queries import predictions
 from tallystar.queries.exports import current
+from tallystar.sources.schemas import TRACKER_SCHEMAS
 from tests.comparing import assert_rows
 from tests.exports import march, rows_of
 
@@ -22,6 +25,15 @@ def sample(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def repartitioned(spark, data_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("repartitioned")
+    for name in map("".join, product(TRACKER_SCHEMAS, (".parquet", "_prev.parquet"))):
+        rows = spark.read.parquet(str(data_dir / "sf0.001" / name))
+        rows.repartition(3).write.parquet(str(folder / name))
+    return str(folder)
+
+
 def log_error(guessed, actual) -> float:
     return np.abs(np.log(guessed / actual)).mean()
 
@@ -70,6 +82,38 @@ def test_points_follow_words_anywhere_in_the_text_in_any_case(table):
     assert_rows(suggested.select("name", "suggested_points"), [(None, 13), ("", 1)])
 
 
+def test_the_rarest_of_thousands_of_words_can_decide(table):
+    columns = "name string, description string, storypoints int"
+    common = " ".join(f"word{a}{b}{c}" for a, b, c in product(ascii_lowercase[:18], repeat=3))
+    sizes = [("tiny", 1), ("huge", 21)] * 20 + [("usual", 5)] * 30
+    history = table(columns, *((name, common, points) for name, points in sizes))
+    suggested = suggest_points(history.distinct(), train_points_model(history))
+    assert_rows(suggested.select("name", "suggested_points"), set(sizes))
+
+
+def test_huge_estimates_still_tell_the_risk(table, tmp_path):
+    rows = [("Work", estimate, 200_000) for estimate in (70_000, 9_000_000)] * 50
+    history = table("name string, originalestimate int, actual_minutes long", *rows)
+    task_effort.train_overrun_model(history, str(tmp_path / "model"))
+    scored = task_effort.predict_overrun(history.distinct(), str(tmp_path / "model"))
+    risks = dict(scored.select("originalestimate", "risk").collect())
+    assert risks[70_000] > 0.9 and risks[9_000_000] < 0.1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        predictions.predict_task_effort,
+        predictions.predict_task_overrun,
+        predictions.suggest_story_points,
+        predictions.forecast_project_minutes,
+    ],
+)
+def test_rerun_on_repartitioned_input_predicts_the_same(spark, data_dir, repartitioned, query):
+    first, second = (query(spark, folder) for folder in (str(data_dir / "sf0.001"), repartitioned))
+    assert set(first.collect()) == set(second.collect())
+
+
 def test_forecast_beats_the_mean_week(spark, sample):
     rows = predictions.forecast_project_minutes(spark, sample).toPandas()
     assert (rows.forecast_minutes >= 0).all()
