@@ -1,13 +1,14 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
 One dictionary is built from good texts and one from bad. The bytes that the good one saves over the
-bad one, per byte of text, are turned into a probability by a logistic curve (Platt, 1999). The
-curve is fitted on texts that the dictionaries measuring them have not seen.
+bad one, per byte of text, are turned into a probability by isotonic regression (Zadrozny and Elkan,
+2002). That curve is fitted on texts that the dictionaries measuring them have not seen.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from tallystar.scratch import materialize
 
 _SAMPLE_BYTES = 2048
 _MIN_DICTIONARY_BYTES = 1024
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,23 @@ class Dictionaries:
         return np.fromiter(saved, float)
 
 
+@dataclass(frozen=True)
+class Curve:
+    """A rising curve through points of ``savings`` and the ``chances`` of being good."""
+
+    savings: np.ndarray
+    chances: np.ndarray
+
+    def __call__(self, savings: np.ndarray) -> np.ndarray:
+        return np.interp(savings, self.savings, self.chances)
+
+
 @dataclass(frozen=True)
 class CompressionClassifier:
     """A fitted model: the dictionaries, and the curve from their savings to a probability."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    curve: Curve
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: ``doc_id`` and ``score``, the chance that it is good.
@@ -69,8 +81,7 @@ class CompressionClassifier:
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            savings = self.dictionaries.savings(text.as_py() for text in texts)
-            return pa.array(_logistic(self.slope * savings + self.intercept))
+            return pa.array(self.curve(self.dictionaries.savings(text.as_py() for text in texts)))
 
         texts = id_and_text(docs)
         return texts.select("doc_id", probability(F.col("text").cast("binary")).alias("score"))
@@ -85,56 +96,75 @@ def fit_classifier(
     however often it is repeated. Where one label has no examples, every text gets the same score,
     their smoothed share; with none at all that is 0.5.
     """
-    examples, totals = _sample(docs, labels, training)
-    good, bad = examples[1], examples[0]
-    texts = [*good, *bad]
-    is_good = np.arange(len(texts)) < len(good)
+    texts, is_good, weights = _sample(docs, labels, training)
+
+    def build(used: np.ndarray) -> Dictionaries:
+        good, bad = (list(compress(texts, used & kind)) for kind in (is_good, ~is_good))
+        return build_dictionaries(good, bad, training)
 
     savings = np.zeros(len(texts))
     folds = np.array([zlib.crc32(text) % training.folds for text in texts])
-    for fold in range(training.folds) if good and bad else ():
-        seen = ([texts[n] for n in np.flatnonzero((folds != fold) & kind)] for kind in (is_good, ~is_good))
-        unseen = np.flatnonzero(folds == fold)
-        savings[unseen] = _build(*seen, training).savings(texts[n] for n in unseen)
+    for fold in range(training.folds):
+        savings[folds == fold] = build(folds != fold).savings(compress(texts, folds == fold))
+    return CompressionClassifier(build(folds >= 0), fit_curve(savings, is_good, weights))
+
 
-    # The weights undo the sampling, so that the curve reflects how common good texts are.
-    weights = np.where(is_good, totals[1] / max(len(good), 1), totals[0] / max(len(bad), 1))
-    return CompressionClassifier(_build(good, bad, training), *_calibrate(savings, is_good, weights))
+def build_dictionaries(
+    good: Sequence[bytes], bad: Sequence[bytes], training: Training = Training()
+) -> Dictionaries:
+    """Dictionaries of one size for both labels, so that the commoner one has no head start."""
+    scarcer = min(sum(map(len, good)), sum(map(len, bad)))
+    size = max(_MIN_DICTIONARY_BYTES, min(training.dictionary_bytes, scarcer // 4))
+    contents = (_dictionary(texts, size, training.level) for texts in (good, bad))
+    return Dictionaries(*contents, training.level)
+
+
+def fit_curve(savings: np.ndarray, is_good: np.ndarray, weights: np.ndarray) -> Curve:
+    """Pool neighbours until the share of good texts rises with the savings, and join the pools.
+
+    Shares stop short of 0 and 1, as in Laplace's rule. Beyond the outer pools the curve runs on
+    towards those bounds, so that it never ties texts of different savings.
+    """
+    targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
+    pools: list[np.ndarray] = []
+    for row in np.lexsort((-targets, savings)):
+        pool = weights[row] * np.array([1, savings[row], targets[row]])
+        while pools and pools[-1][2] / pools[-1][0] >= pool[2] / pool[0] - _ROUNDING_MARGIN:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    points = [(saved / weight, good / weight) for weight, saved, good in pools] or [(0, 0.5)]
+    if len(points) > 1:
+        points = [(points[0][0] - 1, 0), *points, (points[-1][0] + 1, 1)]
+    return Curve(*np.array(points, float).T)
 
 
 def _sample(
     docs: DataFrame, labels: DataFrame, training: Training
-) -> tuple[dict[int, list[bytes]], dict[int, int]]:
-    """Per label, the sampled texts and the number of distinct texts that they stand for."""
+) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The sampled texts, whether each is good, and for how many labelled texts it stands."""
     texts = id_and_text(docs).where("text <> ''").withColumn("hash", F.xxhash64("text"))
-    labelled = (
+    labelled = materialize(
         texts.select("doc_id", "hash", F.octet_length("text").alias("size"))
         .join(labels.select("doc_id", "label").where("label IN (0, 1)"), "doc_id")
         .groupBy("label", "hash", "size")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    labelled, chosen, totals = materialize(labelled), [], {}
+    chosen, weights = [], []
     for label in (0, 1):
-        own, room = labelled.where(F.col("label") == label), training.max_bytes
-        totals[label] = own.count()
+        own, room, taken = labelled.where(F.col("label") == label), training.max_bytes, []
         for row in own.orderBy("hash").limit(training.max_texts).collect():
             if row.size <= room:
                 room -= row.size
-                chosen.append((label, row.doc_id, row.hash))
+                taken.append(row)
+        chosen += taken
+        weights += [own.count() / max(len(taken), 1)] * len(taken)
 
-    keys = np.array([key for _, *key in chosen], np.int64).reshape(-1, 2)
-    wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": keys[:, 0], "hash": keys[:, 1]}))
-    found = texts.join(F.broadcast(wanted), ["doc_id", "hash"], "left_semi")
-    found = dict(found.selectExpr("hash", "CAST(text AS binary)").distinct().collect())
-    examples = {kind: [bytes(found[key]) for label, _, key in chosen if label == kind] for kind in totals}
-    return examples, totals
-
-
-def _build(good: Sequence[bytes], bad: Sequence[bytes], training: Training) -> Dictionaries:
-    # Both get one size, so that the commoner label has no head start.
-    scarcer = min(sum(map(len, good)), sum(map(len, bad)))
-    size = max(_MIN_DICTIONARY_BYTES, min(training.dictionary_bytes, scarcer // 4))
-    return Dictionaries(*(_dictionary(texts, size, training.level) for texts in (good, bad)), training.level)
+    keys = {name: pa.array([row[name] for row in chosen], "int64") for name in ("doc_id", "hash")}
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table(keys)))
+    found = texts.join(wanted, list(keys), "left_semi").selectExpr("hash", "CAST(text AS binary)")
+    by_hash = dict(found.distinct().collect())
+    is_good = np.array([row.label for row in chosen], bool)
+    return [bytes(by_hash[row.hash]) for row in chosen], is_good, np.array(weights)
 
 
 def _dictionary(texts: Sequence[bytes], size: int, level: int) -> bytes:
@@ -146,26 +176,3 @@ def _dictionary(texts: Sequence[bytes], size: int, level: int) -> bytes:
     except zstandard.ZstdError:
         # There is too little to train on, so the texts themselves serve as the dictionary.
         return b"".join(samples)
-
-
-def _calibrate(savings: np.ndarray, is_good: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt's curve, by Newton's method.
-
-    His targets stop short of 0 and 1, which keeps the slope finite when the labels separate.
-    """
-    targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
-    features, line = np.column_stack([savings, np.ones(len(savings))]), np.zeros(2)
-
-    def loss(trial: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, features @ trial) - targets * (features @ trial))
-
-    for _ in range(50):
-        chances = _logistic(features @ line)
-        curvature = features.T @ (features * (weights * chances * (1 - chances))[:, None])
-        step = np.linalg.pinv(curvature) @ features.T @ (weights * (targets - chances))
-        line = min((line + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(line[0]), float(line[1])
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
