@@ -124,7 +124,9 @@ def _join_counts(shards: DataFrame, n: int, partitions: int) -> DataFrame:
     return joined.withColumn("n", F.lit(n))
 
 
-def _explode(n: int, partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _explode(
+    n: int, partitions: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         _, place = unfold(elements(shard["lengths"]))
         ngrams, counts = np.unique(_ngrams(_word_hashes(shard), place, n), return_counts=True)

@@ -69,7 +69,7 @@ class Automaton:
 
     def encode_word(self, word: bytes) -> list[int]:
         """The tokens of one word, in time proportional to its length."""
-        labels, first_arc, reads, gives = self.labels, self.first_arc, self.arc_reads, self.arc_gives
+        labels, first_arc, reads = self.labels, self.first_arc, self.arc_reads
         states: list[int] = []
         for at, byte in enumerate(word):
             token, before = self.byte_tokens[byte], at - 1
@@ -79,7 +79,7 @@ class Automaton:
                 arc = bisect_left(reads, token, first_arc[state], stop)
                 if arc == stop or reads[arc] != token:
                     break
-                token = gives[arc]
+                token = self.arc_gives[arc]
                 before = at - len(labels[token])
             states.append(token)
 

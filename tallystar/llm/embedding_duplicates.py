@@ -55,9 +55,8 @@ def find_embedding_duplicates(
     visits = lookup(visits, materialize(sizes), "cell", blocks, key="cell", how="inner")
 
     # A crowded cell is first compared in random blocks, which connects a crowd of copies.
-    seats = visits.selectExpr(
-        "cell AS group", "pmod(xxhash64(cell, id), blocks) AS tile", "0 AS side", "id", "id AS label"
-    )
+    block = "pmod(xxhash64(cell, id), blocks)"
+    seats = visits.selectExpr("cell AS group", f"{block} AS tile", "0 AS side", "id", "id AS label")
     crowds = visits.where("blocks > 1").selectExpr("cell AS crowd", "id", "1 AS weight")
     compare = partial(_are_close, threshold)
     links = spanning_links(seats, vectors, compare)
@@ -131,7 +130,8 @@ def _visit(index: LatticeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 if len(rows := rows[is_usable]):
                     cells = index.cells(rows / np.linalg.norm(rows, axis=1, keepdims=True))
                     cells = as_lists(cells.ravel(), np.arange(len(rows) + 1) * cells.shape[1])
-                    yield pa.record_batch({"id": alike["id"][part].filter(is_usable), "cells": cells})
+                    ids = alike["id"][part].filter(is_usable)
+                    yield pa.record_batch({"id": ids, "cells": cells})
 
 
 def _are_close(threshold: float, vectors: pa.Array, left: slice, right: slice) -> np.ndarray:

@@ -98,7 +98,8 @@ class Guesser:
         for stop in range(start + 3, min(start + self._longest, len(value)) + 1):
             typed = value[start:stop]
             plain = typed.lower()
-            for word, disguise in ((plain, 0), (plain[::-1], 1), (plain.translate(_LOOK_ALIKES), 2)):
+            # Spelling a word backwards costs one bit, and with look-alike signs two.
+            for disguise, word in enumerate((plain, plain[::-1], plain.translate(_LOOK_ALIKES))):
                 if rank := self._ranks.get(word):
                     yield Segment("word", start, stop, log2(rank) + disguise + _case_bits(typed))
 

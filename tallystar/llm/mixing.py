@@ -69,13 +69,13 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), *, numbered: bool = False) ->
     depend on ``doc_id``, or on the text where that is null, so repeated rows draw alike.
     """
     rates = source_rates(docs, mix)
-    key = F.concat_ws(":", F.lit(mix.seed), F.coalesce(F.col("doc_id").cast("string"), F.md5("text")))
+    key = F.concat_ws(":", F.lit(mix.seed), F.expr("nvl(string(doc_id), md5(text))"))
     keyed = docs.select(
         F.struct("*").alias("document"), F.col("source").cast("string"), key.alias("key")
     )
-    rated = lookup(
-        keyed, broadcast_if_small(rates), "source", ["rate"], key="source", how="inner", null_safe=True
-    )
+    table = broadcast_if_small(rates)
+    rated = lookup(keyed, table, "source", ["rate"], key="source", how="inner", null_safe=True)
+    # Exploding a list of one keeps Spark from working the count out again in each filter on it.
     drawn = rated.withColumn("draw", _uniform(F.col("key"))).select(
         "document", "key", "rate", F.explode(F.array(poisson_quantile("draw", "rate"))).alias("n")
     )

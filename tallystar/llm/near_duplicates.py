@@ -172,11 +172,11 @@ def _leaf_seats(leaves: DataFrame) -> DataFrame:
     """Leaves of one name share a tile, so a small group of copies is not compared once per tree."""
     whole = "collect_set(leaf) FILTER (WHERE is_region)"
     cut = "collect_set(struct(leaf_size, leaf)) FILTER (WHERE NOT is_region)"
-    chosen = f"array_union({whole}, slice(sort_array({cut}, false).leaf, 1, {_LEAVES_BEFORE_SWEEP}))"
+    largest = f"slice(sort_array({cut}, false).leaf, 1, {_LEAVES_BEFORE_SWEEP})"
     return (
         leaves.where("leaf_size > 1")
         .groupBy("id")
-        .agg(F.expr(chosen).alias("leaves"))
+        .agg(F.expr(f"array_union({whole}, {largest}) AS leaves"))
         .selectExpr("explode(leaves) AS group", "0L AS tile", "0 AS side", "id", "id AS label")
     )
 
@@ -207,8 +207,8 @@ def _list_sets(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _sign(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     depth, trees = forest.region_depth, forest.trees
-    random = np.random.default_rng(forest.seed)
-    multipliers = random.integers(1 << 32, size=(depth + _DEEPER_LEVELS, trees), dtype=np.uint32) | 1
+    random, shape = np.random.default_rng(forest.seed), (depth + _DEEPER_LEVELS, trees)
+    multipliers = random.integers(1 << 32, size=shape, dtype=np.uint32) | 1
     for docs in text_slices(batches, _SLICE_BYTES):
         shingles, offsets = _shingle_sets(docs["text"], forest.shingle_words)
         values, is_filled = (shingles >> np.uint64(32)).astype(np.uint32), np.diff(offsets) > 0

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import bounded_slices, bytes_of, changes, mix, part_sums, unfold
-from tallystar.llm.tables import broadcast_if_small, spare_name
+from tallystar.llm.tables import broadcast_if_small
 from tallystar.llm.words import Words, ngram_hashes, split_words
 from tallystar.operators.joins import lookup
 from tallystar.scratch import materialize
@@ -166,9 +166,8 @@ def _limits(signal: Signal, reach: float) -> Column:
 
 def _judge(measured: DataFrame, limits: DataFrame, rules: Rules) -> DataFrame:
     outliers = ", ".join(
-        f"""IF(({signal.measure}) NOT BETWEEN limits.{signal.name}.low AND limits.{signal.name}.high,
-               '{signal.name}', NULL)"""
-        for signal in rules.signals
+        f"IF(({measure}) NOT BETWEEN limits.{name}.low AND limits.{name}.high, '{name}', NULL)"
+        for name, measure in ((signal.name, signal.measure) for signal in rules.signals)
     )
     return (
         measured.join(broadcast_if_small(limits), "group", "left")

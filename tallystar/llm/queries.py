@@ -99,7 +99,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of its tokens, and digests of them and of the text they spell."""
     return encode_and_decode(read_table(spark, folder), load_automaton()).selectExpr(
-        "doc_id", "n_tokens", "sha2(tokens, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "n_tokens",
+        "sha2(tokens, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -14,7 +14,8 @@ shingles AS (
                AS shingle
     FROM texts WHERE len(words) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS size
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
@@ -35,10 +36,12 @@ rates AS (
     FROM sizes),
 steps AS (
     SELECT source, k,
-           sum(exp(k * ln(rate) - rate - lgamma(k + 1))) OVER (PARTITION BY source ORDER BY k) AS below
+           sum(exp(k * ln(rate) - rate - lgamma(k + 1)))
+               OVER (PARTITION BY source ORDER BY k) AS below
     FROM (SELECT *, unnest(range((2 * rate + 50)::BIGINT)) AS k FROM rates))
 SELECT documents.*, k::INTEGER AS copy,
-       (('0x' || md5('0:' || doc_id || ':' || k)[:13])::BIGINT::DOUBLE + 0.5) / 2 ** 52 AS shuffle_key
+       (('0x' || md5('0:' || doc_id || ':' || k)[:13])::BIGINT::DOUBLE + 0.5) / 2 ** 52
+           AS shuffle_key
 FROM documents JOIN steps ON steps.source IS NOT DISTINCT FROM documents.source
 WHERE below < (('0x' || md5('0:' || doc_id)[:13])::BIGINT::DOUBLE + 0.5) / 2 ** 52
 """

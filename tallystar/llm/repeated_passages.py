@@ -134,42 +134,50 @@ def _runs(
     anchoring: _Anchoring, batches: Iterable[pa.RecordBatch], with_bytes: bool
 ) -> Iterator[Columns]:
     """The runs of texts that begin at byte ``start`` of their documents."""
-    window, longest = anchoring.window, anchoring.longest_run
+    window = anchoring.window
     for batch in batches:
         data, offsets = bytes_of(batch["text"])
-        doc_ids, bases = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
-        # Runs end with their text's last whole window.
-        edges = np.sort(np.concatenate([offsets, offsets - window + 1]))
+        doc_ids, shifts = batch["doc_id"].to_numpy(), batch["start"].to_numpy() - offsets[:-1]
         for first in range(0, len(data) - window + 1, _SCAN_BYTES):
             part = data[first : first + _SCAN_BYTES + window - 1]
-            hashes = _substring_hashes(part, window - longest + 1)
-            minima = _sliding_minimum(hashes, longest)
-            begins = changes(minima)
-            begins[edges[slice(*np.searchsorted(edges, [first, first + len(minima)]))] - first] = True
-            starts = np.flatnonzero(begins)
-            sizes, anchors = np.diff(starts, append=len(minima)), anchoring.keys(minima[starts])
+            starts, sizes, anchors = _find_runs(anchoring, part, offsets - first)
             rows = np.searchsorted(offsets, first + starts, "right") - 1
-            sizes[first + starts + window > offsets[rows + 1]] = 0
-
-            hot = anchoring.hot
-            is_hot = np.searchsorted(hot, anchors) < np.searchsorted(hot, anchors, "right")
-            steps = np.where(is_hot, 1, longest)
-            run, place = unfold(-(-sizes // steps))
-            skipped, rows, anchors, is_hot = place * steps[run], rows[run], anchors[run], is_hot[run]
-            starts, sizes = starts[run] + skipped, np.minimum(sizes[run] - skipped, steps[run])
-            alone = starts[is_hot]
-            anchors[is_hot] = anchoring.keys(mix(hashes[alone]) + hashes[alone + longest - 1])
             runs = {
                 "doc_id": doc_ids[rows],
-                "start": (bases[rows] + first + starts - offsets[rows]).astype(np.int32),
+                "start": (shifts[rows] + first + starts).astype(np.int32),
                 "windows": sizes.astype(np.int16),
                 "anchor": anchors,
             }
             if with_bytes:
-                runs["data"] = _padded_rows(part, starts, sizes + window - 1, longest + window - 1)
+                width = anchoring.longest_run + window - 1
+                runs["data"] = _padded_rows(part, starts, sizes + window - 1, width)
             yield runs
 
 
+def _find_runs(anchoring: _Anchoring, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The start, number of windows and anchor of each run in texts that end at ``ends``."""
+    window, longest, hot = anchoring.window, anchoring.longest_run, anchoring.hot
+    hashes = _substring_hashes(data, window - longest + 1)
+    minima = _sliding_minimum(hashes, longest)
+    begins = changes(minima)
+    # The windows that cross from one text into the next make runs of their own, which are emptied.
+    edges = np.concatenate([ends - window + 1, ends])
+    begins[edges[(edges >= 0) & (edges < len(begins))]] = True
+    starts = np.flatnonzero(begins)
+    sizes, anchors = np.diff(starts, append=len(begins)), anchoring.keys(minima[starts])
+    sizes[starts + window > ends[np.searchsorted(ends, starts, "right")]] = 0
+
+    # Periodic text makes longer runs than usual. They are cut up, and hot ones into single windows.
+    is_hot = np.searchsorted(hot, anchors) < np.searchsorted(hot, anchors, "right")
+    steps = np.where(is_hot, 1, longest)
+    run, place = unfold(-(-sizes // steps))
+    skipped, anchors, is_hot = place * steps[run], anchors[run], is_hot[run]
+    starts, sizes = starts[run] + skipped, np.minimum(sizes[run] - skipped, steps[run])
+    alone = starts[is_hot]
+    anchors[is_hot] = anchoring.keys(mix(hashes[alone]) + hashes[alone + longest - 1])
+    return starts, sizes, anchors
+
+
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     hashes, covered = eight_bytes(data)[:-7].astype(np.uint64), 8
     while covered < length:
@@ -226,10 +234,11 @@ def _send_anchors(
 
 
 def _group_by_anchor(anchors: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each run's group, and for each group one run and whether it spans several documents."""
+    """Each run's group, and each group's first run and whether it spans several documents."""
     order = np.argsort(anchors)
     begins = changes(anchors[order])
-    group, speakers = np.empty(len(order), np.int32), order[begins]
+    speakers = np.minimum.reduceat(order, np.flatnonzero(begins))
+    group = np.empty(len(order), np.int32)
     group[order] = np.cumsum(begins, dtype=np.int32) - 1
     is_shared = np.zeros(len(speakers), bool)
     is_shared[group[doc_ids != doc_ids[speakers][group]]] = True

@@ -67,7 +67,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "payload",
     )
     # Payloads stay out of the as-of join, and are fetched once the originals are known.
-    timeline = captures.drop("payload").withColumn("headers", F.expr("IF(is_revisit, headers, NULL)"))
+    own_headers = "IF(is_revisit, headers, NULL) AS headers"
+    timeline = captures.selectExpr("* EXCEPT (headers, payload)", own_headers)
     timeline = materialize(with_canonical_url(timeline, "target_uri", "canonical_url"))
     revisits = _with_latest_response(timeline.where("is_response OR is_revisit"))
 
@@ -101,8 +102,8 @@ def _with_latest_response(timeline: DataFrame) -> DataFrame:
 
 
 def _outcome() -> Column:
-    tag, stored_tag = (header_value(headers, "ETag") for headers in ("headers", "stored"))
-    date, stored_date = (header_value(headers, "Last-Modified") for headers in ("headers", "stored"))
+    tag, stored_tag = (header_value(side, "ETag") for side in ("headers", "stored"))
+    date, stored_date = (header_value(side, "Last-Modified") for side in ("headers", "stored"))
     tags_match = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
     return (
         F.when(F.isnull("original"), "no_original")

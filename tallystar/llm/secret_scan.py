@@ -41,7 +41,8 @@ _LEAD = (
 )
 _ACCOUNT = r"://[^\s/:@]+:"
 _CONTEXT = re.compile(rf"(?:{_LEAD}){_VALUE}|{_ACCOUNT}([^\s/@]+)@", re.ASCII | re.IGNORECASE)
-_VARIABLE = re.compile(r"\$\{.*\}|\$[A-Z_]+|\{\{.*|<.*>|%.*%|[\w.]+[(\[].*")
+# Templates and code that only say where the value comes from.
+_VARIABLE = re.compile(r"""\$\{.*\}|\$[A-Z_]+|\{\{.*|<[\w -]*>|%\w+%|[A-Za-z_.]+[(\[](["'].*)?""")
 # Nearly all texts match none of this, and never leave Arrow.
 _ANY_HINT = rf"(?i:{_LEAD})|{_ACCOUNT}|AKIA|[0-9a-f]{{24}}"
 
@@ -75,9 +76,11 @@ class Scanner:
         fixed = {(secret.start, secret.stop) for secret in found}
         for match in _CONTEXT.finditer(text):
             value, span = match[match.lastindex], match.span(match.lastindex)
-            if span in fixed or _VARIABLE.fullmatch(value) or (bits := price(value)) < self.min_bits:
+            if span in fixed or _VARIABLE.fullmatch(value):
                 continue
-            found.append(Secret("guessable" if bits < self.random_bits else "random", *span, bits))
+            if (bits := price(value)) >= self.min_bits:
+                kind = "guessable" if bits < self.random_bits else "random"
+                found.append(Secret(kind, *span, bits))
         return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 

@@ -9,7 +9,9 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=(1,))
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of ``data`` at ``starts`` by their first ``depth`` bytes, which all have.
 
     Returns their order, as indices into ``starts``, and how many bytes each has in common with

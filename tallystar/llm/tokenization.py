@@ -15,7 +15,7 @@ from tallystar.llm.tables import id_and_text
 from tallystar.llm.words import text_slices
 
 _SLICE_BYTES, _SLICE_TOKENS = 4 << 20, 2 << 20
-_REMEMBERED_CHUNKS = 1 << 18
+_REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 1 << 18, 64
 
 
 def encode_documents(docs: DataFrame, automaton: Automaton) -> DataFrame:
@@ -77,19 +77,22 @@ def encode_and_decode(docs: DataFrame, automaton: Automaton) -> DataFrame:
 def _encoder(automaton: Automaton) -> Callable[[pa.Array], pa.ListArray]:
     """Encodes texts by their distinct chunks, remembering recent ones from call to call."""
 
-    @lru_cache(maxsize=_REMEMBERED_CHUNKS)
-    def encode_chunk(chunk: bytes) -> bytes:
+    def afresh(chunk: bytes) -> bytes:
         return array("i", automaton.encode(chunk.decode())).tobytes()
 
+    remembered = lru_cache(_REMEMBERED_CHUNKS)(afresh)
+
     def encode(texts: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(texts)
         is_cut = np.append(_white_space_begins(data), True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = as_binary(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(encode_chunk, distinct)), pa.large_binary())
-        ids, starts = bytes_of(encoded.take(chunks.indices))
+        encoded = [
+            afresh(chunk) if len(chunk) > _LONGEST_REMEMBERED else remembered(chunk)
+            for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        ids, starts = bytes_of(pa.array(encoded, pa.large_binary()).take(chunks.indices))
         return as_lists(ids.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4)
 
     return encode

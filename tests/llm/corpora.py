@@ -13,7 +13,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "ONE",
-    "Ünï 🙂 字 字  x\x85y\x00z",
+    "Ünï 🙂 字\u00a0字 \u2003x\x85y\x00z",
     "a\n\na\n \n \na\r\na",
     "la " * 3000,
     "x" * 70_000,

@@ -3,7 +3,6 @@
 import random
 import zlib
 
-import numpy as np
 import pytest
 
 from tallystar.llm import queries
@@ -47,7 +46,7 @@ def test_whole_texts_decide_and_odd_rows_get_a_score(documents, table):
     model = fit_classifier(documents(texts), table(LABELS, *labels), Training(max_texts=50))
 
     unseen = [prose(chance, 80, 50), junk(80), f"{prose(chance, 5, 50)} {junk(80)}", *ODD_TEXTS]
-    scores = np.array([row.score for row in model.score(documents(unseen)).sort("doc_id").collect()])
+    scores = model.score(documents(unseen)).sort("doc_id").toPandas().score
     assert scores[0] > 0.9 and scores[1] < 0.1 and scores[2] < 0.3
     assert ((scores >= 0) & (scores <= 1)).all() and scores[3] == scores[4]
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -38,7 +39,7 @@ def test_arrays_of_any_bytes(values, depth):
     order, common = sort_suffixes(np.frombuffer(data, np.uint8), starts, depth)
     cut = [data[start : start + depth] for start in starts]
     assert [cut[n] for n in order] == sorted(cut)
-    assert list(common[1:]) == [len(commonprefix([cut[a], cut[b]])) for a, b in zip(order, order[1:])]
+    assert list(common[1:]) == [len(commonprefix(pair)) for pair in pairwise(sorted(cut))]
     longest = [max((len(commonprefix([cut[n], e])) for e in cut[:n]), default=0) for n in order]
     assert list(longest_previous_factors(order, common)) == longest
 
@@ -47,7 +48,8 @@ def test_arrays_of_any_bytes(values, depth):
 def test_odd_texts_and_hot_passages(documents, small_batches, width, bucket_size):
     chance = random.Random(8)
     passage, long_text = prose(chance, 30), prose(chance, 30_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(chance, long_text, 2000), "é" * 25, "ũ" + "é" * 30]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(chance, long_text, 2000)]
+    texts += ["é" * 25, "ũ" + "é" * 30]
     texts += [f"{prose(chance, 9)} {passage} {prose(chance, 9)}" for _ in range(300)]
     texts += [passage[:size] for size in (49, 50, 51)] + [passage[:30], passage[30:60]]
     texts += [prose(chance, 80, 2) for _ in range(50)] + [prose(chance, 20) * 3]

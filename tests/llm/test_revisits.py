@@ -35,7 +35,7 @@ def revisit(name: str, second, *headers: str, url=URL, fields=(NOT_MODIFIED,)):
 def resolve(table):
     def run(*records: bytes | None):
         parsed = parse_records(table("record binary, warc int", *((raw, 1) for raw in records)))
-        return resolve_revisits(parsed.selectExpr("*", "1 AS original", "1 AS stored", "1 AS _slice"))
+        return resolve_revisits(parsed.selectExpr("*", "1 original", "1 stored", "1 _slice"))
 
     return run
 

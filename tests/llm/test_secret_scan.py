@@ -18,7 +18,8 @@ SCANNER = Scanner(GUESSER)
 
 
 def fixed_spans(text: str) -> tuple:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
         "assign": [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
@@ -31,7 +32,7 @@ def fixed_spans(text: str) -> tuple:
 
 def test_fixed_kinds_in_odd_texts(spark, documents, tmp_path):
     chance = random.Random(6)
-    parts = ["Token", "API_KEY", "passwd", "ſecret", "toKen", "=", ": ", '"', " ", "🙂", "\n"]
+    parts = ["Token", "API_KEY", "passwd", "ſecret", "to\u212aen", "=", ": ", '"', " ", "🙂", "\n"]
     parts += ["AKIA", "ABCD1234", "0123456789ab", "abc"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=40)) for _ in range(600))]
     documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
@@ -57,15 +58,15 @@ def test_cheapest_reading(value, patterns):
 
 
 def test_no_other_reading_is_cheaper():
-    chance = random.Random(7)
+    chance, parts = random.Random(7), ["the", "1999", "a", "aa", "sd", "12", "Q", "é", "3.4."]
     for _ in range(300):
-        value = "".join(chance.choices(["the", "1999", "a", "aa", "sd", "12", "Q", "é", "3.4."], k=5))
+        value = "".join(chance.choices(parts, k=5))
         runs = {}
-        matches = [list(GUESSER.matches(value, start, runs)) for start in range(len(value))]
+        matches = [list(GUESSER.matches(value, start, runs)) for start in range(len(value))] + [[]]
 
         @cache
         def cheapest(start: int) -> float:
-            options = [(match.stop, match.bits) for match in matches[start]] if value[start:] else []
+            options = [(match.stop, match.bits) for match in matches[start]]
             for stop in range(start + 1, len(value) + 1):
                 options.append((stop, sum(map(character_bits, value[start:stop]))))
             return min((bits + SEGMENT_BITS + cheapest(stop) for stop, bits in options), default=0)

@@ -56,7 +56,8 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(
     documents, automaton, library, small_batches
 ):
     chance = random.Random(13)
-    parts = [*" \n\t\r\x1c\x85\xa0 　©é字🙂1²'.", "  ", "the", "'s", "'LL", "<|endoftext|>", "<|"]
+    parts = [*" \n\t\r\x1c\x85\xa0\u2003\u3000©é字🙂1²'."]
+    parts += ["  ", "the", "'s", "'LL", "<|endoftext|>", "<|"]
     codes = [code for code in range(0x20, 0x40000, 5) if not 0xD800 <= code < 0xE000]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=30)) for _ in range(1000))]
     texts.append(" ".join(f"{chr(code)}'s" for code in codes))
@@ -70,7 +71,8 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(
 def test_any_ids_decode_as_the_library_does(table, automaton, library):
     chance = random.Random(14)
     lists = [chance.choices([*range(94, 260), 50256, 60000], k=12) for _ in range(200)]
-    encoded = table("doc_id long, ids array<int>", *enumerate(lists), (None, None), (-1, [None, -7]))
+    rows = [*enumerate(lists), (None, None), (-1, [None, -7])]
+    encoded = table("doc_id long, ids array<int>", *rows)
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
     assert_rows(decode_documents(encoded, automaton), [*enumerate(expected), (None, ""), (-1, "")])
 
