@@ -104,7 +104,7 @@ def _parser() -> ArgumentParser:
         "--load-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now"
     )
     loading.add_argument(
-        "--purge", action="store_const", const=purge_vanished, help="delete rows that left the source"
+        "--purge", action="store_const", const=purge_vanished, help="delete what left the source"
     )
     naming = ArgumentParser(add_help=False)
     naming.add_argument("--view", default=HOURS_VIEW, help="default: %(default)s")
@@ -137,7 +137,7 @@ def _parser() -> ArgumentParser:
     adopt = command("adopt", _adopt)
     adopt.add_argument("old", help=_DATABASE_HELP)
     adopt.add_argument("source", help=f"{_EXPORT_HELP}, as last loaded")
-    adopt.add_argument("target", nargs="?", help=f"{_WAREHOUSE_HELP}; default: stay in the database")
+    adopt.add_argument("target", nargs="?", help=f"{_WAREHOUSE_HELP}; default: in place")
 
     publish = command("publish", _publish, naming)
     publish.add_argument("source", help=_WAREHOUSE_HELP)

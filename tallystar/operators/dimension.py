@@ -315,7 +315,7 @@ def _side(files: TableFiles, side: str) -> TableFiles:
 
 
 def _can_keep_parts(store: TableStore, dimension: Dimension) -> bool:
-    """Whether equal staged rows would change nothing, and the table is as its last load wrote it."""
+    """Whether equal staged rows change nothing, and the table is as its last merge wrote it."""
     if not dimension.partition_by or dimension.after_match or not dimension.null_safe_keys:
         return False
     table, present, vanished = (

@@ -70,5 +70,5 @@ def _backfill(store: TableStore, upgrade: Upgrade, earlier: Sequence[Upgrade]) -
         store.read(dimension.table), store.read(extract_table), key, take, key=sources[key]
     )
     staged = sources | added_columns([*earlier, upgrade], dimension)
-    new_hash = row_hash([filled.schema[name] for name in staged if name != key], dimension.hash_mode)
+    new_hash = row_hash(filled.select(*staged).drop(key).schema.fields, dimension.hash_mode)
     store.replace(dimension.table, filled.withColumn("type1hash", new_hash))

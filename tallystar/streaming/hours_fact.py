@@ -122,7 +122,11 @@ def _add_direct_hours_tasks(
 
 
 def _load_facts(
-    store: TableStore, members: DataFrame, months: set[str], load_time: datetime, undated_part: Column
+    store: TableStore,
+    members: DataFrame,
+    months: set[str],
+    load_time: datetime,
+    undated_part: Column,
 ) -> None:
     """Upsert these members' facts of these months, and retire their zero rows."""
     totals = store.read(DAILY_MINUTES, months | {UNDATED})

@@ -49,8 +49,8 @@ def apply_batches(
 
     The batch's number is committed with its tables. So a batch that failed left nothing behind,
     and one that Spark delivers again after a crash is recognised and skipped. Numbers mean
-    something only under the saved progress that issued them. If that is missing, another query's, or
-    older or newer than the tables, `LostProgressError` is raised and nothing is changed.
+    something only under the saved progress that issued them. If that is missing, another query's,
+    or older or newer than the tables, `LostProgressError` is raised and nothing is changed.
     """
     store = TableStore(stream.sparkSession, target)
     progress = Folder(stream.sparkSession, f"{target}/_progress")

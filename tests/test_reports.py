@@ -74,8 +74,9 @@ def test_contributors_tie_by_code_point_and_share_all_positive_time(report):
 
 
 def test_rollup_reaches_two_levels_and_counts_once_in_a_loop(report):
+    parents = {101: 100, 7: 8, 8: 7, 9: 9}
     tables = tracker(
-        backlogs=[*LEVELS, (101, "Deep", None, 100), (7, "x", None, 8), (8, "y", None, 7), (9, "z", None, 9)],
+        backlogs=[*LEVELS, *((own, "Odd", None, parent) for own, parent in parents.items())],
         stories=[story(1), story(2, sprint=999)],
         tasks=[(1, "In story", 0, 0, 0, 7, 1), (2, "Loose", 0, 0, 0, 101)],
         hourentries=[
@@ -118,7 +119,8 @@ def test_label_shares_add_up_and_ignore_repeats(report):
 
 
 def test_project_status_counts_an_estimate_of_zero(report):
-    stories = [story(1, 5, 3, value=7), story(2, 3, 0), story(3, 1, None, None), story(4, 0, 9, value=1)]
+    stories = [story(1, 5, 3, value=7), story(2, 3, 0), story(3, 1, None, None)]
+    stories.append(story(4, 0, 9, value=1))
     tables = tracker(stories=stories, tasks=[(1, "Loose", 0, 0, 0, 100)])
     assert_rows(report("project_status", tables), [(10, "Web", 4, 1, 1, 1, 1, 12, 3, 8, 7, 0.25)])
 
@@ -172,7 +174,7 @@ def test_burndown_has_every_day_and_counts_earlier_work(report):
             (101, "Backwards", "Iteration", None, march(9), march(8)),
         ],
         stories=[story(1), story(2, sprint=None)],
-        tasks=[(1, "a", 60, 0, 0, 101, 1), (2, "b", 40, 0, 0, 100, 99), (3, "c", 500, 0, 0, 100, 2)],
+        tasks=[(1, "a", 60, 0, 0, 101, 1), (2, "b", 40, 0, 0, 100, 99), (3, "c", 9, 0, 0, 100, 2)],
         hourentries=[booking(n, *entry, task=1) for n, entry in enumerate(spent, start=1)],
     )
     days = {8: (20, 70), 9: (0, 70), 10: (100, -30)}
@@ -184,8 +186,9 @@ def test_scope_change_explains_the_new_points(report):
     backlogs = [*LEVELS, (101, "Two", "Iteration", 10)]
     before = [story(n, 0, points) for n, points in ((1, 1), (2, 2), (3, 4), (4, 8))]
     after = [story(1, 0, 3), story(2, 0, 5, 101), story(3, 0, 4, None), story(5, 0, 16)]
+    exports = (tracker(backlogs=backlogs, stories=stories) for stories in (after, before))
     assert_rows(
-        report("sprint_scope_change", *(tracker(backlogs=backlogs, stories=s) for s in (after, before))),
+        report("sprint_scope_change", *exports),
         [(100, 15, 16, 14, 2, 2, 19), (101, 0, 5, 0, 0, 0, 5)],
     )
 
@@ -215,20 +218,22 @@ def test_transition_shares_add_up_for_each_earlier_state(report):
 
 
 def test_all_six_stale_causes_account_for_the_surplus_minutes(report):
-    def tasks(*stories_of_tasks: int | None) -> list[tuple]:
+    def export(stories: list[int], stories_of_tasks: list[int | None]) -> Tables:
         numbered = enumerate(stories_of_tasks, start=1)
-        return [(n, "Task", 0, 0, 0, None, own) for n, own in numbered if own]
+        tasks = [(n, "Task", 0, 0, 0, None, own) for n, own in numbered if own]
+        return tracker(stories=map(story, stories), tasks=tasks, hourentries=entries)
 
     entries = [booking(n, 2**n, march(4), task=n) for n in (1, 2, 3, 5, 6)]
-    before = tracker(stories=map(story, (1, 2, 3)), tasks=tasks(1, 2, 1, 1, 1, 3), hourentries=entries)
+    before = export([1, 2, 3], [1, 2, 1, 1, 1, 3])
     entries[3:] = [
         booking(4, 16, march(4), task=4),
         booking(5, 32, march(4), task=5, user=2),
         booking(6, 64, march(5), task=6),
     ]
-    after = tracker(stories=map(story, (1, 3)), tasks=tasks(None, 2, 3, 1, 1, 3), hourentries=entries)
+    after = export([1, 3], [None, 2, 3, 1, 1, 3])
+    stale = report("stale_fact_causes", after, before)
     assert_rows(
-        report("stale_fact_causes", after, before).select("task_id", "effort_spent_minutes", "cause"),
+        stale.select("task_id", "effort_spent_minutes", "cause"),
         [
             (1, 2, "task_gone"),
             (2, 4, "story_gone"),
@@ -247,8 +252,9 @@ def test_all_six_stale_causes_account_for_the_surplus_minutes(report):
 def test_run_together_hashes_miss_nulls_and_collisions(report):
     tags = [(n, "ui") for n in (1, 3, 4)]
     before = [story(n, 5, 1, value=23) for n in (1, 2, 3, 4)]
-    after = [before[0], story(2, 5, 2, value=23), story(3, 5, 12, value=3), story(4, 5, 2, value=23)]
-    hashes = report("legacy_row_hash", *(tracker(stories=s, story_labels=tags) for s in (after, before)))
+    after = [before[0], story(3, 5, 12, value=3), *(story(n, 5, 2, value=23) for n in (2, 4))]
+    exports = (tracker(stories=stories, story_labels=tags) for stories in (after, before))
+    hashes = report("legacy_row_hash", *exports)
     verdicts = ("unchanged", "missed_null", "missed_collision", "detected")
     old = hashlib.md5(b"StoryDone12311100One10Webui").hexdigest()
     assert_rows(hashes.drop("new_hash"), zip((1, 2, 3, 4), (old, None, old, old), verdicts))
@@ -274,7 +280,8 @@ def test_gaps_span_weekends_and_need_three_working_days(report):
     booked = [(4, 1), (7, 1), (7, 1), (9, 1), (11, 0), (13, 1)]
     entries = [booking(n, minutes, march(day)) for n, (day, minutes) in enumerate(booked, start=1)]
     tables = tracker(hourentries=[*entries, booking(9, 1, march(11), user=6)])
-    assert_rows(report("timesheet_gaps", tables), [(1, "b", date(2024, 3, 8), date(2024, 3, 12), 3)])
+    gap = (1, "b", date(2024, 3, 8), date(2024, 3, 12), 3)
+    assert_rows(report("timesheet_gaps", tables), [gap])
 
 
 def test_overlaps_are_with_the_latest_end_and_touching_is_none(report):
@@ -291,12 +298,11 @@ def test_overlaps_are_with_the_latest_end_and_touching_is_none(report):
 
 
 def test_conflicts_of_each_kind_and_none_for_a_broken_chain(report):
+    others = [(2, "Other", "Product"), (20, "App", "Project", 2), (101, "Stray", "Iteration", 1)]
+    places = [(20, 100), (2, 100), (1, 100), (20, 101), (10, None)]
     tables = tracker(
-        backlogs=[*LEVELS, (2, "Other", "Product"), (20, "App", "Project", 2), (101, "S", "Iteration", 1)],
-        stories=[
-            (n, "Story", 0, 0, 0, *place)
-            for n, place in enumerate([(20, 100), (2, 100), (1, 100), (20, 101), (10, None)], start=1)
-        ],
+        backlogs=[*LEVELS, *others],
+        stories=[(n, "Story", 0, 0, 0, *place) for n, place in enumerate(places, start=1)],
         tasks=[(1, "a", 0, 0, 0, 100, 5), (2, "b", 0, 0, 0, 100, 1), (3, "c", 0, 0, 0, 100, 99)],
         hourentries=[booking(1, 1, task=2, story=3), booking(2, 1, task=99, story=3)],
     )
@@ -314,9 +320,9 @@ def test_conflicts_of_each_kind_and_none_for_a_broken_chain(report):
 def test_swapping_exports_swaps_new_and_vanished_rows(report):
     before = tracker(hourentries=[booking(1, 5), booking(2, None), booking(3, 5)])
     after = tracker(hourentries=[booking(1, 5), (*booking(2, 0), ""), booking(4, 5)])
-    changed = (2, "U", "minutesspent,description")
-    assert_rows(report("classify_changes", after, before), [changed, (3, "V", None), (4, "I", None)])
-    assert_rows(report("classify_changes", before, after), [changed, (3, "I", None), (4, "V", None)])
+    edit = (2, "U", "minutesspent,description")
+    assert_rows(report("classify_changes", after, before), [edit, (3, "V", None), (4, "I", None)])
+    assert_rows(report("classify_changes", before, after), [edit, (3, "I", None), (4, "V", None)])
 
 
 def test_surrogate_keys_count_on_in_key_order_with_nulls_first(report):
