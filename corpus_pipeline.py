@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
 they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
+
+Run it as ``python corpus_pipeline.py FOLDER OUTPUT``, or with spark-submit.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.llm.bpe_automaton import load_automaton, vocabulary_words
@@ -15,6 +19,7 @@ from tallystar.llm.queries import read_table
 from tallystar.llm.secret_scan import Scanner, redact_secrets
 from tallystar.llm.tokenization import encode_and_decode
 from tallystar.scratch import materialize
+from tallystar.session import build_session
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +65,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` in ``sf_dir``, writing each result for the next to read."""
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into shuffled training tokens.")
+    parser.add_argument("folder", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
