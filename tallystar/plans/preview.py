@@ -6,7 +6,8 @@ Reports on a single export need neither surrogate keys nor hashes, and take this
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import date_parts
+from tallystar.functions.dates import date_parts, month_parts
+from tallystar.functions.measures import total
 from tallystar.operators.checks import is_complete
 from tallystar.operators.joins import lookup, union_all
 from tallystar.plans import hours
@@ -18,6 +19,7 @@ from tallystar.plans.warehouse import (
     TASK_SOURCES,
     stage_stories,
 )
+from tallystar.scratch import materialize
 
 
 def preview_stories(repair: Repair) -> DataFrame:
@@ -27,14 +29,15 @@ def preview_stories(repair: Repair) -> DataFrame:
 
 def preview_hours_view(repair: Repair) -> DataFrame:
     """The rows of the hours view."""
-    return _view_of(repair, union_all([repair.daily_minutes, _zero_rows(repair)]))
+    idle = hours.tasks_without_hours(repair.listed_tasks, repair.known_entries)
+    return _view_of(repair, union_all([repair.daily_minutes, hours.zero_hours(idle)]))
 
 
-def preview_time_spent(repair: Repair, *, zero_rows: bool = False) -> DataFrame:
+def preview_time_spent(repair: Repair) -> DataFrame:
     """The hours view for reports on time spent, which is cheaper than the whole.
 
-    Without estimates and effort left the entries need summing only once, and without the
-    ``zero_rows`` of idle tasks they need reading only once.
+    Without estimates and effort left the entries need summing only once, and without the zero
+    rows of idle tasks they need reading only once.
     """
     rows = repair.known_entries.select(
         *hours.TARGET_COLUMNS,
@@ -42,18 +45,30 @@ def preview_time_spent(repair: Repair, *, zero_rows: bool = False) -> DataFrame:
         "user_full_name",
         F.zeroifnull("minutesspent").alias("minutes_spent"),
     )
-    view = _view_of(repair, union_all([rows, _zero_rows(repair)]) if zero_rows else rows)
+    view = _view_of(repair, rows)
     return view.drop(*(name for name in hours.MEASURES if not name.startswith("effort_spent")))
 
 
-def _zero_rows(repair: Repair) -> DataFrame:
-    return hours.zero_hours(hours.tasks_without_hours(repair.listed_tasks, repair.known_entries))
+def preview_monthly_time(repair: Repair) -> DataFrame:
+    """The time spent in the hours view per task, month and user, zero rows included.
 
+    The entries are read once, and summed before they are joined to anything.
+    """
+    month = F.trunc(F.to_date("date"), "month").alias("month")
+    sums = repair.export.entries.groupBy(hours.booked_task_id().alias("task_id"), month, "user_id")
+    sums = sums.agg(total("minutesspent").alias("effort_spent_minutes"))
+    sums = materialize(hours.attach_user(sums, repair.export.users))
+    idle = hours.tasks_without_hours(repair.listed_tasks, sums)
+    rows = union_all([sums, idle.selectExpr("task_id", "0L AS effort_spent_minutes")])
+    rows = rows.select("task_id", *month_parts("month"), "user_full_name", "effort_spent_minutes")
+    return lookup(rows, _members(repair), "task_id", STORY_SOURCES, key="task_id", how="inner")
 
-def _view_of(repair: Repair, rows: DataFrame) -> DataFrame:
+
+def _members(repair: Repair) -> DataFrame:
+    """The tasks that can have facts, with their story's columns."""
     tasks = repair.possible_tasks.withColumnRenamed("state", "task_state").drop("sprint_id")
     story_data = [name for name in STORY_SOURCES if name != "story_id"]
-    members = lookup(
+    return lookup(
         tasks.where(is_complete(TASK_REQUIRED)),
         preview_stories(repair),
         "story_id",
@@ -61,6 +76,9 @@ def _view_of(repair: Repair, rows: DataFrame) -> DataFrame:
         key="story_id",
         how="inner",
     )
+
+
+def _view_of(repair: Repair, rows: DataFrame) -> DataFrame:
     described = [*STORY_SOURCES, *TASK_SOURCES]
-    facts = hours.effort_facts(rows, members, described)
+    facts = hours.effort_facts(rows, _members(repair), described)
     return facts.select(*hours.MEASURES, *hours.DAY_AND_USER, *described)

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans.preview import preview_stories, preview_time_spent
+from tallystar.plans.preview import preview_monthly_time, preview_stories
 from tallystar.queries.exports import booked_hours, current, new_store, previous, repaired
 from tallystar.reports import activity, changes, effort, flow, sprints, story_tree, timesheets
 
 
 def project_sprint_month_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Time spent per project, sprint and month, and how much of it was unplanned."""
-    view = preview_time_spent(repaired(spark, folder), zero_rows=True)
-    return effort.project_sprint_month_hours(view)
+    return effort.project_sprint_month_hours(preview_monthly_time(repaired(spark, folder)))
 
 
 def backlog_hours_rollup(spark: SparkSession, folder: str) -> DataFrame:
