@@ -175,14 +175,10 @@ def _validate_and_load(
         for name, kind in staged.dtypes
         if kind == "string"
     ]
-
-    def load() -> LoadCounts:
-        require_unique(staged, dimension.keys, dimension.table)
-        return load_dimension(store, dimension, staged.where(is_complete(required)), load_time)
-
     counts, *_ = in_parallel(
         store.spark,
-        load,
+        lambda: load_dimension(store, dimension, staged.where(is_complete(required)), load_time),
+        lambda: require_unique(staged, dimension.keys, dimension.table),
         lambda: store.replace(f"quarantine_{dimension.name}", incomplete_rows(staged, required)),
         lambda: store.replace(
             f"long_texts_{dimension.name}", check_columns({dimension.table: staged}, limits)

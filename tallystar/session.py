@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One refresh compiles more generated classes than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has a folder or two per month, which are listed faster than a job for it starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a Python call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
