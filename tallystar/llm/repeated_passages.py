@@ -69,7 +69,7 @@ class _Anchoring:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, bucket_size: int = 1_000_000
+    docs: DataFrame, min_bytes: int = 50, bucket_size: int = 500_000
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``removed`` and ``kept``.
 
@@ -97,7 +97,9 @@ def _later_copies(texts: DataFrame, window: int, bucket_size: int) -> DataFrame:
     anchoring = _Anchoring(window, math.ceil(5 * size / window / bucket_size))
     # There are no more windows than bytes, which bounds the number of hot anchors.
     hot_windows = max(bucket_size // 4, size // _MAX_HOT_ANCHORS)
-    anchors = texts.withColumn("start", F.lit(0)).mapInArrow(
+    # Where a run is sent depends on those before it, so a repeated task must see the same order.
+    ordered = texts.sortWithinPartitions("doc_id", "text").withColumn("start", F.lit(0))
+    anchors = ordered.mapInArrow(
         partial(_send_anchors, anchoring), f"{_RUNS}, anchor array<int>, shared array<int>"
     )
     shared = materialize(
