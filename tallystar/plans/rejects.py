@@ -48,5 +48,6 @@ def reject_entries(entries: DataFrame, users: DataFrame, judged_tasks: DataFrame
         traced, judged_tasks, booked_task_id(), verdict, key="task_id", spread_nulls_by=["id"]
     )
     rejected = traced.selectExpr("*", reason).where("reason IS NOT NULL")
-    noted = lookup(rejected, entries.where("description IS NOT NULL"), "id", ["description"])
-    return noted.select(*entries.columns, "reason")
+    if "description" in entries.columns:
+        rejected = lookup(rejected, entries.where("description IS NOT NULL"), "id", ["description"])
+    return rejected.select(*entries.columns, "reason")

@@ -12,6 +12,7 @@ from tallystar.errors import MissingParentError, RepeatedKeyError, SchemaError
 from tallystar.plans.placeholders import placeholder_members
 from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.refresh import Milestone, publish_in_catalog
+from tallystar.plans.rejects import judge_tasks, reject_entries
 from tallystar.plans.repair import Repair
 from tallystar.plans.upgrades import Upgrade, apply_upgrades
 from tallystar.plans.warehouse import STORIES, TASKS, hours_view
@@ -102,6 +103,16 @@ def test_dropped_entries_are_quarantined_whole(loaded):
     )
 
 
+def test_rejected_entries_keep_their_notes_if_the_source_has_any(loaded, export):
+    tables = shop()
+    tables["hourentries"][6]["description"] = "A note"
+    source, tasks = export(tables), judge_tasks(loaded.read("ex_task"), loaded.read("ex_story"))
+    noted = reject_entries(source.entries, source.users, tasks)
+    assert_rows(noted.select("id", "description"), [(7, "A note"), (8, None)])
+    bare = reject_entries(source.entries.drop("description"), source.users, tasks)
+    assert_rows(bare, noted.drop("description").collect())
+
+
 @pytest.mark.parametrize("older_layout", [False, True])
 def test_preview_in_either_layout_equals_the_published_view(loaded, export, older_layout):
     preview = preview_hours_view(Repair(export(shop(), older_layout)))
