@@ -92,10 +92,11 @@ def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
 
     # Equal sets enter the forest once, under their smallest id.
-    firsts = materialize(linkable.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    copies = lookup(linkable, firsts, "fingerprint", ["id AS b"], key="fingerprint")
-    copies = copies.where("id <> b").selectExpr("id AS a", "b")
-    leaves = materialize(_grow_forest(linkable.join(firsts, ["fingerprint", "id"], "left_semi")))
+    copied = linkable.groupBy("fingerprint").agg(F.expr("min(id) first"), F.expr("count(*) n"))
+    copied = broadcast_if_small(materialize(copied.where("n > 1")))
+    marked = lookup(linkable, copied, "fingerprint", ["first"], key="fingerprint")
+    copies = marked.where("id > first").selectExpr("id AS a", "first AS b")
+    leaves = materialize(_grow_forest(marked.where("id = nvl(first, id)")))
 
     candidates = materialize(leaves.selectExpr("id AS doc_id").distinct())
     sets = texts.join(broadcast_if_small(candidates), "doc_id", "left_semi")
