@@ -19,12 +19,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import as_lists, by_bucket, elements, unfold
+from tallystar.llm.arrays import as_lists, by_bucket, changes, elements, unfold
 from tallystar.llm.tables import id_and_text, stored_result
 from tallystar.llm.words import ngram_hashes, split_words, text_slices
 from tallystar.operators.joins import union_all
 from tallystar.scratch import materialize
 
+_COUNT_TABLE = "bucket long, ngrams array<long>, counts array<long>, total long"
+_FOUND = "shard long, bucket long, counts array<long>"
+
 
 @dataclass(frozen=True)
 class Backoff:
@@ -44,13 +47,33 @@ class Backoff:
             raise ValueError("The order must be at least 1, and the discount in (0, 1].")
 
 
+@stored_result
+def count_ngrams(docs: DataFrame, model: Backoff = Backoff()) -> DataFrame:
+    """The count tables of all texts, to store and to score other documents by.
+
+    There is a row for each order ``n`` and each ``bucket`` of its ``buckets`` hash partitions, with
+    the hashes of the ``ngrams``, their ``counts`` and the ``total`` of those.
+    """
+    shards, n_words = _shard(docs, model)
+    buckets = _buckets_for(n_words, model)
+    return union_all(
+        materialize(
+            _exploded(shards, n, buckets)
+            .groupBy("bucket")
+            .applyInArrow(_count_table, _COUNT_TABLE)
+            .withColumns({"n": F.lit(n), "buckets": F.lit(buckets)})
+        )
+        for n in range(1, model.order + 1)
+    )
+
+
 @stored_result
 def score_documents(
-    docs: DataFrame, model: Backoff = Backoff(), training: DataFrame | None = None
+    docs: DataFrame, model: Backoff = Backoff(), tables: DataFrame | None = None
 ) -> DataFrame:
     """One row per row of ``docs``, with how well the n-grams of other texts predict its words.
 
-    The counts come from all texts of ``training``, or else from all *other* rows of ``docs``, so
+    The counts are the ``tables`` of `count_ngrams`, or those of all *other* rows of ``docs``, so
     that no document vouches for itself; a repeated row does vouch for its twin. Words are compared
     with A-Z in lower case, and n-grams by a 64-bit hash. A word scores the count of its n-gram over
     that of its context, or, if that n-gram is unknown, the discount times its score with a shorter
@@ -62,29 +85,32 @@ def score_documents(
     one without words, scores 0 and has no perplexity. ``doc_id`` is only passed on, and other
     columns are ignored.
     """
-    shards = _shard(docs, model).withColumn("shard", F.monotonically_increasing_id())
-    shards = shards.withColumn("is_counted", F.lit(training is None))
-    if training is not None:
-        counted = _shard(training.select(F.lit(None).alias("doc_id"), "text"), model)
-        shards = union_all([shards, counted.withColumn("is_counted", F.lit(True))])
-    shards = materialize(shards)
-    all_words, counted_words = shards.selectExpr(
-        "nvl(sum(n_words), 0)", "nvl(sum(IF(is_counted, n_words, 0)), 0)"
-    ).first()
-
-    partitions = max(1, math.ceil(all_words / model.partition_ngrams))
+    shards, n_words = _shard(docs, model)
+    buckets = _buckets_for(n_words, model)
+    if tables is None:
+        join = partial(_join_own_counts, shards, buckets)
+    else:
+        join = partial(_join_given_counts, shards, buckets, tables)
+        n_words = tables.where("n = 1").select(F.sum("total")).first()[0] or 0
     # One order at a time, so that only one order's shuffle is on disk.
     counts = union_all(
-        materialize(_join_counts(shards, n, partitions)) for n in range(1, model.order + 1)
+        materialize(join(n).withColumn("n", F.lit(n))) for n in range(1, model.order + 1)
     )
-    scored = shards.dropna(subset=["shard"]).groupBy("shard").cogroup(counts.groupBy("shard"))
+    is_counted = tables is None
+    scored = shards.groupBy("shard").cogroup(counts.groupBy("shard"))
     return scored.applyInArrow(
-        lambda shard, found: _sum_scores(shard, found, model, counted_words),
+        lambda shard, found: _sum_scores(shard, found, model, n_words, is_counted),
         "doc_id long, n_words long, n_unknown long, n_backed_off long, log10_score double",
     ).withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
-def _shard(docs: DataFrame, model: Backoff) -> DataFrame:
+def _buckets_for(n_words: int, model: Backoff) -> int:
+    return max(1, math.ceil(n_words / model.partition_ngrams))
+
+
+def _shard(docs: DataFrame, model: Backoff) -> tuple[DataFrame, int]:
+    """The words of the documents as one row per ``shard``, and how many there are."""
+
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, whole = split_words(pc.ascii_lower(batch["text"])), np.array([0, len(batch)])
         shard = {
@@ -96,10 +122,12 @@ def _shard(docs: DataFrame, model: Backoff) -> DataFrame:
         }
         return pa.record_batch(shard)
 
-    return id_and_text(docs).mapInArrow(
+    shards = id_and_text(docs).mapInArrow(
         lambda batches: map(encode, text_slices(batches, model.shard_bytes)),
         "doc_ids array<long>, lengths array<long>, n_words long, vocabulary binary, codes binary",
     )
+    shards = materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
+    return shards, shards.select(F.sum("n_words")).first()[0] or 0
 
 
 def _word_hashes(shard: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -112,42 +140,68 @@ def _ngrams(hashes: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
     return ngram_hashes(hashes, n)[place[n - 1 :] >= n - 1]
 
 
-def _join_counts(shards: DataFrame, n: int, partitions: int) -> DataFrame:
-    """Per ``shard`` and ``bucket``, the corpus ``counts`` of its distinct n-grams in hash order."""
-    exploded = shards.mapInArrow(
-        partial(_explode, n, partitions),
-        "bucket long, ngrams array<long>, counts array<int>, shard long",
-    )
-    joined = exploded.groupBy("bucket").applyInArrow(
-        _count_and_join, "shard long, bucket long, counts array<long>"
-    )
-    return joined.withColumn("n", F.lit(n))
-
-
-def _explode(
-    n: int, partitions: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        _, place = unfold(elements(shard["lengths"]))
-        ngrams, counts = np.unique(_ngrams(_word_hashes(shard), place, n), return_counts=True)
-        counts = counts.astype(np.int32) * shard["is_counted"][0].as_py()
-        bucket = (ngrams >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
-        dealt = by_bucket(bucket, ngrams=ngrams.view(np.int64), counts=counts)
-        yield dealt.append_column("shard", pa.repeat(shard["shard"][0], len(dealt)))
+def _exploded(shards: DataFrame, n: int, buckets: int) -> DataFrame:
+    """Per ``shard`` and ``bucket``, its distinct ``ngrams`` in hash order and their ``counts``."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            _, place = unfold(elements(shard["lengths"]))
+            ngrams, counts = np.unique(_ngrams(_word_hashes(shard), place, n), return_counts=True)
+            bucket = (ngrams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            dealt = by_bucket(bucket, ngrams=ngrams.view(np.int64), counts=counts.astype(np.int32))
+            yield dealt.append_column("shard", pa.repeat(shard["shard"][0], len(dealt)))
+
+    schema = "bucket long, ngrams array<long>, counts array<int>, shard long"
+    return shards.mapInArrow(explode, schema)
+
+
+def _join_own_counts(shards: DataFrame, buckets: int, n: int) -> DataFrame:
+    """Both sides of this join come from the same n-grams, so one shuffle serves them."""
+    partitions = _exploded(shards, n, buckets).groupBy("bucket")
+    return partitions.applyInArrow(lambda ngrams: _join(ngrams, _count_table(ngrams)), _FOUND)
+
+
+def _join_given_counts(shards: DataFrame, groups: int, tables: DataFrame, n: int) -> DataFrame:
+    """Tables of a smaller corpus are repeated, so that the join still has that many ``groups``."""
+    tables = tables.where(F.col("n") == n)
+    buckets = tables.select(F.max("buckets")).first()[0] or 1
+    salts = math.ceil(groups / buckets)
+    ngrams = _exploded(shards, n, buckets).selectExpr("*", f"pmod(hash(shard), {salts}) AS salt")
+    tables = tables.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    partitions = ngrams.groupBy("bucket", "salt").cogroup(tables.groupBy("bucket", "salt"))
+    return partitions.applyInArrow(_join, _FOUND)
+
+
+def _count_table(partition: pa.Table) -> pa.Table:
+    ngrams = elements(partition["ngrams"])
+    order = np.argsort(ngrams)
+    firsts = np.flatnonzero(changes(ngrams[order]))
+    counts = np.add.reduceat(elements(partition["counts"])[order], firsts, dtype=np.int64)
+    whole = np.array([0, len(firsts)])
+    table = {
+        "bucket": partition["bucket"][:1],
+        "ngrams": as_lists(ngrams[order[firsts]], whole),
+        "counts": as_lists(counts, whole),
+        "total": [counts.sum()],
+    }
+    return pa.table(table)
 
 
-def _count_and_join(partition: pa.Table) -> pa.Table:
-    ngrams = partition["ngrams"].combine_chunks()
-    _, table_row = np.unique(elements(ngrams), return_inverse=True)
-    count_table = np.bincount(table_row, elements(partition["counts"])).astype(np.int64)
-    counts = as_lists(count_table[table_row], ngrams.offsets.to_numpy())
-    return partition.select(["shard", "bucket"]).append_column("counts", counts).drop_null()
+def _join(partition: pa.Table, table: pa.Table) -> pa.Table:
+    """The rows of a partition with the table's count for each of their n-grams, or else 0."""
+    wanted, known = partition["ngrams"].combine_chunks(), np.append(elements(table["ngrams"]), 0)
+    at = np.searchsorted(known[:-1], elements(wanted))
+    counts = np.append(elements(table["counts"]), 0)[at] * (known[at] == elements(wanted))
+    counts = as_lists(counts, wanted.offsets.to_numpy())
+    return partition.select(["shard", "bucket"]).append_column("counts", counts)
 
 
-def _sum_scores(shard: pa.Table, found: pa.Table, model: Backoff, counted_words: int) -> pa.Table:
+def _sum_scores(
+    shard: pa.Table, found: pa.Table, model: Backoff, counted_words: int, is_counted: bool
+) -> pa.Table:
+    """The scores of a shard's documents. If it ``is_counted``, each one's counts are taken off."""
     lengths, hashes = elements(shard["lengths"]), _word_hashes(shard)
     doc, place = unfold(lengths)
-    is_counted = shard["is_counted"][0].as_py()
 
     def counts_elsewhere(n: int) -> np.ndarray:
         has_context, counts = place >= n - 1, np.zeros(len(doc), np.int64)

@@ -6,12 +6,12 @@ from collections import Counter
 
 import pytest
 
-from tallystar.llm.backoff import Backoff, score_documents
+from tallystar.llm.backoff import Backoff, count_ngrams, score_documents
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, folded_words, prose
 
 
-def count_ngrams(text: str | None, order: int) -> Counter:
+def ngrams_of(text: str | None, order: int) -> Counter:
     words = tuple(folded_words(text))
     ngrams = (words[at : at + n] for n in range(1, order + 1) for at in range(len(words) - n + 1))
     return Counter(ngrams) + Counter({(): len(words)})
@@ -40,7 +40,7 @@ def test_each_document_is_scored_by_all_the_others(documents, small_batches, ord
     chance = random.Random(15)
     texts = [*ODD_TEXTS, *(prose(chance, n, chance.choice([4, 30, 900])) for n in range(100))]
     texts.append(texts[-1])
-    own = [count_ngrams(text, order) for text in texts]
+    own = [ngrams_of(text, order) for text in texts]
     whole = sum(own, Counter())
     expected = [(n, *by_recursion(text, whole - own[n], order)) for n, text in enumerate(texts)]
     model = Backoff(order, shard_bytes=1500, partition_ngrams=700)
@@ -52,11 +52,22 @@ def test_scores_by_another_corpus(documents):
     docs = documents(["the cat sat down"] * 2 + ["a cat ran"], doc_id=[1, 1, None])
     first = math.log10(2 / 9 * 2 / 2 * 1 / 2 * 0.4**3 / 9)
     second = math.log10(1 / 9 * 1 / 1 * 0.4 * 1 / 3)
-    scored = score_documents(docs, training=training).drop("perplexity")
+    scored = score_documents(docs, tables=count_ngrams(training)).drop("perplexity")
     assert_rows(scored, [(1, 4, 1, 1, first), (1, 4, 1, 1, first), (None, 3, 0, 1, second)])
 
 
+def test_stored_tables_score_a_larger_corpus(spark, documents, small_batches, tmp_path):
+    chance, model = random.Random(17), Backoff(shard_bytes=800, partition_ngrams=100)
+    training, texts = ([prose(chance, 40, 12) for _ in range(size)] for size in (10, 60))
+    count_ngrams(documents(training), model).write.parquet(str(tmp_path / "tables"))
+    counts = sum((ngrams_of(text, 3) for text in training), Counter())
+    assert_rows(
+        score_documents(documents(texts), model, spark.read.parquet(str(tmp_path / "tables"))),
+        [(n, *by_recursion(text, counts, 3)) for n, text in enumerate(texts)],
+    )
+
+
 def test_nothing_to_count(documents):
     assert score_documents(documents([])).isEmpty()
-    alone = score_documents(documents([None, "word"]), training=documents([]))
+    alone = score_documents(documents([None, "word"]), tables=count_ngrams(documents([])))
     assert_rows(alone, [(0, 0, 0, 0, 0.0, None), (1, 1, 1, 1, math.log10(0.4), 2.5)])
