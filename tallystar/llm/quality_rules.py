@@ -99,7 +99,7 @@ def measure_texts(docs: DataFrame, *carry: Column) -> DataFrame:
     ``word_chars`` counts the code points in words, ``n_symbols`` those in `SYMBOLS`,
     ``n_dup_lines`` the lines with a word that equal an earlier line, ``n_repeat_words`` the words
     in windows of five that occur more than once, and ``n_capital_words`` the words of several
-    characters whose letters are all capitals.
+    characters whose letters are all capitals. Bytes that are not UTF-8 count as U+FFFD.
     """
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
@@ -110,7 +110,7 @@ def measure_texts(docs: DataFrame, *carry: Column) -> DataFrame:
 
     group = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
     # Without the mark, Spark would copy the call into every filter on its result.
-    counts = count.asNondeterministic()(F.coalesce("text", F.lit("")))
+    counts = count.asNondeterministic()(F.expr("make_valid_utf8(nvl(text, ''))"))
     measured = docs.select(*carry, group.alias("group"), counts.alias("counts"))
     return measured.select("*", "counts.*").drop("counts")
 

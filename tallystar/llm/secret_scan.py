@@ -143,4 +143,4 @@ def _scan(
                     reports[row] = report(text, secrets)
             yield pa.array(reports, arrow_type)
 
-    return scan(F.col("text").cast("string"))
+    return scan(F.make_valid_utf8("text"))

@@ -21,7 +21,8 @@ _REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 1 << 18, 64
 def encode_documents(docs: DataFrame, automaton: Automaton) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the ``ids`` of its whole text.
 
-    A null or empty text has none. Each row is encoded on its own, and other columns are ignored.
+    A null or empty text has none, and bytes that are not UTF-8 count as U+FFFD. Each row is encoded
+    on its own, and other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,7 +30,7 @@ def encode_documents(docs: DataFrame, automaton: Automaton) -> DataFrame:
         for batch in text_slices(batches, _SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode(batch["text"])})
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>")
+    return _valid_texts(docs).mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, automaton: Automaton) -> DataFrame:
@@ -71,7 +72,11 @@ def encode_and_decode(docs: DataFrame, automaton: Automaton) -> DataFrame:
             yield pa.record_batch(both)
 
     schema = "doc_id long, n_tokens long, tokens binary, decoded string"
-    return id_and_text(docs).mapInArrow(run, schema)
+    return _valid_texts(docs).mapInArrow(run, schema)
+
+
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    return id_and_text(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
 
 
 def _encoder(automaton: Automaton) -> Callable[[pa.Array], pa.ListArray]:

@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallystar.scratch import materialize
 from tests.comparing import assert_rows
@@ -33,6 +35,19 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, documents):
     assert_rows(tokens.select("doc_id", "decoded_sha256"), digests)
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, documents, tmp_path):
+    texts = [prose(random.Random(seed), 30) for seed in range(10)]
+    # The damage and the password are made up for the test.
+    tail = b" \xff\xc3 pwd: k8xVq0z!mW4"
+    damaged = documents(texts).withColumn("text", F.concat("text", F.lit(tail).cast("string")))
+    damaged.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    mended = [f"{texts[row.doc_id]} \ufffd\ufffd pwd: <redacted>".encode() for row in rows]
+    assert rows and [row.decoded_sha256 for row in rows] == [
+        hashlib.sha256(text).hexdigest() for text in mended
+    ]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, documents, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
