@@ -6,6 +6,7 @@ seeing the previous commit, and a run that stops halfway has changed nothing.
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -108,7 +109,8 @@ class TableStore:
         nulls = ", ".join(f"NULL AS {column}" for column in types)
         # Spark cannot work out the columns of a folder without files.
         is_filled = any(Folder(self.spark, path).names() for path in self.folders(name).values())
-        folders = f"parquet.`{self.root}/{{{','.join(files.folders.values())}}}`"
+        choices = ",".join(re.sub("[,}]", r"\\\g<0>", path) for path in files.folders.values())
+        folders = f"parquet.`{self.root}/{{{choices}}}`"
         written = f"SELECT {typed} FROM {folders if is_filled else f'(SELECT {nulls} LIMIT 0)'}"
         return f"SELECT {', '.join(files.columns)} FROM ({written}) WHERE {files.condition or True}"
 

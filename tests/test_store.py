@@ -66,6 +66,13 @@ def test_rows_outside_the_replaced_parts_are_refused(store, table):
         store.replace_parts("words", words, ["a"])
 
 
+def test_sql_reads_parts_with_any_names(spark, store, table):
+    words = [("a,b",), ("{c}",), ("d/e %",)]
+    store.replace_parts("words", by_part(table("word string", *words), F.col("word")))
+    assert_rows(store.read("words", ["d/e %"]), words[2:])
+    assert_rows(spark.newSession().sql(store.as_sql("words")), words)
+
+
 def test_only_changed_months_are_rewritten(store, table):
     def entries(*rows):
         dated = [(month and datetime(2024, month, 1), *rest) for month, *rest in rows]
