@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallystar.errors import LostProgressError
+from tallystar.errors import LostProgressError, SchemaError
 from tallystar.scratch import scratch_scope
 from tallystar.sources.files import Folder
 from tallystar.sources.store import TableStore, by_part
@@ -82,6 +82,8 @@ def id_range(store: TableStore, ids: str, width: int) -> Column:
 
     A store keeps to the width that it was first given.
     """
+    if _LAST_BATCH in store.properties and _IDS_PER_PART not in store.properties:
+        raise SchemaError(f"The tables in {store.root} are not kept by id ranges; start anew.")
     width = store.properties.setdefault(_IDS_PER_PART, width)
     return F.expr(f"CAST(({ids}) - pmod({ids}, {width}) AS string)")
 
