@@ -270,9 +270,11 @@ def _send_bytes(
     """
     for runs in _buffered(_runs(anchoring, batches, with_bytes=True)):
         anchors, data, doc_ids = runs.pop("anchor"), runs.pop("data"), runs["doc_id"]
-        contents = as_binary(data, np.arange(len(data) + 1) * data.shape[1]).dictionary_encode()
-        content = contents.indices.to_numpy()
-        earliest = np.full(len(contents.dictionary), doc_ids.max())
+        padded = as_binary(data, np.arange(len(data) + 1) * data.shape[1]).dictionary_encode()
+        # The length tells a text's own zero bytes from padding.
+        sized = padded.indices.to_numpy().astype(np.int64) << 16 | runs["windows"]
+        contents, content = np.unique(sized, return_inverse=True)
+        earliest = np.full(len(contents), doc_ids.max())
         np.minimum.at(earliest, content, doc_ids)
         is_copy = doc_ids > earliest[content]
         data[is_copy] = 0

@@ -75,6 +75,12 @@ def test_repeated_and_missing_ids(documents):
     assert_rows(cut.selectExpr("doc_id", "CAST(kept AS string)"), expected)
 
 
+def test_zero_bytes_after_a_copy_stay(documents):
+    texts = [prose(random.Random(seed), 20) + tail for seed in range(20) for tail in ("", "\0")]
+    cut = remove_repeated_passages(documents(texts).coalesce(1))
+    assert_rows(cut.where("doc_id % 2 = 1").select("kept"), [[b"\0"]] * 20)
+
+
 def test_nothing_to_compare(documents):
     assert remove_repeated_passages(documents([])).isEmpty()
     assert_rows(remove_repeated_passages(documents([None, "a"])).select("n_bytes"), [[0], [1]])
