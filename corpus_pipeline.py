@@ -21,19 +21,24 @@ from tallystar.llm.tokenization import encode_and_decode
 from tallystar.scratch import materialize
 from tallystar.session import build_session
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive, or unusual for its language and source."""
+    _use_small_batches(spark)
     return filter_by_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents that share 80 percent of their five-word shingles."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace keys and passwords with a mark."""
+    _use_small_batches(spark)
     return redact_secrets(docs, Scanner(Guesser(vocabulary_words())))
 
 
@@ -44,6 +49,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's packed ``tokens``, with digests of them and of the text they decode to."""
+    _use_small_batches(spark)
     return encode_and_decode(docs, load_automaton()).selectExpr(
         "doc_id",
         "n_tokens",
@@ -71,6 +77,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Executors keep buffers the size of their largest Arrow batch, outside their heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn raw documents into shuffled training tokens.")
     parser.add_argument("folder", help="folder that holds documents.parquet")
