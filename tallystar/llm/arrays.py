@@ -1,10 +1,13 @@
 """Numpy and Arrow steps that run inside tasks."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+_MATRIX_CELLS = 1 << 23
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finaliser."""
@@ -68,6 +71,24 @@ def elements(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return bytes_of(column)[0]
 
 
+def overlaps(sets: pa.Array, left: slice, right: slice) -> np.ndarray:
+    """How many values each set in ``left`` shares with each in ``right``, by matrix products."""
+    sizes = sets.value_lengths().to_numpy()
+    codes = sets.flatten().dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(codes) > 1
+    holders = np.repeat(np.arange(len(sets)), sizes)[is_shared[codes]]
+    columns = (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
+
+    common = np.zeros((len(sizes[left]), len(sizes[right])), np.int64)
+    width = max(1, min(is_shared.sum(), _MATRIX_CELLS // len(sets)))
+    for part in range(math.ceil(is_shared.sum() / width)):
+        inside = columns // width == part
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[holders[inside], columns[inside] % width] = 1
+        common += (holds[left] @ holds[right].T).astype(np.int64)
+    return common
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into slices whose sizes add up to at most ``limit``; a larger row stands alone."""
     offsets, first = offsets_of(sizes), 0

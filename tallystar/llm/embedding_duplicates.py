@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import as_lists, bounded_slices, elements
 from tallystar.llm.lattice import LatticeIndex
-from tallystar.llm.tables import one_row_per_key, stored_result
+from tallystar.llm.tables import broadcast_if_small, one_row_per_key, stored_result
 from tallystar.llm.tiles import complete_components, cut_into_tiles, link_counts, spanning_links
 from tallystar.operators.joins import lookup
 from tallystar.scratch import materialize
@@ -35,7 +35,7 @@ def find_embedding_duplicates(
     ``threshold``. Unless an ``index`` is given, one is sized to find a pair exactly at the
     threshold with the chance ``recall``; closer pairs are found more surely. The component is the
     smallest ``vec_id`` that the links found reach, and that vector is kept. ``n_links`` counts
-    exactly the other vectors of the component that are linked directly.
+    the other vectors found to be linked directly.
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has no ``vec_id``
     links with nothing and is kept. Vectors of different lengths never link. Rows that share a
@@ -50,8 +50,8 @@ def find_embedding_duplicates(
 
     visits = materialize(vectors.mapInArrow(partial(_visit, index), "id long, cells array<long>"))
     visits = visits.selectExpr("id", "explode(cells) AS cell")
-    sizes = visits.groupBy("cell").count().where("count > 1")
-    blocks = [f"ceil(count / {block_size}) AS blocks"]
+    sizes = visits.groupBy("cell").agg(F.expr("count(*) count"), F.expr("min(id) first"))
+    sizes, blocks = sizes.where("count > 1"), [f"ceil(count / {block_size}) AS blocks", "first"]
     visits = lookup(visits, materialize(sizes), "cell", blocks, key="cell", how="inner")
 
     # A crowded cell is first compared in random blocks, which connects a crowd of copies.
@@ -62,7 +62,9 @@ def find_embedding_duplicates(
     links = spanning_links(seats, vectors, compare)
     components = materialize(complete_components(links, crowds, vectors, compare, block_size))
 
-    counted = _count_links(components, vectors, threshold, block_size)
+    linked = materialize(lookup(components, vectors, "id", ["payload"], how="inner"))
+    candidates = visits.selectExpr("IF(blocks > 1, first, cell) AS group", "id")
+    counted = _count_links(linked, candidates, threshold, block_size)
     return lookup(ids, counted, "id", ["component", "n_links"]).selectExpr(
         "id AS vec_id",
         "nvl(n_links, 0) AS n_links",
@@ -72,14 +74,28 @@ def find_embedding_duplicates(
 
 
 def _count_links(
-    components: DataFrame, vectors: DataFrame, threshold: float, block_size: int
+    linked: DataFrame, candidates: DataFrame, threshold: float, block_size: int
 ) -> DataFrame:
-    """Add ``n_links``, without comparing the *core* of a component with itself.
+    """Each linked ``id`` with its ``component`` and ``n_links``.
+
+    ``candidates`` has the ``group`` and ``id`` of the vectors that the index put together.
+    """
+    members = materialize(_mark_cores(linked, threshold))
+    grouped = _divide_components(members, candidates, block_size).withColumn("weight", F.lit(1))
+    compared = link_counts(grouped, linked, partial(_are_close, threshold), block_size)
+    cores = materialize(members.where("settled").groupBy("component").count())
+    members = lookup(members, cores, "component", ["count AS core_size"], key="component")
+    return lookup(members, compared, "id", ["n_links"]).selectExpr(
+        "id", "component", "nvl(n_links, 0) + IF(settled, core_size - 1, 0) AS n_links"
+    )
+
+
+def _mark_cores(linked: DataFrame, threshold: float) -> DataFrame:
+    """Each ``id`` with its ``component``, and ``settled`` if it is in the *core* of that.
 
     The core lies within half the threshold's angle of the component's mean direction, so any two
-    of its vectors are linked.
+    of its vectors are linked and need no comparison.
     """
-    linked = materialize(lookup(components, vectors, "id", ["payload"], how="inner"))
     centres = (
         linked.selectExpr("component", f"{_length('payload')} AS length", "payload")
         .selectExpr("component", "length", "posexplode(payload) AS (axis, x)")
@@ -91,21 +107,31 @@ def _count_links(
     dot = "aggregate(zip_with(payload, centre, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
     cosine = f"try_divide({dot}, {_length('payload')} * {_length('centre')})"
     core_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    members = materialize(
-        lookup(linked, materialize(centres), "component", ["centre"], key="component").selectExpr(
-            "component AS group",
-            "id",
-            "id AS label",
-            "1 AS weight",
-            f"nvl({cosine} BETWEEN {core_cosine}D AND 2, false) AS settled",
-        )
+    centred = lookup(linked, materialize(centres), "component", ["centre"], key="component")
+    return centred.selectExpr(
+        "id", "component", f"nvl({cosine} BETWEEN {core_cosine}D AND 2, false) AS settled"
     )
-    compare = partial(_are_close, threshold)
-    compared = link_counts(cut_into_tiles(members, block_size), linked, compare)
-    cores = materialize(members.where("settled").groupBy("group").count())
-    members = lookup(members, cores, "group", ["count AS core_size"], key="group")
-    return lookup(members, compared, "id", ["n_links"]).selectExpr(
-        "id", "group AS component", "nvl(n_links, 0) + IF(settled, core_size - 1, 0) AS n_links"
+
+
+def _divide_components(members: DataFrame, candidates: DataFrame, block_size: int) -> DataFrame:
+    """The members with each ``group`` in which to count their links.
+
+    That is their whole component, unless its groups of candidates hold fewer pairs, as they do in a
+    long chain or web of vectors that have few links each.
+    """
+    pairs = F.expr("count_if(NOT settled) * double(count(*)) AS pairs")
+    whole = members.withColumn("group", F.col("component"))
+    large = materialize(members.groupBy("component").agg(pairs).where(f"pairs > {block_size**2}"))
+    if large.isEmpty():
+        return whole
+    inside = members.join(broadcast_if_small(large), "component", "left_semi")
+    parts = lookup(candidates, inside, "id", ["component", "settled"], how="inner")
+    parts = materialize(parts.withColumn("group", F.xxhash64("component", "group")).distinct())
+    costs = parts.groupBy("component", "group").agg(pairs)
+    costs = costs.groupBy("component").agg(F.sum("pairs").alias("divided")).join(large, "component")
+    sparse = broadcast_if_small(materialize(costs.where("divided < pairs")))
+    return whole.join(sparse, "component", "left_anti").unionByName(
+        parts.join(sparse, "component", "left_semi")
     )
 
 

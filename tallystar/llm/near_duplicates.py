@@ -7,7 +7,6 @@ documents of each resulting leaf are compared on their full shingle sets. A regi
 cut is then swept for the links that its leaves could not show.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import as_lists, changes, mix, offsets_of, unfold
+from tallystar.llm.arrays import as_lists, changes, mix, offsets_of, overlaps, unfold
 from tallystar.llm.tables import (
     broadcast_if_small,
     id_and_text,
@@ -41,7 +40,6 @@ _LEAF_WEIGHT, _BLOCK_WEIGHT = 1 << 16, 1 << 20
 # A few leaves connect nearly all of a crowd of copies. The sweep answers for the others.
 _LEAVES_BEFORE_SWEEP = 3
 _SLICE_BYTES = 1 << 20
-_MATRIX_CELLS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -237,19 +235,6 @@ def _sign(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _are_similar(threshold: Fraction, sets: pa.Array, left: slice, right: slice) -> np.ndarray:
-    """Which sets reach the threshold, from a product of matrices over the shingles they share."""
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    codes = sets.flatten().dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(codes) > 1
-    holders = np.repeat(np.arange(len(sets)), sizes)[is_shared[codes]]
-    columns = (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
-
-    common = np.zeros((len(sizes[left]), len(sizes[right])), np.int64)
-    width = max(1, min(is_shared.sum(), _MATRIX_CELLS // len(sets)))
-    for part in range(math.ceil(is_shared.sum() / width)):
-        inside = columns // width == part
-        holds = np.zeros((len(sets), width), np.float32)
-        holds[holders[inside], columns[inside] % width] = 1
-        common += (holds[left] @ holds[right].T).astype(np.int64)
+    sizes, common = sets.value_lengths().to_numpy().astype(np.int64), overlaps(sets, left, right)
     union = sizes[left, None] + sizes[None, right] - common
     return common * threshold.denominator >= union * threshold.numerator

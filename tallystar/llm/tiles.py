@@ -10,10 +10,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import sorted_groups
+from tallystar.llm.arrays import overlaps, sorted_groups
 from tallystar.operators.components import connected_components
 from tallystar.operators.joins import lookup
 from tallystar.scratch import materialize
@@ -25,8 +25,8 @@ Compare = Callable[[pa.Array, slice, slice], np.ndarray]
 def cut_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Seat members so that any two of a group, unless both are settled, meet in exactly one tile.
 
-    ``members`` has ``group``, ``id``, ``label``, ``weight`` and ``settled``. A seat has ``group``,
-    ``tile``, ``side``, ``id`` and ``label``. The sides of two blocks are -1 and 1, of one block 0.
+    ``members`` has at least ``group``, ``id``, ``weight`` and ``settled``. A seat has ``tile`` and
+    ``side`` in place of the last two. The sides of two blocks are -1 and 1, of one block 0.
     """
     sizes = members.groupBy("group").agg(
         F.expr(f"ceil(sum(IF(settled, 0, weight)) / {block_weight}) AS open_blocks"),
@@ -42,11 +42,9 @@ def cut_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
             "explode(sequence(0, open_blocks + IF(settled, 0, settled_blocks) - 1)) AS other",
         )
         .selectExpr(
-            "group",
+            *members.drop("weight", "settled").columns,
             "shiftleft(least(block, other), 32) + greatest(block, other) AS tile",
             "CAST(sign(block - other) AS int) AS side",
-            "id",
-            "label",
         )
     )
 
@@ -63,18 +61,26 @@ def spanning_links(seats: DataFrame, payloads: DataFrame, compare: Compare) -> D
     return _map_tiles(seats, payloads, span)
 
 
-def link_counts(seats: DataFrame, payloads: DataFrame, compare: Compare) -> DataFrame:
-    """Each ``id`` with ``n_links``, the other members that ``compare`` links it to in its tiles."""
+def link_counts(
+    members: DataFrame, payloads: DataFrame, compare: Compare, block_weight: int
+) -> DataFrame:
+    """Each ``id`` with ``n_links``, the members of its tiles that ``compare`` links it to.
+
+    ``members`` are as for `cut_into_tiles`. Two that share several groups count in the first only.
+    """
 
     def count(tile: pa.RecordBatch, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
         linked, counts = compare(tile["payload"], left, right), np.zeros(len(tile), np.int64)
+        linked &= overlaps(tile["earlier"], left, right) == 0
         if left == right:
             np.fill_diagonal(linked, False)
         counts[left], counts[right] = linked.sum(axis=1), linked.sum(axis=0)
         return tile["id"].to_numpy().copy(), counts
 
-    counted = _map_tiles(seats, payloads, count).toDF("id", "n_links")
-    return counted.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    before = Window.partitionBy("id").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    members = members.withColumn("earlier", F.collect_list("group").over(before))
+    counted = _map_tiles(cut_into_tiles(members, block_weight), payloads, count).toDF("id", "n")
+    return counted.groupBy("id").agg(F.sum("n").alias("n_links"))
 
 
 def complete_components(

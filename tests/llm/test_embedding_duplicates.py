@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tallystar.llm import queries
+from tallystar.llm import queries, tiles
 from tallystar.llm.embedding_duplicates import find_embedding_duplicates
 from tallystar.llm.lattice import ROOTS, LatticeIndex, nearest_points
 from tests.comparing import assert_rows
@@ -31,6 +31,19 @@ def by_all_pairs(rows: np.ndarray) -> list[tuple]:
     return [(n, linked[n].sum(), least[n], least[n] == n) for n in least]
 
 
+@pytest.fixture
+def seated(monkeypatch) -> list[int]:
+    """How many vectors each pass of exact comparisons sends to its tiles."""
+    counts, map_tiles = [], tiles._map_tiles
+
+    def count_seats(seats, *others):
+        counts.append(seats.count())
+        return map_tiles(seats, *others)
+
+    monkeypatch.setattr(tiles, "_map_tiles", count_seats)
+    return counts
+
+
 def test_decoded_points_are_in_the_lattice_and_nearer_than_their_neighbours():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = nearest_points(points)
@@ -64,6 +77,19 @@ def test_crowds_chains_and_pairs(table, small_batches):
     assert_rows(find_embedding_duplicates(vectors, block_size=64), by_all_pairs(rows))
 
 
+def test_links_of_a_long_chain_are_counted_among_neighbours(table, seated):
+    random = np.random.default_rng(3)
+    chain = [units(random.normal(size=(1, 256)))]
+    for _ in range(2000):
+        chain.append(at_cosine(random, chain[-1], 0.96))
+    rows = random.permutation(np.vstack(chain))
+    vectors = table(COLUMNS, *((n, row.tolist(), "x", "x") for n, row in enumerate(rows)))
+    index = LatticeIndex.sized_for(10**7, 0.9, recall=0.999)
+    assert_rows(find_embedding_duplicates(vectors, index=index, block_size=32), by_all_pairs(rows))
+    # Comparing the chain with itself would send each vector to 63 tiles.
+    assert seated[-1] <= seated[0] < 63 * len(rows)
+
+
 def test_sample_embeddings(spark, sample):
     rows = queries.read_table(spark, sample, "embeddings").sort("vec_id").collect()
     expected = by_all_pairs(np.array([row.embedding for row in rows]))
