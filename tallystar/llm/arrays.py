@@ -128,3 +128,15 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.
         held.append(batch[first:])
     if held:
         yield pa.concat_batches(held)
+
+
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the smallest one that the edges connect each to."""
+    least = np.arange(size)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least[least] != least).any():
+            least = least[least]
+        a, b = least[a], least[b]
+    return least

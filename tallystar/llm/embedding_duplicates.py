@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import as_lists, bounded_slices, elements
 from tallystar.llm.lattice import LatticeIndex
+from tallystar.llm.signs import group_by_signs, sign_tolerance, signs_of
 from tallystar.llm.tables import broadcast_if_small, one_row_per_key, stored_result
 from tallystar.llm.tiles import complete_components, cut_into_tiles, link_counts, spanning_links
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, union_all
 from tallystar.scratch import materialize
 
+# Only one pass's visits are on disk at a time, however many tables a large corpus needs.
+_TABLES_PER_PASS = 3
+# A cell of more blocks is a crowd. A few of its crowds connect a copy; the sweep covers the others.
+_BLOCKS_PER_CELL, _CROWDS_BEFORE_SWEEP = 4, 3
 _SLICE_NUMBERS = 1 << 17
 _ROUNDING_MARGIN = 1e-9
 
@@ -48,23 +53,19 @@ def find_embedding_duplicates(
     vectors = one_row_per_key(vectors, "id", ids).where("id IS NOT NULL AND size(payload) > 0")
     index = index or LatticeIndex.sized_for(ids.count(), threshold, recall)
 
-    visits = materialize(vectors.mapInArrow(partial(_visit, index), "id long, cells array<long>"))
-    visits = visits.selectExpr("id", "explode(cells) AS cell")
-    sizes = visits.groupBy("cell").agg(F.expr("count(*) count"), F.expr("min(id) first"))
-    sizes, blocks = sizes.where("count > 1"), [f"ceil(count / {block_size}) AS blocks", "first"]
-    visits = lookup(visits, materialize(sizes), "cell", blocks, key="cell", how="inner")
-
-    # A crowded cell is first compared in random blocks, which connects a crowd of copies.
-    block = "pmod(xxhash64(cell, id), blocks)"
-    seats = visits.selectExpr("cell AS group", f"{block} AS tile", "0 AS side", "id", "id AS label")
-    crowds = visits.where("blocks > 1").selectExpr("cell AS crowd", "id", "1 AS weight")
+    tolerance = sign_tolerance(threshold, (1 - recall) / 100)
+    passes = (slice(at, at + _TABLES_PER_PASS) for at in range(0, index.tables, _TABLES_PER_PASS))
+    candidates = union_all(
+        _find_candidates(vectors, index, tables, tolerance, _BLOCKS_PER_CELL * block_size)
+        for tables in passes
+    )
     compare = partial(_are_close, threshold)
-    links = spanning_links(seats, vectors, compare)
+    links = spanning_links(_first_seats(candidates, block_size), vectors, compare)
+    crowds = candidates.where("crowd IS NOT NULL").selectExpr("crowd", "id", "1 AS weight")
     components = materialize(complete_components(links, crowds, vectors, compare, block_size))
 
     linked = materialize(lookup(components, vectors, "id", ["payload"], how="inner"))
-    candidates = visits.selectExpr("IF(blocks > 1, first, cell) AS group", "id")
-    counted = _count_links(linked, candidates, threshold, block_size)
+    counted = _count_links(linked, candidates.select("group", "id"), threshold, block_size)
     return lookup(ids, counted, "id", ["component", "n_links"]).selectExpr(
         "id AS vec_id",
         "nvl(n_links, 0) AS n_links",
@@ -73,6 +74,40 @@ def find_embedding_duplicates(
     )
 
 
+@stored_result
+def _find_candidates(
+    vectors: DataFrame, index: LatticeIndex, tables: slice, tolerance: int, max_cell: int
+) -> DataFrame:
+    """The ``group`` and ``id`` of the vectors that meet in some of the index's tables.
+
+    Cells are screened by signs. One with over ``max_cell`` vectors is too large for a task, and is
+    passed on whole, with its name in ``crowd`` and its ``size``.
+    """
+    columns = "id long, signs binary, cells array<long>"
+    visits = materialize(vectors.mapInArrow(partial(_visit, index, tables), columns))
+    visits = visits.selectExpr("explode(cells) AS cell", "id", "signs")
+    cells = visits.groupBy("cell").agg(F.count("*").alias("size"), F.min("id").alias("group"))
+    crowded = broadcast_if_small(materialize(cells.where(f"size > {max_cell}")))
+    crowds = visits.join(crowded, "cell").selectExpr("group", "id", "cell AS crowd", "size")
+    return union_all([group_by_signs(visits.join(crowded, "cell", "left_anti"), tolerance), crowds])
+
+
+def _first_seats(candidates: DataFrame, block_size: int) -> DataFrame:
+    """Screened groups are compared in full, and crowds in random blocks, to be swept later."""
+    members = materialize(candidates.where("crowd IS NULL").select("group", "id").distinct())
+    screened = cut_into_tiles(members.selectExpr("*", "1 weight", "false settled"), block_size)
+    cells = F.sort_array(F.collect_list(F.struct("size", "crowd")), asc=False)
+    block = f"pmod(xxhash64(crowd, id), ceil(size / {block_size}))"
+    crowded = (
+        candidates.where("crowd IS NOT NULL")
+        .groupBy("id")
+        .agg(F.slice(cells, 1, _CROWDS_BEFORE_SWEEP).alias("largest"))
+        .selectExpr("id", "inline(largest)")
+        .selectExpr("crowd AS group", "id", f"{block} AS tile", "0 AS side")
+    )
+    return screened.unionByName(crowded).withColumn("label", F.col("id"))
+
+
 def _count_links(
     linked: DataFrame, candidates: DataFrame, threshold: float, block_size: int
 ) -> DataFrame:
@@ -145,7 +180,9 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _visit(index: LatticeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit(
+    index: LatticeIndex, tables: slice, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dimensions = batch["payload"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions):
@@ -154,10 +191,10 @@ def _visit(index: LatticeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 rows = _matrix(alike["payload"][part])
                 is_usable = np.isfinite(rows).all(axis=1) & rows.any(axis=1)
                 if len(rows := rows[is_usable]):
-                    cells = index.cells(rows / np.linalg.norm(rows, axis=1, keepdims=True))
+                    cells = index.cells(rows / np.linalg.norm(rows, axis=1, keepdims=True), tables)
                     cells = as_lists(cells.ravel(), np.arange(len(rows) + 1) * cells.shape[1])
-                    ids = alike["id"][part].filter(is_usable)
-                    yield pa.record_batch({"id": ids, "cells": cells})
+                    ids, signs = alike["id"][part].filter(is_usable), signs_of(rows, index.seed)
+                    yield pa.record_batch({"id": ids, "signs": signs, "cells": cells})
 
 
 def _are_close(threshold: float, vectors: pa.Array, left: slice, right: slice) -> np.ndarray:

@@ -70,10 +70,10 @@ class LatticeIndex:
         tables = math.ceil(math.log(1 - recall) / math.log((missed + 1) / (_TRIALS + 2)))
         return replace(index, tables=max(tables, 1))
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector, the 64-bit names of the cells that it visits in all tables."""
+    def cells(self, units: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
+        """For each unit vector, the 64-bit names of the cells that it visits in these tables."""
         dimension, visited = units.shape[1], []
-        for table in range(self.tables):
+        for table in range(self.tables)[tables]:
             random = np.random.default_rng([self.seed, dimension, table])
             projection = random.normal(0, self.scale, (dimension, 8 * self.blocks))
             points = units @ projection + random.uniform(0, 2, 8 * self.blocks)

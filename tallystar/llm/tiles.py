@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import overlaps, sorted_groups
+from tallystar.llm.arrays import least_connected, overlaps, sorted_groups
 from tallystar.operators.components import connected_components
 from tallystar.operators.joins import lookup
 from tallystar.scratch import materialize
@@ -55,7 +55,7 @@ def spanning_links(seats: DataFrame, payloads: DataFrame, compare: Compare) -> D
     def span(tile: pa.RecordBatch, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
         labels, nodes = np.unique(tile["label"].to_numpy(), return_inverse=True)
         rows, columns = np.nonzero(compare(tile["payload"], left, right))
-        least = labels[_least_connected(len(labels), nodes[left][rows], nodes[right][columns])]
+        least = labels[least_connected(len(labels), nodes[left][rows], nodes[right][columns])]
         return labels[least != labels], least[least != labels]
 
     return _map_tiles(seats, payloads, span)
@@ -155,15 +155,3 @@ def _map_tiles(
 
 def _as_batch(results: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch([np.concatenate(column) for column in zip(*results)], ["a", "b"])
-
-
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0, the smallest one that the edges connect each to."""
-    least = np.arange(size)
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
-        while (least[least] != least).any():
-            least = least[least]
-        a, b = least[a], least[b]
-    return least

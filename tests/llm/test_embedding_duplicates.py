@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from tallystar.llm import queries, tiles
+from tallystar.llm.arrays import elements
 from tallystar.llm.embedding_duplicates import find_embedding_duplicates
 from tallystar.llm.lattice import ROOTS, LatticeIndex, nearest_points
+from tallystar.llm.signs import sign_tolerance, signs_of
 from tests.comparing import assert_rows
 from tests.llm.corpora import components
 
@@ -61,6 +63,19 @@ def test_recall_at_the_threshold_holds_for_any_size_of_index(corpus_size):
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(first, second)]) >= 0.99
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 768])
+def test_signs_pass_pairs_at_the_threshold_and_few_distant_ones(dimension):
+    random = np.random.default_rng(4)
+    rows = units(random.normal(size=(5000, dimension)))
+
+    def share_passed(cosine: float) -> float:
+        flips = elements(signs_of(rows)) ^ elements(signs_of(at_cosine(random, rows, cosine)))
+        differing = np.bitwise_count(flips).reshape(len(rows), -1).sum(axis=1)
+        return np.mean(differing <= sign_tolerance(0.9, max_miss=1e-5))
+
+    assert share_passed(0.9) > 0.9995 and share_passed(0.4) < 0.001
+
+
 def test_crowds_chains_and_pairs(table, small_batches):
     random = np.random.default_rng(2)
     seeds = units(random.normal(size=(200, 32)))
@@ -86,8 +101,8 @@ def test_links_of_a_long_chain_are_counted_among_neighbours(table, seated):
     vectors = table(COLUMNS, *((n, row.tolist(), "x", "x") for n, row in enumerate(rows)))
     index = LatticeIndex.sized_for(10**7, 0.9, recall=0.999)
     assert_rows(find_embedding_duplicates(vectors, index=index, block_size=32), by_all_pairs(rows))
-    # Comparing the chain with itself would send each vector to 63 tiles.
-    assert seated[-1] <= seated[0] < 63 * len(rows)
+    # Each vector visits 50 cells, and would sit in 63 tiles if the chain were compared in full.
+    assert max(seated) < 10 * len(rows)
 
 
 def test_sample_embeddings(spark, sample):
