@@ -1,8 +1,8 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
 One dictionary is built from good texts and one from bad. The bytes that the good one saves over the
-bad one, per byte of text, are turned into a probability by isotonic regression (Zadrozny and Elkan,
-2002). That curve is fitted on texts that the dictionaries measuring them have not seen.
+bad one, normalised for length, are turned into a probability by isotonic regression (Zadrozny and
+Elkan, 2002). That curve is fitted on texts that the dictionaries measuring them have not seen.
 """
 
 import zlib
@@ -44,14 +44,17 @@ class Dictionaries:
     level: int
 
     def savings(self, texts: Iterable[bytes]) -> np.ndarray:
-        """How much smaller the good dictionary makes each text than the bad one, per byte."""
+        """How much smaller the good dictionary makes each text, over the root of its length.
+
+        Chance differences grow with that root, so a few bytes saved on a short text prove little.
+        """
         good, bad = (
             zstandard.ZstdCompressor(
                 self.level, zstandard.ZstdCompressionDict(content), write_dict_id=False
             ).compress
             for content in (self.good, self.bad)
         )
-        saved = ((len(bad(text)) - len(good(text))) / max(len(text), 1) for text in texts)
+        saved = ((len(bad(text)) - len(good(text))) / max(len(text), 1) ** 0.5 for text in texts)
         return np.fromiter(saved, float)
 
 
