@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallystar.operators.joins import union_all
 from tallystar.parallel import in_parallel
 from tallystar.plans import backlogs, hours
 from tallystar.plans.repair import Repair
@@ -19,7 +20,7 @@ from tallystar.plans.stories import (
     placeholder_projects,
     placeholder_sprints,
 )
-from tallystar.plans.tasks import inherit_sprint
+from tallystar.plans.tasks import direct_hours_tasks, inherit_sprint
 from tallystar.sources.export import TrackerExport
 from tallystar.sources.store import TableStore
 
@@ -45,9 +46,17 @@ def extract_members(store: TableStore, repair: Repair) -> None:
 
 
 def extract_hours(store: TableStore, repair: Repair) -> None:
-    """Also replace ``ex_hourentry``."""
+    """Also replace ``ex_hourentry``. Entries are read once; the rest follows from their totals."""
+    export, totals = repair.export, hours.inherit_story(repair.daily_minutes, repair.possible_tasks)
+    _replace_all(store, {"ex_hourentry": totals, **_story_tables(export, repair.all_stories)})
+
+    booked = store.read("ex_hourentry")
+    direct = direct_hours_tasks(hours.stories_with_direct_hours(export.stories, booked))
+    idle = hours.tasks_without_hours(repair.listed_tasks, booked)
     in_parallel(
-        store.spark, partial(extract_members, store, repair), partial(_write_hours, store, repair)
+        store.spark,
+        partial(_write_around_stories, store, export, union_all([repair.listed_tasks, direct])),
+        partial(store.append, "ex_hourentry", hours.zero_hours(idle)),
     )
 
 
@@ -62,11 +71,21 @@ def _backlog_tables(export: TrackerExport) -> dict[str, DataFrame]:
 def _write_members(
     store: TableStore, repair: Repair, stories: DataFrame, tasks: DataFrame | None = None
 ) -> None:
-    stories = attach_parent_name(stories, repair.export.stories).select(*STORY_COLUMNS)
-    _replace_all(store, {"ex_state": state_codes(store.spark), "ex_story": stories})
+    _replace_all(store, _story_tables(repair.export, stories))
+    _write_around_stories(store, repair.export, tasks)
+
+
+def _story_tables(export: TrackerExport, stories: DataFrame) -> dict[str, DataFrame]:
+    stories = attach_parent_name(stories, export.stories).select(*STORY_COLUMNS)
+    return {"ex_state": state_codes(export.spark), "ex_story": stories}
+
 
+def _write_around_stories(
+    store: TableStore, export: TrackerExport, tasks: DataFrame | None
+) -> None:
+    """Write the levels above and below ``ex_story``, whose paths they depend on."""
     placed = store.read("ex_story")
-    tables = _backlog_tables(repair.export)
+    tables = _backlog_tables(export)
     tables["ex_project"] = tables["ex_project"].unionByName(placeholder_projects(placed))
     tables["ex_sprint"] = tables["ex_sprint"].unionByName(placeholder_sprints(placed))
     if tasks is not None:
@@ -74,11 +93,5 @@ def _write_members(
     _replace_all(store, tables)
 
 
-def _write_hours(store: TableStore, repair: Repair) -> None:
-    store.replace("ex_hourentry", hours.inherit_story(repair.daily_minutes, repair.possible_tasks))
-    idle = hours.tasks_without_hours(repair.listed_tasks, store.read("ex_hourentry"))
-    store.append("ex_hourentry", hours.zero_hours(idle))
-
-
 def _replace_all(store: TableStore, tables: Mapping[str, DataFrame]) -> None:
     in_parallel(store.spark, *(partial(store.replace, name, rows) for name, rows in tables.items()))

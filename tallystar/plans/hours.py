@@ -53,8 +53,9 @@ def inherit_story(hours: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def stories_with_direct_hours(stories: DataFrame, hours: DataFrame) -> DataFrame:
-    """The stories on which time is booked without a task."""
-    return with_children(stories, hours.where("task_id IS NULL"), "story_id")
+    """The stories on which time is booked without a task, before or after `inherit_story`."""
+    is_direct = F.isnull("task_id") | (F.col("task_id") == direct_hours_task_id("story_id"))
+    return with_children(stories, hours.where(is_direct), "story_id")
 
 
 def tasks_without_hours(tasks: DataFrame, hours: DataFrame) -> DataFrame:

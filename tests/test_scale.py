@@ -108,6 +108,19 @@ def test_refresh_shuffles_notes_only_by_entry_and_spreads_null_keys(export, targ
     assert sum("xxhash64(date_year" in keys for keys, _ in hours) == 1
 
 
+def test_refresh_reads_entries_only_for_totals_and_rejects(export, target, monkeypatch):
+    source, readers, replace = export(shop()), set(), TableStore.replace
+
+    def note_reader(store, name, rows):
+        if set(rows.inputFiles()) & set(source.entries.inputFiles()):
+            readers.add(name)
+        replace(store, name, rows)
+
+    monkeypatch.setattr(TableStore, "replace", note_reader)
+    refresh_warehouse(source, target, march(9))
+    assert readers == {"ex_hourentry", "rejected_hours"}
+
+
 def test_load_shuffles_once(spark, capsys):
     items = Dimension("item", ["code"])
     staged = spark.range(1000).selectExpr("id AS code", "1 AS n")
