@@ -21,7 +21,7 @@ def fixed_spans(text: str) -> tuple:
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
@@ -41,6 +41,13 @@ def test_fixed_kinds_in_odd_texts(spark, documents, tmp_path):
     assert_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans"), expected)
 
 
+def test_span_of_an_assignment_includes_its_name(spark, documents, tmp_path):
+    documents([f"🙂 token = '{'0a' * 12}'"]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), [(0, 1, 0, 1, digest, spans)])
+
+
 @pytest.mark.parametrize(
     "value, patterns",
     [
