@@ -76,7 +76,8 @@ class Dimension:
         null_safe_keys: If false, a key with a null part matches nothing, as with SQL's ``=``,
             and is inserted again by every load.
         partition_by: Key columns of few values, such as year and month, that divide the table
-            into parts. A load rewrites only the parts that changed.
+            into parts. A load rewrites only the parts that changed, and each of its tasks writes
+            a file to each of them.
     """
 
     name: str
@@ -289,7 +290,7 @@ def _merge_and_write(
 
     merge = _Merge(store, dimension, staged, store.get(dimension.table, labels), load_time)
     label = F.concat(F.expr(f"IF({HAS_VANISHED}, '{_VANISHED}', '{_STAGED}')"), part)
-    labelled = (by_part if dimension.partition_by else with_part)(merge.rows, label)
+    labelled = with_part(merge.rows, label)
     # Kept folders hold the actions of earlier loads, so each row says which load wrote it.
     labelled = merge.watch(labelled).withColumn("_load", F.lit(load_number))
     action = f"IF(_load = {load_number} OR {HAS_VANISHED}, action, NULL) AS action"

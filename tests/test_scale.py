@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar import Dimension, StarKey, TableStore, TrackerExport, refresh_warehouse, star_join
-from tallystar.operators.dimension import merge_rows
+from tallystar.operators.dimension import load_dimension, merge_rows
 from tallystar.operators.joins import lookup
 from tallystar.operators.running import with_running_total
 from tallystar.plans.preview import preview_hours_view
@@ -43,6 +43,30 @@ def final_plan(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame) -> list[str]:
+    """The columns that go through each planned shuffle."""
+
+    def below(node) -> list[str]:
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        own = [node.output().toString()] * (node.nodeName() == "Exchange")
+        return own + sum(map(below, children), [])
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.fixture
+def merges(monkeypatch) -> list[DataFrame]:
+    """The rows that each load writes."""
+    seen, write_parts = [], TableStore.write_parts
+
+    def note_rows(store, name, rows):
+        seen.append(rows)
+        return write_parts(store, name, rows)
+
+    monkeypatch.setattr(TableStore, "write_parts", note_rows)
+    return seen
+
+
 def test_lookup_splits_a_hot_key_even_if_the_next_step_groups_by_it(spark, capsys):
     rows = spark.range(0, ROWS, 1, 8).selectExpr(f"{HOT_KEY} AS parent", "hash(id) AS value")
     joined = lookup(rows, spark.range(ROWS), "parent", ["id * 2 AS twice"])
@@ -134,3 +158,12 @@ def test_running_total_spreads_a_hot_group_over_tasks(spark):
     running = with_running_total(rows, "total", F.col("id"), ["g"], ["id"])
     by_task = running.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
     assert by_task.max() < ROWS / 6
+
+
+def test_partitioned_load_shuffles_once(spark, store, merges):
+    items = Dimension("item", ["shelf", "code"], partition_by=["shelf"])
+    staged = spark.range(90).selectExpr("id % 3 AS shelf", "id AS code", "1 AS n")
+    assert load_dimension(store, items, staged, march(1)).inserted == 90
+    assert [len(shuffles(rows)) for rows in merges] == [1]
+    sizes = [store.read(items.table, [part]).count() for part in store.folders(items.table)]
+    assert sizes == [30, 30, 30]
