@@ -43,6 +43,7 @@ from tallystar.operators.merge import (
     overwrite_changed,
     stamp_load_time,
 )
+from tallystar.scratch import materialize, scratch_scope
 from tallystar.sources.store import TableFiles, TableStore, by_part, with_part
 
 ADMIN_COLUMNS = ("id", "type1hash", "lastupdated")
@@ -133,7 +134,8 @@ def load_dimension(
     last_number, last_layout = store.properties.get(record, (0, None))
     number, layout = last_number + 1, [*dimension.partition_by, staged.schema.simpleString()]
     keep_parts = layout == last_layout and _can_keep_parts(store, dimension)
-    merged, counts = _merge_and_write(store, dimension, staged, load_time, number, keep_parts)
+    with scratch_scope():
+        merged, counts = _merge_and_write(store, dimension, staged, load_time, number, keep_parts)
 
     staged_columns = [*ADMIN_COLUMNS, *quoted(staged.columns)]
     *stored_columns, action = merged.columns
@@ -282,6 +284,8 @@ def _merge_and_write(
     """The whole table after a load, with each row's ``action`` as its last column."""
     part, kept, unchanged, labels = _part_name(dimension), {}, 0, None
     if keep_parts:
+        # The comparison and the merge both read the staged rows, which may be dear to compute.
+        staged = materialize(staged)
         changed, unchanged = _compare_parts(store.read(dimension.staging_table), staged, part)
         labels = {side + name for side in (_STAGED, _VANISHED) for name in changed}
         folders = store.files(dimension.table).folders

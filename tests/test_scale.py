@@ -167,3 +167,18 @@ def test_partitioned_load_shuffles_once(spark, store, merges):
     assert [len(shuffles(rows)) for rows in merges] == [1]
     sizes = [store.read(items.table, [part]).count() for part in store.folders(items.table)]
     assert sizes == [30, 30, 30]
+
+
+def test_later_load_computes_the_staged_rows_once(spark, store):
+    items = Dimension("item", ["shelf", "code"], partition_by=["shelf"])
+    staged = spark.range(0, 90, 1, 1).selectExpr("id % 3 AS shelf", "id AS code", "0L AS n")
+    load_dimension(store, items, staged, march(1))
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(code):
+        computed.add(1)
+        return code
+
+    counts = load_dimension(store, items, staged.withColumn("n", counted("code")), march(2))
+    assert (counts.updated, counts.unchanged, computed.value) == (89, 1, 90)
