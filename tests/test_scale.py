@@ -15,8 +15,10 @@ from tallystar.operators.dimension import load_dimension, merge_rows
 from tallystar.operators.joins import lookup
 from tallystar.operators.running import with_running_total
 from tallystar.plans.preview import preview_hours_view
+from tallystar.plans.rejects import reject_entries
 from tallystar.plans.repair import Repair
 from tallystar.scratch import materialize
+from tests.comparing import assert_rows
 from tests.exports import march, shop
 
 ROWS = 60_000
@@ -182,3 +184,25 @@ def test_later_load_computes_the_staged_rows_once(spark, store):
 
     counts = load_dimension(store, items, staged.withColumn("n", counted("code")), march(2))
     assert (counts.updated, counts.unchanged, computed.value) == (89, 1, 90)
+
+
+def bookings(spark, count: int, task_id: str = "id") -> DataFrame:
+    return spark.range(0, count, 1, 4).selectExpr(
+        "id",
+        "30L AS minutesspent",
+        "bigint(NULL) AS backlog_id",
+        "bigint(NULL) AS story_id",
+        f"{task_id} AS task_id",
+        "DATE '2000-01-01' + int(id) AS date",
+        "id % 2 AS user_id",
+    )
+
+
+def test_entries_are_not_shuffled_to_find_a_few_faulty_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    tasks = spark.range(1, ROWS).selectExpr(
+        "id AS task_id", "IF(id = 7, 'no_story', NULL) AS task_problem"
+    )
+    rejected = reject_entries(bookings(spark, ROWS), spark.range(2), tasks)
+    assert shuffles(rejected) == []
+    assert_rows(rejected.select("id", "reason"), [(0, "unknown_task"), (7, "no_story")])
