@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallystar.functions.names import quoted
-from tallystar.sources.files import Folder
+from tallystar.sources.files import COMPRESSION, Folder
 
 _PART = "tallystar_part"
 
@@ -125,13 +125,13 @@ class TableStore:
     def write(self, name: str, rows: DataFrame) -> TableFiles:
         """Write rows to a new folder, which belongs to no table until it is `put`."""
         label = uuid4().hex
-        rows.write.parquet(f"{self.root}/{name}/{label}")
+        rows.write.parquet(f"{self.root}/{name}/{label}", compression=COMPRESSION)
         return TableFiles(rows.schema.jsonValue(), {label: f"{name}/{label}"}, quoted(rows.columns))
 
     def write_parts(self, name: str, labelled: DataFrame) -> TableFiles:
         """Like `write`, with a folder for each part of the rows from `with_part` or `by_part`."""
         folder, rows = f"{name}/{uuid4().hex}", labelled.drop(_PART)
-        labelled.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+        labelled.write.partitionBy(_PART).parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         written = {
             unquote(child.removeprefix(f"{_PART}=")): f"{folder}/{child}"
             for child in Folder(self.spark, f"{self.root}/{folder}").names()

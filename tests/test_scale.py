@@ -5,6 +5,7 @@ large ones would be.
 """
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -206,3 +207,10 @@ def test_entries_are_not_shuffled_to_find_a_few_faulty_tasks(spark, configure):
     rejected = reject_entries(bookings(spark, ROWS), spark.range(2), tasks)
     assert shuffles(rejected) == []
     assert_rows(rejected.select("id", "reason"), [(0, "unknown_task"), (7, "no_story")])
+
+
+def test_loaded_row_takes_less_room_than_the_digits_of_its_hash(spark, store, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    staged = spark.range(ROWS).selectExpr("id AS code", "id AS n")
+    load_dimension(store, Dimension("item", ["code"]), staged, march(1))
+    assert sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet")) < 32 * ROWS
