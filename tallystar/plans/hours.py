@@ -1,6 +1,7 @@
 """Booked time, from single entries to daily facts."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ HOUR_COLUMNS = ("minutes_spent", *TARGET_COLUMNS, *DAY_AND_USER)
 _EFFORTS = ("original_estimate", "effort_left", "effort_spent")
 MEASURES = tuple(f"{effort}_{unit}" for effort in _EFFORTS for unit in ("minutes", "hours"))
 
+# About how many rows one Spark task totals in memory.
+ROWS_PER_SLICE = 400_000
+
+
+def slices_for(rows: DataFrame, count: int) -> int:
+    """Enough partitions for ``count`` such rows, and at least one for every core."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(count / ROWS_PER_SLICE))
+
 
 def attach_user(entries: DataFrame, users: DataFrame) -> DataFrame:
     """The entries of known users, with ``user_full_name``."""
@@ -84,7 +93,31 @@ def effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str]) -> D
     Estimate and effort left are repeated on every fact of a task, once for each row of ``hours``
     merged into it. They describe the task and must not be summed.
     """
-    days = hours.groupBy(booked_task_id().alias("booked"), *DAY_AND_USER).agg(
+    return _measure(_booked_minutes(hours), members, take)
+
+
+def stored_effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str]) -> DataFrame:
+    """`effort_facts` in one shuffle instead of two, for ``hours`` that are cheap to read again.
+
+    A task's rows are totalled in the partition where they meet its member row. Only tasks of more
+    than `ROWS_PER_SLICE` rows, which a count finds first, are spread and shuffled twice.
+    """
+    rows = _booked_minutes(hours).dropna(subset=["booked"])
+    sizes = rows.groupBy("booked").count()
+    count, busy = sizes.agg(
+        total("count"), F.collect_list(F.when(F.col("count") > ROWS_PER_SLICE, F.col("booked")))
+    ).first()
+    usual = rows.where(~F.col("booked").isin(busy)).repartition(slices_for(rows, count), "booked")
+    facts = _measure(usual, members, take)
+    return facts.union(effort_facts(hours.where(booked_task_id().isin(busy)), members, take))
+
+
+def _booked_minutes(hours: DataFrame) -> DataFrame:
+    return hours.select(booked_task_id().alias("booked"), *DAY_AND_USER, "minutes_spent")
+
+
+def _measure(booked: DataFrame, members: DataFrame, take: Sequence[str]) -> DataFrame:
+    days = booked.groupBy("booked", *DAY_AND_USER).agg(
         F.sum("minutes_spent").alias("effort_spent_minutes"), F.count("*").alias("merged")
     )
     wanted = [*take, "original_estimate", "effort_left"]

@@ -24,7 +24,7 @@ from tallystar.operators.dimension import Dimension, LoadAction, LoadCounts, loa
 from tallystar.operators.joins import lookup
 from tallystar.operators.star import Link, Star
 from tallystar.parallel import in_parallel
-from tallystar.plans.hours import DAY_AND_USER, MEASURES, effort_facts
+from tallystar.plans.hours import DAY_AND_USER, MEASURES, stored_effort_facts
 from tallystar.sources.store import TableStore
 
 TASKS = Dimension("task", ["task_id"])
@@ -85,7 +85,7 @@ def stage_hours(store: TableStore) -> DataFrame:
     members = lookup_surrogate_keys(
         store.read("ex_task"), store.read(TASKS.staging_table), store.read(STORIES.staging_table)
     )
-    return effort_facts(store.read("ex_hourentry"), members, list(FACT_LINKS))
+    return stored_effort_facts(store.read("ex_hourentry"), members, list(FACT_LINKS))
 
 
 def load_tasks(

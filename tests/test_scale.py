@@ -15,6 +15,8 @@ from tallystar import Dimension, StarKey, TableStore, TrackerExport, refresh_war
 from tallystar.operators.dimension import load_dimension, merge_rows
 from tallystar.operators.joins import lookup
 from tallystar.operators.running import with_running_total
+from tallystar.plans import hours as hour_steps
+from tallystar.plans import warehouse
 from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.rejects import reject_entries
 from tallystar.plans.repair import Repair
@@ -214,3 +216,34 @@ def test_loaded_row_takes_less_room_than_the_digits_of_its_hash(spark, store, co
     staged = spark.range(ROWS).selectExpr("id AS code", "id AS n")
     load_dimension(store, Dimension("item", ["code"]), staged, march(1))
     assert sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet")) < 32 * ROWS
+
+
+def daily_totals(entries: DataFrame) -> DataFrame:
+    named = entries.withColumn("user_full_name", F.col("user_id").cast("string"))
+    return materialize(hour_steps.daily_minutes(named))
+
+
+def estimated_tasks(spark, count: int) -> DataFrame:
+    return spark.range(count).selectExpr(
+        "id AS task_id", "id AS story_id", "90 AS original_estimate", "15 AS effort_left"
+    )
+
+
+def test_staging_shuffles_the_daily_totals_once(spark, store):
+    store.replace("ex_hourentry", daily_totals(bookings(spark, 50)))
+    store.replace("ex_task", estimated_tasks(spark, 40))
+    for name in ("task", "story"):
+        store.replace(f"st_{name}", spark.range(40).selectExpr("id", f"id AS {name}_id"))
+    staged = warehouse.stage_hours(store)
+    assert sum("user_full_name" in columns for columns in shuffles(staged)) == 1
+    assert staged.count() == 40
+
+
+def test_facts_of_a_busy_task_are_spread_and_whole(spark, monkeypatch):
+    monkeypatch.setattr(hour_steps, "ROWS_PER_SLICE", 2000)
+    totals, members = daily_totals(bookings(spark, 9000, HOT_KEY)), estimated_tasks(spark, 8000)
+    totals = totals.union(totals.where("date_day = 1"))
+    facts = hour_steps.stored_effort_facts(totals, members, ["task_id"])
+    assert_rows(facts, hour_steps.effort_facts(totals, members, ["task_id"]).collect())
+    by_task = facts.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
+    assert by_task.max() < 2000
