@@ -130,8 +130,7 @@ def _load_facts(
 ) -> None:
     """Upsert these members' facts of these months, and retire their zero rows."""
     totals = store.read(DAILY_MINUTES, months | {UNDATED})
-    totals = lookup(totals, members, hours.booked_task_id(), [], key="task_id", how="inner")
-    staged = materialize(hours.effort_facts(totals, members, list(FACT_LINKS)))
+    staged = materialize(hours.stored_effort_facts(totals, members, list(FACT_LINKS)))
 
     # Undated time of a nameless user has the very key of a zero row, and takes that row over.
     is_blank = "date_year IS NULL AND user_full_name IS NULL"

@@ -21,6 +21,8 @@ from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.rejects import reject_entries
 from tallystar.plans.repair import Repair
 from tallystar.scratch import materialize
+from tallystar.streaming import hours_fact
+from tallystar.streaming.runner import read_arrivals
 from tests.comparing import assert_rows
 from tests.exports import march, shop
 
@@ -247,3 +249,18 @@ def test_facts_of_a_busy_task_are_spread_and_whole(spark, monkeypatch):
     assert_rows(facts, hour_steps.effort_facts(totals, members, ["task_id"]).collect())
     by_task = facts.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
     assert by_task.max() < 2000
+
+
+def test_stream_shuffles_the_daily_totals_once(spark, export, target, tmp_path, monkeypatch):
+    source, inbox, seen = export(shop()), str(tmp_path / "inbox"), []
+
+    def note_staging(rows):
+        if "effort_spent_hours" in rows.columns and "id" not in rows.columns:
+            seen.append(sum("user_full_name" in columns for columns in shuffles(rows)))
+        return materialize(rows)
+
+    monkeypatch.setattr(hours_fact, "materialize", note_staging)
+    source.entries.write.parquet(inbox)
+    arrivals = read_arrivals(spark, inbox, source.entries.schema)
+    hours_fact.maintain_hours_fact(arrivals, source, target).awaitTermination()
+    assert seen == [1]
