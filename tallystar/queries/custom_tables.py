@@ -23,6 +23,7 @@ from tallystar.queries.exports import (
     previous,
 )
 from tallystar.queries.loads import LOAD_TRACE, with_first_id
+from tallystar.scratch import materialize
 from tallystar.sources.export import TrackerExport
 
 SPRINT_DIMENSION_STEPS = {
@@ -179,11 +180,20 @@ def task_history_versions(spark: SparkSession, folder: str) -> DataFrame:
 def _keyed_bookings(export: TrackerExport, people: DataFrame, stories: DataFrame) -> DataFrame:
     """The entries with the surrogate ids of their user, their story and that story's parent."""
     find = partial(lookup, spread_nulls_by=["id"])
-    rows = find(export.entries, export.tasks, "task_id", ["story_id AS task_story"])
-    rows = rows.withColumn("story_id", F.expr("IF(task_id IS NULL, story_id, task_story)"))
     refs = lookup(export.stories, stories, "id", ["id AS booked_ref"], key="story_id")
     refs = find(refs, stories, "parent_id", ["id AS parent_ref"], key="story_id")
-    rows = find(rows, refs, "story_id", ["booked_ref", "parent_ref"])
+    take = ["booked_ref", "parent_ref"]
+    refs = materialize(refs.select("id", *take))
+    # Tasks get their story's references first, so that the entries need one join for both.
+    of_tasks = lookup(export.tasks, refs, "story_id", take, how="inner")
+    targets = of_tasks.selectExpr("'task' AS level", "id AS target", *take).union(
+        refs.selectExpr("'story'", "id", *take)
+    )
+    rows = export.entries.selectExpr(
+        "*",
+        "nvl2(task_id, 'task', nvl2(story_id, 'story', 'none')) AS level",
+        "coalesce(task_id, story_id, id) AS target",
+    ).join(targets, ["level", "target"], "left")
     return find(rows, people, "user_id", ["id AS worker_ref"], key="user_id").selectExpr(
         "id AS entry_id", "minutesspent", "date", "worker_ref", "booked_ref", "parent_ref"
     )

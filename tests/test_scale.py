@@ -20,11 +20,12 @@ from tallystar.plans import warehouse
 from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.rejects import reject_entries
 from tallystar.plans.repair import Repair
+from tallystar.queries.custom_tables import declared_star_lasting_view
 from tallystar.scratch import materialize
 from tallystar.streaming import hours_fact
 from tallystar.streaming.runner import read_arrivals
 from tests.comparing import assert_rows
-from tests.exports import march, shop
+from tests.exports import march, shop, write_export
 
 ROWS = 60_000
 HOT_KEY = "IF(id % 3 = 0, 1, id)"
@@ -264,3 +265,11 @@ def test_stream_shuffles_the_daily_totals_once(spark, export, target, tmp_path,
     arrivals = read_arrivals(spark, inbox, source.entries.schema)
     hours_fact.maintain_hours_fact(arrivals, source, target).awaitTermination()
     assert seen == [1]
+
+
+def test_bookings_are_shuffled_by_target_by_user_and_for_the_merge(spark, tmp_path, merges):
+    for suffix in ("_prev", ""):
+        folder = write_export(tmp_path / "exports", shop(), suffix, False)
+    declared_star_lasting_view(spark, folder)
+    moves = [sum("minutesspent" in columns for columns in shuffles(rows)) for rows in merges]
+    assert moves == [0, 0, 3] * 2
