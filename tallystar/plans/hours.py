@@ -32,10 +32,15 @@ def attach_user(entries: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(entries, users, "user_id", ["fullname AS user_full_name"], how="inner")
 
 
-def daily_minutes(known_entries: DataFrame) -> DataFrame:
-    """The minutes and entries per own target, day and user name. Namesakes merge."""
+def daily_minutes(known_entries: DataFrame, slices: int | None = None) -> DataFrame:
+    """The minutes and entries per own target, day and user name. Namesakes merge.
+
+    With ``slices``, from `slices_for`, they are totalled in that many partitions.
+    """
+    keys = (*TARGET_COLUMNS, "day", "user_full_name")
     return (
-        known_entries.groupBy(*TARGET_COLUMNS, F.to_date("date").alias("day"), "user_full_name")
+        _sliced(known_entries.withColumn("day", F.to_date("date")), keys, slices)
+        .groupBy(*keys)
         .agg(total("minutesspent").alias("minutes_spent"), F.count("*").alias("entry_count"))
         .select(
             *TARGET_COLUMNS, *date_parts("day"), "user_full_name", "minutes_spent", "entry_count"
@@ -84,7 +89,9 @@ def zero_hours(tasks: DataFrame) -> DataFrame:
     )
 
 
-def effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str]) -> DataFrame:
+def effort_facts(
+    hours: DataFrame, members: DataFrame, take: Sequence[str], slices: int | None = None
+) -> DataFrame:
     """`MEASURES` per task, day and user name, after the columns ``take`` of the task's member row.
 
     ``members`` has one row per task that may have facts, with its estimate and effort left; other
@@ -92,8 +99,11 @@ def effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str]) -> D
 
     Estimate and effort left are repeated on every fact of a task, once for each row of ``hours``
     merged into it. They describe the task and must not be summed.
+
+    With ``slices``, from `slices_for`, the hours are totalled in that many partitions.
     """
-    return _measure(_booked_minutes(hours), members, take)
+    booked = _sliced(_booked_minutes(hours), ("booked", *DAY_AND_USER), slices)
+    return _measure(booked, members, take)
 
 
 def stored_effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str]) -> DataFrame:
@@ -112,6 +122,11 @@ def stored_effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str
     return facts.union(effort_facts(hours.where(booked_task_id().isin(busy)), members, take))
 
 
+def _sliced(rows: DataFrame, keys: Sequence[str], slices: int | None) -> DataFrame:
+    """Spark sizes partitions by compressed bytes, of which a total takes many times in memory."""
+    return rows.repartition(slices, *keys) if slices else rows
+
+
 def _booked_minutes(hours: DataFrame) -> DataFrame:
     return hours.select(booked_task_id().alias("booked"), *DAY_AND_USER, "minutes_spent")
 

@@ -30,7 +30,10 @@ def preview_stories(repair: Repair) -> DataFrame:
 def preview_hours_view(repair: Repair) -> DataFrame:
     """The rows of the hours view."""
     idle = hours.tasks_without_hours(repair.listed_tasks, repair.known_entries)
-    return _view_of(repair, union_all([repair.daily_minutes, hours.zero_hours(idle)]))
+    entries = repair.export.entries
+    slices = hours.slices_for(entries, entries.count() + repair.export.tasks.count())
+    days = hours.daily_minutes(repair.known_entries, slices)
+    return _view_of(repair, union_all([days, hours.zero_hours(idle)]), slices)
 
 
 def preview_time_spent(repair: Repair) -> DataFrame:
@@ -78,7 +81,7 @@ def _members(repair: Repair) -> DataFrame:
     )
 
 
-def _view_of(repair: Repair, rows: DataFrame) -> DataFrame:
+def _view_of(repair: Repair, rows: DataFrame, slices: int | None = None) -> DataFrame:
     described = [*STORY_SOURCES, *TASK_SOURCES]
-    facts = hours.effort_facts(rows, _members(repair), described)
+    facts = hours.effort_facts(rows, _members(repair), described, slices)
     return facts.select(*hours.MEASURES, *hours.DAY_AND_USER, *described)

@@ -273,3 +273,11 @@ def test_bookings_are_shuffled_by_target_by_user_and_for_the_merge(spark, tmp_pa
     declared_star_lasting_view(spark, folder)
     moves = [sum("minutesspent" in columns for columns in shuffles(rows)) for rows in merges]
     assert moves == [0, 0, 3] * 2
+
+
+def test_hours_view_is_totalled_in_slices_of_bounded_size(spark, export, monkeypatch, capsys):
+    monkeypatch.setattr(hour_steps, "ROWS_PER_SLICE", 1)
+    tables = {**export(shop()), "hourentries": bookings(spark, 5000)}
+    preview_hours_view(Repair(TrackerExport(spark, tables.get))).explain()
+    slices = re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert slices == [str(5000 + tables["tasks"].count())] * 2
