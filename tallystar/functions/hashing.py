@@ -20,19 +20,22 @@ _JSON_OPTIONS = {
 }
 
 
-def row_hash(fields: Sequence[StructField], mode: HashMode = "safe") -> Column:
-    """An MD5 over the given columns, as 32 hex digits.
+def row_hash(
+    fields: Sequence[StructField], mode: HashMode = "safe", within: str | None = None
+) -> Column:
+    """An MD5 over the given columns, or those fields of the struct ``within``, as 32 hex digits.
 
     ``safe`` hashes named values, so it tells any two different rows apart, is never null, and
     ignores column order. ``concat`` runs the values together as older SQL loaders do. It is null
     if any value is, and takes (1, 23) for (12, 3): use it only to match hashes already stored.
     """
+    path = f"`{within}`." if within else ""
     if mode == "safe":
         names = sorted(quoted(field.name for field in fields), key=str.lower)
-        values = F.expr(f"struct({', '.join(f'{name} AS {name.lower()}' for name in names)})")
-        return F.md5(F.to_json(values, _JSON_OPTIONS))
+        values = ", ".join(f"{path}{name} AS {name.lower()}" for name in names)
+        return F.md5(F.to_json(F.expr(f"struct({values})"), _JSON_OPTIONS))
     if mode == "concat":
-        return F.md5(F.concat(*(_as_sql_text(field) for field in fields)))
+        return F.md5(F.concat(*(_as_sql_text(field, path) for field in fields)))
     raise ValueError(f"Unknown hash mode {mode!r}.")
 
 
@@ -44,8 +47,8 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.expr(f"array(count(*), {hashes})")
 
 
-def _as_sql_text(field: StructField) -> Column:
-    value = F.col(field.name)
+def _as_sql_text(field: StructField, path: str) -> Column:
+    value = F.col(f"{path}`{field.name}`")
     if isinstance(field.dataType, BooleanType):
         value = value.cast("int")
     return value.cast("string")

@@ -41,6 +41,8 @@ from tallystar.operators.merge import (
     insert_new,
     match_natural_keys,
     overwrite_changed,
+    restore_hashes,
+    shorten_hashes,
     stamp_load_time,
 )
 from tallystar.scratch import materialize, scratch_scope
@@ -206,8 +208,10 @@ def merge_rows(
     if dimension.after_match:
         staged = _apply_match_rule(dimension, staged, stored)
     carried = stored.drop(*ADMIN_COLUMNS, *staged.columns).columns
+    stored = shorten_hashes(stored, data, dimension.hash_mode)
     return (
         match_natural_keys(staged, stored, keys, dimension.null_safe_keys)
+        .transform(restore_hashes, data, dimension.hash_mode)
         .transform(classify_changes, data, dimension.hash_mode)
         .transform(insert_new, last_id)
         .transform(overwrite_changed, data)

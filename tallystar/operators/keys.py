@@ -17,8 +17,10 @@ _LANES = 1 << 20
 
 
 def with_lane(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the `LANE` of each row's natural key."""
-    return rows.selectExpr("*", f"pmod(xxhash64({', '.join(quoted(keys))}), {_LANES}) AS {LANE}")
+    """Add the `LANE` of each row's natural key, and bring the rows of each lane together."""
+    lane = F.expr(f"pmod(xxhash64({', '.join(quoted(keys))}), {_LANES})")
+    # A lane's number does not compress, so it is worked out again after the shuffle.
+    return rows.repartition(lane).select("*", lane.alias(LANE))
 
 
 def id_for_turn(last_id: int) -> Column:

@@ -19,6 +19,15 @@ HAS_VANISHED = f"action <=> '{VANISH}'"
 _IS_WRITTEN = f"action IN ('{INSERT}', '{UPDATE}')"
 
 
+def shorten_hashes(stored: DataFrame, data: Sequence[str], hash_mode: HashMode) -> DataFrame:
+    """Empty each ``type1hash`` that follows from its row's data, and put a mark before any other.
+
+    Hashes do not compress, so they would be a third of what a stored fact takes in a shuffle.
+    """
+    fits = F.col("type1hash") == row_hash(stored.select(*quoted(data)).schema.fields, hash_mode)
+    return stored.withColumn("type1hash", F.when(fits, "").otherwise(F.expr("'#' || type1hash")))
+
+
 def match_natural_keys(
     staged: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = True
 ) -> DataFrame:
@@ -28,13 +37,6 @@ def match_natural_keys(
     This is a full outer join, written as a window over both tables so that the same sort also
     counts the new keys of each lane, which saves a second shuffle for their ids.
     """
-    stored_row = f"struct({', '.join(quoted(stored.drop(*keys).columns))}) AS _stored"
-    both = union_all(
-        [
-            staged.selectExpr("*", "true AS _is_staged"),
-            stored.selectExpr(*quoted(keys), "false AS _is_staged", stored_row),
-        ]
-    )
     order = quoted(keys)
     if not null_safe:
         has_null = " OR ".join(f"{key} IS NULL" for key in order)
@@ -42,7 +44,7 @@ def match_natural_keys(
     so_far = f"PARTITION BY {LANE} ORDER BY {', '.join(order)}"
     same_key = f"{so_far} RANGE CURRENT ROW"
     return (
-        with_lane(both, keys)
+        _in_lanes(staged, stored, keys)
         .selectExpr(
             "* EXCEPT (_stored)",
             f"first(_stored, true) OVER ({same_key}) AS _stored",
@@ -58,6 +60,14 @@ def match_natural_keys(
     )
 
 
+def restore_hashes(matched: DataFrame, data: Sequence[str], hash_mode: HashMode) -> DataFrame:
+    """Undo `shorten_hashes` in the struct ``_stored``."""
+    fields = matched.select("_stored.*").select(*quoted(data)).schema.fields
+    short, computed = F.col("_stored.type1hash"), row_hash(fields, hash_mode, within="_stored")
+    whole = F.when(short == "", computed).otherwise(F.substr(short, F.lit(2)))
+    return matched.withColumn("_stored", F.col("_stored").withField("type1hash", whole))
+
+
 def classify_changes(matched: DataFrame, data: Sequence[str], hash_mode: HashMode) -> DataFrame:
     """Hash the staged data and decide each row's ``action``."""
     new_hash = row_hash([matched.schema[name] for name in data], hash_mode)
@@ -85,3 +95,34 @@ def stamp_load_time(classified: DataFrame, load_time: datetime) -> DataFrame:
     """Set ``lastupdated`` to the load time on inserted and updated rows only."""
     stamp = F.coalesce(F.when(F.expr(_IS_WRITTEN), local_time(load_time)), "_stored.lastupdated")
     return classified.withColumn("lastupdated", stamp)
+
+
+def _in_lanes(staged: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of both tables by lane, the stored ones as their keys and a struct ``_stored``.
+
+    To keep the shuffled rows narrow, a stored value travels in the staged column of its name and
+    type if there is one, and the struct is put together afterwards.
+    """
+    values = stored.drop(*keys).dtypes
+    shared = quoted(name for name, kind in values if (name, kind) in staged.dtypes)
+    places = {
+        name: name if name in shared else f"_stored_{number}"
+        for number, name in enumerate(quoted(name for name, _ in values))
+    }
+    sent = (f"{name} AS {place}" for name, place in places.items())
+    both = union_all(
+        [
+            staged.selectExpr("*", "true AS _is_staged"),
+            stored.selectExpr(*quoted(keys), "false AS _is_staged", *sent),
+        ]
+    )
+    stored_row = ", ".join(f"{place} AS {name}" for name, place in places.items())
+    return with_lane(both, keys).selectExpr(
+        *(
+            f"IF(_is_staged, {name}, NULL) AS {name}" if name in shared else name
+            for name in quoted(staged.columns)
+        ),
+        "_is_staged",
+        f"IF(_is_staged, NULL, struct({stored_row})) AS _stored",
+        LANE,
+    )

@@ -281,3 +281,38 @@ def test_hours_view_is_totalled_in_slices_of_bounded_size(spark, export, monkeyp
     preview_hours_view(Repair(TrackerExport(spark, tables.get))).explain()
     slices = re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert slices == [str(5000 + tables["tasks"].count())] * 2
+
+
+def shuffled(rows: DataFrame, metric: str, column: str) -> int:
+    """Run the query, and total a metric of the shuffles that carry ``column``."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        counts = node.nodeName() == "Exchange" and column in node.output().toString()
+        return (node.metrics().apply(metric).value() if counts else 0) + sum(map(below, children))
+
+    rows.toArrow()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_stored_row_is_shuffled_in_less_room_than_the_digits_of_its_hash(spark):
+    items, staged = Dimension("item", ["code"]), spark.range(ROWS).selectExpr("id code", "id n")
+    stored = materialize(merge_rows(items, staged, None, 0, march(1)).drop("action", "_repeated"))
+    merged = merge_rows(items, staged.limit(0), stored, 0, march(2)).select(*stored.columns)
+    assert 0 < shuffled(merged, "shuffleBytesWritten", "code") < 32 * ROWS
+    assert_rows(merged, stored.collect())
+
+
+@pytest.mark.parametrize("mode", ["safe", "concat"])
+def test_hashes_of_another_loader_survive_the_shuffle(table, mode):
+    hashes = [(1, ""), (2, None), (3, "#"), (4, "0" * 32), (5, "")]
+    stored = table(
+        "id long, type1hash string, lastupdated timestamp_ntz, code int, N int",
+        *((code, digits, march(1), code, 7) for code, digits in hashes),
+    )
+    items, staged = Dimension("item", ["code"], hash_mode=mode), table("code int, n long", (5, 7))
+    merged = merge_rows(items, staged, stored, 5, march(2))
+    assert_rows(merged.where("action = 'V' AND n = 7").select("id", "type1hash"), hashes[:4])
+    assert_rows(merged.where("action = 'U'").select("id", "n"), [(5, 7)])
