@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import DATE_PARTS, MONTH_PARTS, month_parts
 from tallystar.functions.hashing import row_hash
 from tallystar.functions.measures import total
-from tallystar.operators.joins import lookup, union_all
+from tallystar.operators.joins import lookup, mark_candidates, union_all
 from tallystar.operators.merge import INSERT
 from tallystar.plans.hours import DAY_AND_USER
 from tallystar.plans.rejects import REJECTED_HOURS
@@ -56,9 +56,11 @@ def stale_fact_causes(store: TableStore) -> DataFrame:
     - ``user_changed``: the run inserted a fact for the same task and day under another name.
     - ``entries_changed``: its entries were deleted, or moved to another day or task.
     """
-    staged = store.read(HOURS.staging_table)
+    staged, vanished = store.read(HOURS.staging_table), store.read(HOURS.vanished_table)
+    # Only the facts of its own task can explain a stale one.
+    staged = mark_candidates(staged, vanished, "t_id", "related", key="t_id").where("related")
     inserted = staged.where(F.col("action") == INSERT)
-    stale = with_natural_ids(store.read(HOURS.vanished_table), store)
+    stale = with_natural_ids(vanished, store)
     stale = lookup(stale, store.read(TASKS.vanished_table), "t_id", ["true AS task_gone"])
     stale = lookup(stale, store.read(STORIES.vanished_table), "s_id", ["true AS story_gone"])
     stale = _mark_shared(stale, staged, list(FACT_LINKS), "task_in_story")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar import Dimension, StarKey, TableStore, TrackerExport, refresh_warehouse, star_join
+from tallystar.operators import joins
 from tallystar.operators.dimension import load_dimension, merge_rows
 from tallystar.operators.joins import lookup
 from tallystar.operators.running import with_running_total
@@ -21,6 +22,7 @@ from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.rejects import reject_entries
 from tallystar.plans.repair import Repair
 from tallystar.queries.custom_tables import declared_star_lasting_view
+from tallystar.reports.warehouse_audit import stale_fact_causes
 from tallystar.scratch import materialize
 from tallystar.streaming import hours_fact
 from tallystar.streaming.runner import read_arrivals
@@ -316,3 +318,32 @@ def test_hashes_of_another_loader_survive_the_shuffle(table, mode):
     merged = merge_rows(items, staged, stored, 5, march(2))
     assert_rows(merged.where("action = 'V' AND n = 7").select("id", "type1hash"), hashes[:4])
     assert_rows(merged.where("action = 'U'").select("id", "n"), [(5, 7)])
+
+
+@pytest.mark.parametrize("words, most", [(1, 1001), (1024, 120)])
+def test_every_partner_is_a_candidate_however_full_the_bitmap(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
+    rows = spark.range(-500, 501).selectExpr("int(nullif(id, 500)) AS parent")
+    parents = rows.where("parent % 10 = 0 OR parent IS NULL").selectExpr("bigint(parent) AS id")
+    marked = joins.mark_candidates(rows, parents, "parent", "maybe").where("maybe").collect()
+    assert {row.id for row in parents.collect()} <= {row.parent for row in marked}
+    assert len(marked) <= most
+
+
+def test_stale_facts_are_explained_without_shuffling_other_tasks_facts(spark, store):
+    facts = spark.range(5000).selectExpr(
+        "id AS s_id",
+        "id AS t_id",
+        *(f"1 AS date_{part}" for part in ("year", "month", "day")),
+        "'User A' AS user_full_name",
+        "30L AS effort_spent_minutes",
+        "IF(id % 2 = 0, 'I', NULL) AS action",
+    )
+    store.replace("st_hourentry", facts.where("t_id > 0").replace("User A", "User B"))
+    store.replace("vanished_hourentry", facts.where("t_id < 3").drop("action"))
+    for name in ("task", "story"):
+        store.replace(f"di_{name}", spark.range(5000).selectExpr("id", f"id AS {name}_id"))
+        store.replace(f"vanished_{name}", spark.range(0))
+    causes = stale_fact_causes(store).select("task_id", "cause")
+    assert 0 < shuffled(causes, "shuffleRecordsWritten", "t_id") < 100
+    assert_rows(causes, [(0, "task_moved"), (1, "entries_changed"), (2, "user_changed")])
