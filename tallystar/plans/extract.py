@@ -46,8 +46,9 @@ def extract_members(store: TableStore, repair: Repair) -> None:
 
 
 def extract_hours(store: TableStore, repair: Repair) -> None:
-    """Also replace ``ex_hourentry``. Entries are read once; the rest follows from their totals."""
-    export, totals = repair.export, hours.inherit_story(repair.daily_minutes, repair.possible_tasks)
+    """Also replace ``ex_hourentry``. Entries are totalled once; the rest follows from that."""
+    export = repair.export
+    totals = hours.placed_daily_minutes(export.entries, export.users, repair.possible_tasks)
     _replace_all(store, {"ex_hourentry": totals, **_story_tables(export, repair.all_stories)})
 
     booked = store.read("ex_hourentry")

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import DATE_PARTS, date_parts
+from tallystar.functions.dates import DATE_PARTS, date_from_parts, date_parts
 from tallystar.functions.measures import minutes_to_hours, total
 from tallystar.operators.joins import lookup, with_children, without_children
 from tallystar.plans.tasks import direct_hours_task_id
@@ -32,19 +32,21 @@ def attach_user(entries: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(entries, users, "user_id", ["fullname AS user_full_name"], how="inner")
 
 
-def daily_minutes(known_entries: DataFrame, slices: int | None = None) -> DataFrame:
+def daily_minutes(
+    known_entries: DataFrame, slices: int | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """The minutes and entries per own target, day and user name. Namesakes merge.
 
-    With ``slices``, from `slices_for`, they are totalled in that many partitions.
+    With ``slices``, from `slices_for`, they are totalled in that many partitions. The columns
+    ``carry``, which must follow from target, day and name, are kept.
     """
-    keys = (*TARGET_COLUMNS, "day", "user_full_name")
+    keys = (*carry, *TARGET_COLUMNS, "day", "user_full_name")
+    shown = (*carry, *TARGET_COLUMNS, *date_parts("day"), "user_full_name")
     return (
         _sliced(known_entries.withColumn("day", F.to_date("date")), keys, slices)
         .groupBy(*keys)
         .agg(total("minutesspent").alias("minutes_spent"), F.count("*").alias("entry_count"))
-        .select(
-            *TARGET_COLUMNS, *date_parts("day"), "user_full_name", "minutes_spent", "entry_count"
-        )
+        .select(*shown, "minutes_spent", "entry_count")
     )
 
 
@@ -53,11 +55,14 @@ def booked_task_id() -> Column:
     return F.coalesce("task_id", direct_hours_task_id("story_id"))
 
 
-def inherit_story(hours: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Give each row its booked task and that task's story; leave it as it is if there is none."""
-    take = ["struct(task_id, story_id) AS booked"]
+def inherit_story(hours: DataFrame, tasks: DataFrame, dealt_by: str | None = None) -> DataFrame:
+    """Give each row its booked task and that task's story; leave it as it is if there is none.
+
+    For ``dealt_by``, see `lookup`.
+    """
+    task, take = booked_task_id(), ["struct(task_id, story_id) AS booked"]
     found = lookup(
-        hours, tasks, booked_task_id(), take, key="task_id", spread_nulls_by=DAY_AND_USER
+        hours, tasks, task, take, key="task_id", spread_nulls_by=DAY_AND_USER, dealt_by=dealt_by
     )
     inherited = {
         name: F.expr(f"IF(booked IS NULL, {name}, booked.{name})")
@@ -66,6 +71,27 @@ def inherit_story(hours: DataFrame, tasks: DataFrame) -> DataFrame:
     return found.withColumns(inherited).select(*HOUR_COLUMNS)
 
 
+def placed_daily_minutes(entries: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Known users' `daily_minutes` after `inherit_story`, in one shuffle for the two steps.
+
+    A task's entries are totalled in the partition where they meet it. Only tasks of more than
+    `ROWS_PER_SLICE` entries, which a count finds first, are spread and shuffled twice.
+    """
+    count, busy = _busy_tasks(entries.select(booked_task_id().alias("booked")))
+    known, is_busy = attach_user(entries, users), booked_task_id().isin(busy).eqNullSafe(True)
+    place = F.coalesce(booked_task_id(), F.xxhash64(*DAY_AND_USER))
+    usual = (
+        known.where(~is_busy)
+        .select(*TARGET_COLUMNS, *date_parts("date"), "user_full_name", "minutesspent")
+        .repartition(slices_for(entries, count), place)
+        .withColumns({"place": place, "date": date_from_parts()})
+    )
+    totals = inherit_story(daily_minutes(usual, carry=["place"]), tasks, dealt_by="place")
+    if busy:
+        totals = totals.union(inherit_story(daily_minutes(known.where(is_busy)), tasks))
+    return totals
+
+
 def stories_with_direct_hours(stories: DataFrame, hours: DataFrame) -> DataFrame:
     """The stories on which time is booked without a task, before or after `inherit_story`."""
     is_direct = F.isnull("task_id") | (F.col("task_id") == direct_hours_task_id("story_id"))
@@ -113,15 +139,20 @@ def stored_effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str
     than `ROWS_PER_SLICE` rows, which a count finds first, are spread and shuffled twice.
     """
     rows = _booked_minutes(hours).dropna(subset=["booked"])
-    sizes = rows.groupBy("booked").count()
-    count, busy = sizes.agg(
-        total("count"), F.collect_list(F.when(F.col("count") > ROWS_PER_SLICE, F.col("booked")))
-    ).first()
+    count, busy = _busy_tasks(rows)
     usual = rows.where(~F.col("booked").isin(busy)).repartition(slices_for(rows, count), "booked")
     facts = _measure(usual, members, take)
     return facts.union(effort_facts(hours.where(booked_task_id().isin(busy)), members, take))
 
 
+def _busy_tasks(rows: DataFrame) -> tuple[int, list[int]]:
+    """The number of rows, and the ``booked`` tasks that have more than a slice of them."""
+    sizes = rows.groupBy("booked").count()
+    return sizes.agg(
+        total("count"), F.collect_list(F.when(F.col("count") > ROWS_PER_SLICE, F.col("booked")))
+    ).first()
+
+
 def _sliced(rows: DataFrame, keys: Sequence[str], slices: int | None) -> DataFrame:
     """Spark sizes partitions by compressed bytes, of which a total takes many times in memory."""
     return rows.repartition(slices, *keys) if slices else rows

@@ -18,6 +18,7 @@ from tallystar.operators.joins import lookup
 from tallystar.operators.running import with_running_total
 from tallystar.plans import hours as hour_steps
 from tallystar.plans import warehouse
+from tallystar.plans.extract import extract_hours
 from tallystar.plans.preview import preview_hours_view
 from tallystar.plans.rejects import reject_entries
 from tallystar.plans.repair import Repair
@@ -347,3 +348,31 @@ def test_stale_facts_are_explained_without_shuffling_other_tasks_facts(spark, st
     causes = stale_fact_causes(store).select("task_id", "cause")
     assert 0 < shuffled(causes, "shuffleRecordsWritten", "t_id") < 100
     assert_rows(causes, [(0, "task_moved"), (1, "entries_changed"), (2, "user_changed")])
+
+
+def test_extract_shuffles_the_named_entries_once(export, store, monkeypatch):
+    planned, replace = {}, TableStore.replace
+
+    def note_shuffles(store, name, rows):
+        if name == "ex_hourentry":
+            planned[name] = shuffles(rows)
+        replace(store, name, rows)
+
+    monkeypatch.setattr(TableStore, "replace", note_shuffles)
+    extract_hours(store, Repair(export(shop())))
+    named = [columns for columns in planned["ex_hourentry"] if "user_full_name" in columns]
+    assert sum("task_id" in columns for columns in named) == 1
+
+
+def test_totals_of_a_busy_task_and_of_no_task_are_spread_and_whole(spark, monkeypatch):
+    monkeypatch.setattr(hour_steps, "ROWS_PER_SLICE", 2000)
+    entries = bookings(spark, 9000, f"IF(id % 3 = 1, NULL, {HOT_KEY})").withColumns(
+        {"story_id": F.expr("IF(id < 90, id, NULL)"), "date": F.expr("IF(id % 50 > 0, date, NULL)")}
+    )
+    entries, tasks = entries.union(entries.where("id < 500")), estimated_tasks(spark, 8000)
+    users = spark.range(2).selectExpr("id", "nullif(string(id), '0') AS fullname")
+    totals = hour_steps.placed_daily_minutes(entries, users, tasks)
+    in_steps = hour_steps.daily_minutes(hour_steps.attach_user(entries, users))
+    assert_rows(totals, hour_steps.inherit_story(in_steps, tasks).collect())
+    by_task = totals.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
+    assert by_task.max() < 2000
