@@ -21,6 +21,8 @@ MEASURES = tuple(f"{effort}_{unit}" for effort in _EFFORTS for unit in ("minutes
 # About how many rows one Spark task totals in memory.
 ROWS_PER_SLICE = 400_000
 
+_TASK_BUCKETS = 4096
+
 
 def slices_for(rows: DataFrame, count: int) -> int:
     """Enough partitions for ``count`` such rows, and at least one for every core."""
@@ -146,10 +148,22 @@ def stored_effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str
 
 
 def _busy_tasks(rows: DataFrame) -> tuple[int, list[int]]:
-    """The number of rows, and the ``booked`` tasks that have more than a slice of them."""
-    sizes = rows.groupBy("booked").count()
+    """The number of rows, and the ``booked`` tasks that have more than a slice of them.
+
+    Buckets of tasks are counted first, so that tasks are told apart only where one may be busy.
+    """
+    bucket = F.pmod(F.hash("booked"), _TASK_BUCKETS)
+    count, crowded = _large_groups(rows, bucket)
+    if not crowded:
+        return count, []
+    _, busy = _large_groups(rows.where(bucket.isin(crowded)), F.col("booked"))
+    return count, busy
+
+
+def _large_groups(rows: DataFrame, key: Column) -> tuple[int, list[int]]:
+    sizes = rows.groupBy(key.alias("key")).count()
     return sizes.agg(
-        total("count"), F.collect_list(F.when(F.col("count") > ROWS_PER_SLICE, F.col("booked")))
+        total("count"), F.collect_list(F.when(F.col("count") > ROWS_PER_SLICE, F.col("key")))
     ).first()
 
 

@@ -6,6 +6,7 @@ large ones would be.
 
 import re
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -376,3 +377,26 @@ def test_totals_of_a_busy_task_and_of_no_task_are_spread_and_whole(spark, monkey
     assert_rows(totals, hour_steps.inherit_story(in_steps, tasks).collect())
     by_task = totals.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
     assert by_task.max() < 2000
+
+
+def bytes_in_files(rows: DataFrame) -> int:
+    return sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+
+
+def test_scratch_rows_take_no_more_room_than_stored_ones(spark, store):
+    rows = bookings(spark, ROWS)
+    store.replace("bookings", rows)
+    assert 0 < bytes_in_files(materialize(rows)) <= bytes_in_files(store.read("bookings"))
+
+
+def test_tasks_are_not_counted_one_by_one_unless_one_may_be_busy(spark, monkeypatch):
+    totals, moved = daily_totals(bookings(spark, ROWS)), []
+    first = type(totals).first
+
+    def note_records(rows):
+        moved.append(shuffled(rows, "shuffleRecordsWritten", "count"))
+        return first(rows)
+
+    monkeypatch.setattr(type(totals), "first", note_records)
+    hour_steps.stored_effort_facts(totals, estimated_tasks(spark, ROWS), ["task_id"])
+    assert 0 < sum(moved) < ROWS / 3
