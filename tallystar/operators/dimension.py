@@ -46,7 +46,7 @@ from tallystar.operators.merge import (
     stamp_load_time,
 )
 from tallystar.scratch import materialize, scratch_scope
-from tallystar.sources.store import TableFiles, TableStore, by_part, with_part
+from tallystar.sources.store import TableFiles, TableStore, by_part, sorted_in_parts, with_part
 
 ADMIN_COLUMNS = ("id", "type1hash", "lastupdated")
 
@@ -299,6 +299,9 @@ def _merge_and_write(
     merge = _Merge(store, dimension, staged, store.get(dimension.table, labels), load_time)
     label = F.concat(F.expr(f"IF({HAS_VANISHED}, '{_VANISHED}', '{_STAGED}')"), part)
     labelled = with_part(merge.rows, label)
+    if dimension.partition_by:
+        # The write sorts by part anyway, and equal rows compress better side by side.
+        labelled = sorted_in_parts(labelled, "type1hash")
     # Kept folders hold the actions of earlier loads, so each row says which load wrote it.
     labelled = merge.watch(labelled).withColumn("_load", F.lit(load_number))
     action = f"IF(_load = {load_number} OR {HAS_VANISHED}, action, NULL) AS action"

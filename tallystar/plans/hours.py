@@ -134,15 +134,20 @@ def effort_facts(
     return _measure(booked, members, take)
 
 
-def stored_effort_facts(hours: DataFrame, members: DataFrame, take: Sequence[str]) -> DataFrame:
+def stored_effort_facts(
+    hours: DataFrame, members: DataFrame, take: Sequence[str], slices: int | None = None
+) -> DataFrame:
     """`effort_facts` in one shuffle instead of two, for ``hours`` that are cheap to read again.
 
     A task's rows are totalled in the partition where they meet its member row. Only tasks of more
     than `ROWS_PER_SLICE` rows, which a count finds first, are spread and shuffled twice.
+
+    Members that come in ``slices`` partitions by ``task_id`` stay where they are.
     """
     rows = _booked_minutes(hours).dropna(subset=["booked"])
     count, busy = _busy_tasks(rows)
-    usual = rows.where(~F.col("booked").isin(busy)).repartition(slices_for(rows, count), "booked")
+    slices = slices or slices_for(rows, count)
+    usual = rows.where(~F.col("booked").isin(busy)).repartition(slices, "booked")
     facts = _measure(usual, members, take)
     return facts.union(effort_facts(hours.where(booked_task_id().isin(busy)), members, take))
 

@@ -24,7 +24,7 @@ from tallystar.operators.dimension import Dimension, LoadAction, LoadCounts, loa
 from tallystar.operators.joins import lookup
 from tallystar.operators.star import Link, Star
 from tallystar.parallel import in_parallel
-from tallystar.plans.hours import DAY_AND_USER, MEASURES, stored_effort_facts
+from tallystar.plans.hours import DAY_AND_USER, MEASURES, slices_for, stored_effort_facts
 from tallystar.sources.store import TableStore
 
 TASKS = Dimension("task", ["task_id"])
@@ -73,19 +73,26 @@ def stage_stories(stories: DataFrame) -> DataFrame:
 
 
 def lookup_surrogate_keys(
-    tasks: DataFrame, keyed_tasks: DataFrame, keyed_stories: DataFrame
+    tasks: DataFrame, keyed_tasks: DataFrame, keyed_stories: DataFrame, slices: int | None = None
 ) -> DataFrame:
-    """The repaired tasks that are loaded along with their story, with ``s_id`` and ``t_id``."""
-    tasks = lookup(tasks, keyed_tasks, "task_id", ["id AS t_id"], key="task_id", how="inner")
-    return lookup(tasks, keyed_stories, "story_id", ["id AS s_id"], key="story_id", how="inner")
+    """The repaired tasks that are loaded along with their story, with ``s_id`` and ``t_id``.
+
+    The join by task comes last, in ``slices`` partitions if given, so that another can share them.
+    """
+    if slices:
+        keyed_tasks = keyed_tasks.repartition(slices, "task_id")
+    placed = lookup(tasks, keyed_stories, "story_id", ["id AS s_id"], key="story_id", how="inner")
+    keyed = placed.join(keyed_tasks.selectExpr("task_id", "id AS t_id"), "task_id")
+    return keyed.select(*tasks.columns, "t_id", "s_id")
 
 
 def stage_hours(store: TableStore) -> DataFrame:
     """The fact rows of this run, which use only the stories and tasks that this run loaded."""
-    members = lookup_surrogate_keys(
-        store.read("ex_task"), store.read(TASKS.staging_table), store.read(STORIES.staging_table)
-    )
-    return stored_effort_facts(store.read("ex_hourentry"), members, list(FACT_LINKS))
+    hours = store.read("ex_hourentry")
+    slices = slices_for(hours, hours.count())
+    keyed_tasks, keyed_stories = (store.read(table.staging_table) for table in (TASKS, STORIES))
+    members = lookup_surrogate_keys(store.read("ex_task"), keyed_tasks, keyed_stories, slices)
+    return stored_effort_facts(hours, members, list(FACT_LINKS), slices)
 
 
 def load_tasks(

@@ -33,6 +33,11 @@ def by_part(rows: DataFrame, part: Column) -> DataFrame:
     return with_part(rows, part).hint("rebalance", _PART)
 
 
+def sorted_in_parts(labelled: DataFrame, *columns: str) -> DataFrame:
+    """Order the rows from `with_part` within each file that they will be written to."""
+    return labelled.sortWithinPartitions(_PART, *columns)
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Written Parquet folders, by label, and the columns and rows of them that form a table."""

@@ -5,9 +5,11 @@ large ones would be.
 """
 
 import re
+from itertools import groupby
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -400,3 +402,26 @@ def test_tasks_are_not_counted_one_by_one_unless_one_may_be_busy(spark, monkeypa
     monkeypatch.setattr(type(totals), "first", note_records)
     hour_steps.stored_effort_facts(totals, estimated_tasks(spark, ROWS), ["task_id"])
     assert 0 < sum(moved) < ROWS / 3
+
+
+def test_partitioned_load_writes_rows_of_equal_data_side_by_side(spark, store):
+    items = Dimension("item", ["shelf", "code"], partition_by=["shelf"])
+    staged = spark.range(3000).selectExpr("id % 2 AS shelf", "id AS code", "id % 5 AS n")
+    load_dimension(store, items, staged, march(1))
+    files = [pq.read_table(file)["n"].to_pylist() for file in Path(store.root).rglob("*.parquet")]
+    assert sum(map(len, files)) == 3000
+    assert all(len(list(groupby(values))) == len(set(values)) for values in files)
+
+
+@pytest.mark.parametrize("rows_per_slice", [1, 1000])
+def test_staging_shuffles_the_tasks_by_story_and_once_by_task(
+    spark, store, monkeypatch, rows_per_slice
+):
+    monkeypatch.setattr(hour_steps, "ROWS_PER_SLICE", rows_per_slice)
+    store.replace("ex_hourentry", daily_totals(bookings(spark, 50)))
+    store.replace("ex_task", estimated_tasks(spark, 40))
+    for name in ("task", "story"):
+        store.replace(f"st_{name}", spark.range(40).selectExpr("id", f"id AS {name}_id"))
+    staged = warehouse.stage_hours(store)
+    assert sum("effort_left" in columns for columns in shuffles(staged)) == 2
+    assert staged.count() == 40
