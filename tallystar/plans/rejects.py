@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.checks import is_complete
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, mark_candidates
 from tallystar.plans.hours import booked_task_id
 from tallystar.plans.warehouse import STORY_REQUIRED, STORY_SOURCES
 from tallystar.scratch import materialize
@@ -53,10 +53,20 @@ def reject_entries(entries: DataFrame, users: DataFrame, judged_tasks: DataFrame
     traced = traced.withColumn("has_task", booked_task_id().isNotNull() & F.isnull("task_missing"))
     rejected = traced.selectExpr("*", reason).where("reason IS NOT NULL")
     if "description" in entries.columns:
-        rejected = lookup(rejected, entries.where("description IS NOT NULL"), "id", ["description"])
+        noted = _suspect_entries(entries, users, faulty).where("description IS NOT NULL")
+        rejected = lookup(rejected, noted, "id", ["description"])
     return rejected.select(*entries.columns, "reason")
 
 
+def _suspect_entries(entries: DataFrame, users: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Every entry that is rejected and few others, found without shuffling any."""
+    bookers = entries.select("user_id").distinct()
+    strangers = bookers.join(users.selectExpr("id AS user_id"), "user_id", "left_anti")
+    marked = mark_candidates(entries, strangers, "user_id", "odd_user", key="user_id")
+    marked = mark_candidates(marked, faulty, booked_task_id(), "odd_task", key="task_id")
+    return marked.where(F.col("odd_user") | F.col("odd_task") | booked_task_id().isNull())
+
+
 def _faulty_tasks(entries: DataFrame, judged_tasks: DataFrame) -> DataFrame:
     """The booked tasks that are missing, repeated, or have a ``task_problem``.
 

@@ -425,3 +425,19 @@ def test_staging_shuffles_the_tasks_by_story_and_once_by_task(
     staged = warehouse.stage_hours(store)
     assert sum("effort_left" in columns for columns in shuffles(staged)) == 2
     assert staged.count() == 40
+
+
+def test_notes_of_accepted_entries_are_not_shuffled(spark):
+    entries = bookings(spark, 5000, "nullif(id, 3)").withColumns(
+        {
+            "user_id": F.expr("CASE id WHEN 1 THEN NULL WHEN 2 THEN 9 ELSE user_id END"),
+            "description": F.expr("'Note ' || id"),
+        }
+    )
+    tasks = spark.range(1, 5000).selectExpr(
+        "id AS task_id", "IF(id = 4, 'no_story', NULL) AS task_problem"
+    )
+    rejected = reject_entries(entries, spark.range(2), tasks).select("description", "reason")
+    assert 5 <= shuffled(rejected, "shuffleRecordsWritten", "description") < 50
+    reasons = ["unknown_task", "unknown_user", "unknown_user", "no_target", "no_story"]
+    assert_rows(rejected, [(f"Note {number}", reason) for number, reason in enumerate(reasons)])
